@@ -1,0 +1,66 @@
+"""Keeping marts level with a silver table that the feed is merged into.
+
+A mart notes how much of silver's change log it has seen. It recomputes the groups that later
+entries affect from silver itself, and only then moves the note on, so a stop at any point at worst
+repeats work. Recomputing also takes back what a sum of changes could not: distinct counts and
+latest dates. Store a mart anew whenever silver is rebuilt.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import LakeError
+from tillhouse.incremental.silver import ChangeLog
+from tillhouse.lake import marts
+from tillhouse.lake.storage import by_customer, monthly_sales_summary, monthly_silver
+from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.schemas import CUSTOMER_METRICS, CUSTOMER_SEGMENTS
+from tillhouse.sources.files import read_marker, write_marker
+from tillhouse.sources.partitioned import PartitionedTable
+
+
+def refresh_sales_summary(spark: SparkSession, silver_path: str, mart_path: str) -> None:
+    """Recompute the sales mart's changed months, reading only those months of silver."""
+    log = ChangeLog(spark, silver_path)
+    if unseen := _unseen_entries(log, mart_path):
+        months = log.months(unseen) - {0}
+        fresh = marts.sales_summary(monthly_silver(spark, silver_path).read(months))
+        monthly_sales_summary(spark, mart_path).overwrite(fresh, months)
+        _note_seen(spark, mart_path, unseen)
+
+
+def refresh_customer_metrics(spark: SparkSession, silver_path: str, mart_path: str) -> None:
+    """Insert, update or delete the customer mart's rows of the customers whose lines changed."""
+    mart = by_customer(spark, mart_path, CUSTOMER_METRICS)
+    _refresh_customers(silver_path, mart, marts.customer_metrics)
+
+
+def refresh_customer_segments(spark: SparkSession, silver_path: str, mart_path: str) -> None:
+    """Insert, update or delete the segments of the customers whose lines changed."""
+    mart = by_customer(spark, mart_path, CUSTOMER_SEGMENTS)
+    _refresh_customers(silver_path, mart, marts.customer_segments)
+
+
+def _refresh_customers(
+    silver_path: str, mart: PartitionedTable, build: Callable[[DataFrame], DataFrame]
+) -> None:
+    log = ChangeLog(mart.spark, silver_path)
+    if unseen := _unseen_entries(log, mart.path):
+        affected = Lookup.of(log.changes(unseen).select("CustomerID").distinct())
+        silver = monthly_silver(mart.spark, silver_path).rows()
+        fresh = build(lookup_join(silver, affected, ["CustomerID"], "left_semi"))
+        mart.replace_keys(affected.frame, fresh, mart.partitions_of(affected.frame))
+        _note_seen(mart.spark, mart.path, unseen)
+
+
+def _unseen_entries(log: ChangeLog, mart_path: str) -> range:
+    seen = int(read_marker(log.spark, f"{mart_path}/_entries_seen") or 0)
+    length = log.settle()
+    if seen > length:
+        raise LakeError(f"Silver was rebuilt after {mart_path}; store the mart anew")
+    return range(seen, length)
+
+
+def _note_seen(spark: SparkSession, mart_path: str, entries: range) -> None:
+    write_marker(spark, f"{mart_path}/_entries_seen", str(entries.stop))
