@@ -4,7 +4,6 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -43,7 +42,6 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@cache
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in a folder."""
     connection = duckdb.connect()
@@ -93,7 +91,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for the SQL."""
-    relation = duck(folder).sql(sql)
+    connection = duck(folder)
+    relation = connection.sql(sql)
     assert frame.columns == list(relation.columns), f"{frame.columns} against {relation.columns}"
     types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in frame.dtypes]
     assert types == list(map(str, relation.types)), f"{types} against {relation.types}"

@@ -18,6 +18,7 @@ from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.schemas import CUSTOMER_METRICS, CUSTOMER_SEGMENTS
 from tillhouse.sources.files import read_marker, write_marker
 from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.scratch import scratch_scope
 
 
 def refresh_sales_summary(spark: SparkSession, silver_path: str, mart_path: str) -> None:
@@ -47,10 +48,11 @@ def _refresh_customers(
 ) -> None:
     log = ChangeLog(mart.spark, silver_path)
     if unseen := _unseen_entries(log, mart.path):
-        affected = Lookup.of(log.changes(unseen).select("CustomerID").distinct())
-        silver = monthly_silver(mart.spark, silver_path).rows()
-        fresh = build(lookup_join(silver, affected, ["CustomerID"], "left_semi"))
-        mart.replace_keys(affected.frame, fresh, mart.partitions_of(affected.frame))
+        with scratch_scope(mart.spark):
+            affected = Lookup.of(log.changes(unseen).select("CustomerID").distinct())
+            silver = monthly_silver(mart.spark, silver_path).rows()
+            fresh = build(lookup_join(silver, affected, ["CustomerID"], "left_semi"))
+            mart.replace_keys(affected.frame, fresh, mart.partitions_of(affected.frame))
         _note_seen(mart.spark, mart.path, unseen)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.invoices import NO_DESCRIPTION
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.times import invoice_time
+from tillhouse.operators.ranking import first_per_group
 from tillhouse.schemas import LINE_KEY
 
 
@@ -30,40 +31,19 @@ def standardize(raw: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def survivor_order() -> Column:
-    """Orders the standardized lines of one key so that the line to keep is the least.
+def survivor_order() -> list[Column]:
+    """Orders the standardized lines of one key so that the line to keep comes first.
 
     That is the greatest quantity, then the greatest price, then the least description, time,
     customer and country with nulls last. Every column takes part, so row order never matters.
     """
-    return F.struct(
-        (-F.col("Quantity").cast("bigint")).alias("minus_quantity"),
-        (-F.col("UnitPrice")).alias("minus_price"),
-        "Description",
-        F.isnull("InvoiceDate").alias("no_time"),
-        "InvoiceDate",
-        "CustomerID",
-        F.isnull("Country").alias("no_country"),
-        "Country",
-    )
+    tie_breaks = ["Description", "InvoiceDate", "CustomerID", "Country"]
+    return [F.desc("Quantity"), F.desc("UnitPrice"), *map(F.asc_nulls_last, tie_breaks)]
 
 
 def deduplicate(lines: DataFrame) -> DataFrame:
-    """One standardized line per key. As an aggregate, it thins out repeats before the shuffle."""
-    best = F.col("best")
-    return (
-        lines.groupBy(*LINE_KEY)
-        .agg(F.min(survivor_order()).alias("best"))
-        .select(
-            *LINE_KEY,
-            "best.Description",
-            (-best["minus_quantity"]).cast("int").alias("Quantity"),
-            "best.InvoiceDate",
-            (-best["minus_price"]).alias("UnitPrice"),
-            "best.CustomerID",
-            "best.Country",
-        )
-    )
+    """One standardized line per key. Repeats are thinned out before the shuffle."""
+    return first_per_group(lines, LINE_KEY, survivor_order())
 
 
 def is_real_sale() -> Column:

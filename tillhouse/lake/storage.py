@@ -20,7 +20,7 @@ from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
 from tillhouse.schemas import CUSTOMER_METRICS, FACT_SALES, SALES_SUMMARY, SILVER
 from tillhouse.session import run_together
 from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.tables import store
+from tillhouse.sources.tables import read_parquet, store
 
 log = logging.getLogger(__name__)
 

@@ -4,16 +4,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillhouse.functions.numbers import total
+from tillhouse.settings import broadcast_bytes, rows_per_task
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-BROADCAST_SETTING = "spark.tillhouse.lookup.broadcastBytes"
-ROWS_PER_TASK_SETTING = "spark.tillhouse.lookup.rowsPerTask"
-_BROADCAST_BYTES = 32 * 1024 * 1024
-_ROWS_PER_TASK = 2_000_000
-
 # The list of keys to salt is broadcast, at 16 bytes a key. Keys beyond it join unsalted, and each
 # of those holds under one 100,000th of the rows.
 _SALTED_KEYS = 100_000
@@ -50,20 +46,16 @@ def lookup_join(rows: DataFrame, lookup: Lookup, on: list[str], how: str = "left
     A lookup measured to be small is broadcast. Otherwise the join is a shuffle in which each hot
     key is spread over as many tasks as its rows need, with its lookup row copied to each.
     """
-    settings = rows.sparkSession.conf
-    if lookup.size_in_bytes <= int(settings.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+    if lookup.size_in_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup.frame), on, how)
-    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
-    return _salted_join(rows, lookup.frame, on, how, rows_per_task)
+    return _salted_join(rows, lookup.frame, on, how)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, rows_per_task: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
     hot_keys = materialize(
         rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
+        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int").alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"))
         .limit(_SALTED_KEYS)
@@ -89,4 +81,6 @@ def _size_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         size = F.aggregate(value, slot, lambda held, item: held + _size_of(item, kind.elementType))
         return F.coalesce(size, slot)
+    if isinstance(kind, StructType):
+        return sum((_size_of(value[field.name], field.dataType) for field in kind), slot)
     return slot

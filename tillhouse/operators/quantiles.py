@@ -1,8 +1,8 @@
 """Exact order statistics per group, at any size.
 
 Spark's `percentile` and `median` hold all distinct values of a group in one task's memory. Here
-values are counted first, and the counts are cut into sorted slices. The slices' totals tell which
-slice holds a wanted rank, and only those slices are walked through, each by its own task.
+values are counted first, so a hot value shrinks to one row, and a running total of the counts
+tells which value stands at a wanted rank.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
-from tillhouse.operators.ranking import sorted_slices
+from tillhouse.operators.ranking import running_totals
+from tillhouse.settings import rows_per_task
 from tillhouse.sources.scratch import materialize_measured
 
 
@@ -23,43 +24,44 @@ class Frequencies:
     frame: DataFrame
     group: list[str]
     row_count: int
+    distinct_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, group: list[str], value: str) -> "Frequencies":
         """Count the values in one pass. Null values add to `row_count` and to nothing else."""
         counts = rows.groupBy(*group, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
-        slices = sorted_slices(counts, [*group, "value"])
-        stored, measured = materialize_measured(slices, {"row_count": total("weight")})
-        return cls(stored.where(F.col("value").isNotNull()), group, measured["row_count"])
+        figures = {"row_count": total("weight"), "distinct_count": F.count("value")}
+        stored, measured = materialize_measured(counts, figures)
+        return cls(stored.where(F.col("value").isNotNull()), group, **measured)
+
+    def cumulative(self) -> DataFrame:
+        """Add `reached`, the group's rows up to and including the value, and its value_count."""
+        if self.distinct_count > rows_per_task(self.frame.sparkSession):
+            summed = running_totals(self.frame, ["value"], {"reached": F.col("weight")}, self.group)
+            return summed.withColumnRenamed("reached_total", "value_count")
+        # All groups together were measured to fit one task, so none needs cutting into slices.
+        whole = Window.partitionBy(*self.group)
+        so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        weight = F.sum("weight")
+        sums = {"reached": weight.over(so_far), "value_count": weight.over(whole)}
+        return self.frame.withColumns(sums)
 
     def values_at(self, ranks: Mapping[str, Column]) -> DataFrame:
-        """Per group, its value_count and the value at each named rank, counted from 0.
+        """Per group, its value_count, mean_value and the value at each named rank, counted from 0.
 
         A rank is an expression over the column `value_count`. One outside the group gives null.
         """
-        # Structs compare null fields as equal, so a null group joins like any other.
-        keyed = self.frame.withColumn("_group", F.struct(*self.group))
-        run = ["_group", "_slice"]
-        whole_group = Window.partitionBy("_group")
-        runs = (
-            keyed.groupBy(*run)
-            .agg(F.sum("weight").alias("_size"))
-            .withColumn("_end", F.sum("_size").over(whole_group.orderBy("_slice")))
-            .withColumn("value_count", F.sum("_size").over(whole_group))
-            .withColumn("_ranks", F.array(*ranks.values()))
-            .where(F.exists("_ranks", lambda rank: _covers(rank, "_size")))
-        )
-        so_far = Window.partitionBy(*run).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        holds = [_covers(F.get("_ranks", index), "weight") for index in range(len(ranks))]
-        return (
-            keyed.join(runs, run)
-            .withColumn("_end", F.col("_end") - F.col("_size") + F.sum("weight").over(so_far))
-            .groupBy(*self.group, "value_count")
-            .agg(*[F.max(F.when(hit, F.col("value"))).alias(name) for name, hit in zip(ranks, holds)])
-        )
+        value, weight, reached = F.col("value"), F.col("weight"), F.col("reached")
+        first, last = reached - weight, reached - 1
+        found = [
+            F.max(F.when(rank.between(first, last), value)).alias(name)
+            for name, rank in ranks.items()
+        ]
+        mean = (F.sum(value * weight) / F.sum(weight)).alias("mean_value")
+        return self.cumulative().groupBy(*self.group, "value_count").agg(mean, *found)
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
-        """Per group, its value_count and the named quantiles, interpolated linearly."""
+        """Per group, its value_count, mean_value and the named quantiles, interpolated linearly."""
         places = {name: (F.col("value_count") - 1) * share for name, share in shares.items()}
         ranks = {f"{name}_below": F.floor(place) for name, place in places.items()}
         ranks |= {f"{name}_above": F.ceil(place) for name, place in places.items()}
@@ -67,14 +69,14 @@ class Frequencies:
             interpolate(F.col(f"{name}_below"), F.col(f"{name}_above"), place).alias(name)
             for name, place in places.items()
         ]
-        return self.values_at(ranks).select(*self.group, "value_count", *found)
+        return self.values_at(ranks).select(*self.group, "value_count", "mean_value", *found)
 
 
 def exact_quantiles(
     rows: DataFrame, group: list[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
     """The named quantiles of a column's non-null values, for every group that has any."""
-    return Frequencies.of(rows, group, value).quantiles(shares)
+    return Frequencies.of(rows, group, value).quantiles(shares).select(*group, *shares)
 
 
 def interpolate(below: Column, above: Column, place: Column) -> Column:
@@ -82,7 +84,3 @@ def interpolate(below: Column, above: Column, place: Column) -> Column:
     fraction = place - F.floor(place)
     between = below * (1 - fraction) + above * fraction
     return F.when(below == above, below.cast("double")).otherwise(between)
-
-
-def _covers(rank: Column, length: str) -> Column:
-    return (rank >= F.col("_end") - F.col(length)) & (rank < F.col("_end"))

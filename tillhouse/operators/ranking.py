@@ -1,15 +1,16 @@
 """Ranks within groups and over whole tables, without one task receiving a whole group."""
 
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import small_frame
 from tillhouse.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def top_per_group(frame: DataFrame, group: list[str], order: list[Column], count: int) -> DataFrame:
+
+def top_per_group(frame: DataFrame, group: list[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in rank_no.
 
     Spark turns the filter on the rank into a limit before the shuffle (for counts up to 1000), so
@@ -19,15 +20,20 @@ def top_per_group(frame: DataFrame, group: list[str], order: list[Column], count
     return frame.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def mark_first(frame: DataFrame, group: list[str], order: Column, flag: str) -> DataFrame:
-    """All rows, with `flag` true on exactly one row of each group: its lowest in `order`.
+def first_per_group(frame: DataFrame, group: list[str], order: Order) -> DataFrame:
+    """The first row of each group. A map task sends on one row per group, however hot it is."""
+    return top_per_group(frame, group, order, 1).drop("rank_no")
+
+
+def mark_first(frame: DataFrame, group: list[str], order: Order, flag: str) -> DataFrame:
+    """All rows, with `flag` true on exactly one row of each group: its first in `order`.
 
     Rows first compete with those of their own input partition; only the winners meet each other.
     """
     source = frame.withColumn("_source", F.spark_partition_id())
-    heat = Window.partitionBy(*group, "_source").orderBy(order)
+    heat = Window.partitionBy(*group, "_source").orderBy(*order)
     heats = source.withColumn("_lost_in", F.when(F.row_number().over(heat) > 1, F.col("_source")))
-    final = Window.partitionBy(*group, "_lost_in").orderBy(order)
+    final = Window.partitionBy(*group, "_lost_in").orderBy(*order)
     first = F.col("_lost_in").isNull() & (F.row_number().over(final) == 1)
     return heats.withColumn(flag, first).drop("_source", "_lost_in")
 
@@ -35,36 +41,36 @@ def mark_first(frame: DataFrame, group: list[str], order: Column, flag: str) ->
 def most_frequent(frame: DataFrame, group: list[str], value: str) -> DataFrame:
     """Each group's most frequent non-null value, the least on ties."""
     counts = frame.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    return counts.groupBy(*group).agg(F.min(F.struct(-F.col("count"), value))[value].alias(value))
+    return first_per_group(counts, group, [F.desc("count"), value]).drop("count")
 
 
-def sorted_slices(frame: DataFrame, order: list[Column | str]) -> DataFrame:
-    """The rows cut into consecutive, task-sized ranges of `order`, numbered in `_slice`.
+def running_totals(
+    frame: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add each amount's sum up to the row as `<name>`, and its whole sum as `<name>_total`.
 
-    The cuts come from a sample and differ between runs, so store the result before using it twice.
+    Sums run over the table, or over each of its groups, in an `order` without ties; an amount of
+    1 gives ranks. The table is cut into sorted, task-sized slices. Each is summed by a task of its
+    own and shifted by the totals of the slices before it, of which there is one row per slice.
     """
-    return frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-
-
-def running_totals(frame: DataFrame, order: list[Column], amount: str) -> DataFrame:
-    """Add rank_no, running_total and grand_total of `amount` over a whole table in a total order.
-
-    Each slice is ranked by a task of its own and shifted by the totals of the slices before it.
-    Those totals are one row per shuffle partition, which bounds what is collected and broadcast.
-    """
-    slices = materialize(sorted_slices(frame, order))
-    totals = sorted(slices.groupBy("_slice").agg(F.count("*"), F.sum(amount)).collect())
-    rows_before = accumulate((row[1] for row in totals), initial=0)
-    amount_before = list(accumulate((row[2] for row in totals), initial=0.0))
-    offsets = small_frame(
-        frame.sparkSession,
-        list(zip((row[0] for row in totals), rows_before, amount_before)),
-        "_slice int, _rows_before long, _amount_before double",
-    )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return slices.join(F.broadcast(offsets), "_slice").select(
-        *frame.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("rank_no"),
-        (F.col("_amount_before") + F.sum(amount).over(so_far)).alias("running_total"),
-        F.lit(amount_before[-1]).alias("grand_total"),
+    # The cuts come from a sample and differ between runs, so they are stored before being used.
+    cut = frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    # Structs compare null fields as equal, so a null group joins like any other.
+    slices = materialize(cut).withColumn("_run", F.struct(F.lit(0).alias("_all"), *group, "_slice"))
+
+    whole = Window.partitionBy(F.col("_run").dropFields("_slice"))
+    earlier = whole.orderBy("_run._slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = slices.groupBy("_run").agg(*[F.sum(each).alias(name) for name, each in amounts.items()])
+    offsets = sums.select(
+        "_run",
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in amounts],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
     )
+
+    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = [
+        (F.col(f"_{name}_before") + F.sum(each).over(so_far)).alias(name)
+        for name, each in amounts.items()
+    ]
+    totals = [f"{name}_total" for name in amounts]
+    return slices.join(offsets, "_run").select(*frame.columns, *running, *totals)

@@ -3,7 +3,7 @@
 from tillhouse.lake import sql as lake
 from tillhouse.profiling import sql as profiling
 
-_STORED_TABLES = f"""
+STORED_TABLES = f"""
 SELECT 'silver' AS table_name, count(*) AS row_count,
        count(DISTINCT (InvoiceNo, StockCode)) AS key_count,
        coalesce(sum(TotalAmount), 0) AS total_amount FROM ({lake.SILVER})
@@ -17,18 +17,12 @@ SELECT 'fact_sales', count(*), count(DISTINCT (invoice_id, stock_code)),
        coalesce(sum(total_amount), 0) FROM ({lake.FACT_SALES})
 """
 
-STAR_BUILD = f"SELECT table_name, row_count, key_count FROM ({_STORED_TABLES})"
-
-LAKE_RUN = f"""
-WITH invoice_lines AS ({lake.BRONZE})
-SELECT table_name, row_count, total_amount FROM ({_STORED_TABLES})
-UNION ALL SELECT 'bronze', count(*), NULL FROM invoice_lines
-"""
+STAR_BUILD = f"SELECT table_name, row_count, key_count FROM ({STORED_TABLES})"
 
 LAKE_TO_WAREHOUSE = f"""
 WITH sizes AS (
     SELECT table_name, row_count AS lake_rows, table_name <> 'silver' AS in_star
-    FROM ({_STORED_TABLES})
+    FROM ({STORED_TABLES})
     UNION ALL SELECT 'sales_summary', count(*), false FROM ({lake.SALES_SUMMARY})
     UNION ALL SELECT 'customer_metrics', count(*), false FROM ({lake.CUSTOMER_METRICS}))
 SELECT table_name, lake_rows, bool_and(in_star OR lake_rows > 0) OVER () AS lake_valid,
@@ -74,21 +68,6 @@ SELECT table_name, load_order, row_count AS source_rows, row_count AS loaded_row
 FROM ({STAR_SIZES})
 """
 
-WAREHOUSE_TABLE_CHECK = """
-SELECT unnest(['customerid', 'country', 'created_date']) AS column_name,
-       unnest([1, 2, 3]) AS ordinal, count(*) AS row_count,
-       count(*) - unnest([count(customerid), count(country), count(created_date)]) AS null_count,
-       unnest([count(DISTINCT customerid), count(DISTINCT country), count(DISTINCT created_date)])
-           AS distinct_count
-FROM past_dim_customer
-"""
-
-WAREHOUSE_FACT_EXTRACT = """
-SELECT date_id, count(*) AS row_count, count(DISTINCT invoice_id) AS invoices,
-       sum(quantity)::BIGINT AS units, sum(total_amount) AS total_amount
-FROM past_fact_sales GROUP BY 1
-"""
-
 EXPLORE_REPORT = f"""
 WITH counts AS ({profiling.COLUMN_COUNTS}),
 numbers AS (

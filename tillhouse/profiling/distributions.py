@@ -104,7 +104,7 @@ def price_outlier_lines(lines: DataFrame) -> DataFrame:
     priced = priced.select("invoiceno", "stockcode", "unitprice")
     boxes = exact_quantiles(priced, ["stockcode"], "unitprice", {"q1": 0.25, "q3": 0.75})
     return (
-        lookup_join(priced, Lookup.of(boxes.drop("value_count")), ["stockcode"], "inner")
+        lookup_join(priced, Lookup.of(boxes), ["stockcode"], "inner")
         .withColumn("side", outlier_side(price, F.col("q1"), F.col("q3")))
         .where(F.isnotnull("side"))
         .select("invoiceno", "stockcode", "unitprice", "q1", "q3", "side")

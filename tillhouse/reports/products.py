@@ -27,9 +27,10 @@ def revenue_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """All products ranked by revenue, with the share earned by each and those above it."""
     sold = fact.where(is_positive_finite(F.col("total_amount")))
     revenues = sold.groupBy("stock_code").agg(F.sum("total_amount").alias("revenue"))
-    ranked = running_totals(revenues, [to_cents("revenue").desc(), F.asc("stock_code")], "revenue")
+    best_first = [to_cents("revenue").desc(), F.asc("stock_code")]
+    ranked = running_totals(revenues, best_first, {"rank_no": F.lit(1), "earned": F.col("revenue")})
     descriptions = most_frequent(dim_product, ["stock_code"], "description")
-    share = F.least(F.col("running_total") / F.col("grand_total"), F.lit(1.0))
+    share = F.least(F.col("earned") / F.col("earned_total"), F.lit(1.0))
     return ranked.join(descriptions, "stock_code", "left").select(
         "stock_code", "description", "revenue", "rank_no", share.alias("cumulative_share")
     )

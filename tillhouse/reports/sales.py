@@ -26,9 +26,11 @@ ORDER_VALUE_QUANTILES = {
 
 
 def dated_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The fact rows that the date dimension knows, with their full_date."""
-    days = Lookup.of(dim_date.select("date_id", "full_date"))
-    return lookup_join(fact, days, ["date_id"], "inner")
+    """The fact rows that the date dimension knows, with their full_date.
+
+    The calendar bounds the dimension, so Spark finds its files small and broadcasts it.
+    """
+    return fact.join(dim_date.select("date_id", "full_date"), "date_id")
 
 
 def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,15 +101,8 @@ def order_value_distribution(silver: DataFrame) -> DataFrame:
     orders = silver.groupBy("InvoiceNo", "Country").agg(F.sum("TotalAmount").alias("value"))
     # The sums become shuffle keys, and a retried task could add them up to another last digit.
     values = materialize(orders.select(F.col("Country").alias("country"), "value"))
-    counts = Frequencies.of(values, ["country"], "value")
-    quantiles = counts.quantiles(ORDER_VALUE_QUANTILES)
-    means = values.groupBy("country").agg(F.avg("value").alias("mean_value"))
-    return means.join(quantiles, means["country"].eqNullSafe(quantiles["country"])).select(
-        means["country"],
-        F.col("value_count").alias("order_count"),
-        "mean_value",
-        *ORDER_VALUE_QUANTILES,
-    )
+    spread = Frequencies.of(values, ["country"], "value").quantiles(ORDER_VALUE_QUANTILES)
+    return spread.withColumnRenamed("value_count", "order_count")
 
 
 def invoice_totals(bronze: DataFrame) -> DataFrame:

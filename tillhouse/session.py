@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -32,8 +33,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Results come back in argument order. All actions end before the first failure is raised.
     """
+    in_session = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in in_session]
     return [future.result() for future in futures]
 
 

@@ -1,8 +1,27 @@
 """Folders and small marker files on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder:
+    """A newly made folder with a random name: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent}/tillhouse-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with its contents."""
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _resolve(spark, location)
@@ -44,15 +63,6 @@ def read_marker(spark: SparkSession, location: str) -> str:
     return text[:-1] if text.endswith("\n") else ""
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder that lasts until the application ends. An existing one is refused."""
-    system, path = _resolve(spark, location)
-    if system.exists(path):
-        raise FileExistsError(location)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-
-
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,32 +2,61 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.sources.files import make_temporary_folder
+from tillhouse.errors import JobError
+from tillhouse.sources.files import TemporaryFolder
 from tillhouse.sources.tables import store, store_measured
 
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_process_folders: dict[str, TemporaryFolder] = {}
+
 
 def scratch_dir(spark: SparkSession, label: str = "work") -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that goes when the application ends."""
-    location = f"{_shared_folder(spark)}/tillhouse-{label}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, location)
-    return location
+    """An unused location under `spark.checkpoint.dir`.
+
+    What is written there lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
+    folder = _scope_folder.get() or _process_folder(spark)
+    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the block's working tables at its end, so that an endless job piles up none."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; readers can then prune columns and see its size."""
-    return store(frame, f"{scratch_dir(frame.sparkSession)}/rows")
+    return store(frame, scratch_dir(frame.sparkSession))
 
 
 def materialize_measured(
     frame: DataFrame, figures: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, also taking aggregate figures from the rows as they are written."""
-    return store_measured(frame, f"{scratch_dir(frame.sparkSession)}/rows", figures)
+    return store_measured(frame, scratch_dir(frame.sparkSession), figures)
+
+
+def _process_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    if shared not in _process_folders:
+        folder = TemporaryFolder(spark, shared)
+        folder.remove_at_exit()
+        _process_folders.setdefault(shared, folder)
+    return _process_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,6 +65,6 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        raise JobError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()

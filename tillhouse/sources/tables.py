@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from tillhouse.session import union_all
+
 log = logging.getLogger(__name__)
 
 
@@ -54,6 +57,12 @@ def clustered(frame: DataFrame, partition: str | None) -> DataFrame:
     return frame.hint("rebalance", partition) if partition else frame
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of several tables, counted in one job. Parquet files answer from their footers."""
+    names = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
+    return dict.fromkeys(tables, 0) | dict(map(tuple, names.groupBy("name").count().collect()))
+
+
 def show_sample(name: str, frame: DataFrame, rows: int) -> None:
     """Log a table's schema and its first few rows."""
     log.info("%s: %s", name, ", ".join(f"{column} {kind}" for column, kind in frame.dtypes))
