@@ -2,15 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import BRONZE, FEED, ddl
-from tillhouse.session import small_frame
+from tillhouse.session import session_builder, small_frame
+from tillhouse.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 TABLES = [
     "invoice_lines",
@@ -25,6 +30,16 @@ TABLES = [
 ]
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
+# Under these settings a handful of rows takes the paths that are meant for the largest tables.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: -1,
+    ROWS_PER_TASK: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 2,
+}
+
 ORDINARY_LINE = {
     "invoiceno": "100",
     "stockcode": "A",
@@ -37,6 +52,25 @@ ORDINARY_LINE = {
 }
 
 
+def start_session(folder: Path) -> SparkSession:
+    """The running session, or a new local one that keeps its files in a folder."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = (
+        session_builder("tillhouse-tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(folder / "checkpoints"))
+        .config("spark.sql.warehouse.dir", str(folder / "catalog"))
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 def data_dir(scale: str) -> str:
     """The folder of the shared tables at a scale such as 'sf0.01'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -75,15 +109,46 @@ def feed_frame(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return small_frame(spark, [tuple(row.values()) for row in records], ddl(FEED))
 
 
+def sheet_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A frame of the given columns, with the types that their values suggest."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files of a table, without those in its bookkeeping folders."""
+    files = (file.relative_to(folder) for file in folder.rglob("*.parquet"))
+    return {file for file in files if not file.parts[0].startswith("_")}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows in a fixed order, with times as plain UTC."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return _ordered(tuple(map(_without_zone, row)) for row in zip(*columns))
+    return _ordered(zip(*columns))
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The frame holds exactly these rows in any order, up to the noise of floating-point sums."""
-    actual, wanted = rows_of(frame), _ordered(map(tuple, expected))
+    actual, wanted = rows_of(frame), _ordered(expected)
     assert len(actual) == len(wanted), f"{len(actual)} rows, expected {len(wanted)}"
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_alike, got, want)), f"{got}, expected {want}"
@@ -99,6 +164,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_rows(frame, relation.fetchall())
 
 
+@contextmanager
+def sql_comparisons(
+    spark: SparkSession, cases: Mapping[Callable, str], folder: str
+) -> Iterator[dict[Callable, Future]]:
+    """Start comparing queries with their SQL, several at a time since each leaves cores idle."""
+
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, folder), cases[query], folder)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {query: pool.submit(compare, query) for query in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _without_zone(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
@@ -110,9 +191,9 @@ def _alike(got, want) -> bool:
     return got == want
 
 
-def _ordered(rows: Iterable[tuple]) -> list[tuple]:
+def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [f"{value + 1e-7:.5f}" for value in row if isinstance(value, float)]
 
-    return sorted(rows, key=key)
+    return sorted((tuple(map(_without_zone, row)) for row in rows), key=key)

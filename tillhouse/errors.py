@@ -19,6 +19,12 @@ class WarehouseError(JobError):
 
 
 def cause_of(error: Exception) -> str:
-    """What went wrong in one line, without the Java stack trace."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    """What went wrong at the root, in one line and without the Java stack trace."""
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        text = cause.toString()
+    else:
+        text = str(error)
     return text.strip().partition("\n")[0] or type(error).__name__

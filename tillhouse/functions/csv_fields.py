@@ -8,26 +8,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_UNQUOTED = r'[^",]*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+,'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """The line's fields, still quoted; null unless it has exactly `count` well-formed ones."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The line's fields without their outer quotes; null unless it has exactly `count` of them."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
     return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z"), fields)
 
 
-def field_text(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def parse_as(field: Column, kind: str) -> Column:
+    """A field as an 'int', 'bigint', 'double' or 'string'; null if empty or not plainly one."""
+    if kind == "string":
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    is_number = is_decimal(field) if kind == "double" else field.rlike(_INTEGER)
+    return F.when(is_number, field.try_cast(kind))
 
 
-def parse_as(text: Column, kind: str) -> Column:
-    """The text as an 'int', 'bigint', 'double' or 'string'; null if it is not plainly one."""
-    if kind == "string":
-        return text
-    return F.when(text.rlike(_DECIMAL if kind == "double" else _INTEGER), text.try_cast(kind))
+def is_decimal(field: Column) -> Column:
+    """Whether a field is digits, with an optional sign and an optional point and more digits."""
+    return field.rlike(_DECIMAL)

@@ -12,7 +12,7 @@ HIGH_VALUE_SPEND = 1000
 
 
 def is_return_invoice(invoice: Column) -> Column:
-    """Whether the invoice number marks a return. The test is exact: no trimming, no case folding."""
+    """Whether the invoice number marks a return. It is neither trimmed nor case-folded."""
     return invoice.startswith(RETURN_PREFIX)
 
 

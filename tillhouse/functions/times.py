@@ -43,6 +43,11 @@ def date_id(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_id(key: Column) -> Column:
+    """The date that the digits yyyyMMdd name; null if they name none."""
+    return F.try_to_date(key.cast("string"), "yyyyMMdd")
+
+
 def month_id(time: Column | str) -> Column:
     """A timestamp's month as the digits yyyyMM, and 0 where there is no time."""
     day = day_of(time)

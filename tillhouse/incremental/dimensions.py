@@ -5,13 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.lake.star import dim_product, load_time
+from tillhouse.lake.star import dim_product, load_time, stamp
 from tillhouse.lake.storage import by_customer
+from tillhouse.sources.files import exists
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_parquet
 
 
+def append_new_rows(rows: DataFrame, path: str, loaded_at: datetime | None = None) -> None:
+    """Append to a stored dimension the distinct rows that it lacks; doing it again adds nothing."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        rows = rows.subtract(spark.read.schema(rows.schema).parquet(path))
+    stamp(rows, loaded_at).write.mode("append").parquet(path)
+
+
 def merge_products(silver: DataFrame, path: str, loaded_at: datetime | None = None) -> DataFrame:
     """Append silver's new product versions to the stored dimension, whose files are never touched.
 
@@ -53,7 +62,8 @@ def upsert_customers(silver: DataFrame, path: str) -> DataFrame:
     usable = F.isnotnull("InvoiceDate") & F.isnotnull("Country")
     newest_first = F.when(usable, F.struct(-F.unix_micros("InvoiceDate"), "Country"))
     latest = silver.groupBy("CustomerID").agg(F.min(newest_first)["Country"].alias("latest"))
-    stored = table.rows().toDF("CustomerID", "previous_country").withColumn("is_stored", F.lit(True))
+    stored = table.rows().withColumnRenamed("Country", "previous_country")
+    stored = stored.withColumn("is_stored", F.lit(True))
 
     country = F.coalesce("latest", "previous_country")
     status = (

@@ -1,4 +1,4 @@
-"""Incremental jobs on a data folder: a table is stored in scratch space, then brought up to date."""
+"""Incremental jobs on a data folder: a table is stored in scratch space and then updated."""
 
 from datetime import UTC, datetime
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import dimensions
 from tillhouse.incremental.fact import refresh_fact
-from tillhouse.incremental.marts import refresh_customer_metrics
+from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import merge_feed
-from tillhouse.lake.queries import silver_of
+from tillhouse.lake.inputs import silver_of
 from tillhouse.lake.storage import by_customer, monthly_silver, store_gold_table, store_silver
 from tillhouse.schemas import CUSTOMER_METRICS
 from tillhouse.sources.scratch import scratch_dir
@@ -38,13 +38,13 @@ def fact_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart after just the customers that the feed affects have been recomputed."""
-    lake = scratch_dir(spark, "lake")
-    silver_path, mart_path = f"{lake}/silver", f"{lake}/gold/customer_metrics"
-    silver = store_silver(read_table(spark, data_dir, "invoice_lines"), silver_path, partitioned=True)
-    store_gold_table(silver, f"{lake}/gold", "customer_metrics", partitioned=True)
+    silver_path, gold = scratch_dir(spark, "silver"), scratch_dir(spark, "gold")
+    bronze = read_table(spark, data_dir, "invoice_lines")
+    silver = store_silver(bronze, silver_path, partitioned=True)
+    store_gold_table(silver, gold, "customer_metrics", partitioned=True)
     merge_feed(read_table(spark, data_dir, "invoice_feed"), silver_path)
-    refresh_customer_metrics(spark, silver_path, mart_path)
-    return by_customer(spark, mart_path, CUSTOMER_METRICS).rows()
+    refresh_gold(spark, silver_path, gold, ["customer_metrics"])
+    return by_customer(spark, f"{gold}/customer_metrics", CUSTOMER_METRICS).rows()
 
 
 def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import field_text, parse_as, split_fields
+from tillhouse.functions.csv_fields import parse_as, split_fields
 from tillhouse.schemas import BRONZE
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import locate_lines, read_lines
@@ -15,6 +15,10 @@ log = logging.getLogger(__name__)
 
 HEADER = ",".join(BRONZE)
 
+# A line's verdict is one of these two, or else the reason for refusing it.
+ACCEPTED = "accepted"
+SKIPPED = "skipped"
+
 # Why a line is refused when one of its numbers is unreadable, in the order they are checked.
 _NUMBER_REASONS = {
     "Quantity": "bad_quantity",
@@ -24,37 +28,39 @@ _NUMBER_REASONS = {
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`, the eight quoted fields of raw_text; null for a header or a malformed line."""
+    """Add `fields`, the eight fields of raw_text; null for a header or a malformed line."""
     text = F.col("raw_text")
     fields = F.when(text != HEADER, split_fields(text, len(BRONZE)))
     # Filters are not pushed through a generator, so a line is split once and not once per use.
     return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
-def field_texts() -> dict[str, Column]:
-    """The unquoted text of every bronze column, for a frame that has `fields`."""
-    return {name: field_text(F.get("fields", index)) for index, name in enumerate(BRONZE)}
+def named_fields() -> dict[str, Column]:
+    """The field of every bronze column, for a frame that has `fields`."""
+    return {name: F.get("fields", index) for index, name in enumerate(BRONZE)}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Skip empty and header lines; add the bronze columns and a `reason`, null if all is well."""
-    split = with_fields(lines.where(~F.col("raw_text").isin("", HEADER)))
-    texts = field_texts()
-    values = {name: parse_as(texts[name], kind) for name, kind in BRONZE.items()}
-    reason = F.when(F.col("fields").isNull(), "bad_layout")
-    for name, complaint in _NUMBER_REASONS.items():
-        reason = reason.when(texts[name].isNotNull() & values[name].isNull(), complaint)
-    return split.withColumns({**values, "reason": reason}).drop("fields")
+    """Add the bronze columns and a `verdict` to every line. Empty and header lines are skipped."""
+    fields = named_fields()
+    values = {name: parse_as(fields[name], kind) for name, kind in BRONZE.items()}
+    verdict = F.when(F.col("raw_text").isin("", HEADER), SKIPPED)
+    verdict = verdict.when(F.isnull("fields"), "bad_layout")
+    for name, reason in _NUMBER_REASONS.items():
+        verdict = verdict.when((fields[name] != "") & values[name].isNull(), reason)
+    parsed = with_fields(lines).withColumns({**values, "verdict": verdict.otherwise(ACCEPTED)})
+    return parsed.drop("fields")
 
 
 def accepted_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """The bronze rows among text lines, followed by any columns to `keep`."""
-    return parse_lines(lines).where(F.col("reason").isNull()).select(*BRONZE, *keep)
+    return parse_lines(lines).where(F.col("verdict") == ACCEPTED).select(*BRONZE, *keep)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot enter bronze, as they came, with the first reason that applies."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    """The lines that cannot enter bronze, as they came, with the first `reason` that applies."""
+    reason = F.col("verdict").alias("reason")
+    return parse_lines(lines).where(_is_refused()).select(*lines.columns, reason)
 
 
 def ingest(spark: SparkSession, csv_path: str, bronze_path: str, quarantine_path: str) -> DataFrame:
@@ -66,8 +72,8 @@ def ingest(spark: SparkSession, csv_path: str, bronze_path: str, quarantine_path
     profile = {"rows": F.count("*"), **{name: F.count_if(F.isnull(name)) for name in BRONZE}}
 
     def quarantine() -> int:
-        refused = F.col("reason").isNotNull()
-        rejects = locate_lines(parse_lines(lines), refused, ["raw_text", "reason"])
+        located = locate_lines(parse_lines(lines), _is_refused(), ["raw_text", "verdict"])
+        rejects = located.withColumnRenamed("verdict", "reason")
         return store_measured(rejects, quarantine_path, {"rows": F.count("*")})[1]["rows"]
 
     (bronze, figures), rejected = run_together(
@@ -76,3 +82,7 @@ def ingest(spark: SparkSession, csv_path: str, bronze_path: str, quarantine_path
     log.info("bronze: %d rows accepted, %d lines quarantined", figures.pop("rows"), rejected)
     log.info("bronze: nulls per column: %s", figures)
     return bronze
+
+
+def _is_refused() -> Column:
+    return ~F.col("verdict").isin(ACCEPTED, SKIPPED)

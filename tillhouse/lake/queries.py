@@ -1,28 +1,13 @@
 """Silver and each gold table, built from a data folder's `invoice_lines` into scratch space."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.lake.silver import clean
-from tillhouse.lake.star import STAR
+from tillhouse.lake.inputs import silver_of
 from tillhouse.lake.storage import store_gold_table, store_silver
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's invoice lines cleaned on the fly, for jobs that read silver only once."""
-    return clean(read_table(spark, data_dir, "invoice_lines"))
-
-
-def past_star(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(STAR)
-) -> dict[str, DataFrame]:
-    """The stored star of the closed years, which the folder keeps under the prefix `past_`."""
-    return {name: read_table(spark, data_dir, f"past_{name}") for name in names}
-
-
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver: keyed, filled, deduplicated and priced lines of real sales."""
     bronze = read_table(spark, data_dir, "invoice_lines")

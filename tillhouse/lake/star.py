@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.invoices import invoice_type
@@ -21,11 +21,15 @@ def dim_product(silver: DataFrame) -> DataFrame:
 
 
 def dim_date(silver: DataFrame) -> DataFrame:
-    """Calendar attributes of every day with a sale. Sunday is day 1; weeks are ISO weeks."""
+    """Every day with a sale, with its key and its calendar attributes."""
     day = F.col("full_date")
     days = silver.select(day_of("InvoiceDate").alias("full_date")).where(day.isNotNull()).distinct()
-    attributes = {
-        "date_id": date_id(day),
+    return days.withColumns({"date_id": date_id(day), **calendar_attributes(day)})
+
+
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """What the date dimension says about a day. Sunday is day 1; weeks are ISO weeks."""
+    return {
         "day_of_week": F.dayofweek(day),
         "day_name": F.date_format(day, "EEEE"),
         "day_of_month": F.dayofmonth(day),
@@ -36,7 +40,6 @@ def dim_date(silver: DataFrame) -> DataFrame:
         "quarter": F.quarter(day),
         "year": F.year(day),
     }
-    return days.withColumns(attributes)
 
 
 def dim_invoice(silver: DataFrame) -> DataFrame:
@@ -71,6 +74,14 @@ STAR = {
 }
 
 
+def dated_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The fact rows that the date dimension knows, with their full_date.
+
+    The calendar bounds the dimension, so Spark finds its files small and broadcasts it.
+    """
+    return fact.join(dim_date.select("date_id", "full_date"), "date_id")
+
+
 def load_time(given: datetime | None = None) -> datetime:
     """The given load time, read as UTC if it has no zone, or else the present moment."""
     if given is None:

@@ -103,6 +103,6 @@ def store_gold(
     partitioned: bool = False,
 ) -> dict[str, DataFrame]:
     """Overwrite several gold tables at once, with one load time, and return them as stored."""
-    at = load_time(loaded_at)
-    jobs = {name: partial(store_gold_table, silver, gold_path, name, at, partitioned) for name in names}
+    build = partial(store_gold_table, loaded_at=load_time(loaded_at), partitioned=partitioned)
+    jobs = {name: partial(build, silver, gold_path, name) for name in names}
     return dict(zip(jobs, run_together(silver.sparkSession, *jobs.values())))

@@ -43,10 +43,13 @@ def forecast_demand(sales: DataFrame, days: int = 28, hold_out: bool = True) ->
 
 
 def _examples(sales: DataFrame, days: int) -> DataFrame:
-    """One row per origin and product sold by then: its history, and its units in the next period."""
+    """One row per origin and product sold by then: its history, and its next period's units."""
     age, units = F.col("age"), F.col("units")
-    periods = sales.groupBy("stock_code", F.floor(age / days).alias("age")).agg(
-        F.sum("quantity").alias("units"), F.count("*").alias("lines")
+    # A product has one row per period by now, so its origins can all be worked out in one place.
+    periods = (
+        sales.groupBy("stock_code", F.floor(age / days).alias("age"))
+        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+        .repartition("stock_code")
     )
 
     def recent(value: Column, length: int) -> Column:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.lake.inputs import past_sales
 from tillhouse.models.clusters import cluster_customers
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import repeat_purchase_chances
-from tillhouse.reports.queries import past_sales
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

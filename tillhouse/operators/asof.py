@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import Lookup, lookup_join
 
 
-def asof_join(rows: DataFrame, events: DataFrame, on: list[str], at: str, event_at: str) -> DataFrame:
+def asof_join(
+    rows: DataFrame, events: DataFrame, on: list[str], at: str, event_at: str
+) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before the row's time.
 
     Ties go to the event that is greatest in its remaining columns; rows without an event get nulls.

@@ -1,18 +1,27 @@
 """Connected components by randomised contraction.
 
-Every vertex merges into the neighbour, or itself, with the lowest hash, and the edges between the
-merged vertices form a smaller graph. The graph shrinks by a constant factor per pass even along
-chains, and never grows (Bögeholz, Brand and Todor, "In-database connected component analysis",
-2020). Neighbours are only ever aggregated or looked up, so a hub costs no more than its edges.
+Every vertex draws a hash and merges into the lowest draw it is known to be connected to; the edges
+between the merged vertices form a smaller graph. It shrinks by a constant factor per pass even
+along chains, and never grows (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). Each task follows the paths within its own share of the edges, which saves most
+of the passes. Neighbours are only aggregated or looked up, so a hub costs no more than its edges.
 """
 
-from dataclasses import replace
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, lookup_join
 
+_ENDS = ["source", "target"]
+# A task holds this many Arrow batches of edges at a time: 200,000 edges by default.
+_BATCHES_AT_ONCE = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column frame of undirected edges: vertex, component and component_size.
@@ -20,37 +29,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by its least vertex. A vertex linked only to itself is left out.
     """
     merges = []
-    graph = _simple_graph(edges.toDF("source", "target"))
+    graph = _simple_graph(edges)
     while graph.row_count or not merges:
         merges.append(_choose_merges(graph.frame, seed=len(merges)))
         graph = _contract(graph.frame, merges[-1])
 
-    roots = merges.pop()
+    roots = merges.pop().named("vertex", "root")
     for earlier in reversed(merges):
         followed = lookup_join(earlier.frame, roots.named("into", "root"), ["into"])
-        # These are the rows of `earlier` with other vertices in them, so its size still holds.
-        roots = replace(earlier, frame=followed.select("vertex", F.coalesce("root", "into")))
+        roots = Lookup.of(followed.select("vertex", F.coalesce("root", "into").alias("root")))
 
-    members = Lookup.of(roots.frame.toDF("vertex", "root")).frame
     summary = [F.min("vertex").alias("component"), F.count("*").alias("component_size")]
-    components = Lookup.of(members.groupBy("root").agg(*summary))
-    return lookup_join(members, components, ["root"]).drop("root")
+    components = Lookup.of(roots.frame.groupBy("root").agg(*summary))
+    return lookup_join(roots.frame, components, ["root"]).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> Lookup:
-    ends = ["source", "target"]
-    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    ordered = edges.toDF(*_ENDS).select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
     return Lookup.of(ordered.where(F.col("source") != F.col("target")).distinct())
 
 
 def _choose_merges(graph: DataFrame, seed: int) -> Lookup:
-    ends = ["source", "target"]
-    drawn = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("vertex")) for end in ends]
-    offers = graph.select(F.explode(F.array(*ends)).alias("vertex"), F.least(*drawn).alias("offer"))
-    return Lookup.of(offers.groupBy("vertex").agg(F.min("offer")["vertex"].alias("into")))
+    """Each vertex, and the vertex that it merges `into`."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            edges = pa.Table.from_batches(held)
+            ends = [pa.table({"vertex": edges[end], "draw": edges[f"{end}_draw"]}) for end in _ENDS]
+            by_draw = pc.unique(pa.concat_tables(ends).sort_by("draw")["vertex"])
+            pairs = np.stack([pc.index_in(edges[end], by_draw).to_numpy() for end in _ENDS])
+            leader = np.arange(len(by_draw))
+            while np.diff(leaders := leader[pairs], axis=0).any():
+                np.minimum.at(leader, leaders.max(axis=0), leaders.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch({"vertex": by_draw, "into": by_draw.take(leader)})
+
+    drawn = graph.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    offered = drawn.mapInArrow(offers, graph.toDF("vertex", "into").schema)
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "into"), "into"))["into"]
+    return Lookup.of(offered.groupBy("vertex").agg(lowest.alias("into")))
 
 
 def _contract(graph: DataFrame, merges: Lookup) -> Lookup:
     moved = lookup_join(graph, merges.named("source", "new_source"), ["source"])
     moved = lookup_join(moved, merges.named("target", "new_target"), ["target"])
-    return _simple_graph(moved.select("new_source", "new_target").toDF("source", "target"))
+    return _simple_graph(moved.select("new_source", "new_target"))

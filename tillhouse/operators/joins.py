@@ -13,6 +13,8 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 # The list of keys to salt is broadcast, at 16 bytes a key. Keys beyond it join unsalted, and each
 # of those holds under one 100,000th of the rows.
 _SALTED_KEYS = 100_000
+# Key sizes are estimated from this many rows out of each task's worth.
+_PROBES_PER_TASK = 200
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Lookup:
         """Some of the table's columns, which cannot be larger than all of them."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column) -> "Lookup":
+        """Some of the table's rows, under the measurements of all of them."""
+        return replace(self, frame=self.frame.where(condition))
+
     def named(self, *names: str) -> "Lookup":
         """The same table under other column names."""
         return replace(self, frame=self.frame.toDF(*names))
@@ -53,13 +59,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup, on: list[str], how: str = "left
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
-    hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int").alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(_SALTED_KEYS)
-    )
+    hot_keys = _hot_keys(rows, key_hash)
     tasks = F.coalesce("_tasks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -74,6 +74,24 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes of the keys with too many rows for one task, and the `_tasks` that each needs.
+
+    An estimate is enough, because it only decides how the join is spread and never what it returns.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    probes = min(_PROBES_PER_TASK, limit)
+    return materialize(
+        rows.select(key_hash.alias("_key_hash"))
+        .sample(probes / limit, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / probes).cast("int").alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
+        .limit(_SALTED_KEYS)
+    )
+
+
 def _size_of(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("bigint")
     if isinstance(kind, StringType):

@@ -1,4 +1,4 @@
-"""Uniform samples of an exact size, and previews."""
+"""Uniform samples of an exact size."""
 
 import math
 
@@ -30,11 +30,6 @@ def sample_exact(frame: DataFrame, size: int, seed: int, row_count: int | None =
     )
 
 
-def preview(frame: DataFrame, order: list[str], size: int) -> DataFrame:
-    """The first rows in the order of some columns, nulls last, so that a preview is repeatable."""
-    return frame.orderBy(*map(F.asc_nulls_last, order)).limit(size)
-
-
 def _row_identity(frame: DataFrame) -> list[Column]:
     """What tells equal rows apart. A place in a Parquet file is the same on every cluster."""
     try:

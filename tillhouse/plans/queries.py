@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.lake.inputs import past_star, silver_of
 from tillhouse.lake.marts import MARTS
-from tillhouse.lake.queries import past_star, silver_of
 from tillhouse.lake.star import STAR
 from tillhouse.plans.explore import explore
 from tillhouse.plans.lake import Lake, build_star

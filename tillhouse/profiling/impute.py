@@ -48,10 +48,11 @@ def impute_by_product(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("unitprice", nan_to_null(F.col("unitprice")))
     coded = lines.where(F.isnotnull("stockcode"))
     priced = coded.where(is_positive_finite(F.col("unitprice")))
+    median = {"usual_price": 0.5}
     descriptions, prices = run_together(
         lines.sparkSession,
         lambda: Lookup.of(most_frequent(coded, ["stockcode"], "description")),
-        lambda: Lookup.of(exact_quantiles(priced, ["stockcode"], "unitprice", {"usual_price": 0.5})),
+        lambda: Lookup.of(exact_quantiles(priced, ["stockcode"], "unitprice", median)),
     )
 
     no_description, no_price = F.isnull("description"), F.isnull("unitprice")

@@ -46,7 +46,7 @@ class NumericProfile:
         row_count = counts.row_count // max(len(names), 1)
         found = {row.column_name: row for row in _landmarks(counts, row_count).collect()}
         in_order = {name: found[name] for name in names if name in found}
-        return cls(names, row_count, counts.frame.select("column_name", "value", "weight"), in_order)
+        return cls(names, row_count, counts.frame, in_order)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,6 +58,10 @@ class NumericProfile:
         known = {name: marks.median_value for name, marks in self.landmarks.items()}
         return {name: known.get(name) for name in self.names}
 
+    def varying(self) -> list[str]:
+        """The columns with at least two different finite values."""
+        return [name for name, marks in self.landmarks.items() if marks.min_value < marks.max_value]
+
     def landmark_frame(self) -> DataFrame:
         """The landmarks as a frame of at most one row per column."""
         return small_frame(self.spark, list(self.landmarks.values()), _LANDMARKS)

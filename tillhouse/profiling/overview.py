@@ -24,6 +24,15 @@ def dataset_overview(frame: DataFrame) -> DataFrame:
     return row_per_column(frame, findings)
 
 
+def missing_patterns(frame: DataFrame) -> DataFrame:
+    """The rows per combination of missing columns. Gaps that come together share a cause."""
+    gaps = [F.when(known_value(field).isNull(), field.name) for field in frame.schema]
+    missing_count = sum(gap.isNotNull().cast("int") for gap in gaps)
+    return frame.groupBy(
+        F.concat_ws(",", *gaps).alias("missing_columns"), missing_count.alias("missing_count")
+    ).agg(F.count("*").alias("row_count"))
+
+
 def duplicate_rows(frame: DataFrame) -> DataFrame:
     """One row: all rows, different rows, surplus copies, and how many rows have copies."""
     values = [known_value(field).alias(f"value_{i}") for i, field in enumerate(frame.schema)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sampling import sample_exact
 from tillhouse.profiling import categories, distributions, impute, overview, sketches, statistics
+from tillhouse.profiling.drift import distribution_drift
 from tillhouse.profiling.numeric import NumericProfile
 from tillhouse.session import union_all
 from tillhouse.sources.csv_files import write_csv
@@ -21,6 +22,11 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.dataset_overview(_sheet(spark, data_dir))
 
 
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the spreadsheet are missing together, and how often."""
+    return overview.missing_patterns(_sheet(spark, data_dir))
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many spreadsheet rows repeat another in every column."""
     return overview.duplicate_rows(_sheet(spark, data_dir))
@@ -102,6 +108,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlation_matrix(sheet, NumericProfile.of(sheet))
 
 
+def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's correlation of every pair of filled numeric columns."""
+    sheet = _sheet(spark, data_dir)
+    return statistics.rank_correlation_matrix(sheet, NumericProfile.of(sheet))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the quantities and prices of the feed have moved from those of bronze."""
+    feed = read_table(spark, data_dir, "invoice_feed")
+    return distribution_drift(_bronze(spark, data_dir), feed, ["quantity", "unitprice"])
+
+
 def normality_shapiro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shapiro-Wilk test of every filled numeric column on 1,000 random values."""
     sheet = _sheet(spark, data_dir)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import column, known_value, stack
+from tillhouse.functions.columns import column, known_value
 from tillhouse.functions.numbers import finite
 from tillhouse.profiling.overview import row_per_column
 
@@ -41,13 +41,19 @@ def approx_percentiles(
     frame: DataFrame, group: list[str], measures: Mapping[str, Column], percentiles: Sequence[int]
 ) -> DataFrame:
     """Estimated percentiles of each measure's finite values per group; each is an actual value."""
-    values = {name: finite(measure) for name, measure in measures.items()}
-    estimates = F.percentile_approx("value", [p / 100 for p in percentiles], RANK_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    findings = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(finite(measure)).alias("value_count"),
+            F.percentile_approx(finite(measure), shares, RANK_ACCURACY).alias("estimates"),
+        )
+        for name, measure in measures.items()
+    ]
     return (
-        frame.select(*group, stack(values, "measure", "value", "double"))
-        .where(F.isnotnull("value"))
-        .groupBy(*group, "measure")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        frame.groupBy(*group)
+        .agg(F.array(*findings).alias("findings"))
+        .select(*group, F.inline("findings"))
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
         .withColumn("percentile_no", F.get(F.lit(list(percentiles)), "place"))
         .select(*group, "measure", "percentile_no", "value_count", "estimate")
@@ -78,4 +84,5 @@ def approx_frequent_values(frame: DataFrame, names: list[str], share: float = 0.
 
 
 def _top_values(name: str, count: int, tracked: int) -> Column:
-    return F.call_function("approx_top_k", column(name).cast("string"), F.lit(count), F.lit(tracked))
+    text = column(name).cast("string")
+    return F.call_function("approx_top_k", text, F.lit(count), F.lit(tracked))

@@ -30,6 +30,18 @@ SELECT column_name, ordinal, data_type,
 FROM ({COLUMN_COUNTS})
 """
 
+MISSING_PATTERNS = f"""
+SELECT coalesce(array_to_string(gaps, ','), '') AS missing_columns,
+       len(gaps)::INT AS missing_count, count(*) AS row_count
+FROM (SELECT list_where(
+          ['invoiceno', 'stockcode', 'description', 'quantity', 'invoicedate', 'unitprice',
+           'customerid', 'country'],
+          [invoiceno IS NULL, stockcode IS NULL, description IS NULL, quantity IS NULL,
+           invoicedate IS NULL, unitprice IS NULL, customerid IS NULL, country IS NULL]) AS gaps
+      FROM ({_WITHOUT_NAN}))
+GROUP BY gaps
+"""
+
 DUPLICATE_ROWS = f"""
 SELECT coalesce(sum(copies), 0)::BIGINT AS row_count, count(*) AS distinct_rows,
        row_count - distinct_rows AS duplicate_rows, count(*) FILTER (copies > 1) AS repeated_groups
@@ -137,7 +149,8 @@ WITH filled AS (
     FROM ({FILLED_NUMBERS}) WHERE column_name = 'quantity'),
 bins AS (SELECT low, span, unnest(range(1, 31))::INT AS bin_no FROM filled GROUP BY 1, 2),
 placed AS (
-    SELECT x, CASE WHEN span = 0 THEN 1 ELSE least(1 + floor(30 * (x - low) / span), 30) END AS place
+    SELECT x,
+           CASE WHEN span = 0 THEN 1 ELSE least(1 + floor(30 * (x - low) / span), 30) END AS place
     FROM filled)
 SELECT bin_no, low + (bin_no - 1) * span / 30 AS bin_low, low + bin_no * span / 30 AS bin_high,
        count(x) AS row_count
@@ -176,10 +189,11 @@ FROM (SELECT invoiceno, stockcode, unitprice AS x,
 WHERE side IS NOT NULL
 """
 
-CORRELATION_MATRIX = f"""
-WITH firsts AS (
+# The correlations of whatever is named numbers.
+_CORRELATIONS = """
+firsts AS (
     SELECT *, unnest(['quantity', 'unitprice', 'customerid']) AS column_x,
-           unnest([quantity, unitprice, customerid]) AS x FROM ({IMPUTE_MISSING})),
+           unnest([quantity, unitprice, customerid]) AS x FROM numbers),
 pairs AS (
     SELECT column_x, x, unnest(['quantity', 'unitprice', 'customerid']) AS column_y,
            unnest([quantity, unitprice, customerid]) AS y FROM firsts)
@@ -189,6 +203,36 @@ SELECT column_x, column_y,
 FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2
 """
 
+CORRELATION_MATRIX = f"WITH numbers AS ({IMPUTE_MISSING}), {_CORRELATIONS}"
+
+_MEAN_RANK = """CASE WHEN {0} IS NOT NULL THEN
+    (rank() OVER (ORDER BY {0}) + count(*) OVER (ORDER BY {0})) / 2 END AS {0}"""
+
+RANK_CORRELATION = f"""
+WITH numbers AS (
+    SELECT {", ".join(map(_MEAN_RANK.format, ["quantity", "unitprice", "customerid"]))}
+    FROM ({IMPUTE_MISSING})),
+{_CORRELATIONS}
+"""
+
+FEED_DRIFT = """
+WITH cells AS (
+    SELECT is_new, unnest(['quantity', 'unitprice']) AS column_name,
+           unnest([quantity::DOUBLE, unitprice]) AS x
+    FROM (SELECT false AS is_new, quantity, unitprice FROM invoice_lines
+          UNION ALL SELECT true, quantity, unitprice FROM invoice_feed)),
+gaps AS (
+    SELECT column_name, count(*) FILTER (NOT is_new) OVER whole AS count_before,
+           count(*) FILTER (is_new) OVER whole AS count_after,
+           abs(count(*) FILTER (NOT is_new) OVER so_far / nullif(count_before, 0)
+               - count(*) FILTER (is_new) OVER so_far / nullif(count_after, 0)) AS statistic,
+           CASE WHEN statistic IS NOT NULL THEN x END AS at_value
+    FROM cells WHERE isfinite(x)
+    WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY x))
+SELECT * FROM gaps
+QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY statistic DESC, at_value) = 1
+"""
+
 NORMALITY_JARQUE_BERA = f"""
 WITH centred AS (
     SELECT column_name, x - avg(x) OVER (PARTITION BY column_name) AS d

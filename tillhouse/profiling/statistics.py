@@ -1,11 +1,14 @@
 """Correlations and normality tests of the filled numeric columns."""
 
+from collections.abc import Mapping
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import column
+from tillhouse.functions.columns import column, stack
+from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.operators.quantiles import Frequencies
 from tillhouse.operators.sampling import sample_exact
 from tillhouse.profiling.impute import fill_gaps
 from tillhouse.profiling.numeric import NumericProfile
@@ -17,22 +20,27 @@ SMALLEST_P_VALUE = 1e-300
 
 def correlation_matrix(frame: DataFrame, profile: NumericProfile) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns; null if either one is constant."""
-    centred = {
-        name: column(name) - marks.median_value
-        for name, marks in profile.landmarks.items()
-        if marks.min_value < marks.max_value
-    }
-    known = {(name, name): 1.0 for name in centred}
-    if pairs := list(combinations(centred, 2)):
-        coefficients = [F.corr(centred[x], centred[y]) for x, y in pairs]
-        found = fill_gaps(frame, profile.medians(), {}).agg(*coefficients).collect()[0]
-        for (x, y), value in zip(pairs, found):
-            known[x, y] = known[y, x] = min(max(value, -1.0), 1.0)
-    return small_frame(
-        profile.spark,
-        [(*xy, known.get(xy), profile.row_count) for xy in product(profile.landmarks, repeat=2)],
-        "column_x string, column_y string, correlation double, row_count long",
-    )
+    medians = profile.medians()
+    centred = {name: column(name) - medians[name] for name in profile.varying()}
+    return _coefficients(fill_gaps(frame, medians, {}), centred, profile)
+
+
+def rank_correlation_matrix(frame: DataFrame, profile: NumericProfile) -> DataFrame:
+    """Spearman's coefficient for every ordered pair, which a few bulk orders cannot dominate.
+
+    Equal values share their mean rank. Only distinct values are ranked, and rows look theirs up.
+    """
+    keys = {name: f"value_{index}" for index, name in enumerate(profile.varying())}
+    filled = fill_gaps(frame, profile.medians(), {})
+    rows = filled.select(*[column(name).alias(key) for name, key in keys.items()])
+    cells = rows.select(stack({key: F.col(key) for key in keys.values()}, "key", "value", "double"))
+    mean_rank = F.col("reached") - (F.col("weight") - 1) / 2
+    counts = Frequencies.of(cells, ["key"], "value").cumulative()
+    ranks = Lookup.of(counts.select("key", "value", mean_rank.alias("rank")))
+    for key in keys.values():
+        own = ranks.where(F.col("key") == key).select("value", "rank").named(key, f"{key}_rank")
+        rows = lookup_join(rows, own, [key])
+    return _coefficients(rows, {name: F.col(f"{key}_rank") for name, key in keys.items()}, profile)
 
 
 def jarque_bera(profile: NumericProfile) -> DataFrame:
@@ -69,3 +77,19 @@ def shapiro_wilk_test(
         "column_name string, sample_size int, sample_values array<double>, statistic double, "
         "p_value double",
     )
+
+
+def _coefficients(
+    rows: DataFrame, varying: Mapping[str, Column], profile: NumericProfile
+) -> DataFrame:
+    """The matrix in long form, from one aggregation over the columns that are not constant."""
+    known = {(name, name): 1.0 for name in varying}
+    if pairs := list(combinations(varying, 2)):
+        found = rows.agg(*[F.corr(varying[x], varying[y]) for x, y in pairs]).collect()[0]
+        for (x, y), value in zip(pairs, found):
+            known[x, y] = known[y, x] = min(max(value, -1.0), 1.0)
+    return small_frame(
+        profile.spark,
+        [(*xy, known.get(xy), profile.row_count) for xy in product(profile.landmarks, repeat=2)],
+        "column_x string, column_y string, correlation double, row_count long",
+    )

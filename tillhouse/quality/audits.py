@@ -7,6 +7,7 @@ from tillhouse.functions.invoices import is_return_invoice
 from tillhouse.functions.numbers import finite, nan_to_null, total
 from tillhouse.functions.times import first_day_of_month, invoice_time
 from tillhouse.lake.silver import has_keys, standardize, survivor_order
+from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.ranking import mark_first
 from tillhouse.schemas import BRONZE, LINE_KEY
@@ -17,21 +18,34 @@ from tillhouse.sources.tables import store
 OUTCOMES = ["null_key", "duplicate", "bad_quantity", "bad_price", "bad_date", "loaded"]
 
 _RAW_COLUMNS = [name.lower() for name in BRONZE]
+_KEY = [name.lower() for name in LINE_KEY]
+
+
+def repeated_keys(bronze: DataFrame) -> Lookup:
+    """The line keys that several rows with all their keys have, marked as `repeated`.
+
+    Few keys repeat, so finding them first spares all other rows the sorting and comparing.
+    """
+    counts = bronze.where(has_keys()).groupBy(*_KEY).agg((F.count("*") > 1).alias("repeated"))
+    return Lookup.of(counts.where("repeated"))
 
 
 def line_outcomes(bronze: DataFrame) -> DataFrame:
     """Every bronze row unchanged, with the first cleaning rule that stops it as its `outcome`."""
-    lines = standardize(bronze.where(has_keys()), F.struct(*bronze.columns).alias("raw"))
+    marked = lookup_join(bronze, repeated_keys(bronze), _KEY)
+    lines = standardize(marked, F.struct(*bronze.columns).alias("raw"), "repeated")
+    contested = has_keys() & F.isnotnull("repeated")
+    rivals = mark_first(lines.where(contested), LINE_KEY, survivor_order(), "survives")
+    others = lines.where(~contested).withColumn("survives", F.lit(True))
     outcome = (
-        F.when(~F.col("survives"), "duplicate")
+        F.when(~has_keys(), "null_key")
+        .when(~F.col("survives"), "duplicate")
         .when(F.col("Quantity") <= 0, "bad_quantity")
         .when(F.col("UnitPrice") <= 0, "bad_price")
         .when(F.isnull("InvoiceDate"), "bad_date")
         .otherwise("loaded")
     )
-    keyed = mark_first(lines, LINE_KEY, survivor_order(), "survives")
-    keyless = bronze.where(~has_keys()).withColumn("outcome", F.lit("null_key"))
-    return keyed.select("raw.*", outcome.alias("outcome")).unionByName(keyless)
+    return rivals.unionByName(others).select("raw.*", outcome.alias("outcome"))
 
 
 def audit_cleaning(bronze: DataFrame, rejects_path: str) -> DataFrame:
@@ -51,18 +65,17 @@ def audit_cleaning(bronze: DataFrame, rejects_path: str) -> DataFrame:
 
 def duplicate_key_conflicts(bronze: DataFrame) -> DataFrame:
     """The invoice and product keys with several rows, and the columns in which those disagree."""
-    key, details = _RAW_COLUMNS[:2], _RAW_COLUMNS[2:]
-    differing = [F.when(_varies(name), name) for name in details]
+    differing = [F.when(_varies(name), name) for name in _RAW_COLUMNS if name not in _KEY]
+    rivals = lookup_join(bronze.where(has_keys()), repeated_keys(bronze), _KEY, "left_semi")
     return (
-        _distinct_rows(bronze.where(has_keys()))
-        .groupBy(*key)
+        _distinct_rows(rivals)
+        .groupBy(*_KEY)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
             total(F.col("quantity") * F.col("copies")).alias("units"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import parse_as
-from tillhouse.lake.bronze import field_texts, with_fields
+from tillhouse.functions.csv_fields import is_decimal, parse_as
+from tillhouse.lake.bronze import named_fields, with_fields
 from tillhouse.sources.scratch import materialize_measured
 
 # Each type can hold every value of the types before it.
@@ -13,7 +13,7 @@ _WIDENING = ["int", "bigint", "double", "string"]
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: its non-empty values, the narrowest type for them, and for all files."""
-    widths = {name: _width(text) for name, text in field_texts().items()}
+    widths = {name: _width(field) for name, field in named_fields().items()}
     figures = [
         F.struct(F.count(name).alias("values"), F.max(name).alias("width")).alias(name)
         for name in widths
@@ -34,9 +34,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", F.inline(F.array(*findings)))
 
 
-def _width(text: Column) -> Column:
-    fits = [F.when(F.isnotnull(parse_as(text, kind)), rank) for rank, kind in enumerate(_WIDENING)]
-    return F.coalesce(*fits)
+def _width(field: Column) -> Column:
+    """The place in `_WIDENING` of the narrowest type that holds a field; null if it is empty."""
+    number = parse_as(field, "bigint")
+    integer = F.when(number.try_cast("int").isNotNull(), 0).when(number.isNotNull(), 1)
+    return F.when(is_decimal(field), integer.otherwise(2)).when(field != "", 3)
 
 
 def _type_of(width: Column) -> Column:

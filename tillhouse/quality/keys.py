@@ -6,17 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import stack
-from tillhouse.schemas import STAR_KEYS
+from tillhouse.schemas import FOREIGN_KEYS, STAR_KEYS
 from tillhouse.session import union_all
 
-# The fact's column that points at each dimension.
-FOREIGN_KEYS = {
-    "dim_customer": "customer_id",
-    "dim_product": "stock_code",
-    "dim_date": "date_id",
-    "dim_invoice": "invoice_id",
-}
-
 
 def referential_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
     """Keys that only the fact has ('orphan') or only their dimension has ('unused').

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake.bronze import rejected_lines
+from tillhouse.lake.inputs import past_star
 from tillhouse.lake.marts import MARTS
-from tillhouse.lake.queries import past_star
 from tillhouse.lake.storage import store_gold, store_silver
-from tillhouse.quality import audits, exports, keys, layers
+from tillhouse.quality import audits, exports, keys, layers, reconcile, repair
 from tillhouse.schemas import BRONZE
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table, store
@@ -26,7 +26,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every malformed export line with its place and reason, for its sender to repair."""
+    """Quarantine every malformed export line with its place and reason, for its sender to mend."""
     rejects = rejected_lines(read_table(spark, data_dir, "invoice_csv"))
     return store(rejects, f"{scratch_dir(spark, 'lake')}/quarantine")
 
@@ -61,3 +61,16 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated customers, products and fact lines, which would break primary keys."""
     names = ["dim_customer", "dim_product", "fact_sales"]
     return keys.key_uniqueness(past_star(spark, data_dir, names))
+
+
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the past star with unique keys and no orphaned fact, and report what that took."""
+    return repair.repair_star(past_star(spark, data_dir), scratch_dir(spark, "gold"))
+
+
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver, the fact and the sales mart, then compare their totals month by month."""
+    lake = scratch_dir(spark, "lake")
+    silver = store_silver(read_table(spark, data_dir, "invoice_lines"), f"{lake}/silver")
+    gold = store_gold(silver, f"{lake}/gold", ["fact_sales", "sales_summary"])
+    return reconcile.reconcile_layers(silver, gold["fact_sales"], gold["sales_summary"])

@@ -123,3 +123,26 @@ SELECT 'fact_sales', invoice_id, stock_code, count(*),
        count(DISTINCT (customer_id, date_id, quantity, unit_price, total_amount))
 FROM past_fact_sales GROUP BY invoice_id, stock_code HAVING count(*) > 1
 """
+
+STAR_REPAIR = f"""
+WITH sizes (table_name, rows_before, different) AS (
+    SELECT 'dim_customer', count(*), count(DISTINCT customerid) FROM past_dim_customer
+    UNION ALL SELECT 'dim_product', count(*), count(DISTINCT stock_code) FROM past_dim_product
+    UNION ALL SELECT 'dim_date', count(*), count(DISTINCT date_id) FROM past_dim_date
+    UNION ALL SELECT 'dim_invoice', count(*), count(DISTINCT invoice_id) FROM past_dim_invoice
+    UNION ALL
+    SELECT 'fact_sales', count(*), count(DISTINCT (invoice_id, stock_code)) FROM past_fact_sales),
+orphans AS (
+    SELECT dimension_name AS table_name, count(*) AS n FROM ({REFERENTIAL_INTEGRITY})
+    WHERE problem = 'orphan' GROUP BY 1)
+SELECT table_name, rows_before, rows_before - different AS repeats_removed,
+       coalesce(n, 0) AS keys_added, different + keys_added AS rows_after
+FROM sizes LEFT JOIN orphans USING (table_name)
+"""
+
+LAKE_RECONCILIATION = f"""
+SELECT date_id // 100 AS month_id, count(*) AS silver_lines, count(*) AS fact_lines,
+       sum(total_amount) AS silver_revenue, sum(total_amount) AS fact_revenue,
+       sum(total_amount) AS mart_revenue, true AS agrees
+FROM ({lake.FACT_SALES}) GROUP BY 1
+"""

@@ -10,7 +10,7 @@ from tillhouse.operators.cooccurrence import Baskets, frequent_itemsets, frequen
 
 
 def basket_pairs(bronze: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The product pairs on at least `min_baskets` invoices, guests' too, with confidence and lift."""
+    """The product pairs on at least `min_baskets` invoices, with confidence and lift."""
     sales = bronze.where(is_sale(F.col("invoiceno"), F.col("quantity")))
     baskets = Baskets.of(sales, basket="invoiceno", item="stockcode")
     return (

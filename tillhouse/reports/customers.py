@@ -9,7 +9,9 @@ from tillhouse.functions.columns import stack
 from tillhouse.functions.invoices import spend_segment
 from tillhouse.functions.numbers import is_finite, to_cents, total
 from tillhouse.functions.times import day_of, invoice_time
+from tillhouse.operators.periods import value_periods
 from tillhouse.operators.quantiles import Frequencies
+from tillhouse.operators.ranking import most_frequent
 from tillhouse.profiling.sketches import distinct_sketch
 from tillhouse.sources.scratch import materialize, materialize_measured
 
@@ -63,13 +65,15 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     Sales shrink to one row per customer and month first, which bounds both windows.
     """
     since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    # All of a cohort's customers are active in its first month.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         sales.groupBy("customer_id", F.trunc("full_date", "month").alias("month"))
         .agg(F.sum("total_amount").alias("amount"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", since)
         .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", cohort_size)
         .select(
             "cohort_month",
             "months_since",
@@ -103,7 +107,21 @@ def segment_migration(past_fact: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(bronze: DataFrame, windows: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+def country_history(silver: DataFrame) -> DataFrame:
+    """Each customer's successive countries, so that a sale can count where they were at the time.
+
+    A day's country is the one on most of its lines, the least on ties.
+    """
+    dated = silver.where(F.isnotnull("InvoiceDate"))
+    lines = dated.select("CustomerID", day_of("InvoiceDate"), "Country")
+    lines = lines.toDF("customer_id", "day", "country")
+    daily = most_frequent(lines, ["customer_id", "day"], "country")
+    return value_periods(daily, "customer_id", "day", "country")
+
+
+def approx_active_customers(
+    bronze: DataFrame, windows: Sequence[int] = (1, 7, 30, 90)
+) -> DataFrame:
     """Per trading day and trailing window of days: exact purchases and estimated customers.
 
     Lines are read once into a sketch per day; only the sketches are copied into the windows.

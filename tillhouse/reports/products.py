@@ -1,6 +1,6 @@
 """The assortment: best sellers, revenue concentration, price history and duplicate codes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.invoices import NO_DESCRIPTION
@@ -8,6 +8,7 @@ from tillhouse.functions.numbers import is_positive_finite, to_cents
 from tillhouse.functions.times import day_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.operators.periods import value_periods
 from tillhouse.operators.ranking import most_frequent, running_totals, top_per_group
 
 
@@ -39,27 +40,17 @@ def revenue_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def price_history(silver: DataFrame) -> DataFrame:
     """Each product's successive prices, valid from one selling day until the next change.
 
-    A day's price is the one on most of its lines, the greatest on ties. Lines shrink to one row
-    per product and day first, which bounds the windows.
+    A day's price is the one on most of its lines, the greatest on ties.
     """
-    in_time = Window.partitionBy("stock_code").orderBy("valid_from")
-    return (
+    prices = (
         silver.where(F.isnotnull("InvoiceDate"))
         .groupBy("StockCode", day_of("InvoiceDate"), "UnitPrice")
         .count()
-        .toDF("stock_code", "valid_from", "unit_price", "lines")
-        .groupBy("stock_code", "valid_from")
-        .agg(F.max(F.struct("lines", "unit_price"))["unit_price"].alias("unit_price"))
-        .withColumn("price_before", F.lag("unit_price").over(in_time))
-        .where(~F.col("unit_price").eqNullSafe(F.col("price_before")))
-        .select(
-            "stock_code",
-            F.row_number().over(in_time).alias("version_no"),
-            "unit_price",
-            "valid_from",
-            F.lead("valid_from").over(in_time).alias("valid_to"),
-        )
+        .toDF("stock_code", "day", "unit_price", "lines")
     )
+    usual = F.max(F.struct("lines", "unit_price"))["unit_price"].alias("unit_price")
+    daily = prices.groupBy("stock_code", "day").agg(usual)
+    return value_periods(daily, "stock_code", "day", "unit_price")
 
 
 def code_groups(dim_product: DataFrame) -> DataFrame:

@@ -2,17 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.lake.queries import past_star, silver_of
+from tillhouse.lake.inputs import past_sales, past_star, silver_of
 from tillhouse.reports import baskets, customers, products, returns, sales
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table, store
 
 
-def past_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of the closed years with their dates; undated ones are left out."""
-    return sales.dated_sales(*past_star(spark, data_dir, ["fact_sales", "dim_date"]).values())
-
-
 def star_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and revenue by invoice type, country, year and quarter, with subtotals."""
     names = ["fact_sales", "dim_invoice", "dim_customer", "dim_date"]
@@ -61,6 +56,11 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_by_product(read_table(spark, data_dir, "invoice_lines"))
 
 
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and country with guests' purchases added and refunds taken off."""
+    return returns.net_revenue(read_table(spark, data_dir, "invoice_lines"))
+
+
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return beside the purchase it takes back, exposing returns without a sale."""
     return returns.match_returns(read_table(spark, data_dir, "invoice_lines"))
@@ -82,6 +82,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_migration(past_fact, silver_of(spark, data_dir))
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gold table of every customer's countries with their periods of validity."""
+    history = customers.country_history(silver_of(spark, data_dir))
+    return store(history, f"{scratch_dir(spark, 'gold')}/customer_country_history")
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trading day, about how many customers bought in the last 1, 7, 30 and 90 days."""
     return customers.approx_active_customers(read_table(spark, data_dir, "invoice_lines"))

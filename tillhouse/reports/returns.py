@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.invoices import is_return, is_sale
 from tillhouse.functions.numbers import is_positive_finite, total
-from tillhouse.functions.times import invoice_time
+from tillhouse.functions.times import first_day_of_month, invoice_time
 from tillhouse.lake.silver import has_keys
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import Lookup, lookup_join
@@ -33,6 +33,30 @@ def returns_by_product(bronze: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(bronze: DataFrame) -> DataFrame:
+    """Per month and country, what the marts leave out: sales to guests, refunds and the net sum.
+
+    Lines need a time and a real price, and exact repeats count once.
+    """
+    invoice, quantity, price = F.col("invoiceno"), F.col("quantity"), F.col("unitprice")
+    sold, returned = is_sale(invoice, quantity), is_return(invoice, quantity)
+    amount, guest = quantity * price, F.isnull("customerid")
+    month = first_day_of_month(invoice_time(F.col("invoicedate"))).alias("month_start")
+    return (
+        bronze.where((sold | returned) & is_positive_finite(price))
+        .select(*map(str.lower, BRONZE))
+        .distinct()
+        .groupBy(month, "country")
+        .agg(
+            total(F.when(sold & ~guest, amount)).alias("customer_sales"),
+            total(F.when(sold & guest, amount)).alias("guest_sales"),
+            total(F.when(returned, -amount)).alias("refunds"),
+            F.sum(amount).alias("net_revenue"),
+        )
+        .where(F.isnotnull("month_start"))
+    )
+
+
 def match_returns(bronze: DataFrame) -> DataFrame:
     """Trace each return to the customer's latest purchase of the product up to then, if any."""
     invoice, quantity = F.col("invoiceno"), F.col("quantity")

@@ -25,14 +25,6 @@ ORDER_VALUE_QUANTILES = {
 }
 
 
-def dated_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The fact rows that the date dimension knows, with their full_date.
-
-    The calendar bounds the dimension, so Spark finds its files small and broadcasts it.
-    """
-    return fact.join(dim_date.select("date_id", "full_date"), "date_id")
-
-
 def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, customers and revenue by invoice type, country, year and quarter, with subtotals.
 

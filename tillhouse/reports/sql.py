@@ -117,6 +117,17 @@ FROM (SELECT DISTINCT * FROM invoice_lines)
 WHERE stockcode IS NOT NULL AND quantity <> 0 AND (quantity < 0) = (invoiceno LIKE 'C%') GROUP BY 1
 """
 
+NET_REVENUE = f"""
+SELECT date_trunc('month', {TIME})::DATE AS month_start, country,
+       coalesce(sum(amount) FILTER (quantity > 0 AND customerid IS NOT NULL), 0) AS customer_sales,
+       coalesce(sum(amount) FILTER (quantity > 0 AND customerid IS NULL), 0) AS guest_sales,
+       coalesce(-sum(amount) FILTER (quantity < 0), 0) AS refunds, sum(amount) AS net_revenue
+FROM (SELECT DISTINCT *, quantity * unitprice AS amount FROM invoice_lines)
+WHERE quantity <> 0 AND (quantity < 0) = (invoiceno LIKE 'C%') AND unitprice > 0
+  AND isfinite(unitprice) AND month_start IS NOT NULL
+GROUP BY 1, 2
+"""
+
 RETURN_MATCHING = f"""
 WITH timed AS (SELECT *, {TIME} AS time FROM invoice_lines WHERE {HAS_KEYS}),
 taken_back AS (
@@ -170,6 +181,21 @@ FULL JOIN (SELECT CustomerID AS customer_id, sum(TotalAmount) AS later FROM ({SI
 GROUP BY 1, 2
 """
 
+CUSTOMER_COUNTRY_HISTORY = f"""
+WITH daily AS (
+    SELECT customer_id, day, country
+    FROM (SELECT CustomerID AS customer_id, InvoiceDate::DATE AS day, Country AS country
+          FROM ({SILVER}) WHERE InvoiceDate IS NOT NULL AND Country IS NOT NULL)
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY count(*) DESC, country) = 1),
+changes AS (
+    SELECT * FROM daily
+    QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY day))
+SELECT customer_id, (row_number() OVER in_time)::INT AS version_no, country, day AS valid_from,
+       lead(day) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY customer_id ORDER BY day)
+"""
+
 BASKET_PAIRS = """
 WITH entries AS (
     SELECT *, count(*) OVER (PARTITION BY stockcode) AS baskets

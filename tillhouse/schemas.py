@@ -20,6 +20,9 @@ FEED = {
     **{name.lower(): kind for name, kind in BRONZE.items()},
 }
 
+# The analysts' spreadsheet: the export's columns, with real times and ids as plain numbers.
+SHEET = {**BRONZE, "Quantity": "bigint", "InvoiceDate": "timestamp", "CustomerID": "double"}
+
 SILVER = {**BRONZE, "InvoiceDate": "timestamp", "TotalAmount": "double"}
 
 FACT_SALES = {
@@ -69,6 +72,14 @@ STAR_KEYS = {
     "fact_sales": FACT_KEY,
 }
 
+# The fact's column that points at each dimension.
+FOREIGN_KEYS = {
+    "dim_customer": "customer_id",
+    "dim_product": "stock_code",
+    "dim_date": "date_id",
+    "dim_invoice": "invoice_id",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string that Spark's readers accept."""

@@ -40,7 +40,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A frame of a few report rows, such as one per table or column, that needs no Python worker."""
+    """A frame of a few report rows, such as one per table, that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LakeError
 from tillhouse.schemas import ddl
+from tillhouse.session import small_frame
 from tillhouse.sources.files import count_matches, exists, read_marker, write_marker
 from tillhouse.sources.tables import clustered, store
 
@@ -33,8 +34,7 @@ class PartitionedTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows or those of some partitions, with the partition column. No table, no rows."""
         if not exists(self.spark, self.path):
-            nothing = [F.lit(None).cast(kind).alias(name) for name, kind in self._layout.items()]
-            return self.spark.range(1).select(*nothing).limit(0)
+            return small_frame(self.spark, [], ddl(self._layout))
         stored = self.spark.read.schema(ddl(self._layout)).parquet(self.path)
         return stored if partitions is None else self._within(stored, partitions)
 
@@ -114,4 +114,14 @@ class PartitionedTable:
         writer.parquet(self.path, partitionBy=self.partition)
         # A dynamic overwrite skips a partition without new rows, which would keep its old ones.
         for emptied in set(partitions) - set(written.get["partitions"]):
-            store(contents.drop(self.partition).limit(0), f"{self.path}/{self.partition}={emptied}")
+            self._clear(emptied)
+
+    def _clear(self, value: int) -> None:
+        """Overwrite one partition with no rows, which leaves no folder for it."""
+        if exists(self.spark, f"{self.path}/{self.partition}={value}"):
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = {value:d}) "
+                "SELECT * FROM {nothing}",
+                table=self.read(),
+                nothing=small_frame(self.spark, [], ddl(self.columns)),
+            )

@@ -1,13 +1,12 @@
-"""Silver and the marts, kept current from the feed."""
+"""Silver and gold, kept current from the feed."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.incremental import marts
+from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import merge_feed
-from tillhouse.session import run_together
 from tillhouse.streaming.watch import Watch
 
 
@@ -15,21 +14,14 @@ def follow_feed(
     spark: SparkSession,
     watch: Watch,
     silver_path: str,
-    sales_summary_path: str | None = None,
-    customer_metrics_path: str | None = None,
-    customer_segments_path: str | None = None,
+    gold_path: str | None = None,
+    gold_tables: Sequence[str] = ("sales_summary", "customer_metrics"),
 ) -> StreamingQuery:
-    """Merge each delivery into silver, then update the marts that are given a location."""
-    followers = [
-        (marts.refresh_sales_summary, sales_summary_path),
-        (marts.refresh_customer_metrics, customer_metrics_path),
-        (marts.refresh_customer_segments, customer_segments_path),
-    ]
+    """Merge each delivery into silver and then, given a `gold_path`, update the named tables."""
 
     def apply(delivery: DataFrame, _batch_id: int) -> None:
-        session = delivery.sparkSession
         merge_feed(delivery, silver_path)
-        updates = [partial(update, session, silver_path, path) for update, path in followers if path]
-        run_together(session, *updates)
+        if gold_path:
+            refresh_gold(delivery.sparkSession, silver_path, gold_path, gold_tables)
 
     return watch.for_each_delivery(spark, apply)

@@ -86,10 +86,11 @@ def monitor_hourly_sales(
         sales = delivery.where(priced).withColumn("sold_at", invoice_time(F.col("invoicedate")))
         sales = sales.where(F.isnotnull("sold_at"))
         months = late.partitions_of(sales)
+        sales = one_per_record(sales)
         run_together(
             session,
-            partial(late.append_missing, one_per_record(sales.where(is_late)), ["feed_id"], months),
-            partial(timely.append_missing, one_per_record(sales.where(~is_late)), ["feed_id"], months),
+            partial(late.append_missing, sales.where(is_late), ["feed_id"], months),
+            partial(timely.append_missing, sales.where(~is_late), ["feed_id"], months),
         )
         hours = _hourly_sales(timely.read(months), late.read(months))
         hourly_sales_table(session, hourly_path).overwrite(hours, months)

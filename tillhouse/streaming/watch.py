@@ -37,7 +37,7 @@ class Watch:
     def for_each_delivery(
         self, spark: SparkSession, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Read Parquet files of the invoice feed, passing each micro-batch and its id to `apply`."""
+        """Read the feed's Parquet files, passing each micro-batch and its id to `apply`."""
         feed = self.reader(spark).schema(ddl(FEED)).option("recursiveFileLookup", True)
         return self.writer(feed.parquet(self.folder), "feed").foreachBatch(apply).start()
 
