@@ -77,8 +77,8 @@ numbers AS (
 texts AS (
     SELECT column_name, value_text AS fill_text FROM ({profiling.TOP_VALUES}) WHERE rank_no = 1),
 filled AS (
-    SELECT column_name, avg(x) AS mean_value, stddev_samp(x) AS std_value
-    FROM ({profiling.FILLED_NUMBERS}) GROUP BY 1),
+    SELECT column_name, avg(x) AS mean_value, stddev_samp(shifted) AS std_value
+    FROM (SELECT *, {profiling.ABOVE_LEAST} FROM ({profiling.FILLED_NUMBERS})) GROUP BY 1),
 boxes AS ({profiling.BOXPLOT_STATS}),
 related AS (
     SELECT column_x AS column_name, correlation FROM ({profiling.CORRELATION_MATRIX})

@@ -68,12 +68,15 @@ SELECT * FROM (
 WHERE x IS NOT NULL
 """
 
+# DuckDB's deviations and correlations lose digits on large values, so it is given these instead.
+ABOVE_LEAST = "x - min(x) OVER (PARTITION BY column_name) AS shifted"
+
 DESCRIBE_NUMERIC = f"""
-SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
-       min(x) AS min_value, quantile_cont(x, 0.25) AS q1, median(x) AS median_value,
-       quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+SELECT column_name, count(x) AS value_count, avg(x) AS mean_value,
+       stddev_samp(shifted) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+       median(x) AS median_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
 FROM unnest(['quantity', 'unitprice', 'customerid']) names(column_name)
-LEFT JOIN ({NUMBERS}) USING (column_name) GROUP BY 1
+LEFT JOIN (SELECT *, {ABOVE_LEAST} FROM ({NUMBERS})) USING (column_name) GROUP BY 1
 """
 
 VALUE_COUNTS = """
@@ -198,9 +201,11 @@ pairs AS (
     SELECT column_x, x, unnest(['quantity', 'unitprice', 'customerid']) AS column_y,
            unnest([quantity, unitprice, customerid]) AS y FROM firsts)
 SELECT column_x, column_y,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation,
+       CASE WHEN max(dx) > 0 AND max(dy) > 0 THEN corr(dx, dy) END AS correlation,
        count(*) AS row_count
-FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2
+FROM (SELECT *, x - min(x) OVER (PARTITION BY column_x) AS dx,
+             y - min(y) OVER (PARTITION BY column_y) AS dy FROM pairs)
+WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2
 """
 
 CORRELATION_MATRIX = f"WITH numbers AS ({IMPUTE_MISSING}), {_CORRELATIONS}"
@@ -235,9 +240,8 @@ QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY statistic DESC, at_
 
 NORMALITY_JARQUE_BERA = f"""
 WITH centred AS (
-    SELECT column_name, x - avg(x) OVER (PARTITION BY column_name) AS d
-    FROM (SELECT column_name, x - min(x) OVER (PARTITION BY column_name) AS x
-          FROM ({FILLED_NUMBERS}))),
+    SELECT column_name, shifted - avg(shifted) OVER (PARTITION BY column_name) AS d
+    FROM (SELECT column_name, {ABOVE_LEAST} FROM ({FILLED_NUMBERS}))),
 moments AS (
     SELECT column_name, count(*) AS n, nullif(avg(d ^ 2), 0) AS m2, avg(d ^ 3) AS m3,
            avg(d ^ 4) AS m4
