@@ -1,5 +1,6 @@
 """Streams that are stopped between deliveries, and made to repeat their last micro-batch."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -38,7 +39,7 @@ def run_deliveries(spark, watch: Watch, start: Callable, *deliveries: list[dict]
     assert repeated.lastProgress.batchId == len(deliveries) - 1
 
 
-def test_each_export_file_lands_once(spark, watch, tmp_path):
+def test_each_export_file_lands_once_however_old_it_is(spark, watch, tmp_path):
     paths = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
     # The lines, malformed ones included, are made up for the test.
     files = {
@@ -46,8 +47,10 @@ def test_each_export_file_lands_once(spark, watch, tmp_path):
         "header only.csv": [HEADER],
         "second one.csv": [HEADER, "1,A,B,,,1.5,7,X", "1,A,B,6 pcs,,1.5,7,X"],
     }
-    for name, lines in files.items():
+    # Each file that lands is a year older than the one before.
+    for year, (name, lines) in zip((2024, 2023, 2022), files.items()):
         Path(watch.folder, name).write_text("\n".join(lines))
+        os.utime(Path(watch.folder, name), (utc(year, 1, 1).timestamp(),) * 2)
         await_all(*landing.land_exports(spark, watch, *paths))
     forget_last_commits(watch)
     await_all(*landing.land_exports(spark, watch, *paths))
@@ -66,7 +69,7 @@ def test_each_feed_record_lands_once(spark, watch, tmp_path):
         [old, old, years_later],
         [old, twin],
     )
-    stored = landing.feed_bronze(spark, path).rows()
+    stored = landing.feed_records(spark, path).rows()
     assert_rows(stored, [row.values() for row in (old, twin, years_later)])
 
 
@@ -107,10 +110,10 @@ def test_sales_over_a_day_late_are_set_aside(spark, watch, tmp_path):
     )
     hour = utc(2024, 3, 15, 10)
     assert_rows(
-        monitors.hourly_sales_table(spark, hourly).rows(),
+        monitors.hourly_sales(spark, hourly),
         [(hour, "Norvale", 2, 4, 6.0, 0), (hour, None, 0, 0, 0.0, 1)],
     )
-    assert_rows(monitors.late_sales_table(spark, late).rows().drop("sold_at"), [just_late.values()])
+    assert_rows(landing.feed_records(spark, late).rows(), [just_late.values()])
 
 
 def test_quality_counts_every_delivery_but_each_fault_once(spark, watch, tmp_path):
@@ -124,7 +127,7 @@ def test_quality_counts_every_delivery_but_each_fault_once(spark, watch, tmp_pat
         [faulty, record(3, description="")],
     )
     assert_rows(
-        monitors.daily_quality_table(spark, path).rows(),
+        monitors.daily_quality(spark, path),
         [
             (utc(2024, 3, 15).date(), 4, 2, 1, 1, 1, 1, 0),
             (utc(2024, 5, 1).date(), 1, 1, 0, 0, 0, 0, 1),

@@ -55,7 +55,7 @@ def _update_star(log: ChangeLog, entries: range, fact_path: str) -> None:
     run_together(log.spark, *additions)
     months = log.months(entries) - _UNDATED
     facts = stamp(fact_sales(log.silver.read(months)), at)
-    monthly_fact(log.spark, fact_path).overwrite(facts, months)
+    monthly_fact(log.spark, fact_path).overwrite(facts, months, grouped=True)
 
 
 def _update_sales_summary(log: ChangeLog, entries: range, path: str) -> None:

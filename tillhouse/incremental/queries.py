@@ -10,7 +10,14 @@ from tillhouse.incremental.fact import refresh_fact
 from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import merge_feed
 from tillhouse.lake.inputs import silver_of
-from tillhouse.lake.storage import by_customer, monthly_silver, store_gold_table, store_silver
+from tillhouse.lake.star import fact_sales, stamp
+from tillhouse.lake.storage import (
+    by_customer,
+    monthly_fact,
+    monthly_silver,
+    store_gold_table,
+    store_silver,
+)
 from tillhouse.schemas import CUSTOMER_METRICS
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table, store
@@ -31,9 +38,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the sales fact before and after the feed's corrections."""
-    gold = scratch_dir(spark, "gold")
-    store_gold_table(silver_of(spark, data_dir), gold, "fact_sales", partitioned=True)
-    return refresh_fact(read_table(spark, data_dir, "invoice_feed"), f"{gold}/fact_sales")
+    path = f"{scratch_dir(spark, 'gold')}/fact_sales"
+    monthly_fact(spark, path).create(stamp(fact_sales(silver_of(spark, data_dir))))
+    return refresh_fact(read_table(spark, data_dir, "invoice_feed"), path)
 
 
 def customer_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

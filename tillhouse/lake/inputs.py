@@ -1,11 +1,13 @@
 """What the ready-made queries of several packages read from a data folder."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake.silver import clean
 from tillhouse.lake.star import STAR, dated_sales
+from tillhouse.session import run_together
 from tillhouse.sources.tables import read_table
 
 
@@ -18,7 +20,8 @@ def past_star(
     spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(STAR)
 ) -> dict[str, DataFrame]:
     """The stored star of the closed years, which the folder keeps under the prefix `past_`."""
-    return {name: read_table(spark, data_dir, f"past_{name}") for name in names}
+    reads = {name: partial(read_table, spark, data_dir, f"past_{name}") for name in names}
+    return dict(zip(reads, run_together(spark, *reads.values())))
 
 
 def past_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def store_gold_table(
     path = f"{gold_path}/{name}"
     write = partial(store, path=path)
     if partitioned and name in _PARTITIONED_GOLD:
-        write = _PARTITIONED_GOLD[name](silver.sparkSession, path).create
+        table = _PARTITIONED_GOLD[name](silver.sparkSession, path)
+        write = partial(table.create, grouped=name == "fact_sales")
     if name in MARTS:
         return write(MARTS[name](silver))
     if name != "fact_sales":

@@ -16,6 +16,8 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.settings import rows_per_task
 from tillhouse.sources.scratch import materialize_measured
 
+SUMMARY = ["value_count", "mean_value", "min_value", "max_value"]
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -47,29 +49,30 @@ class Frequencies:
         return self.frame.withColumns(sums)
 
     def values_at(self, ranks: Mapping[str, Column]) -> DataFrame:
-        """Per group, its value_count, mean_value and the value at each named rank, counted from 0.
+        """Per group, the figures in `SUMMARY` and the value at each named rank, counted from 0.
 
         A rank is an expression over the column `value_count`. One outside the group gives null.
         """
         value, weight, reached = F.col("value"), F.col("weight"), F.col("reached")
-        first, last = reached - weight, reached - 1
+        passed = reached - weight
         found = [
-            F.max(F.when(rank.between(first, last), value)).alias(name)
+            F.max(F.when((rank >= passed) & (rank < reached), value)).alias(name)
             for name, rank in ranks.items()
         ]
-        mean = (F.sum(value * weight) / F.sum(weight)).alias("mean_value")
-        return self.cumulative().groupBy(*self.group, "value_count").agg(mean, *found)
+        summary = [F.sum(weight), F.sum(value * weight) / F.sum(weight), F.min(value), F.max(value)]
+        figures = [figure.alias(name) for name, figure in zip(SUMMARY, summary)]
+        return self.cumulative().groupBy(*self.group).agg(*figures, *found)
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
-        """Per group, its value_count, mean_value and the named quantiles, interpolated linearly."""
+        """Per group, the figures in `SUMMARY` and the named quantiles, interpolated linearly."""
         places = {name: (F.col("value_count") - 1) * share for name, share in shares.items()}
         ranks = {f"{name}_below": F.floor(place) for name, place in places.items()}
         ranks |= {f"{name}_above": F.ceil(place) for name, place in places.items()}
         found = [
-            interpolate(F.col(f"{name}_below"), F.col(f"{name}_above"), place).alias(name)
+            _interpolate(F.col(f"{name}_below"), F.col(f"{name}_above"), place).alias(name)
             for name, place in places.items()
         ]
-        return self.values_at(ranks).select(*self.group, "value_count", "mean_value", *found)
+        return self.values_at(ranks).select(*self.group, *SUMMARY, *found)
 
 
 def exact_quantiles(
@@ -79,7 +82,7 @@ def exact_quantiles(
     return Frequencies.of(rows, group, value).quantiles(shares).select(*group, *shares)
 
 
-def interpolate(below: Column, above: Column, place: Column) -> Column:
+def _interpolate(below: Column, above: Column, place: Column) -> Column:
     """The value at a fractional place, given the values at the whole places around it."""
     fraction = place - F.floor(place)
     between = below * (1 - fraction) + above * fraction

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, float_columns
 from tillhouse.functions.numbers import finite
@@ -57,8 +56,7 @@ def explore(frame: DataFrame, report_path: str, target: str = "quantity") -> Dat
     missing = _by_column(shape.select("column_name", "missing_count"))
     values = _by_column(distinct.select("column_name", "distinct_count"))
     outliers = _by_column(boxes.select("column_name", boxes.outliers_low + boxes.outliers_high))
-    to_target = correlations.where(F.lower("column_y") == target.lower())
-    related = _by_column(to_target.select("column_x", "correlation"))
+    related = {x: r for x, y, r, _ in correlations.collect() if y.lower() == target.lower()}
     means = {row.column_name: row.mean_value for row in moments}
     deviations = {row.column_name: row.std_value for row in moments}
     figures = [missing, values, profile.medians(), modes, means, deviations, outliers, related]

@@ -3,14 +3,14 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, stack
 from tillhouse.functions.numbers import finite, is_positive_finite, total
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.profiling.numeric import NumericProfile
+from tillhouse.profiling.numeric import Landmarks, NumericProfile
 from tillhouse.session import small_frame
 
 # A box plot's fences lie this many interquartile ranges beyond the quartiles.
@@ -25,7 +25,7 @@ def describe(profile: NumericProfile) -> DataFrame:
     figures = ["mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value"]
     rows = []
     for name in profile.names:
-        known = profile.landmarks[name].asDict() | moments[name] if name in moments else {}
+        known = profile.landmarks[name]._asdict() | moments[name] if name in moments else {}
         rows.append((name, known.get("value_count", 0), *map(known.get, figures)))
     schema = ["column_name string", "value_count long", *(f"{name} double" for name in figures)]
     return small_frame(profile.spark, rows, ", ".join(schema))
@@ -50,7 +50,7 @@ def fixed_histograms(profile: NumericProfile, bin_count: int) -> DataFrame:
     return _bin_totals(values.unionByName(every_bin, allowMissingColumns=True))
 
 
-def auto_bin_count(row_count: int, landmarks: Row) -> int:
+def auto_bin_count(row_count: int, landmarks: Landmarks) -> int:
     """The larger of Sturges' and the Freedman-Diaconis number of bins; one for a constant."""
     span = landmarks.max_value - landmarks.min_value
     if span == 0:

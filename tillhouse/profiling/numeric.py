@@ -5,36 +5,46 @@ computed from those counts, as they are and *filled*: with the column's median s
 every null, NaN and infinite value.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import column, numeric_columns, stack
 from tillhouse.functions.numbers import finite
-from tillhouse.operators.quantiles import Frequencies, interpolate
+from tillhouse.operators.quantiles import Frequencies
+from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 
-_SHARES = {"min_value": 0.0, "q1": 0.25, "median_value": 0.5, "q3": 0.75, "max_value": 1.0}
-_FILLED_SHARES = {"filled_q1": 0.25, "filled_q3": 0.75}
-_LANDMARKS = "column_name string, value_count long, " + ", ".join(
-    f"{name} double" for name in (*_SHARES, *_FILLED_SHARES)
-)
+_QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+_FILLED_QUARTILES = {"filled_q1": 0.25, "filled_q3": 0.75}
+
+
+class Landmarks(NamedTuple):
+    """A column's extremes and quartiles. Filling its gaps moves only the outer quartiles."""
+
+    column_name: str
+    value_count: int
+    min_value: float
+    max_value: float
+    q1: float
+    median_value: float
+    q3: float
+    filled_q1: float
+    filled_q3: float
 
 
 @dataclass(frozen=True)
 class NumericProfile:
-    """The value counts of some numeric columns, and the landmarks of those with a finite value.
-
-    A column's landmarks are its value_count, min_value, q1, median_value, q3 and max_value, and
-    the filled_q1 and filled_q3 that it has after filling. Filling moves none of the others.
-    """
+    """The value counts of some numeric columns, and the landmarks of those with a finite value."""
 
     names: list[str]
     row_count: int
     frequencies: DataFrame
-    landmarks: Mapping[str, Row]
+    landmarks: Mapping[str, Landmarks]
 
     @classmethod
     def of(cls, frame: DataFrame, names: list[str] | None = None) -> "NumericProfile":
@@ -44,7 +54,7 @@ class NumericProfile:
         cells = frame.select(stack(values, "column_name", "value", "double"))
         counts = Frequencies.of(cells, ["column_name"], "value")
         row_count = counts.row_count // max(len(names), 1)
-        found = {row.column_name: row for row in _landmarks(counts, row_count).collect()}
+        found = {marks.column_name: marks for marks in _landmarks(counts, row_count)}
         in_order = {name: found[name] for name in names if name in found}
         return cls(names, row_count, counts.frame, in_order)
 
@@ -64,7 +74,9 @@ class NumericProfile:
 
     def landmark_frame(self) -> DataFrame:
         """The landmarks as a frame of at most one row per column."""
-        return small_frame(self.spark, list(self.landmarks.values()), _LANDMARKS)
+        kinds = dict.fromkeys(Landmarks._fields, "double")
+        schema = ddl(kinds | {"column_name": "string", "value_count": "long"})
+        return small_frame(self.spark, list(self.landmarks.values()), schema)
 
     def values(self, filled: bool) -> DataFrame:
         """Each column's values and weights beside its landmarks."""
@@ -101,31 +113,32 @@ class NumericProfile:
         )
 
 
-def _landmarks(counts: Frequencies, row_count: int) -> DataFrame:
-    places = {name: (F.col("value_count") - 1) * share for name, share in _SHARES.items()}
-    places |= {name: F.lit((row_count - 1) * share) for name, share in _FILLED_SHARES.items()}
+def _landmarks(counts: Frequencies, row_count: int) -> Iterator[Landmarks]:
+    """Fetch the two values around each quartile's place, one row per column, and interpolate."""
     ranks = {}
-    for name, place in places.items():
-        for side, rank in (("below", F.floor(place)), ("above", F.ceil(place))):
-            ranks[f"{name}_{side}"] = rank if name in _SHARES else _unfilled_rank(rank, row_count)
-
-    def landmark(name: str, *fill: str) -> Column:
-        below, above = (F.coalesce(f"{name}_{side}", *fill) for side in ("below", "above"))
-        return interpolate(below, above, places[name])
-
-    return (
-        counts.values_at(ranks)
-        .withColumns({name: landmark(name) for name in _SHARES})
-        .withColumns({name: landmark(name, "median_value") for name in _FILLED_SHARES})
-        .select("column_name", "value_count", *places)
-    )
-
-
-def _unfilled_rank(filled_rank: Column, row_count: int) -> Column:
+    for name, share in _QUARTILES.items():
+        place = (F.col("value_count") - 1) * share
+        ranks |= {f"{name}_below": F.floor(place), f"{name}_above": F.ceil(place)}
+    for name, share in _FILLED_QUARTILES.items():
+        for side, whole in (("below", math.floor), ("above", math.ceil)):
+            ranks[f"{name}_{side}"] = _unfilled_rank(whole((row_count - 1) * share), row_count)
+
+    for row in counts.values_at(ranks).collect():
+        found = {}
+        for name, share in (_QUARTILES | _FILLED_QUARTILES).items():
+            size = row.value_count if name in _QUARTILES else row_count
+            around = row[f"{name}_below"], row[f"{name}_above"]
+            below, above = (found["median_value"] if value is None else value for value in around)
+            fraction = (size - 1) * share % 1
+            found[name] = below if below == above else below * (1 - fraction) + above * fraction
+        yield Landmarks(row.column_name, row.value_count, row.min_value, row.max_value, **found)
+
+
+def _unfilled_rank(filled_rank: int, row_count: int) -> Column:
     """Where a value of the sorted, filled column stood before; null for one that was filled in.
 
     Filling inserts copies of the median between the two halves, so no second pass is needed.
     """
     lower_half = F.ceil(F.col("value_count") / 2)
-    shifted = filled_rank - (row_count - F.col("value_count"))
+    shifted = F.col("value_count") - (row_count - filled_rank)
     return F.when(filled_rank < lower_half, filled_rank).when(shifted >= lower_half, shifted)

@@ -13,7 +13,7 @@ from tillhouse.operators.periods import value_periods
 from tillhouse.operators.quantiles import Frequencies
 from tillhouse.operators.ranking import most_frequent
 from tillhouse.profiling.sketches import distinct_sketch
-from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.scratch import materialize_measured
 
 SCORE_LEVELS = 5
 
@@ -127,20 +127,19 @@ def approx_active_customers(
     Lines are read once into a sketch per day; only the sketches are copied into the windows.
     """
     day = F.col("day")
-    daily = materialize(
+    days_reached = F.sequence(day, F.date_add(day, F.col("window_days") - 1))
+    return (
         bronze.where(F.isnotnull("customerid") & (F.col("quantity") > 0))
         .groupBy(day_of(invoice_time(F.col("invoicedate"))).alias("day"))
         .agg(F.count("*").alias("lines"), distinct_sketch(F.col("customerid")).alias("customers"))
-    )
-    trading_days = daily.select(day.alias("activity_date"))
-    days_reached = F.sequence(day, F.date_add(day, F.col("window_days") - 1))
-    return (
-        daily.withColumn("window_days", F.explode(F.lit(list(windows))))
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
         .withColumn("activity_date", F.explode(days_reached))
-        .join(trading_days, "activity_date", "left_semi")
         .groupBy("activity_date", "window_days")
         .agg(
             F.sum("lines").alias("line_count"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
+            (F.max(day) == F.col("activity_date")).alias("is_trading_day"),
         )
+        .where("is_trading_day")
+        .drop("is_trading_day")
     )

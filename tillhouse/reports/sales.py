@@ -15,14 +15,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 ROLLUP_LEVELS = ["invoice_type", "country", "year", "quarter"]
-ORDER_VALUE_QUANTILES = {
-    "min_value": 0.0,
-    "q1": 0.25,
-    "median_value": 0.5,
-    "q3": 0.75,
-    "p99": 0.99,
-    "max_value": 1.0,
-}
+ORDER_VALUE_QUANTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75, "p99": 0.99}
 
 
 def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +87,8 @@ def order_value_distribution(silver: DataFrame) -> DataFrame:
     # The sums become shuffle keys, and a retried task could add them up to another last digit.
     values = materialize(orders.select(F.col("Country").alias("country"), "value"))
     spread = Frequencies.of(values, ["country"], "value").quantiles(ORDER_VALUE_QUANTILES)
-    return spread.withColumnRenamed("value_count", "order_count")
+    figures = ["mean_value", "min_value", *ORDER_VALUE_QUANTILES, "max_value"]
+    return spread.select("country", F.col("value_count").alias("order_count"), *figures)
 
 
 def invoice_totals(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.errors import LakeError
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 from tillhouse.sources.files import count_matches, exists, read_marker, write_marker
-from tillhouse.sources.tables import clustered, store
+from tillhouse.sources.tables import store
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,8 @@ class PartitionedTable:
     """A table whose integer `partition` column is `partition_of` its other columns.
 
     One job at a time may write to it. Partitions are few, such as months or hash buckets, so
-    they are passed around as Python lists.
+    they are passed around as Python lists. New rows are shuffled to make few files per folder,
+    unless the writer says that they are `grouped`: each task holds rows of few partitions.
     """
 
     spark: SparkSession
@@ -27,9 +28,9 @@ class PartitionedTable:
     partition: str
     partition_of: Column
 
-    def create(self, rows: DataFrame) -> DataFrame:
+    def create(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Replace the whole table, and return its rows as stored."""
-        return store(self._placed(rows), self.path, self.partition).select(*self.columns)
+        return store(self._placed(rows, grouped), self.path, self.partition).select(*self.columns)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows or those of some partitions, with the partition column. No table, no rows."""
@@ -49,15 +50,15 @@ class PartitionedTable:
     def append_missing(self, rows: DataFrame, key: list[str], partitions: Collection[int]) -> None:
         """Add the rows whose key is not yet in these partitions; doing it again adds nothing."""
         missing = rows.join(self.read(partitions).select(*key), key, "left_anti")
-        writer = clustered(self._placed(missing), self.partition).write.mode("append")
-        writer.parquet(self.path, partitionBy=self.partition)
+        self._placed(missing, grouped=True).write.parquet(self.path, "append", self.partition)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[int], grouped: bool = False
+    ) -> None:
         """Make `rows`, which derive from some other table, the contents of these partitions."""
         if partitions:
             self._check_layout()
-            placed = self._within(self._placed(rows), partitions)
-            self._publish(clustered(placed, self.partition), partitions)
+            self._publish(self._within(self._placed(rows, grouped), partitions), partitions)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[int]) -> None:
         """In these partitions, delete the rows that match `keys` and add `rows`.
@@ -69,8 +70,7 @@ class PartitionedTable:
         if not partitions:
             return
         kept = self.read(partitions).join(keys, keys.columns, "left_anti").select(*self._layout)
-        contents = kept.unionByName(self._within(self._placed(rows), partitions))
-        store(clustered(contents, self.partition), self._pending_rows)
+        store(kept.unionByName(self._within(self._placed(rows), partitions)), self._pending_rows)
         write_marker(self.spark, self._pending_list, " ".join(map(str, partitions)))
         self._publish_pending(partitions)
 
@@ -92,8 +92,11 @@ class PartitionedTable:
     def _pending_list(self) -> str:
         return f"{self.path}/_pending/partitions"
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).withColumn(self.partition, self.partition_of.cast("int"))
+    def _placed(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        placed = rows.withColumn(self.partition, self.partition_of.cast("int"))
+        placed = placed.select(*self._layout)
+        # Unlike a repartition, a rebalance splits a large partition over many tasks.
+        return placed if grouped else placed.hint("rebalance", self.partition)
 
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         return rows.where(F.col(self.partition).isin(list(partitions)))

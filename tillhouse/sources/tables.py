@@ -39,22 +39,18 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def store(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Overwrite a table and return it as stored, so that later steps don't compute it again."""
-    return _write(clustered(frame, partition), path, partition)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=partition)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def store_measured(
-    frame: DataFrame, path: str, figures: Mapping[str, Column], partition: str | None = None
+    frame: DataFrame, path: str, figures: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `store`, also taking aggregate figures from the rows as they are written."""
     observation = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
-    stored = _write(clustered(frame, partition).observe(observation, *measures), path, partition)
-    return stored, observation.get
-
-
-def clustered(frame: DataFrame, partition: str | None) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per folder, many tasks for a large one."""
-    return frame.hint("rebalance", partition) if partition else frame
+    return store(frame.observe(observation, *measures), path), observation.get
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -68,9 +64,3 @@ def show_sample(name: str, frame: DataFrame, rows: int) -> None:
     log.info("%s: %s", name, ", ".join(f"{column} {kind}" for column, kind in frame.dtypes))
     for row in frame.take(rows):
         log.info("%s: %s", name, row.asDict())
-
-
-def _write(frame: DataFrame, path: str, partition: str | None) -> DataFrame:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

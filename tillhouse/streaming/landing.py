@@ -43,8 +43,8 @@ def export_receipts(spark: SparkSession, bronze_path: str, quarantine_path: str)
     )
 
 
-def feed_bronze(spark: SparkSession, path: str) -> PartitionedTable:
-    """The feed's records as they came, stored by their weekly batch_no."""
+def feed_records(spark: SparkSession, path: str) -> PartitionedTable:
+    """A table of feed records as they came, stored by their weekly batch_no."""
     return PartitionedTable(spark, path, FEED, "batch_no", F.col("batch_no"))
 
 
@@ -55,10 +55,10 @@ def land_feed(spark: SparkSession, watch: Watch, bronze_path: str) -> StreamingQ
     """
 
     def append(delivery: DataFrame, _batch_id: int) -> None:
-        table = feed_bronze(delivery.sparkSession, bronze_path)
+        table = feed_records(delivery.sparkSession, bronze_path)
         table.append_missing(one_per_record(delivery), ["feed_id"], table.partitions_of(delivery))
 
-    return watch.for_each_delivery(spark, append)
+    return watch.for_each_delivery(watch.feed(spark), append)
 
 
 def one_per_record(delivery: DataFrame) -> DataFrame:

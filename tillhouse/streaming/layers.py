@@ -24,4 +24,4 @@ def follow_feed(
         if gold_path:
             refresh_gold(delivery.sparkSession, silver_path, gold_path, gold_tables)
 
-    return watch.for_each_delivery(spark, apply)
+    return watch.for_each_delivery(watch.feed(spark), apply)

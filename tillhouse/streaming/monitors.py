@@ -1,7 +1,7 @@
 """Live views of the feed itself: sales per hour, and data quality per day of arrival.
 
-Each monitor keeps a narrow table of the records it has seen and recomputes from it just the months
-that a delivery touches.
+Each monitor keeps a narrow table of the records it has seen, by week. A record's copies fall in
+its own week, so a delivery only has to look at, and recount, the weeks that it touches.
 """
 
 from dataclasses import replace
@@ -13,26 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import is_positive, is_positive_finite, total
-from tillhouse.functions.times import day_of, hour_start, invoice_time, month_id
+from tillhouse.functions.times import date_id, day_of, hour_start, invoice_time
 from tillhouse.lake.silver import has_keys
-from tillhouse.schemas import FEED
 from tillhouse.session import run_together
 from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.streaming.landing import one_per_record
+from tillhouse.streaming.landing import feed_records, one_per_record
 from tillhouse.streaming.watch import Watch
 
 LATE_AFTER = timedelta(hours=24)
 
-_SALE = {
-    "feed_id": "bigint",
-    "sold_at": "timestamp",
-    "country": "string",
-    "quantity": "int",
-    "unitprice": "double",
-}
-_HOURLY_SALES = {
-    "hour_start": "timestamp",
-    "country": "string",
+_HOUR = {"hour_start": "timestamp", "country": "string"}
+_SALE = {"batch_no": "int", "feed_id": "bigint", **_HOUR, "quantity": "int", "unitprice": "double"}
+_HOURLY_FIGURES = {
     "record_count": "bigint",
     "units": "bigint",
     "revenue": "double",
@@ -52,22 +44,6 @@ _DAILY_QUALITY = {
 }
 
 
-def hourly_sales_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Records, units and revenue per hour of invoice time and country, late records apart."""
-    return PartitionedTable(spark, path, _HOURLY_SALES, "month_id", month_id("hour_start"))
-
-
-def late_sales_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The sales records that arrived late, whole, with their parsed time in sold_at."""
-    columns = {**FEED, "sold_at": "timestamp"}
-    return PartitionedTable(spark, path, columns, "month_id", month_id("sold_at"))
-
-
-def daily_quality_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Deliveries, different records and faulty records per day of arrival."""
-    return PartitionedTable(spark, path, _DAILY_QUALITY, "month_id", _month_received())
-
-
 def monitor_hourly_sales(
     spark: SparkSession, watch: Watch, hourly_path: str, late_path: str
 ) -> StreamingQuery:
@@ -75,60 +51,72 @@ def monitor_hourly_sales(
 
     Lateness is judged from the record's own two times, so it does not depend on when it is read.
     """
-    delay = F.unix_micros("received_at") - F.unix_micros("sold_at")
+    sold_at = F.col("sold_at")
+    is_sale = sold_at.isNotNull() & (F.col("quantity") > 0) & is_positive_finite(F.col("unitprice"))
+    delay = F.unix_micros("received_at") - F.unix_micros(sold_at)
     is_late = delay > LATE_AFTER // timedelta(microseconds=1)
-    priced = (F.col("quantity") > 0) & is_positive_finite(F.col("unitprice"))
+    timed = watch.feed(spark).withColumn("sold_at", invoice_time(F.col("invoicedate")))
 
-    def apply(delivery: DataFrame, _batch_id: int) -> None:
-        session = delivery.sparkSession
-        late = late_sales_table(session, late_path)
+    def apply(sales: DataFrame, _batch_id: int) -> None:
+        session = sales.sparkSession
+        late = feed_records(session, late_path)
         timely = replace(late, path=f"{watch.checkpoint}/timely_sales", columns=_SALE)
-        sales = delivery.where(priced).withColumn("sold_at", invoice_time(F.col("invoicedate")))
-        sales = sales.where(F.isnotnull("sold_at"))
-        months = late.partitions_of(sales)
-        sales = one_per_record(sales)
+        weeks = late.partitions_of(sales)
+        in_time = sales.where(~is_late).withColumn("hour_start", hour_start(sold_at))
         run_together(
             session,
-            partial(late.append_missing, sales.where(is_late), ["feed_id"], months),
-            partial(timely.append_missing, sales.where(~is_late), ["feed_id"], months),
+            partial(late.append_missing, one_per_record(sales.where(is_late)), ["feed_id"], weeks),
+            partial(timely.append_missing, in_time.select(*_SALE).distinct(), ["feed_id"], weeks),
         )
-        hours = _hourly_sales(timely.read(months), late.read(months))
-        hourly_sales_table(session, hourly_path).overwrite(hours, months)
+        hours = _count_hours(timely.read(weeks), late.read(weeks))
+        _hours_by_week(session, hourly_path).overwrite(hours, weeks)
+
+    return watch.for_each_delivery(timed.where(is_sale), apply)
 
-    return watch.for_each_delivery(spark, apply)
+
+def hourly_sales(spark: SparkSession, hourly_path: str) -> DataFrame:
+    """Records, units and revenue per hour of invoice time and country, late records apart."""
+    sums = [F.sum(name).alias(name) for name in _HOURLY_FIGURES]
+    return _hours_by_week(spark, hourly_path).rows().groupBy(*_HOUR).agg(*sums)
 
 
 def monitor_quality(spark: SparkSession, watch: Watch, quality_path: str) -> StreamingQuery:
     """Keep the feed's data-quality counts current. A record's faults count once, on its own day."""
-    faults = [
-        ~has_keys(),
-        F.isnull("description"),
-        ~is_positive(F.col("quantity")),
-        ~is_positive(F.col("unitprice")),
-        F.isnull(invoice_time(F.col("invoicedate"))),
-    ]
-    record = ["feed_id", day_of("received_at").alias("received_day")]
-    record += [fault.alias(name) for name, fault in zip(_FAULTS, faults, strict=True)]
+    faults = [fault.alias(name) for name, fault in zip(_FAULTS, _fault_tests(), strict=True)]
+    received_day = day_of("received_at").alias("received_day")
+    judged = watch.feed(spark).select("feed_id", received_day, *faults)
 
     def apply(delivery: DataFrame, batch_id: int) -> None:
-        quality = daily_quality_table(delivery.sparkSession, quality_path)
+        quality = _days_by_week(delivery.sparkSession, quality_path)
         arrivals = replace(quality, path=f"{watch.checkpoint}/arrivals", columns=_ARRIVAL)
-        arrived = delivery.groupBy(*record).agg(
+        weeks = arrivals.partitions_of(delivery)
+        arrived = delivery.groupBy(*delivery.columns).agg(
             F.count("*").alias("copies"), F.lit(batch_id).cast("bigint").alias("batch_id")
         )
-        months = arrivals.partitions_of(delivery.select(*record))
         # A record that comes again is one more delivery; a batch that is replayed is not.
-        arrivals.append_missing(arrived, ["batch_id", "feed_id"], months)
-        quality.overwrite(_daily_quality(arrivals.read(months)), months)
+        arrivals.append_missing(arrived, ["batch_id", "feed_id"], weeks)
+        quality.overwrite(_count_days(arrivals.read(weeks)), weeks)
+
+    return watch.for_each_delivery(judged, apply)
+
+
+def daily_quality(spark: SparkSession, quality_path: str) -> DataFrame:
+    """Deliveries, different records and faulty records per day of arrival."""
+    return _days_by_week(spark, quality_path).rows()
 
-    return watch.for_each_delivery(spark, apply)
 
+def _hours_by_week(spark: SparkSession, path: str) -> PartitionedTable:
+    """What each weekly batch_no adds to an hour's sales."""
+    columns = {"batch_no": "int", **_HOUR, **_HOURLY_FIGURES}
+    return PartitionedTable(spark, path, columns, "batch_no", F.col("batch_no"))
 
-def _hourly_sales(timely: DataFrame, late: DataFrame) -> DataFrame:
-    set_aside = late.select("sold_at", "country", F.lit(True).alias("is_late"))
+
+def _count_hours(timely: DataFrame, late: DataFrame) -> DataFrame:
+    hour = hour_start(invoice_time(F.col("invoicedate"))).alias("hour_start")
+    set_aside = late.select("batch_no", hour, "country", F.lit(True).alias("is_late"))
     return (
         timely.unionByName(set_aside, allowMissingColumns=True)
-        .groupBy(hour_start("sold_at").alias("hour_start"), "country")
+        .groupBy("batch_no", *_HOUR)
         .agg(
             F.count("feed_id").alias("record_count"),
             total("quantity").alias("units"),
@@ -138,7 +126,22 @@ def _hourly_sales(timely: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
-def _daily_quality(arrivals: DataFrame) -> DataFrame:
+def _days_by_week(spark: SparkSession, path: str) -> PartitionedTable:
+    monday = date_id(F.trunc("received_day", "week"))
+    return PartitionedTable(spark, path, _DAILY_QUALITY, "week_id", monday)
+
+
+def _fault_tests() -> list[Column]:
+    return [
+        ~has_keys(),
+        F.isnull("description"),
+        ~is_positive(F.col("quantity")),
+        ~is_positive(F.col("unitprice")),
+        F.isnull(invoice_time(F.col("invoicedate"))),
+    ]
+
+
+def _count_days(arrivals: DataFrame) -> DataFrame:
     return (
         arrivals.groupBy("received_day", "feed_id", *_FAULTS)
         .agg(F.sum("copies").alias("copies"))
@@ -149,7 +152,3 @@ def _daily_quality(arrivals: DataFrame) -> DataFrame:
             *[F.count_if(name).alias(name) for name in _FAULTS],
         )
     )
-
-
-def _month_received() -> Column:
-    return F.year("received_day") * 100 + F.month("received_day")

@@ -24,9 +24,16 @@ class Watch:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes at most `files_per_batch` new files at a time."""
+        # By default Spark passes over a file that is a week older than the newest it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """The stream of invoice feed records in the folder's Parquet files."""
+        reader = self.reader(spark).schema(ddl(FEED)).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder)
 
     def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """A stream writer with this trigger, and its own named part of the checkpoint."""
@@ -35,11 +42,10 @@ class Watch:
         return writer.trigger(**trigger)
 
     def for_each_delivery(
-        self, spark: SparkSession, apply: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Read the feed's Parquet files, passing each micro-batch and its id to `apply`."""
-        feed = self.reader(spark).schema(ddl(FEED)).option("recursiveFileLookup", True)
-        return self.writer(feed.parquet(self.folder), "feed").foreachBatch(apply).start()
+        """Start a stream, passing each micro-batch and its id to `apply`."""
+        return self.writer(stream, "feed").foreachBatch(apply).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
