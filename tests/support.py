@@ -34,7 +34,6 @@ _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 AS_IF_HUGE = {
     BROADCAST_BYTES: -1,
     ROWS_PER_TASK: 5,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 2,
@@ -61,6 +60,7 @@ def start_session(folder: Path) -> SparkSession:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))

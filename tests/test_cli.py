@@ -79,8 +79,15 @@ def test_a_named_query_is_saved(spark, run, tmp_path):
 
 
 def test_a_failing_stage_fails_the_run_with_its_cause(run, caplog):
-    assert run("star --bronze ~/absent --silver ~/silver --gold ~/gold") == 1
-    assert "star failed: [PATH_NOT_FOUND]" in caplog.text
+    assert run("rebuild --bronze ~/absent --silver ~/silver --gold ~/gold") == 1
+    assert "rebuild failed: [PATH_NOT_FOUND]" in caplog.text
+
+
+@pytest.mark.parametrize("output", ["~", "~/exports/", "~/other/../exports"])
+def test_a_command_refuses_to_overwrite_its_own_input(run, tmp_path, caplog, output):
+    assert run(f"fill --source ~/exports --source-format csv --output {output}") == 1
+    assert "--source must lie outside --output" in caplog.text
+    assert (tmp_path / "exports" / "march.csv").read_text() == EXPORT
 
 
 @pytest.mark.parametrize("command", COMMANDS)

@@ -29,6 +29,7 @@ def test_invoice_time_reads_only_real_padded_times(spark):
         *("29/02/2023 10:00", "31/04/2024 10:00", "12/13/2010 08:26", "01/01/0000 00:00"),
         *("1/3/2024 9:05", "15/03/2024 24:00", "15/03/2024 10:60", "15/03/2024 10:30:00"),
         *(" 15/03/2024 10:30", "15/03/2024 10:30\n", "2024-03-15 10:30", "", None),
+        *("15/03/-2024 10:30", "15/03/+12024 10:30", "15/03/-024 10:30", "1/3/2024 9:05:00"),
     ]
     readable = {
         "29/02/2024 23:59": utc(2024, 2, 29, 23, 59),

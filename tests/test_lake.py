@@ -111,9 +111,9 @@ def test_a_stopped_build_ends_in_a_consistent_star(spark, tmp_path, monkeypatch,
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(star.STAR, "dim_date", stop)
-        build_star(spark, lake, utc(2025, 1, 1))
+        build_star(spark, lake, loaded_at=utc(2025, 1, 1))
     with caplog.at_level(logging.INFO, "tillhouse"):
-        report = build_star(spark, lake, utc(2025, 1, 2))
+        report = build_star(spark, lake, loaded_at=utc(2025, 1, 2))
 
     assert_rows(
         report,

@@ -19,7 +19,7 @@ from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.ranking import mark_first, most_frequent, running_totals
 from tillhouse.operators.sampling import sample_exact
 from tillhouse.session import small_frame
-from tillhouse.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tillhouse.settings import BROADCAST_BYTES, ROWS_PER_TASK, broadcast_bytes
 from tillhouse.sources.scratch import materialize
 
 
@@ -53,9 +53,16 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     lookup = Lookup.of(spark.range(10).withColumn("note", F.struct(F.repeat(F.lit("x"), 1000))))
     assert lookup.row_count == 10
     assert lookup.size_in_bytes > 10_000
+    rows = spark.range(20).select(F.lit(1).cast("bigint").alias("id"))
     for limit, salted in ((lookup.size_in_bytes, False), (lookup.size_in_bytes - 1, True)):
-        with session_settings(spark, {BROADCAST_BYTES: limit}):
-            assert ("_salt" in plan_of(lookup_join(spark.range(5), lookup, ["id"]))) == salted
+        with session_settings(spark, {BROADCAST_BYTES: limit, ROWS_PER_TASK: 5}):
+            assert ("_salt" in plan_of(lookup_join(rows, lookup, ["id"]))) == salted
+
+
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("99b", 99), ("2MB", 2**21)])
+def test_the_broadcast_limit_is_read_with_its_unit(spark, setting, size):
+    with session_settings(spark, {BROADCAST_BYTES: setting}):
+        assert broadcast_bytes(spark) == size
 
 
 def test_exact_quantiles_equal_numpy(spark, draw, either_size):
@@ -152,10 +159,10 @@ def make_baskets(spark, contents: list[list[int]]) -> Baskets:
     return Baskets.of(frame, "basket", "item")
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
 def test_frequent_pairs_equal_brute_force(spark, draw, monkeypatch, min_baskets):
     monkeypatch.setattr(cooccurrence, "TILE_SIZE", 8)
-    contents = [sorted(draw.sample(range(60), size)) for size in [60, 45, 30, 30] + [1, 3, 6] * 12]
+    contents = [sorted(draw.sample(range(60), size)) for size in [60, 45, 40, 30] + [1, 3, 6] * 12]
     singles = Counter(item for items in contents for item in items)
     pairs = Counter(pair for items in contents for pair in combinations(items, 2))
     assert_rows(

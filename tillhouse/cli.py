@@ -7,9 +7,11 @@ printed. The exit status is 1 if a job fails or its verdict is negative.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from importlib import import_module
+from itertools import permutations
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,7 @@ from tillhouse.schemas import SHEET
 from tillhouse.session import session_builder
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.files import absolute
 from tillhouse.sources.jdbc import URL_VARIABLE, Warehouse
 from tillhouse.sources.tables import read_parquet, store
 from tillhouse.sources.workbooks import read_workbooks
@@ -65,6 +68,8 @@ _OPTIONAL = {
     "partitioned": {"action": "store_true", "help": "lay tables out to take incremental updates"},
     "allow_default": {"action": "store_true", "help": "permit resetting the default database"},
 }
+_TABLE_LOCATIONS = ["bronze", "silver", "output", "save_to"]
+_LOCATIONS = [*_TABLE_LOCATIONS, "source", "gold", "checkpoint", "data"]
 
 
 def lake(
@@ -74,9 +79,11 @@ def lake(
     return run_lake(spark, source, Lake(bronze, silver, gold, partitioned), with_marts=True)
 
 
-def star(spark: SparkSession, bronze: str, silver: str, gold: str, partitioned: bool) -> DataFrame:
-    """Rebuild silver and the star from bronze."""
-    return build_star(spark, Lake(bronze, silver, gold, partitioned))
+def rebuild(
+    spark: SparkSession, bronze: str, silver: str, gold: str, partitioned: bool
+) -> DataFrame:
+    """Rebuild silver, the star and the marts from bronze."""
+    return build_star(spark, Lake(bronze, silver, gold, partitioned), with_marts=True)
 
 
 def verify(spark: SparkSession, silver: str, gold: str) -> Verdict:
@@ -95,10 +102,17 @@ def refresh(spark: SparkSession, source: str, silver: str, gold: str) -> Verdict
 
 
 def nightly(
-    spark: SparkSession, bronze: str, silver: str, gold: str, jdbc_url: str | None, connections: int
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    gold: str,
+    partitioned: bool,
+    jdbc_url: str | None,
+    connections: int,
 ) -> Verdict:
     """Rebuild the lake from bronze, verify it, and load the warehouse if it is valid."""
-    return run_nightly(spark, Lake(bronze, silver, gold), _warehouse(jdbc_url, connections))
+    warehouse = _warehouse(jdbc_url, connections)
+    return run_nightly(spark, Lake(bronze, silver, gold, partitioned), warehouse)
 
 
 def load(spark: SparkSession, gold: str, jdbc_url: str | None, connections: int) -> DataFrame:
@@ -198,7 +212,7 @@ def query(spark: SparkSession, name: str, data: str, save_to: str | None) -> Dat
 
 
 COMMANDS = [
-    *(lake, star, verify, repair, refresh),
+    *(lake, rebuild, verify, repair, refresh),
     *(nightly, load, check, extract),
     *(publish, export, inventory, describe, reset),
     *(explore, fill),
@@ -245,6 +259,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
+        _require_separate_locations(spark, options)
         outcome = command(spark, **options)
     except (JobError, *SPARK_ERRORS) as error:
         log.error("%s failed: %s", _dashed(command.__name__), cause_of(error))
@@ -255,6 +270,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if ready else 1
 
 
+def _require_separate_locations(spark: SparkSession, options: Mapping[str, Any]) -> None:
+    """Overwriting a table empties its folder, so no other location may lie in one."""
+    given = {name: absolute(spark, options[name]) for name in _LOCATIONS if options.get(name)}
+    for outer, inner in permutations(given, 2):
+        if outer in _TABLE_LOCATIONS and f"{given[inner]}/".startswith(f"{given[outer]}/"):
+            raise JobError(f"--{_dashed(inner)} must lie outside --{_dashed(outer)}")
+
+
 def _warehouse(url: str | None, connections: int) -> Warehouse:
     return replace(Warehouse.from_environment(url), readers=connections, writers=connections)
 

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 
-# Exports write times as dd/MM/yyyy HH:mm, fully padded. The calendar has no year 0000.
-_EXPORT_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} (?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
+# How the exports write a time.
+EXPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm"
 
 
 def invoice_time(text: Column) -> Column:
     """An export's time as a timestamp; null if it has another layout or names no real day."""
-    iso_day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    minutes = text.substr(12, 2).try_cast("int") * 60 + text.substr(15, 2).try_cast("int")
-    seconds = _midnight_seconds(iso_day.try_cast("date")) + minutes * 60
-    return F.when(text.rlike(_EXPORT_TIME), F.timestamp_seconds(seconds))
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{EXPORT_TIME_FORMAT}X"))
+    # The parser alone would also take a signed year, and the year 0000, which no calendar has.
+    plain_year = (F.octet_length(text) == len(EXPORT_TIME_FORMAT)) & ~text.contains("/0000")
+    return F.when(plain_year, in_utc)
 
 
 def day_of(time: Column | str) -> Column:
@@ -35,7 +35,8 @@ def first_day_of_month(time: Column | str) -> Column:
 
 def month_start(time: Column | str) -> Column:
     """The first instant of a timestamp's month."""
-    return F.timestamp_seconds(_midnight_seconds(first_day_of_month(time)))
+    days = F.unix_date(first_day_of_month(time)).cast("bigint")
+    return F.timestamp_seconds(days * SECONDS_PER_DAY)
 
 
 def date_id(day: Column | str) -> Column:
@@ -52,7 +53,3 @@ def month_id(time: Column | str) -> Column:
     """A timestamp's month as the digits yyyyMM, and 0 where there is no time."""
     day = day_of(time)
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
-
-
-def _midnight_seconds(day: Column) -> Column:
-    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY

@@ -77,9 +77,9 @@ STAR = {
 def dated_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The fact rows that the date dimension knows, with their full_date.
 
-    The calendar bounds the dimension, so Spark finds its files small and broadcasts it.
+    The dimension has one row per day, so the calendar bounds what is broadcast.
     """
-    return fact.join(dim_date.select("date_id", "full_date"), "date_id")
+    return fact.join(F.broadcast(dim_date.select("date_id", "full_date")), "date_id")
 
 
 def load_time(given: datetime | None = None) -> datetime:

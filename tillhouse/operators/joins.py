@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillhouse.functions.numbers import total
-from tillhouse.settings import broadcast_bytes, rows_per_task
-from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.settings import broadcast_bytes, rows_per_task, shuffle_partitions
+from tillhouse.sources.scratch import materialize_measured
 
 # The list of keys to salt is broadcast, at 16 bytes a key. Keys beyond it join unsalted, and each
 # of those holds under one 100,000th of the rows.
@@ -49,8 +49,9 @@ class Lookup:
 def lookup_join(rows: DataFrame, lookup: Lookup, on: list[str], how: str = "left") -> DataFrame:
     """An inner, left, left_semi or left_anti join that no hot key of `rows` can unbalance.
 
-    A lookup measured to be small is broadcast. Otherwise the join is a shuffle in which each hot
-    key is spread over as many tasks as its rows need, with its lookup row copied to each.
+    A lookup measured to be within Spark's broadcast limit is broadcast. Otherwise the join is a
+    shuffle in which each hot key is spread over as many tasks as its rows need, with its lookup
+    row copied to each.
     """
     if lookup.size_in_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup.frame), on, how)
@@ -59,11 +60,13 @@ def lookup_join(rows: DataFrame, lookup: Lookup, on: list[str], how: str = "left
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
-    hot_keys = _hot_keys(rows, key_hash)
+    hot_keys = Lookup.of(_hot_keys(rows, key_hash))
+    if not hot_keys.row_count:
+        return rows.join(lookup, on, how)
     tasks = F.coalesce("_tasks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
+        marked = side.join(F.broadcast(hot_keys.frame), key_hash == F.col("_key_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Equal keys only hash alike if they have the same type on both sides.
@@ -81,11 +84,12 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """
     limit = rows_per_task(rows.sparkSession)
     probes = min(_PROBES_PER_TASK, limit)
-    return materialize(
+    needed = F.least(F.ceil(F.count("*") / probes), F.lit(shuffle_partitions(rows.sparkSession)))
+    return (
         rows.select(key_hash.alias("_key_hash"))
         .sample(probes / limit, seed=0)
         .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / probes).cast("int").alias("_tasks"))
+        .agg(needed.cast("int").alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"))
         .limit(_SALTED_KEYS)

@@ -26,14 +26,16 @@ def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     """
     customers = star["dim_customer"].groupBy(F.col("CustomerID").alias("customer_id"))
     attributes = {
-        "date_id": star["dim_date"].select("date_id", "year", "quarter"),
         "customer_id": customers.agg(F.min("Country").alias("country")),
         "invoice_id": star["dim_invoice"].select("invoice_id", "invoice_type"),
     }
-    fact = star["fact_sales"]
+    # The date dimension has one row per day, so the calendar bounds what is broadcast.
+    quarters = F.broadcast(star["dim_date"].select("date_id", "year", "quarter"))
+    fact = star["fact_sales"].join(quarters, "date_id", "left")
+    per_order = fact.groupBy(*attributes, "year", "quarter")
     orders, *lookups = run_together(
         fact.sparkSession,
-        partial(materialize, fact.groupBy(*attributes).agg(F.sum("total_amount").alias("amount"))),
+        partial(materialize, per_order.agg(F.sum("total_amount").alias("amount"))),
         *[partial(Lookup.of, table) for table in attributes.values()],
     )
     for key, lookup in zip(attributes, lookups):

@@ -1,16 +1,27 @@
-"""Size limits that decide how an operator spreads its work. Both are Spark session settings."""
+"""Size limits that decide how an operator spreads its work. All are Spark session settings."""
+
+import re
 
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_TASK = "spark.tillhouse.rowsPerTask"
 
+_SIZE_PREFIXES = ["", "k", "m", "g", "t", "p"]
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    size = spark.conf.get(BROADCAST_BYTES).strip().lower()
+    number, prefix = re.match(r"(-?\d+)([kmgtp]?)", size).groups()
+    return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """The rows that one key may bring to a task before it is split over several."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

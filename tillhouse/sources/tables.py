@@ -61,6 +61,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def show_sample(name: str, frame: DataFrame, rows: int) -> None:
     """Log a table's schema and its first few rows."""
-    log.info("%s: %s", name, ", ".join(f"{column} {kind}" for column, kind in frame.dtypes))
-    for row in frame.take(rows):
-        log.info("%s: %s", name, row.asDict())
+    schema = ", ".join(f"{column} {kind}" for column, kind in frame.dtypes)
+    sample = "".join("\n    " + " | ".join(map(str, row)) for row in frame.take(rows))
+    log.info("%s (%s)%s", name, schema, sample)
