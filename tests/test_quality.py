@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, line, lines_frame, rows_of, utc
+from tests.support import assert_rows, data_dir, line, lines_frame, rows_of, sheet_frame, utc
 from tillhouse.errors import LakeError
 from tillhouse.lake import marts, star
 from tillhouse.lake.inputs import past_star
 from tillhouse.lake.silver import clean
 from tillhouse.lake.storage import read_gold, store_silver
 from tillhouse.quality.audits import audit_cleaning
+from tillhouse.quality.columns import check_columns
 from tillhouse.quality.keys import key_uniqueness, referential_integrity
 from tillhouse.quality.layers import layer_status, verify_lake
 from tillhouse.quality.reconcile import reconcile_layers
@@ -49,6 +50,20 @@ def test_one_corrupt_file_among_good_ones_makes_a_location_unreadable(spark, tmp
     assert "not a Parquet file" in found.error_text
 
 
+def test_the_column_check_names_each_kind_of_drift(spark):
+    drifted = sheet_frame(spark, stock_code=["A", None], unit_price=[1, 2], Description=["a", ""])
+    assert_rows(
+        check_columns(spark, {"dim_product": drifted}).drop("table_name"),
+        [
+            ("stock_code", "string", "string", 1, "ok"),
+            ("description", "string", None, None, "missing"),
+            ("unit_price", "double", "bigint", 0, "wrong_type"),
+            ("created_date", "timestamp", None, None, "missing"),
+            ("Description", None, "string", 0, "undeclared"),
+        ],
+    )
+
+
 def test_the_audit_stores_every_rejected_row_unchanged(spark, tmp_path):
     rejects = [
         (line(customerid=None, quantity=50), "null_key"),

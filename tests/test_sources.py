@@ -134,6 +134,13 @@ def test_a_replacement_stopped_with_a_folder_lost_is_completed(spark, tens, monk
     assert_rows(tens.rows(), [(key,) for key in range(30) if key not in (10, 11)])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tens):
+    finished_task = f"{tens.path}/_temporary/0/task_202501020200_0001_m_000000"
+    store(spark.range(30, 32), f"{finished_task}/ten=3")
+    tens.append_missing(spark.range(28, 34), ["id"], [2, 3])
+    assert_rows(tens.rows(), [(key,) for key in range(34)])
+
+
 def test_an_unpartitioned_table_is_not_updated(spark, tens):
     store(spark.range(30), tens.path)
     with pytest.raises(LakeError, match="not stored by ten"):

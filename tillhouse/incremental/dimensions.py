@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.lake.star import dim_product, load_time, stamp
 from tillhouse.lake.storage import by_customer
+from tillhouse.schemas import DIM_CUSTOMER
 from tillhouse.sources.files import exists
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_parquet
+from tillhouse.sources.tables import append, read_parquet
 
 
 def append_new_rows(rows: DataFrame, path: str, loaded_at: datetime | None = None) -> None:
@@ -18,7 +19,7 @@ def append_new_rows(rows: DataFrame, path: str, loaded_at: datetime | None = Non
     spark = rows.sparkSession
     if exists(spark, path):
         rows = rows.subtract(spark.read.schema(rows.schema).parquet(path))
-    stamp(rows, loaded_at).write.mode("append").parquet(path)
+    append(stamp(rows, loaded_at), path)
 
 
 def merge_products(silver: DataFrame, path: str, loaded_at: datetime | None = None) -> DataFrame:
@@ -36,14 +37,13 @@ def merge_products(silver: DataFrame, path: str, loaded_at: datetime | None = No
             F.coalesce("created_date", F.lit(load_time(loaded_at))).alias("created_date"),
         )
     )
-    inserted = merged.where(F.col("merge_status") == "inserted").drop("merge_status")
-    inserted.write.mode("append").parquet(path)
+    append(merged.where(F.col("merge_status") == "inserted").drop("merge_status"), path)
     return merged
 
 
 def current_customers(spark: SparkSession, path: str) -> PartitionedTable:
     """A customer dimension with exactly one row per customer, so joins cannot multiply facts."""
-    return by_customer(spark, path, {"CustomerID": "bigint", "Country": "string"})
+    return by_customer(spark, path, DIM_CUSTOMER)
 
 
 def store_current_customers(dim_customer: DataFrame, path: str) -> None:

@@ -14,11 +14,10 @@ from tillhouse.incremental.dimensions import append_new_rows
 from tillhouse.incremental.silver import ChangeLog
 from tillhouse.lake import marts
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
-from tillhouse.lake.storage import by_customer, monthly_fact, monthly_sales_summary
+from tillhouse.lake.storage import PARTITIONED_MARTS, monthly_fact, monthly_sales_summary
 from tillhouse.operators.joins import Lookup, lookup_join
-from tillhouse.schemas import CUSTOMER_METRICS, CUSTOMER_SEGMENTS, FOREIGN_KEYS
+from tillhouse.schemas import FOREIGN_KEYS
 from tillhouse.session import run_together
-from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.scratch import scratch_scope
 
 _UNDATED = {0}
@@ -38,16 +37,15 @@ def refresh_gold(
     def refresh(name: str) -> None:
         path = f"{gold_path}/{name}"
         if unseen := log.unseen_by(path, length):
-            _UPDATES[name](log, unseen, path)
+            _UPDATES[name](log, unseen, gold_path)
             log.note_seen(path, unseen)
 
     run_together(spark, *[partial(refresh, name) for name in names])
 
 
-def _update_star(log: ChangeLog, entries: range, fact_path: str) -> None:
+def _update_star(log: ChangeLog, entries: range, gold_path: str) -> None:
     """Add the dimension rows first, so that no fact is ever without them."""
-    gold_path, at = fact_path.rpartition("/")[0], load_time()
-    lines = log.added_lines(entries)
+    lines, at = log.added_lines(entries), load_time()
     additions = [
         partial(append_new_rows, STAR[name](lines), f"{gold_path}/{name}", at)
         for name in FOREIGN_KEYS
@@ -55,29 +53,24 @@ def _update_star(log: ChangeLog, entries: range, fact_path: str) -> None:
     run_together(log.spark, *additions)
     months = log.months(entries) - _UNDATED
     facts = stamp(fact_sales(log.silver.read(months)), at)
-    monthly_fact(log.spark, fact_path).overwrite(facts, months, grouped=True)
+    monthly_fact(log.spark, f"{gold_path}/fact_sales").overwrite(facts, months, grouped=True)
 
 
-def _update_sales_summary(log: ChangeLog, entries: range, path: str) -> None:
+def _update_sales_summary(log: ChangeLog, entries: range, gold_path: str) -> None:
     months = log.months(entries) - _UNDATED
     fresh = marts.sales_summary(log.silver.read(months))
-    monthly_sales_summary(log.spark, path).overwrite(fresh, months)
-
-
-def _update_customer_metrics(log: ChangeLog, entries: range, path: str) -> None:
-    mart = by_customer(log.spark, path, CUSTOMER_METRICS)
-    _update_customers(log, entries, mart, marts.customer_metrics)
-
-
-def _update_customer_segments(log: ChangeLog, entries: range, path: str) -> None:
-    mart = by_customer(log.spark, path, CUSTOMER_SEGMENTS)
-    _update_customers(log, entries, mart, marts.customer_segments)
+    monthly_sales_summary(log.spark, f"{gold_path}/sales_summary").overwrite(fresh, months)
 
 
 def _update_customers(
-    log: ChangeLog, entries: range, mart: PartitionedTable, build: Callable[[DataFrame], DataFrame]
+    name: str,
+    build: Callable[[DataFrame], DataFrame],
+    log: ChangeLog,
+    entries: range,
+    gold_path: str,
 ) -> None:
     """Insert, update or delete the rows of just the customers whose lines changed."""
+    mart = PARTITIONED_MARTS[name](log.spark, f"{gold_path}/{name}")
     with scratch_scope(log.spark):
         affected = Lookup.of(log.changes(entries).select("CustomerID").distinct())
         fresh = build(lookup_join(log.silver.rows(), affected, ["CustomerID"], "left_semi"))
@@ -87,6 +80,6 @@ def _update_customers(
 _UPDATES = {
     "fact_sales": _update_star,
     "sales_summary": _update_sales_summary,
-    "customer_metrics": _update_customer_metrics,
-    "customer_segments": _update_customer_segments,
+    "customer_metrics": partial(_update_customers, "customer_metrics", marts.customer_metrics),
+    "customer_segments": partial(_update_customers, "customer_segments", marts.customer_segments),
 }

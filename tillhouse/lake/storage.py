@@ -17,13 +17,20 @@ from tillhouse.functions.times import month_id
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.silver import clean
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
-from tillhouse.schemas import CUSTOMER_METRICS, FACT_SALES, SALES_SUMMARY, SILVER
+from tillhouse.schemas import (
+    CUSTOMER_METRICS,
+    CUSTOMER_SEGMENTS,
+    SALES_SUMMARY,
+    SILVER,
+    STORED_TABLES,
+)
 from tillhouse.session import run_together
 from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.tables import read_parquet, store
 
 log = logging.getLogger(__name__)
 
+# The folders of a table stored by customer. Any number of tasks can read and write each.
 CUSTOMER_BUCKETS = 8
 
 
@@ -34,7 +41,7 @@ def monthly_silver(spark: SparkSession, path: str) -> PartitionedTable:
 
 def monthly_fact(spark: SparkSession, path: str) -> PartitionedTable:
     """The sales fact stored by month_id (yyyyMM)."""
-    columns = {**FACT_SALES, "created_date": "timestamp"}
+    columns = STORED_TABLES["fact_sales"]
     return PartitionedTable(spark, path, columns, "month_id", F.expr("date_id div 100"))
 
 
@@ -49,10 +56,10 @@ def monthly_sales_summary(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SALES_SUMMARY, "month_id", month_id("Month"))
 
 
-_PARTITIONED_GOLD = {
-    "fact_sales": monthly_fact,
+PARTITIONED_MARTS = {
     "sales_summary": monthly_sales_summary,
     "customer_metrics": partial(by_customer, columns=CUSTOMER_METRICS),
+    "customer_segments": partial(by_customer, columns=CUSTOMER_SEGMENTS),
 }
 
 
@@ -80,20 +87,13 @@ def store_gold_table(
 ) -> DataFrame:
     """Overwrite one table of the star, stamped with its load time, or one mart."""
     path = f"{gold_path}/{name}"
-    write = partial(store, path=path)
-    if partitioned and name in _PARTITIONED_GOLD:
-        table = _PARTITIONED_GOLD[name](silver.sparkSession, path)
-        write = partial(table.create, grouped=name == "fact_sales")
-    if name in MARTS:
-        return write(MARTS[name](silver))
-    if name != "fact_sales":
-        return write(stamp(STAR[name](silver), loaded_at))
-
-    undated = Observation()
-    counted = silver.observe(undated, F.count_if(F.isnull("InvoiceDate")).alias("rows"))
-    stored = write(stamp(fact_sales(counted), loaded_at))
-    log.info("fact_sales: %d silver rows left out for lack of a date", undated.get["rows"])
-    return stored
+    if name == "fact_sales":
+        return _store_fact(silver, path, loaded_at, partitioned)
+    if name in STAR:
+        return store(stamp(STAR[name](silver), loaded_at), path)
+    if partitioned:
+        return PARTITIONED_MARTS[name](silver.sparkSession, path).create(MARTS[name](silver))
+    return store(MARTS[name](silver), path)
 
 
 def store_gold(
@@ -107,3 +107,17 @@ def store_gold(
     build = partial(store_gold_table, loaded_at=load_time(loaded_at), partitioned=partitioned)
     jobs = {name: partial(build, silver, gold_path, name) for name in names}
     return dict(zip(jobs, run_together(silver.sparkSession, *jobs.values())))
+
+
+def _store_fact(
+    silver: DataFrame, path: str, loaded_at: datetime | None, partitioned: bool
+) -> DataFrame:
+    undated = Observation()
+    counted = silver.observe(undated, F.count_if(F.isnull("InvoiceDate")).alias("rows"))
+    facts = stamp(fact_sales(counted), loaded_at)
+    if partitioned:
+        stored = monthly_fact(silver.sparkSession, path).create(facts, grouped=True)
+    else:
+        stored = store(facts, path)
+    log.info("fact_sales: %d silver rows left out for lack of a date", undated.get["rows"])
+    return stored

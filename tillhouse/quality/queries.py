@@ -5,21 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.lake.bronze import rejected_lines
 from tillhouse.lake.inputs import past_star
 from tillhouse.lake.marts import MARTS
-from tillhouse.lake.storage import store_gold, store_silver
-from tillhouse.quality import audits, exports, keys, layers, reconcile, repair
+from tillhouse.lake.star import STAR
+from tillhouse.lake.storage import read_gold, store_gold, store_silver
+from tillhouse.quality import audits, columns, exports, keys, layers, reconcile, repair
 from tillhouse.schemas import BRONZE
 from tillhouse.sources.scratch import scratch_dir
-from tillhouse.sources.tables import read_table, store
+from tillhouse.sources.tables import read_parquet, read_table, store
 
 
 def lake_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver and both marts, then judge whether they are ready for the warehouse."""
+    """Store silver and both marts, then tell whether they are ready for the warehouse."""
     lake = scratch_dir(spark, "lake")
     silver = store_silver(read_table(spark, data_dir, "invoice_lines"), f"{lake}/silver")
     store_gold(silver, f"{lake}/gold", MARTS)
     return layers.verify_lake(spark, f"{lake}/silver", f"{lake}/gold").report
 
 
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and all of gold, then compare every column with its declared type."""
+    lake = scratch_dir(spark, "lake")
+    silver = store_silver(read_table(spark, data_dir, "invoice_lines"), f"{lake}/silver")
+    gold = read_gold(spark, f"{lake}/gold", store_gold(silver, f"{lake}/gold", [*STAR, *MARTS]))
+    return columns.check_columns(spark, {"silver": read_parquet(spark, f"{lake}/silver"), **gold})
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's record count and the nulls in each of its columns."""
     return layers.null_profile(read_table(spark, data_dir, "invoice_lines").select(*BRONZE))

@@ -19,6 +19,32 @@ SELECT *, 0 AS missing_columns,
 FROM checked
 """
 
+_COLUMNS_OF = """
+SELECT '{name}' AS table_name, column_name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(column_type) END AS declared_type,
+       declared_type AS stored_type, null_count, 'ok' AS status
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ({rows}))
+      ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+JOIN (DESCRIBE {rows}) USING (column_name)
+"""
+
+_STAMPED = "SELECT *, now()::TIMESTAMP AS created_date FROM ({})"
+
+SCHEMA_CHECK = " UNION ALL ".join(
+    _COLUMNS_OF.format(name=name, rows=rows)
+    for name, rows in {
+        "silver": lake.SILVER,
+        "dim_customer": _STAMPED.format(lake.DIM_CUSTOMER),
+        "dim_product": _STAMPED.format(lake.DIM_PRODUCT),
+        "dim_date": _STAMPED.format(lake.DIM_DATE),
+        "dim_invoice": _STAMPED.format(lake.DIM_INVOICE),
+        "fact_sales": _STAMPED.format(lake.FACT_SALES),
+        "sales_summary": lake.SALES_SUMMARY,
+        "customer_metrics": lake.CUSTOMER_METRICS,
+    }.items()
+)
+
 NULL_PROFILE = """
 SELECT count(*) AS total_records,
        count(*) - count(invoiceno) AS InvoiceNo, count(*) - count(stockcode) AS StockCode,

@@ -25,6 +25,26 @@ SHEET = {**BRONZE, "Quantity": "bigint", "InvoiceDate": "timestamp", "CustomerID
 
 SILVER = {**BRONZE, "InvoiceDate": "timestamp", "TotalAmount": "double"}
 
+DIM_CUSTOMER = {"CustomerID": "bigint", "Country": "string"}
+
+DIM_PRODUCT = {"stock_code": "string", "description": "string", "unit_price": "double"}
+
+DIM_DATE = {
+    "full_date": "date",
+    "date_id": "int",
+    "day_of_week": "int",
+    "day_name": "string",
+    "day_of_month": "int",
+    "day_of_year": "int",
+    "week_of_year": "int",
+    "month": "int",
+    "month_name": "string",
+    "quarter": "int",
+    "year": "int",
+}
+
+DIM_INVOICE = {"invoice_id": "string", "invoice_type": "string"}
+
 FACT_SALES = {
     "invoice_id": "string",
     "customer_id": "bigint",
@@ -59,6 +79,19 @@ CUSTOMER_SEGMENTS = {
     "CustomerSegment": "string",
 }
 
+_LOAD_TIME = {"created_date": "timestamp"}
+
+STORED_TABLES = {
+    "silver": SILVER,
+    "dim_customer": DIM_CUSTOMER | _LOAD_TIME,
+    "dim_product": DIM_PRODUCT | _LOAD_TIME,
+    "dim_date": DIM_DATE | _LOAD_TIME,
+    "dim_invoice": DIM_INVOICE | _LOAD_TIME,
+    "fact_sales": FACT_SALES | _LOAD_TIME,
+    "sales_summary": SALES_SUMMARY,
+    "customer_metrics": CUSTOMER_METRICS,
+}
+
 # An invoice line is identified by its invoice and its product.
 LINE_KEY = ["InvoiceNo", "StockCode"]
 FACT_KEY = ["invoice_id", "stock_code"]

@@ -10,7 +10,7 @@ from tillhouse.errors import LakeError
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 from tillhouse.sources.files import count_matches, exists, read_marker, write_marker
-from tillhouse.sources.tables import store
+from tillhouse.sources.tables import append, store
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class PartitionedTable:
     def append_missing(self, rows: DataFrame, key: list[str], partitions: Collection[int]) -> None:
         """Add the rows whose key is not yet in these partitions; doing it again adds nothing."""
         missing = rows.join(self.read(partitions).select(*key), key, "left_anti")
-        self._placed(missing, grouped=True).write.parquet(self.path, "append", self.partition)
+        append(self._placed(missing, grouped=True), self.path, self.partition)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[int], grouped: bool = False

@@ -1,6 +1,7 @@
 """Whole Parquet tables."""
 
 import logging
+import secrets
 from collections.abc import Mapping
 from typing import Any
 
@@ -53,6 +54,13 @@ def store_measured(
     return store(frame.observe(observation, *measures), path), observation.get
 
 
+def append(frame: DataFrame, path: str, partition: str | None = None) -> None:
+    """Add rows to a table, without the unpublished files that a killed append may have left."""
+    # Hadoop publishes every finished task of an application attempt, and numbers them all 0.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    frame.write.options(**attempt).parquet(path, "append", partition)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The rows of several tables, counted in one job. Parquet files answer from their footers."""
     names = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
