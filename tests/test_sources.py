@@ -62,7 +62,7 @@ def test_workbooks_are_read_by_their_headers(spark, tmp_path):
         tmp_path / "april.xlsx",
         [
             '<c r="AB1" t="inlineStr"><is><t>UNITS</t></is></c>',
-            '<c r="AB2"><v>-2</v></c>',
+            '<c r="AB2"><v>-2.0</v></c>',
             '<c r="AB3" t="inlineStr"><is><t>many</t></is></c>',
         ],
     )

@@ -53,7 +53,7 @@ def _update_star(log: ChangeLog, entries: range, gold_path: str) -> None:
     run_together(log.spark, *additions)
     months = log.months(entries) - _UNDATED
     facts = stamp(fact_sales(log.silver.read(months)), at)
-    monthly_fact(log.spark, f"{gold_path}/fact_sales").overwrite(facts, months, grouped=True)
+    monthly_fact(log.spark, f"{gold_path}/fact_sales").overwrite(facts, months)
 
 
 def _update_sales_summary(log: ChangeLog, entries: range, gold_path: str) -> None:

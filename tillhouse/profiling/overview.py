@@ -1,10 +1,13 @@
 """A first look at a table: its shape, missing values and duplicates. NaN counts as missing."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import family, known_value, type_name
+from tillhouse.functions.columns import family, known_value, stack, type_name
 from tillhouse.functions.numbers import total
+from tillhouse.session import small_frame, union_all
 
 
 def dataset_overview(frame: DataFrame) -> DataFrame:
@@ -53,20 +56,28 @@ def duplicates_by_column(frame: DataFrame) -> DataFrame:
     """Per column, its exact number of different values and the rows that repeat an earlier one.
 
     A missing value is not among the different values, but a second one is a repeat of the first.
+    Columns of one type are counted together, so each is read once however wide the table is.
     """
-    findings = []
+    by_type = defaultdict(dict)
     for field in frame.schema:
-        value = known_value(field)
-        distinct = F.count_distinct(value)
-        has_missing = (F.count(value) < F.count("*")).cast("int")
-        findings.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                distinct.alias("distinct_count"),
-                (F.count("*") - distinct - has_missing).alias("duplicate_count"),
-            )
-        )
-    return row_per_column(frame, findings)
+        by_type[field.dataType.simpleString()][field.name] = known_value(field)
+    values = [
+        frame.select(stack(columns, "column_name", "value", kind))
+        .groupBy("column_name", "value")
+        .agg(F.isnotnull("value").alias("known"), (F.count("*") - 1).alias("repeats"))
+        .drop("value")
+        for kind, columns in by_type.items()
+    ]
+    every_column = small_frame(
+        frame.sparkSession,
+        [(name, False, 0) for name in frame.columns],
+        "column_name string, known boolean, repeats long",
+    )
+    return (
+        union_all([every_column, *values])
+        .groupBy("column_name")
+        .agg(F.count_if("known").alias("distinct_count"), F.sum("repeats").alias("duplicate_count"))
+    )
 
 
 def row_per_column(frame: DataFrame, findings: list[Column]) -> DataFrame:

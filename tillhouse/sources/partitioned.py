@@ -18,8 +18,7 @@ class PartitionedTable:
     """A table whose integer `partition` column is `partition_of` its other columns.
 
     One job at a time may write to it. Partitions are few, such as months or hash buckets, so
-    they are passed around as Python lists. New rows are shuffled to make few files per folder,
-    unless the writer says that they are `grouped`: each task holds rows of few partitions.
+    they are passed around as Python lists.
     """
 
     spark: SparkSession
@@ -29,8 +28,16 @@ class PartitionedTable:
     partition_of: Column
 
     def create(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
-        """Replace the whole table, and return its rows as stored."""
-        return store(self._placed(rows, grouped), self.path, self.partition).select(*self.columns)
+        """Replace the whole table, and return its rows as stored.
+
+        Rows are shuffled to make few files per folder, unless they are `grouped` already, as when
+        they are read from a table with the same partitions.
+        """
+        placed = self._placed(rows)
+        if not grouped:
+            # Unlike a repartition, a rebalance splits a large partition over many tasks.
+            placed = placed.hint("rebalance", self.partition)
+        return store(placed, self.path, self.partition).select(*self.columns)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows or those of some partitions, with the partition column. No table, no rows."""
@@ -50,15 +57,13 @@ class PartitionedTable:
     def append_missing(self, rows: DataFrame, key: list[str], partitions: Collection[int]) -> None:
         """Add the rows whose key is not yet in these partitions; doing it again adds nothing."""
         missing = rows.join(self.read(partitions).select(*key), key, "left_anti")
-        append(self._placed(missing, grouped=True), self.path, self.partition)
+        append(self._placed(missing), self.path, self.partition)
 
-    def overwrite(
-        self, rows: DataFrame, partitions: Collection[int], grouped: bool = False
-    ) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make `rows`, which derive from some other table, the contents of these partitions."""
         if partitions:
             self._check_layout()
-            self._publish(self._within(self._placed(rows, grouped), partitions), partitions)
+            self._publish(self._within(self._placed(rows), partitions), partitions)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[int]) -> None:
         """In these partitions, delete the rows that match `keys` and add `rows`.
@@ -92,11 +97,8 @@ class PartitionedTable:
     def _pending_list(self) -> str:
         return f"{self.path}/_pending/partitions"
 
-    def _placed(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
-        placed = rows.withColumn(self.partition, self.partition_of.cast("int"))
-        placed = placed.select(*self._layout)
-        # Unlike a repartition, a rebalance splits a large partition over many tasks.
-        return placed if grouped else placed.hint("rebalance", self.partition)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition, self.partition_of.cast("int")).select(*self._layout)
 
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         return rows.where(F.col(self.partition).isin(list(partitions)))

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import JobError
 from tillhouse.sources.files import TemporaryFolder
@@ -50,6 +51,12 @@ def materialize_measured(
     return store_measured(frame, scratch_dir(frame.sparkSession), figures)
 
 
+def materialize_if_any(frame: DataFrame) -> DataFrame | None:
+    """Like `materialize`, but None if there are no rows, which is how an iteration ends."""
+    stored, measured = materialize_measured(frame, {"rows": F.count("*")})
+    return stored if measured["rows"] else None
+
+
 def _process_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     if shared not in _process_folders:
