@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, rows_of
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, session_settings
 from tillhouse.lake.inputs import past_sales
 from tillhouse.models import queries
 from tillhouse.models.clusters import MEASURES, cluster_customers
@@ -114,6 +114,14 @@ def test_held_out_sales_do_not_reach_a_model(spark, predict, held_out_days):
     assert_rows(predict(another_future), rows_of(predict(rows)))
 
 
+def test_recommendations_are_the_same_when_no_table_can_be_broadcast(spark):
+    rows = past_sales(spark, data_dir("sf0.001"))
+    expected = rows_of(recommend_products(rows))
+    with session_settings(spark, AS_IF_HUGE):
+        offers = recommend_products(rows)
+    assert_rows(offers, expected)
+
+
 def few_sales(spark, *rows: tuple[int, str, date]) -> DataFrame:
     return small_frame(
         spark,

@@ -3,6 +3,7 @@
 import math
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 from zipfile import ZipFile
 
 import pytest
@@ -100,6 +101,12 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert not any(folder.exists() for folder in passing)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(JobError, match="spark.checkpoint.dir"):
+        scratch_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_row_counts_include_empty_tables(spark):
     assert row_counts({"none": spark.range(0), "some": spark.range(3)}) == {"none": 0, "some": 3}
 

@@ -246,8 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
             elif name in _OPTIONAL:
                 options.add_argument(f"--{_dashed(name)}", **_OPTIONAL[name])
             else:
-                known = sorted(named_queries())
-                options.add_argument(name, choices=known, metavar="NAME", help="%(choices)s")
+                _add_query_choice(options, name)
     return parser
 
 
@@ -270,6 +269,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if ready else 1
 
 
+def _add_query_choice(options: argparse.ArgumentParser, argument: str) -> None:
+    queries = named_queries()
+    options.add_argument(argument, choices=queries, metavar="NAME", help="one of the queries below")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in queries.items())
+
+
 def _require_separate_locations(spark: SparkSession, options: Mapping[str, Any]) -> None:
     """Overwriting a table empties its folder, so no other location may lie in one."""
     given = {name: absolute(spark, options[name]) for name in _LOCATIONS if options.get(name)}
