@@ -1,5 +1,7 @@
 """Customer segments learned with k-means, in place of fixed spend thresholds."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_positive_finite
 from tillhouse.reports.customers import recency_frequency_spend
+from tillhouse.session import run_together
 
 MEASURES = ["recency_days", "frequency", "spend"]
+# Now and then k-means settles on a poor split, so the best of several starts is kept.
+STARTS = 2
 
 
 def cluster_customers(sales: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -24,7 +29,9 @@ def cluster_customers(sales: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
         return customers.withColumn("cluster_no", F.lit(1))
 
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)
+    starts = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=0.01) for n in range(STARTS)]
+    models = run_together(sales.sparkSession, *[partial(start.fit, points) for start in starts])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     by_spend = sorted(assigned.groupBy("prediction").avg("spend").collect(), key=lambda row: row[1])
     number = F.array_position(F.lit([row.prediction for row in by_spend]), F.col("prediction"))
     return assigned.select(*customers.columns, number.cast("int").alias("cluster_no"))
