@@ -1 +1 @@
-"""Reading and writing: Parquet, CSV, workbooks, JDBC, the catalog and shared scratch space."""
+"""Reading and writing: Parquet, CSV, JDBC, the catalog and shared scratch space."""
