@@ -98,7 +98,7 @@ def test_running_totals_continue_across_slices(spark, draw, group):
         assert_rows(running_totals(frame, ["place"], {"sum": F.col("amount")}, group), expected)
 
 
-def test_mark_first_marks_one_of_many_equal_rows(spark):
+def test_mark_first_marks_one_of_many_equal_rows(spark, either_size):
     rows = [("a", 1)] * 30 + [("a", 2)] * 5 + [("b", 3)]
     frame = small_frame(spark, rows, "key string, cost int")
     marked = mark_first(frame, ["key"], ["cost"], "first")

@@ -4,12 +4,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from tillhouse.functions.columns import column
 from tillhouse.functions.numbers import total
 from tillhouse.settings import broadcast_bytes, rows_per_task, shuffle_partitions
 from tillhouse.sources.scratch import materialize_measured
 
+SALT = "_salt"
+
 # The list of keys to salt is broadcast, at 16 bytes a key. Keys beyond it join unsalted, and each
 # of those holds under one 100,000th of the rows.
 _SALTED_KEYS = 100_000
@@ -46,59 +49,83 @@ class Lookup:
         return replace(self, frame=self.frame.toDF(*names))
 
 
-def lookup_join(rows: DataFrame, lookup: Lookup, on: list[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: Lookup,
+    on: list[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left, left_semi or left_anti join that no hot key of `rows` can unbalance.
 
     A lookup measured to be within Spark's broadcast limit is broadcast. Otherwise the join is a
     shuffle in which each hot key is spread over as many tasks as its rows need, with its lookup
-    row copied to each.
+    row copied to each. Hot keys are found in a sample of `rows`. In a chain of joins, pass the
+    chain's stored input as `keys_from`, so that the sample does not run the earlier joins again.
     """
     if lookup.size_in_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup.frame), on, how)
-    return _salted_join(rows, lookup.frame, on, how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*on)
-    hot_keys = Lookup.of(_hot_keys(rows, key_hash))
-    if not hot_keys.row_count:
-        return rows.join(lookup, on, how)
-    tasks = F.coalesce("_tasks", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys.frame), key_hash == F.col("_key_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
+    hot = HotKeys.of(rows if keys_from is None else keys_from, on)
+    if not hot:
+        return rows.join(lookup.frame, on, how)
     # Equal keys only hash alike if they have the same type on both sides.
-    lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    # The partition id separates even identical rows, and is the same when a task is retried.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), tasks))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    alike = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in on}
+    copied = hot.copy(lookup.frame.withColumns(alike))
+    return hot.spread(rows).join(copied, [*on, SALT], how).drop(SALT)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+@dataclass(frozen=True)
+class HotKeys:
     """The hashes of the keys with too many rows for one task, and the `_tasks` that each needs.
 
-    An estimate is enough, because it only decides how the join is spread and never what it returns.
+    An estimate is enough, because it only decides how work is spread and never what it returns.
     """
-    limit = rows_per_task(rows.sparkSession)
-    probes = min(_PROBES_PER_TASK, limit)
-    needed = F.least(F.ceil(F.count("*") / probes), F.lit(shuffle_partitions(rows.sparkSession)))
-    return (
-        rows.select(key_hash.alias("_key_hash"))
-        .sample(probes / limit, seed=0)
-        .groupBy("_key_hash")
-        .agg(needed.cast("int").alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(_SALTED_KEYS)
-    )
+
+    on: list[str]
+    table: Lookup
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: list[str]) -> "HotKeys":
+        """Find the hot keys in a sample of the key columns."""
+        spark = rows.sparkSession
+        limit = rows_per_task(spark)
+        probes = min(_PROBES_PER_TASK, limit)
+        needed = F.least(F.ceil(F.count("*") / probes), F.lit(shuffle_partitions(spark)))
+        hottest = (
+            rows.select(F.xxhash64(*on).alias("_key_hash"))
+            .sample(probes / limit, seed=0)
+            .groupBy("_key_hash")
+            .agg(needed.cast("int").alias("_tasks"))
+            .where(F.col("_tasks") > 1)
+            .orderBy(F.desc("_tasks"))
+            .limit(_SALTED_KEYS)
+        )
+        return cls(on, Lookup.of(hottest))
+
+    def __bool__(self) -> bool:
+        return self.table.row_count > 0
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add a salt: 0 for an ordinary key, and for a hot one any of its tasks, counted from 1."""
+        # The partition id separates even identical rows, and is the same when a task is retried.
+        plain = [column(each.name) for each in rows.schema if isinstance(each.dataType, AtomicType)]
+        task = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.col("_tasks")).cast("int") + 1
+        return self._salted(rows, F.when(F.isnull("_tasks"), 0).otherwise(task))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row under every salt that `spread` can give its key."""
+        salts = F.coalesce(F.sequence(F.lit(1), "_tasks"), F.array(F.lit(0)))
+        return self._salted(rows, F.explode(salts))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        is_listed = F.xxhash64(*self.on) == F.col("_key_hash")
+        marked = rows.join(F.broadcast(self.table.frame), is_listed, "left")
+        return marked.select(*map(column, rows.columns), salt.alias(SALT))
 
 
 def _size_of(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("bigint")
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
         size = F.aggregate(value, slot, lambda held, item: held + _size_of(item, kind.elementType))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import SALT, HotKeys
 from tillhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -28,14 +29,20 @@ def first_per_group(frame: DataFrame, group: list[str], order: Order) -> DataFra
 def mark_first(frame: DataFrame, group: list[str], order: Order, flag: str) -> DataFrame:
     """All rows, with `flag` true on exactly one row of each group: its first in `order`.
 
-    Rows first compete with those of their own input partition; only the winners meet each other.
+    Rows are shuffled once. Those of a hot group first compete in several heats, and only the
+    winners of these meet each other.
     """
-    source = frame.withColumn("_source", F.spark_partition_id())
-    heat = Window.partitionBy(*group, "_source").orderBy(*order)
-    heats = source.withColumn("_lost_in", F.when(F.row_number().over(heat) > 1, F.col("_source")))
-    final = Window.partitionBy(*group, "_lost_in").orderBy(*order)
-    first = F.col("_lost_in").isNull() & (F.row_number().over(final) == 1)
-    return heats.withColumn(flag, first).drop("_source", "_lost_in")
+
+    def with_flag(rows: DataFrame, *heat: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *heat).orderBy(*order))
+        return rows.withColumn(flag, place == 1)
+
+    hot = HotKeys.of(frame, group)
+    if not hot:
+        return with_flag(frame)
+    heats = materialize(with_flag(hot.spread(frame), SALT))
+    is_finalist = F.col(flag) & (F.col(SALT) > 0)
+    return heats.where(~is_finalist).union(with_flag(heats.where(is_finalist))).drop(SALT)
 
 
 def most_frequent(frame: DataFrame, group: list[str], value: str) -> DataFrame:

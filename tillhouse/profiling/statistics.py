@@ -37,10 +37,12 @@ def rank_correlation_matrix(frame: DataFrame, profile: NumericProfile) -> DataFr
     mean_rank = F.col("reached") - (F.col("weight") - 1) / 2
     counts = Frequencies.of(cells, ["key"], "value").cumulative()
     ranks = Lookup.of(counts.select("key", "value", mean_rank.alias("rank")))
+    ranked = rows
     for key in keys.values():
         own = ranks.where(F.col("key") == key).select("value", "rank").named(key, f"{key}_rank")
-        rows = lookup_join(rows, own, [key])
-    return _coefficients(rows, {name: F.col(f"{key}_rank") for name, key in keys.items()}, profile)
+        ranked = lookup_join(ranked, own, [key], keys_from=rows)
+    rank_columns = {name: F.col(f"{key}_rank") for name, key in keys.items()}
+    return _coefficients(ranked, rank_columns, profile)
 
 
 def jarque_bera(profile: NumericProfile) -> DataFrame:

@@ -32,11 +32,8 @@ def repeated_keys(bronze: DataFrame) -> Lookup:
 
 def line_outcomes(bronze: DataFrame) -> DataFrame:
     """Every bronze row unchanged, with the first cleaning rule that stops it as its `outcome`."""
-    marked = lookup_join(bronze, repeated_keys(bronze), _KEY)
-    lines = standardize(marked, F.struct(*bronze.columns).alias("raw"), "repeated")
-    contested = has_keys() & F.isnotnull("repeated")
-    rivals = mark_first(lines.where(contested), LINE_KEY, survivor_order(), "survives")
-    others = lines.where(~contested).withColumn("survives", F.lit(True))
+    lines = standardize(bronze, F.struct(*bronze.columns).alias("raw"), has_keys().alias("keyed"))
+    marked = mark_first(lines, [*LINE_KEY, "keyed"], survivor_order(), "survives")
     outcome = (
         F.when(~has_keys(), "null_key")
         .when(~F.col("survives"), "duplicate")
@@ -45,7 +42,7 @@ def line_outcomes(bronze: DataFrame) -> DataFrame:
         .when(F.isnull("InvoiceDate"), "bad_date")
         .otherwise("loaded")
     )
-    return rivals.unionByName(others).select("raw.*", outcome.alias("outcome"))
+    return marked.select("raw.*", outcome.alias("outcome"))
 
 
 def audit_cleaning(bronze: DataFrame, rejects_path: str) -> DataFrame:

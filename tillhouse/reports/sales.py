@@ -33,13 +33,14 @@ def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     quarters = F.broadcast(star["dim_date"].select("date_id", "year", "quarter"))
     fact = star["fact_sales"].join(quarters, "date_id", "left")
     per_order = fact.groupBy(*attributes, "year", "quarter")
-    orders, *lookups = run_together(
+    stored, *lookups = run_together(
         fact.sparkSession,
         partial(materialize, per_order.agg(F.sum("total_amount").alias("amount"))),
         *[partial(Lookup.of, table) for table in attributes.values()],
     )
+    orders = stored
     for key, lookup in zip(attributes, lookups):
-        orders = lookup_join(orders, lookup, [key])
+        orders = lookup_join(orders, lookup, [key], keys_from=stored)
     figures = {
         "order_count": F.count_distinct("invoice_id"),
         "customer_count": F.count_distinct("customer_id"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -39,6 +39,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and give back the working tables that it made."""
+    kept = scratch_dir(spark)
+    with scratch_scope(spark):
+        return store(compute(), kept)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; readers can then prune columns and see its size."""
     return store(frame, scratch_dir(frame.sparkSession))
