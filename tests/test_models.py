@@ -122,6 +122,14 @@ def test_recommendations_are_the_same_when_no_table_can_be_broadcast(spark):
     assert_rows(offers, expected)
 
 
+def test_recommendations_do_not_depend_on_how_baskets_are_tiled(spark, monkeypatch):
+    rows = past_sales(spark, data_dir("sf0.001"))
+    expected = rows_of(recommend_products(rows))
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.TILE_SIZE", 3)
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.SMALL_BASKET", 4)
+    assert rows_of(recommend_products(rows)) == expected
+
+
 def few_sales(spark, *rows: tuple[int, str, date]) -> DataFrame:
     return small_frame(
         spark,
@@ -131,6 +139,16 @@ def few_sales(spark, *rows: tuple[int, str, date]) -> DataFrame:
     )
 
 
+def test_models_learn_from_their_earliest_periods_too(spark):
+    """Only what happened years before the cutoff can teach the models anything here."""
+    early = [(1, "A", date(2015, 1, 1) + timedelta(days)) for days in (0, 30, 100)]
+    rows = few_sales(spark, *early, (2, "B", date(2022, 1, 1)))
+    forecast = forecast_demand(rows, hold_out=False).where("stock_code = 'B'").first()
+    assert 0 < forecast.forecast_units != forecast.previous_units
+    old, new = repeat_purchase_chances(rows, hold_out=False).orderBy("customer_id").collect()
+    assert old.probability < new.probability
+
+
 def test_models_answer_even_with_nothing_to_learn_from(spark):
     rows = few_sales(spark, (1, "A", date(2022, 1, 1)), (2, "B", date(2022, 1, 1)))
     assert_rows(cluster_customers(rows), [(1, 0, 1, 3.0, 1), (2, 0, 1, 3.0, 1)])

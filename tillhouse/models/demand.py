@@ -1,24 +1,24 @@
 """Each product's units in the next period, by one regression shared by all products."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
-from tillhouse.models.history import from_origins, linear_score, training_rows, with_age
+from tillhouse.models.history import linear_score, training_rows, with_age
 from tillhouse.sources.scratch import materialize_measured
 
-TRAINING_ORIGINS = 3
 # A product is described by its sales over the last this many periods.
 LOOKBACKS = (1, 3, 6, 13, 26)
 
+_HELD_OUT = -1
+
 
 def forecast_demand(sales: DataFrame, days: int = 28, hold_out: bool = True) -> DataFrame:
     """Per product, its units in the `days` up to the cutoff and a forecast for the `days` after.
 
     With `hold_out` the cutoff is `days` before the latest sale and actual_units says what was
     really sold; without it the cutoff is the latest sale. The model is fitted to log units, so
-    that bulk orders don't dominate, at earlier cutoffs, so that nothing later reaches it.
+    that bulk orders don't dominate, at every earlier period's end, so nothing later reaches it.
     """
     aged = with_age(sales.where(F.col("quantity") > 0), days if hold_out else 0)
     target = F.when(F.col("origin") > 0, F.log1p("actual_units"))
@@ -43,27 +43,33 @@ def forecast_demand(sales: DataFrame, days: int = 28, hold_out: bool = True) ->
 
 
 def _examples(sales: DataFrame, days: int) -> DataFrame:
-    """One row per origin and product sold by then: its history, and its next period's units."""
-    age, units = F.col("age"), F.col("units")
-    # A product has one row per period by now, so its origins can all be worked out in one place.
+    """Per product and period since its first sale: its history, and the next period's units.
+
+    The `origin` counts periods back from the cutoff. The calendar bounds a product's rows.
+    """
+    units, origin = F.col("units"), F.col("origin")
+    sold = sales.groupBy("stock_code", F.floor(F.col("age") / days).alias("period")).agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("lines")
+    )
+    product = Window.partitionBy("stock_code")
+    next_sale = F.lead("period", 1, _HELD_OUT - 1).over(product.orderBy(F.desc("period")))
+    unless_quiet = (origin == F.col("period")).cast("int")
     periods = (
-        sales.groupBy("stock_code", F.floor(age / days).alias("age"))
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
-        .repartition("stock_code")
+        sold.withColumn("until", next_sale + 1)
+        .withColumn("origin", F.explode(F.sequence("period", "until")))
+        .withColumns({name: F.col(name) * unless_quiet for name in ("units", "lines")})
     )
+    in_time = product.orderBy(origin.desc())
 
     def recent(value: Column, length: int) -> Column:
-        return total(F.when(age.between(0, length - 1), value))
+        return F.sum(value).over(in_time.rowsBetween(1 - length, 0))
 
-    return (
-        from_origins(periods, range(TRAINING_ORIGINS + 1), horizon=1)
-        .groupBy("origin", "stock_code")
-        .agg(
-            (F.max(age) + 1).alias("periods"),
-            recent(units, 1).alias("previous_units"),
-            total(F.when(age < 0, units)).alias("actual_units"),
-            *[recent(F.log1p(units), length).alias(f"log_units_{length}") for length in LOOKBACKS],
-            *[recent(F.col("lines"), length).alias(f"lines_{length}") for length in LOOKBACKS],
-        )
-        .where(F.col("periods") > 0)
-    )
+    return periods.select(
+        "origin",
+        "stock_code",
+        F.row_number().over(in_time).alias("periods"),
+        units.alias("previous_units"),
+        F.lead(units).over(in_time).alias("actual_units"),
+        *[recent(F.log1p(units), length).alias(f"log_units_{length}") for length in LOOKBACKS],
+        *[recent(F.col("lines"), length).alias(f"lines_{length}") for length in LOOKBACKS],
+    ).where(origin > _HELD_OUT)

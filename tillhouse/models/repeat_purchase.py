@@ -4,18 +4,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.history import from_origins, linear_score, training_rows, with_age
+from tillhouse.models.history import linear_score, training_rows, with_age
 from tillhouse.sources.scratch import materialize_measured
 
-TRAINING_ORIGINS = 4
-
 
 def repeat_purchase_chances(sales: DataFrame, days: int = 90, hold_out: bool = True) -> DataFrame:
     """Per customer, the probability of a purchase within `days` after the cutoff.
 
     With `hold_out` the cutoff is `days` before the latest sale and bought_again says what really
     happened; without it the cutoff is the latest sale. The model learns from the same question
-    asked at earlier cutoffs, so nothing after the cutoff reaches it.
+    asked every `days` back to the first sale, so nothing after the cutoff reaches it.
     """
     examples, seen = materialize_measured(
         _examples(with_age(sales, days if hold_out else 0), days),
@@ -49,8 +47,11 @@ def _examples(sales: DataFrame, days: int) -> DataFrame:
     orders = sales.select("customer_id", "invoice_id", "age").distinct()
     age = F.col("age")
     past = age >= 0
+    # An order is history to every origin after it, and an outcome to the one before it.
+    origins = F.sequence(F.lit(0), age + days, F.lit(days))
     return (
-        from_origins(orders, range(0, (TRAINING_ORIGINS + 1) * days, days), days)
+        orders.withColumn("origin", F.explode(origins))
+        .withColumn("age", age - F.col("origin"))
         .groupBy("origin", "customer_id")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),
