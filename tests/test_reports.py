@@ -3,10 +3,12 @@
 import math
 from datetime import date
 
-from tests.support import assert_rows, line, lines_frame, utc
+from tests.support import assert_rows, data_dir, line, lines_frame, rows_of, utc
+from tillhouse.lake.marts import sales_summary
 from tillhouse.lake.silver import clean
 from tillhouse.reports import customers, products, returns, sales
 from tillhouse.session import small_frame
+from tillhouse.sources.tables import read_table
 
 DAY = date(2022, 5, 1)
 
@@ -74,3 +76,17 @@ def test_a_return_matches_a_sale_of_the_same_minute_but_no_later_one(spark):
         matched.select("return_invoice", "sale_invoice", "sale_time"),
         [("C1", "99", utc(2024, 3, 15, 10, 30)), ("C2", None, None), ("C3", None, None)],
     )
+
+
+def test_net_revenue_counts_each_line_once_and_agrees_with_the_sales_mart(spark):
+    sales_versions = [line(), line(quantity=4), line(stockcode="free", unitprice=0.0)]
+    guests = [line(customerid=None, quantity=units) for units in (1, 6, 6)]
+    refunds = [line(invoiceno="C1", quantity=units) for units in (-1, -2)]
+    bronze = lines_frame(spark, [*sales_versions, *guests, *refunds])
+    report = returns.net_revenue(bronze)
+    assert_rows(report, [(date(2024, 3, 1), "Norvale", 6.0, 9.0, 3.0, 12.0)])
+
+    bronze = read_table(spark, data_dir("sf0.01"), "invoice_lines")
+    sold = returns.net_revenue(bronze).where("customer_sales > 0")
+    mart = sales_summary(clean(bronze)).selectExpr("date(Month)", "Country", "Revenue")
+    assert_rows(sold.select("month_start", "country", "customer_sales"), rows_of(mart))

@@ -1,14 +1,30 @@
 """Whether silver, the sales fact and the sales mart still tell the same story."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.functions.times import month_id
 from tillhouse.session import union_all
 
-# Sums of the same amounts in another order may differ by this share of their size.
-SUMMATION_NOISE = 1e-11
+_EXACT = "decimal(38,15)"
+# What each added line can contribute to the error of a sum: of doubles, as a share of the sum, and
+# of amounts rounded to `_EXACT`.
+_DOUBLE_ROUNDING = 2.0**-52
+_DECIMAL_ROUNDING = 1e-15
+
+
+def exact_total(amount: Column) -> Column:
+    """A sum that row order cannot change. Only amounts beyond any money are added as doubles."""
+    ordinary = F.abs(amount) < 1e12
+    exact = total(F.when(ordinary, amount).cast(_EXACT))
+    return exact.cast("double") + total(F.when(~ordinary, amount))
+
+
+def sums_agree(sums: list[Column], lines: Column) -> Column:
+    """Whether totals of positive amounts differ by no more than adding so many lines explains."""
+    slack = lines * (F.least(*sums) * _DOUBLE_ROUNDING + _DECIMAL_ROUNDING)
+    return F.greatest(*sums) <= F.least(*sums) + slack
 
 
 def reconcile_layers(silver: DataFrame, fact: DataFrame, sales_summary: DataFrame) -> DataFrame:
@@ -28,10 +44,23 @@ def reconcile_layers(silver: DataFrame, fact: DataFrame, sales_summary: DataFram
     )
     source = F.col("source")
     lines = {f"{name}_lines": F.count_if(source == name) for name in ("silver", "fact")}
-    sums = {f"{name}_revenue": total(F.when(source == name, F.col("amount"))) for name in amounts}
-    same_revenue = F.greatest(*sums) <= F.least(*sums) * (1 + SUMMATION_NOISE)
-    return (
-        rows.groupBy("month_id")
-        .agg(*[figure.alias(name) for name, figure in (lines | sums).items()])
-        .withColumn("agrees", (F.col("silver_lines") == F.col("fact_lines")) & same_revenue)
+    sums = {
+        f"{name}_revenue": exact_total(F.when(source == name, F.col("amount"))) for name in amounts
+    }
+    silver_lines, fact_lines = map(F.col, lines)
+    silver_revenue, fact_revenue, mart_revenue = map(F.col, sums)
+    # The fact holds silver's own amounts, whereas the mart holds sums of doubles.
+    agrees = (
+        (silver_lines == fact_lines)
+        & sums_agree([silver_revenue, fact_revenue], F.lit(4))
+        & sums_agree([silver_revenue, mart_revenue], silver_lines)
     )
+    figures = [figure.alias(name) for name, figure in (lines | sums).items()]
+    return rows.groupBy("month_id").agg(*figures).withColumn("agrees", agrees)
+
+
+def customers_add_up(silver: DataFrame, customer_metrics: DataFrame) -> bool:
+    """Whether the customers' spend is all of silver's amounts, those without a time included."""
+    rows = silver.select("TotalAmount").unionByName(customer_metrics.select("TotalSpend"), True)
+    sums = [exact_total(F.col(name)) for name in rows.columns]
+    return rows.agg(sums_agree(sums, F.count("TotalAmount"))).first()[0]

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.invoices import is_return, is_sale
 from tillhouse.functions.numbers import is_positive_finite, total
 from tillhouse.functions.times import first_day_of_month, invoice_time
-from tillhouse.lake.silver import has_keys
+from tillhouse.lake.silver import has_keys, standardize, survivor_order
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import Lookup, lookup_join
-from tillhouse.schemas import BRONZE
+from tillhouse.operators.ranking import first_per_group
+from tillhouse.schemas import BRONZE, LINE_KEY
 from tillhouse.sources.scratch import materialize
 
 
@@ -36,24 +37,24 @@ def returns_by_product(bronze: DataFrame) -> DataFrame:
 def net_revenue(bronze: DataFrame) -> DataFrame:
     """Per month and country, what the marts leave out: sales to guests, refunds and the net sum.
 
-    Lines need a time and a real price, and exact repeats count once.
+    customer_sales is the sales mart's revenue. Guests' lines and returns are cleaned by silver's
+    rule too: each kind keeps its largest line per invoice and product, if it has a time and price.
     """
-    invoice, quantity, price = F.col("invoiceno"), F.col("quantity"), F.col("unitprice")
-    sold, returned = is_sale(invoice, quantity), is_return(invoice, quantity)
-    amount, guest = quantity * price, F.isnull("customerid")
-    month = first_day_of_month(invoice_time(F.col("invoicedate"))).alias("month_start")
+    quantity = F.col("Quantity")
+    sale = F.when(F.isnull("CustomerID"), "guest_sales").otherwise("customer_sales")
+    kind = F.when(quantity > 0, sale).when(is_return(F.col("InvoiceNo"), quantity), "refunds")
+    lines = standardize(bronze, kind.alias("kind")).dropna(subset=[*LINE_KEY, "kind"])
+    largest_first = [F.abs(quantity.cast("bigint")).desc(), *survivor_order()]
+    survivors = first_per_group(lines, [*LINE_KEY, "kind"], largest_first)
+    amount = quantity * F.col("UnitPrice")
+    kinds = ["customer_sales", "guest_sales", "refunds"]
     return (
-        bronze.where((sold | returned) & is_positive_finite(price))
-        .select(*map(str.lower, BRONZE))
-        .distinct()
-        .groupBy(month, "country")
+        survivors.where((F.col("UnitPrice") > 0) & F.isnotnull("InvoiceDate"))
+        .groupBy(first_day_of_month(F.col("InvoiceDate")).alias("month_start"), "country")
         .agg(
-            total(F.when(sold & ~guest, amount)).alias("customer_sales"),
-            total(F.when(sold & guest, amount)).alias("guest_sales"),
-            total(F.when(returned, -amount)).alias("refunds"),
+            *[total(F.when(F.col("kind") == name, F.abs(amount))).alias(name) for name in kinds],
             F.sum(amount).alias("net_revenue"),
         )
-        .where(F.isnotnull("month_start"))
     )
 
 

@@ -1,6 +1,6 @@
 """The reports stated independently in DuckDB SQL. The tests hold the Spark jobs to these."""
 
-from tillhouse.lake.sql import HAS_KEYS, SEGMENT, SILVER, TIME
+from tillhouse.lake.sql import HAS_KEYS, SEGMENT, SILVER, STANDARD_COLUMNS, TIME
 
 DATED_SALES = "SELECT f.*, full_date FROM past_fact_sales f JOIN past_dim_date USING (date_id)"
 
@@ -118,14 +118,24 @@ WHERE stockcode IS NOT NULL AND quantity <> 0 AND (quantity < 0) = (invoiceno LI
 """
 
 NET_REVENUE = f"""
-SELECT date_trunc('month', {TIME})::DATE AS month_start, country,
-       coalesce(sum(amount) FILTER (quantity > 0 AND customerid IS NOT NULL), 0) AS customer_sales,
-       coalesce(sum(amount) FILTER (quantity > 0 AND customerid IS NULL), 0) AS guest_sales,
-       coalesce(-sum(amount) FILTER (quantity < 0), 0) AS refunds, sum(amount) AS net_revenue
-FROM (SELECT DISTINCT *, quantity * unitprice AS amount FROM invoice_lines)
-WHERE quantity <> 0 AND (quantity < 0) = (invoiceno LIKE 'C%') AND unitprice > 0
-  AND isfinite(unitprice) AND month_start IS NOT NULL
-GROUP BY 1, 2
+WITH others AS (
+    SELECT *, CASE WHEN Quantity < 0 THEN 'refund' ELSE 'guest' END AS kind
+    FROM (SELECT {STANDARD_COLUMNS} FROM invoice_lines)
+    WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL
+      AND (Quantity > 0 AND CustomerID IS NULL OR Quantity < 0 AND InvoiceNo LIKE 'C%')
+    QUALIFY row_number() OVER (
+        PARTITION BY InvoiceNo, StockCode, kind
+        ORDER BY abs(Quantity::BIGINT) DESC, UnitPrice DESC, Description, InvoiceDate NULLS LAST,
+                 CustomerID NULLS LAST, Country NULLS LAST) = 1),
+amounts AS (
+    SELECT InvoiceDate, Country, 'customer' AS kind, TotalAmount AS amount FROM ({SILVER})
+    UNION ALL
+    SELECT InvoiceDate, Country, kind, Quantity * UnitPrice FROM others WHERE UnitPrice > 0)
+SELECT date_trunc('month', InvoiceDate)::DATE AS month_start, Country AS country,
+       coalesce(sum(amount) FILTER (kind = 'customer'), 0) AS customer_sales,
+       coalesce(sum(amount) FILTER (kind = 'guest'), 0) AS guest_sales,
+       coalesce(-sum(amount) FILTER (kind = 'refund'), 0) AS refunds, sum(amount) AS net_revenue
+FROM amounts WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2
 """
 
 RETURN_MATCHING = f"""
