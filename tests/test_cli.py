@@ -7,6 +7,8 @@ import pytest
 from tests.support import assert_rows, data_dir, feed_frame, record
 from tillhouse.cli import COMMANDS, main
 from tillhouse.lake.bronze import HEADER
+from tillhouse.lake.queries import dim_product
+from tillhouse.plans.warehouse import CONTROL_TOTALS
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.jdbc import embedded_warehouse
 
@@ -24,12 +26,17 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 
 
-def test_a_lake_is_built_refreshed_verified_published_and_loaded(spark, run, tmp_path, capsys):
+def test_a_lake_is_built_refreshed_verified_published_and_loaded(
+    spark, run, tmp_path, capsys, caplog
+):
     layers = "--silver ~/silver --gold ~/gold"
     feed_frame(spark, [record(1, stockcode="C")]).write.parquet(str(tmp_path / "feed"))
     assert run(f"lake --source ~/exports --bronze ~/bronze {layers} --partitioned") == 0
+    assert "created_date timestamp)\n    100 | Regular | " in caplog.text
     assert run(f"refresh --source ~/feed {layers}") == 0
     assert run(f"verify {layers}") == 0
+    assert "\n    100 | C | MUG | 2 | " in caplog.text
+    assert run(f"verify-columns {layers}") == run("verify-star --gold ~/gold") == 0
     assert run("export --gold ~/gold --output ~/bi") == 0
     assert run("publish --gold ~/gold --database from_cli") == 0
     assert "High Value" in capsys.readouterr().out
@@ -41,10 +48,29 @@ def test_a_lake_is_built_refreshed_verified_published_and_loaded(spark, run, tmp
     with embedded_warehouse(spark) as warehouse:
         connection = f"--jdbc-url {warehouse.url} --connections 2"
         assert run(f"load --gold ~/keyed {connection}") == 0
+        caplog.clear()
         assert run(f"check --table dim_customer {connection}") == 0
+        assert "\n    7 | Norvale | " in caplog.text
         assert run(f"extract --output ~/extract {connection}") == 0
     extracted = spark.read.parquet(str(tmp_path / "extract"))
     assert_rows(extracted.select("stock_code"), [("A",), ("B",), ("C",)])
+    assert spark.read.parquet(str(tmp_path / "extract" / CONTROL_TOTALS)).first().row_count == 3
+    spark.range(1).write.mode("overwrite").parquet(str(tmp_path / "gold" / "dim_date"))
+    assert run(f"verify-columns {layers}") == 1
+
+
+def test_a_file_with_swapped_columns_is_found_by_its_header(run, tmp_path, capsys):
+    assert run("verify-headers --source ~/exports") == 0
+    swapped = EXPORT.replace("StockCode,Description", '"Description",StockCode')
+    (tmp_path / "exports" / "april.csv").write_text(f"\n{swapped}")
+    assert run("verify-headers --source ~/exports") == 1
+    assert "april.csv\treordered\t\tStockCode,Description\t0" in capsys.readouterr().out
+
+
+def test_a_long_report_is_printed_in_full(spark, run, capsys):
+    assert run(f"query dim_product --data {data_dir('sf0.001')}") == 0
+    rows = dim_product(spark, data_dir("sf0.001")).count()
+    assert len(capsys.readouterr().out.splitlines()) == 1 + rows > 101
 
 
 def test_streamed_exports_feed_the_nightly_chain(spark, run):

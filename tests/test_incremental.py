@@ -12,6 +12,7 @@ from tests.support import (
     lines_frame,
     record,
     rows_of,
+    session_settings,
     utc,
 )
 from tillhouse.errors import LakeError
@@ -21,12 +22,23 @@ from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import ChangeLog, merge_feed
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.silver import clean
-from tillhouse.lake.star import STAR, dim_customer, fact_sales
-from tillhouse.lake.storage import monthly_silver, read_gold, store_gold_table, store_silver
+from tillhouse.lake.star import STAR, dim_customer
+from tillhouse.lake.storage import (
+    PARTITIONED_MARTS,
+    SUMMARIES,
+    is_unfinished,
+    monthly_silver,
+    read_gold,
+    store_gold_table,
+    store_silver,
+)
 from tillhouse.plans.lake import Lake, build_layers
-from tillhouse.plans.refresh import refresh_lake
+from tillhouse.plans.refresh import audited_refresh, refresh_lake
+from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.quality.keys import referential_integrity
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.quality.layers import verify_lake
+from tillhouse.settings import BLOCK_ROWS
+from tillhouse.sources.blocks import BlockTable
 from tillhouse.sources.tables import store
 
 JANUARY, FEBRUARY, APRIL = (f"15/0{month}/2024 10:30" for month in (1, 2, 4))
@@ -56,6 +68,11 @@ def assert_silver(spark, path: str, expected: list[tuple]) -> None:
     assert_rows(rows.select("StockCode", "Quantity", "CustomerID"), expected)
 
 
+def assert_like_a_rebuild(spark, silver_path: str, gold_path: str, names: list[str]) -> None:
+    for name, stored in read_gold(spark, gold_path, names).items():
+        assert_rows(stored, rows_of(SUMMARIES[name](monthly_silver(spark, silver_path).rows())))
+
+
 def test_late_older_versions_and_replays_touch_no_file(spark, tmp_path):
     path = str(tmp_path / "silver")
     newer = [record(10, quantity=0), record(11, stockcode="B", quantity=9)]
@@ -66,15 +83,75 @@ def test_late_older_versions_and_replays_touch_no_file(spark, tmp_path):
     assert data_files(Path(path)) == files
 
 
-@pytest.mark.parametrize("step", ["replace_keys", "_publish"])
+@pytest.fixture
+def small_blocks(spark, tmp_path) -> str:
+    """A silver table of 1000 customers' invoices in one month, in blocks of 100 lines."""
+    lines = [line(invoiceno=str(number), customerid=number) for number in range(1000, 2000)]
+    with session_settings(spark, {BLOCK_ROWS: 100}):
+        store_silver(lines_frame(spark, lines), str(tmp_path / "silver"), partitioned=True)
+    return str(tmp_path / "silver")
+
+
+def test_a_merge_reads_candidate_blocks_and_rewrites_only_holders(spark, small_blocks, monkeypatch):
+    path, opened, read_blocks = small_blocks, set(), BlockTable.read_blocks
+
+    def spy(table: BlockTable, blocks):
+        opened.update(block[1] for block in blocks if table.path == path)
+        return read_blocks(table, blocks)
+
+    monthly_silver(spark, path).index()
+    monkeypatch.setattr(BlockTable, "read_blocks", spy)
+    built = data_files(Path(path))
+    merge_feed(feed_frame(spark, [record(1, invoiceno="3000"), record(2, invoiceno="0")]), path)
+    assert len(built) == 10 and built < data_files(Path(path)) and not opened
+
+    monkeypatch.setattr(BlockTable, "read", stop)
+    changes = [record(3, invoiceno="1250", quantity=9), record(4, invoiceno="1750", stockcode="B")]
+    merge_feed(feed_frame(spark, changes), path)
+    monkeypatch.undo()
+    assert opened == {2, 7, 10}
+    assert [file.parts[1] for file in built - data_files(Path(path))] == ["block=2"]
+    assert spark.read.parquet(path).selectExpr("count(*)", "sum(Quantity)").first() == (1003, 2013)
+
+
+def test_a_refresh_writes_only_the_affected_customers(spark, small_blocks, tmp_path):
+    gold, mart = str(tmp_path / "gold"), tmp_path / "gold" / "customer_metrics"
+    refresh_gold(spark, small_blocks, gold, ["customer_metrics"])
+    built = data_files(mart)
+    changes = [record(n, invoiceno=str(n), customerid=n, quantity=n % 3) for n in range(1000, 1300)]
+    merge_feed(feed_frame(spark, changes), small_blocks)
+    refresh_gold(spark, small_blocks, gold, ["customer_metrics"])
+    written = [str(mart / file) for file in data_files(mart) - built]
+    assert built < data_files(mart) and spark.read.parquet(*written).count() == 300
+    assert_like_a_rebuild(spark, small_blocks, gold, ["customer_metrics"])
+
+
+def test_the_log_and_the_deltas_stay_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.incremental.silver.KEPT_ENTRIES", 2)
+    monkeypatch.setattr("tillhouse.sources.deltas.MOST_DELTAS", 2)
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    refresh_gold(spark, silver, gold, ["sales_summary"])
+    for feed_id in (1, 2, 3):
+        merge_feed(feed_frame(spark, [record(feed_id, customerid=feed_id)]), silver)
+        refresh_gold(spark, silver, gold, ["customer_metrics"])
+    assert_rows(ChangeLog(spark, silver).versions.rows(), [("100", "A", 3)])
+    assert len(list(Path(silver, "_changes/entries").iterdir())) == 2
+    assert spark.read.parquet(f"{gold}/customer_metrics").count() == 1
+    refresh_gold(spark, silver, gold, ["sales_summary"])
+    assert_like_a_rebuild(spark, silver, gold, list(MARTS))
+
+
+@pytest.mark.parametrize("step", ["apply", "_publish"])
 def test_a_stopped_merge_is_completed_by_the_next(spark, tmp_path, monkeypatch, step):
     path = str(tmp_path / "silver")
     store_silver(lines_frame(spark, LINES), path, partitioned=True)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, step, stop)
+        patch.setattr(BlockTable, step, stop)
         merge_feed(feed_frame(spark, RECORDS), path)
+    assert is_unfinished(spark, path)
     merge_feed(feed_frame(spark, RECORDS), path)
     assert_silver(spark, path, MERGED)
+    assert not is_unfinished(spark, path)
 
 
 def test_a_refreshed_lake_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -86,26 +163,47 @@ def test_a_refreshed_lake_equals_a_rebuild_even_after_a_stop(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ChangeLog, "note_seen", stop)
         refresh_lake(feed_frame(spark, RECORDS), lake.silver, lake.gold)
+    assert not verify_lake(spark, lake.silver, lake.gold).ready
+    with pytest.raises(LakeError, match="unfinished"):
+        load_warehouse(spark, lake.gold, warehouse=None)
     assert refresh_lake(feed_frame(spark, RECORDS), lake.silver, lake.gold).ready
 
     assert_silver(spark, lake.silver, MERGED)
     silver = monthly_silver(spark, lake.silver).rows()
     gold = read_gold(spark, lake.gold, [*STAR, *MARTS])
-    for name, build in {**MARTS, "fact_sales": fact_sales}.items():
+    for name, build in (STAR | MARTS).items():
         assert_rows(gold[name].drop("created_date"), rows_of(build(silver)))
     assert referential_integrity(gold).where("problem = 'orphan'").isEmpty()
-    customers = [(1, "Norvale"), (2, "Norvale"), (7, "Norvale"), (8, None)]
+    customers = [(1, "Norvale"), (7, "Norvale"), (8, None)]
     assert_rows(gold["dim_customer"].drop("created_date"), customers)
     assert len(january) == 3 and january <= data_files(tmp_path)
 
+    refreshed = data_files(Path(lake.silver)) | data_files(Path(lake.gold))
+    assert refresh_lake(feed_frame(spark, RECORDS), lake.silver, lake.gold).ready
+    assert data_files(Path(lake.silver)) | data_files(Path(lake.gold)) == refreshed
 
-def test_a_mart_older_than_a_rebuilt_silver_is_refused(spark, tmp_path):
-    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
-    merge_feed(feed_frame(spark, [record(1)]), silver)
-    refresh_gold(spark, silver, gold, ["sales_summary"])
-    store_silver(lines_frame(spark, LINES), silver, partitioned=True)
-    with pytest.raises(LakeError, match="rebuilt"):
-        refresh_gold(spark, silver, gold, ["sales_summary"])
+
+def test_marts_older_than_a_rebuilt_silver_fail_verification_and_are_rebuilt(spark, tmp_path):
+    lake, names = Lake.under(str(tmp_path), partitioned=True), [*MARTS, "customer_segments"]
+    merge_feed(feed_frame(spark, [record(1, customerid=8)]), lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold, names)
+    store(lines_frame(spark, LINES), lake.bronze)
+    build_layers(spark, lake)
+    merge_feed(feed_frame(spark, [record(2, customerid=9)]), lake.silver)
+    assert not verify_lake(spark, lake.silver, lake.gold).ready
+    refresh_gold(spark, lake.silver, lake.gold, names)
+    assert_like_a_rebuild(spark, lake.silver, lake.gold, names)
+
+
+def test_a_refresh_fails_if_a_table_has_lost_rows(spark, tmp_path):
+    lake = Lake.under(str(tmp_path), partitioned=True)
+    store(lines_frame(spark, LINES), lake.bronze)
+    tables = build_layers(spark, lake, with_marts=True)
+    mart = PARTITIONED_MARTS["customer_metrics"](spark, f"{lake.gold}/customer_metrics")
+    mart.replace(spark.range(2).toDF("CustomerID"), tables["customer_metrics"].limit(0))
+    with pytest.raises(LakeError, match="disagree"):
+        audited_refresh(feed_frame(spark, []), lake.silver, lake.gold)
+    assert is_unfinished(spark, f"{lake.gold}/fact_sales")
 
 
 def test_the_fact_is_rewritten_only_where_it_changes(spark, tmp_path):

@@ -3,17 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of
-from tillhouse.lake.bronze import accepted_lines
+from tests.support import AS_IF_HUGE, data_dir, plan_of, session_settings
+from tillhouse.lake.bronze import accepted_lines, ingest, parse_lines
 from tillhouse.lake.inputs import silver_of
 from tillhouse.lake.marts import sales_summary
 from tillhouse.lake.star import fact_sales
 from tillhouse.lake.storage import monthly_silver, store_silver
+from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.profiling import queries as profiling
 from tillhouse.quality import queries as quality
+from tillhouse.quality.audits import line_outcomes
 from tillhouse.reports import queries as reports
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tillhouse.sources.blocks import BlockTable
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table
 
 
@@ -22,12 +28,25 @@ def steps(plan: str, name: str) -> int:
 
 
 @pytest.fixture(scope="module")
-def stored_silver(spark, tmp_path_factory) -> PartitionedTable:
+def stored_silver(spark, tmp_path_factory) -> BlockTable:
     path = str(tmp_path_factory.mktemp("lake") / "silver")
     store_silver(read_table(spark, data_dir("sf0.001"), "invoice_lines"), path, partitioned=True)
     return monthly_silver(spark, path)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of every frame that is written as Parquet."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def spy(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return plans
+
+
 def test_cleaning_filters_at_the_scan_and_thins_repeats_before_its_one_shuffle(spark):
     plan = plan_of(silver_of(spark, data_dir("sf0.001")))
     pushed = re.search(r"PushedFilters: .*", plan).group()
@@ -47,7 +66,8 @@ def test_a_mart_refresh_reads_only_its_months_and_columns(stored_silver):
 
 
 def test_a_csv_line_is_split_once_and_never_shuffled(spark):
-    plan = plan_of(accepted_lines(read_table(spark, data_dir("sf0.001"), "invoice_csv")))
+    lines = read_table(spark, data_dir("sf0.001"), "invoice_csv")
+    plan = plan_of(accepted_lines(parse_lines(lines)))
     assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan
 
@@ -65,3 +85,33 @@ def test_leaders_are_picked_before_a_group_is_brought_together(spark, query):
 def test_the_whole_assortment_is_ranked_without_a_single_partition(spark):
     plan = plan_of(reports.product_revenue_share(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+def test_ingestion_reads_its_files_once(spark, tmp_path, written_plans):
+    # The lines, the malformed one included, are made up for the test.
+    (tmp_path / "export.csv").write_text("1,A,B,2,,1.5,7,X\n1,A")
+    ingest(spark, *(str(tmp_path / name) for name in ("export.csv", "bronze", "quarantine")))
+    assert sum(steps(plan, "Scan text") for plan in written_plans) == 1
+
+
+def test_the_cleaning_audit_shuffles_bronze_once(spark):
+    with session_settings(spark, {BROADCAST_BYTES: -1}):
+        plan = plan_of(line_outcomes(read_table(spark, data_dir("sf0.001"), "invoice_lines")))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("query", [profiling.rank_correlation, reports.star_revenue_rollup])
+def test_looking_for_hot_keys_repeats_no_earlier_join(spark, written_plans, query):
+    with session_settings(spark, {BROADCAST_BYTES: -1}):
+        query(spark, data_dir("sf0.001"))
+    samples = [plan for plan in written_plans if steps(plan, "Sample")]
+    assert len(samples) > 1 and not any("Join" in plan for plan in samples)
+
+
+def test_a_hot_key_that_sits_in_one_partition_reaches_several_tasks(spark):
+    rows = materialize(spark.range(1000, numPartitions=1).withColumn("key", F.lit(0)))
+    limits = AS_IF_HUGE | {ROWS_PER_TASK: 50, "spark.sql.shuffle.partitions": 8}
+    with session_settings(spark, limits):
+        joined = lookup_join(rows, Lookup.of(spark.range(2).toDF("key")), ["key"], "inner")
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(task["count"] for task in tasks) == 1000

@@ -1,5 +1,6 @@
 """Verifying, auditing, reconciling and repairing, on lakes with known faults."""
 
+import logging
 from datetime import date
 
 import pytest
@@ -10,13 +11,15 @@ from tillhouse.errors import LakeError
 from tillhouse.lake import marts, star
 from tillhouse.lake.inputs import past_star
 from tillhouse.lake.silver import clean
-from tillhouse.lake.storage import read_gold, store_silver
+from tillhouse.lake.storage import read_gold, set_unfinished, store_silver
+from tillhouse.plans.lake import Lake, build_layers
 from tillhouse.quality.audits import audit_cleaning
 from tillhouse.quality.columns import check_columns
 from tillhouse.quality.keys import key_uniqueness, referential_integrity
 from tillhouse.quality.layers import layer_status, verify_lake
 from tillhouse.quality.reconcile import reconcile_layers
 from tillhouse.quality.repair import repair_star
+from tillhouse.quality.star import verify_star
 from tillhouse.sources.tables import store
 
 
@@ -104,6 +107,57 @@ def test_reconciliation_finds_the_months_in_which_a_table_fell_behind(spark):
     )
 
 
+def test_reconciliation_tells_summation_error_from_one_lost_line(spark):
+    one = clean(lines_frame(spark, [line(quantity=1, unitprice=2.55)])).first().asDict()
+    silver = spark.range(4_000_000).withColumns({name: F.lit(value) for name, value in one.items()})
+    for summed, agrees in ((silver, True), (silver.where("id > 0"), False)):
+        months = reconcile_layers(silver, star.fact_sales(silver), marts.sales_summary(summed))
+        assert months.first().agrees is agrees
+
+
+def built_lake(spark, folder, lines: list[dict]) -> Lake:
+    lake = Lake.under(str(folder), partitioned=True)
+    store(lines_frame(spark, lines), lake.bronze)
+    build_layers(spark, lake, with_marts=True)
+    return lake
+
+
+@pytest.mark.parametrize(
+    "lines, statuses",
+    [
+        ([line(invoicedate=None)], ["Valid", "Invalid (Empty)", "Valid"]),
+        ([], ["Invalid", "Invalid (Empty)", "Invalid (Empty)"]),
+    ],
+)
+def test_partitioned_tables_without_rows_are_empty_not_missing(spark, tmp_path, lines, statuses):
+    lake = built_lake(spark, tmp_path, lines)
+    ready, report = verify_lake(spark, lake.silver, lake.gold)
+    assert not ready and [row.status for row in report.collect()] == statuses
+
+
+def test_an_existing_star_is_checked_table_by_table(spark, tmp_path, caplog):
+    gold = built_lake(spark, tmp_path, [line(), line(stockcode="B", customerid=8)]).gold
+    with caplog.at_level(logging.INFO, "tillhouse"):
+        assert verify_star(spark, gold).ready
+    assert "\n    B | MUG | 1.5 | " in caplog.text
+
+    drifted = sheet_frame(spark, customerid=[7, 7], Country=[1, 1])
+    store(star.stamp(drifted), f"{gold}/dim_customer")
+    set_unfinished(spark, f"{gold}/dim_date", True)
+    ready, report = verify_star(spark, gold)
+    assert not ready
+    assert_rows(
+        report.where("status != 'Valid'").drop("null_cells", "status", "ready"),
+        [
+            ("dim_customer", 2, "CustomerID", "Country", 1, 0),
+            ("dim_date", 1, "", "", 0, 0),
+            ("fact_sales", 2, "", "", 0, 1),
+        ],
+    )
+    nowhere = verify_star(spark, str(tmp_path / "nowhere")).report
+    assert_rows(nowhere.select("status"), [("Not Found",)] * 5)
+
+
 def test_a_repaired_star_has_unique_keys_and_no_orphans(spark, tmp_path):
     broken = past_star(spark, data_dir("sf0.001"))
     (lost_day,) = broken["fact_sales"].agg(F.min("date_id")).first()

@@ -1,24 +1,24 @@
-"""CSV folders, workbooks, partitioned tables, scratch space and the catalog."""
+"""CSV folders, partitioned tables, scratch space and the catalog."""
 
 import math
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
-from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, utc
+from tests.support import assert_rows, data_dir, data_files, session_settings, utc
 from tillhouse.errors import JobError, LakeError
+from tillhouse.plans import queries
+from tillhouse.plans.publish import publish_marts
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.files import read_marker, write_marker
+from tillhouse.sources.files import read_marker, read_state, update_state, write_marker
 from tillhouse.sources.partitioned import PartitionedTable
-from tillhouse.sources.scratch import scratch_dir, scratch_scope
-from tillhouse.sources.tables import row_counts, store
-from tillhouse.sources.workbooks import read_workbooks
+from tillhouse.sources.scratch import only_result, scratch_dir, scratch_scope
+from tillhouse.sources.tables import clear_partition, row_counts, store
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
@@ -38,45 +38,21 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert inferred.dtypes == [("code", "string"), ("units", "int"), ("price", "double")]
 
 
-def write_workbook(path: Path, rows: list[str], shared: str | None = None) -> None:
-    space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    data = "".join(f"<row>{cells}</row>" for cells in rows)
-    with ZipFile(path, "w") as book:
-        sheet = f"<worksheet {space}><sheetData>{data}</sheetData></worksheet>"
-        book.writestr("xl/worksheets/sheet1.xml", sheet)
-        if shared:
-            book.writestr("xl/sharedStrings.xml", f"<sst {space}>{shared}</sst>")
+def test_a_large_csv_file_is_split_unless_fields_may_span_lines(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("number\n" + "".join(f"{n}\n" for n in range(2000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        numbers = read_csv(spark, str(tmp_path), "number int", multi_line=False)
+        tasks = numbers.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(task["count"] for task in tasks) == 2000
 
 
-def test_workbooks_are_read_by_their_headers(spark, tmp_path):
-    headers = "<si><t>Code</t></si><si><t>Units</t></si><si><t>Sold</t></si>"
-    write_workbook(
-        tmp_path / "march.xlsx",
-        [
-            '<c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c>',
-            '<c r="A2" t="s"><v>3</v></c><c r="B2"><v>6</v></c><c r="C2"><v>45366.4375</v></c>',
-            '<c r="A3"><v>71053</v></c><c r="C3"><v>45366.35138888889</v></c>',
-        ],
-        shared=headers + "<si><r><t>tea </t></r><r><t>&amp; cups</t></r></si>",
-    )
-    write_workbook(
-        tmp_path / "april.xlsx",
-        [
-            '<c r="AB1" t="inlineStr"><is><t>UNITS</t></is></c>',
-            '<c r="AB2"><v>-2.0</v></c>',
-            '<c r="AB3" t="inlineStr"><is><t>many</t></is></c>',
-        ],
-    )
-    columns = {"code": "string", "units": "bigint", "sold": "timestamp"}
-    assert_rows(
-        read_workbooks(spark, str(tmp_path), columns),
-        [
-            ("tea & cups", 6, utc(2024, 3, 15, 10, 30)),
-            ("71053", None, utc(2024, 3, 15, 8, 26)),
-            (None, -2, None),
-            (None, None, None),
-        ],
-    )
+def test_a_half_written_state_reads_as_the_one_before(spark, tmp_path):
+    location = str(tmp_path / "state")
+    update_state(spark, location, kept=1, changed=1)
+    (tmp_path / "state.0").write_text('{"serial": 2, "chan')
+    assert read_state(spark, location)["changed"] == 1
+    update_state(spark, location, changed=2)
+    assert read_state(spark, location) == {"kept": 1, "changed": 2, "serial": 2}
 
 
 def test_a_half_written_marker_reads_as_none(spark, tmp_path):
@@ -101,6 +77,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert not any(folder.exists() for folder in passing)
 
 
+def test_only_the_result_of_a_computation_outlasts_it(spark):
+    working = []
+
+    def compute():
+        working.append(scratch_dir(spark))
+        return store(spark.range(3), working[0])
+
+    assert only_result(spark, compute).count() == 3 and not Path(working[0]).exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
@@ -130,7 +116,7 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, tens):
 
 def test_a_replacement_stopped_with_a_folder_lost_is_completed(spark, tens, monkeypatch):
     def lose_folder_and_stop(table, _contents, _partitions):
-        table._clear(1)
+        clear_partition(table.read(), {table.partition: 1})
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -178,6 +164,30 @@ def test_inventory_lists_one_database_and_restores_the_current_one(spark):
     assert spark.catalog.dropTempView("passing")
 
 
+def test_inventory_names_an_unreadable_view(spark):
+    database = new_database(spark)
+    catalog.save_tables(spark, database, {"gone": spark.range(1)})
+    catalog.create_view(spark, database, "broken", f"SELECT * FROM {database}.gone")
+    spark.sql(f"DROP TABLE {database}.gone")
+    assert_rows(catalog.inventory(spark, database), [("broken", None, None, None, None)])
+
+
+def test_publishing_replaces_what_a_stopped_run_or_a_lost_catalog_left(spark, tmp_path):
+    location = tmp_path / "bi tables"
+    (location / "customer_metrics" / "_temporary" / "0").mkdir(parents=True)
+    mart = small_frame(spark, [(7, 600.0)], "CustomerID long, TotalSpend double")
+    for database in ("first_catalog", "first_catalog", "second_catalog"):
+        view = publish_marts(spark, {"customer_metrics": mart}, database, str(location))
+        assert_rows(view, [(7, 600.0, "Medium Value")])
+    assert spark.read.parquet(str(location / "customer_metrics")).count() == 1
+
+
+def test_catalog_queries_leave_no_database_behind(spark):
+    before = spark.catalog.listDatabases()
+    queries.catalog_inventory(spark, data_dir("sf0.001"))
+    assert spark.catalog.listDatabases() == before
+
+
 def test_reset_drops_all_of_one_database_but_no_registered_files(spark, tmp_path):
     database, other = new_database(spark), new_database(spark)
     files = store(spark.range(4), str(tmp_path / "files"))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, feed_frame, record, utc
+from tillhouse.errors import LakeError
 from tillhouse.lake.bronze import HEADER
 from tillhouse.lake.storage import read_gold
 from tillhouse.streaming import landing, monitors
@@ -51,11 +52,13 @@ def test_each_export_file_lands_once_however_old_it_is(spark, watch, tmp_path):
     for year, (name, lines) in zip((2024, 2023, 2022), files.items()):
         Path(watch.folder, name).write_text("\n".join(lines))
         os.utime(Path(watch.folder, name), (utc(year, 1, 1).timestamp(),) * 2)
-        await_all(*landing.land_exports(spark, watch, *paths))
+        await_all(landing.land_exports(spark, watch, *paths))
     forget_last_commits(watch)
-    await_all(*landing.land_exports(spark, watch, *paths))
+    await_all(landing.land_exports(spark, watch, *paths))
     receipts = landing.export_receipts(spark, *paths)
     assert_rows(receipts, [("first.csv", 2, 1, 4), ("second one.csv", 1, 1, 0)])
+    with pytest.raises(LakeError, match="new checkpoint"):
+        landing.land_exports(spark, Watch(watch.folder, str(tmp_path / "other")), *paths)
 
 
 def test_each_feed_record_lands_once(spark, watch, tmp_path):

@@ -1,12 +1,14 @@
 """The command line: `python -m tillhouse COMMAND --help`.
 
-Each command is a function whose parameters name its options. It returns a report, which is
-printed. The exit status is 1 if a job fails or its verdict is negative.
+Each command is a function whose parameters name its options. It returns a report, which is printed
+or stored in full. The exit status is 1 if a job fails or its verdict is negative.
 """
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from importlib import import_module
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import SPARK_ERRORS, JobError, cause_of
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.star import STAR
-from tillhouse.lake.storage import read_gold
+from tillhouse.lake.storage import read_gold, read_layers
 from tillhouse.plans import explore as exploration
 from tillhouse.plans.lake import Lake, build_star, quarantine_of, run_lake
 from tillhouse.plans.nightly import run_nightly
@@ -26,23 +28,24 @@ from tillhouse.plans.publish import export_marts, publish_marts
 from tillhouse.plans.refresh import REFRESHED_TABLES, refresh_lake
 from tillhouse.plans.warehouse import check_warehouse_table, extract_fact, load_warehouse
 from tillhouse.profiling.impute import impute
+from tillhouse.quality import star
+from tillhouse.quality.columns import check_columns
+from tillhouse.quality.exports import audit_headers
 from tillhouse.quality.layers import Verdict, verify_lake
 from tillhouse.quality.repair import repair_star
-from tillhouse.schemas import SHEET
 from tillhouse.session import session_builder
 from tillhouse.sources import catalog
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import ordered_lines, read_csv, write_csv
 from tillhouse.sources.files import absolute
 from tillhouse.sources.jdbc import URL_VARIABLE, Warehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_parquet, store
-from tillhouse.sources.workbooks import read_workbooks
 from tillhouse.streaming import landing, monitors
 from tillhouse.streaming.layers import follow_feed
 from tillhouse.streaming.watch import Watch, await_all
 
 log = logging.getLogger(__name__)
 
-REPORT_ROWS = 100
 QUERY_PACKAGES = ["lake", "plans", "quality", "profiling", "reports", "incremental", "models"]
 
 _REQUIRED = {
@@ -60,11 +63,14 @@ _OPTIONAL = {
     "location": {"help": "the folder of a database that has to be created"},
     "jdbc_url": {"help": f"the warehouse's JDBC URL; by default ${URL_VARIABLE}"},
     "connections": {"type": int, "default": 8, "help": "connections to use at once"},
-    "source_format": {"choices": ["parquet", "csv", "xlsx"], "default": "parquet"},
+    "source_format": {
+        "choices": ["parquet", "csv", "multiline-csv"],
+        "default": "parquet",
+        "help": "multiline-csv allows line breaks in fields, but reads each file in one task",
+    },
     "target": {"default": "quantity", "help": "the column to correlate the others with"},
     "columns": {"nargs": "+", "help": "the columns to fill; by default all"},
     "interval": {"help": "such as '5 minutes'; without it the job ends when no file is left"},
-    "save_to": {"help": "store the whole result as Parquet here; it is overwritten"},
     "partitioned": {"action": "store_true", "help": "lay tables out to take incremental updates"},
     "allow_default": {"action": "store_true", "help": "permit resetting the default database"},
 }
@@ -91,6 +97,21 @@ def verify(spark: SparkSession, silver: str, gold: str) -> Verdict:
     return verify_lake(spark, silver, gold)
 
 
+def verify_star(spark: SparkSession, gold: str) -> Verdict:
+    """Check an existing star against its declared columns, types and keys."""
+    return star.verify_star(spark, gold)
+
+
+def verify_columns(spark: SparkSession, silver: str, gold: str) -> Verdict:
+    """Compare every column of an existing lake with its declared name and type."""
+    return _all_ok(check_columns(spark, read_layers(spark, silver, gold)))
+
+
+def verify_headers(spark: SparkSession, source: str) -> Verdict:
+    """Find CSV exports whose header is absent, reordered or different, without loading them."""
+    return _all_ok(materialize(audit_headers(ordered_lines(spark, source))))
+
+
 def repair(spark: SparkSession, gold: str, output: str) -> DataFrame:
     """Copy a star, removing repeated keys and adding the dimension rows that facts lack."""
     return repair_star(read_gold(spark, gold, STAR), output)
@@ -131,8 +152,9 @@ def extract(spark: SparkSession, output: str, jdbc_url: str | None, connections:
 
 
 def publish(spark: SparkSession, gold: str, database: str, location: str | None) -> DataFrame:
-    """Save the marts as catalog tables, with a view of customer segments."""
-    return publish_marts(spark, read_gold(spark, gold, MARTS), database, location)
+    """Save the marts as catalog tables, with a view of customer segments, and count those."""
+    segments = publish_marts(spark, read_gold(spark, gold, MARTS), database, location)
+    return segments.groupBy("CustomerSegment").count()
 
 
 def export(spark: SparkSession, gold: str, output: str) -> DataFrame:
@@ -174,7 +196,7 @@ def land_exports(
 ) -> DataFrame:
     """Append CSV exports to bronze as they arrive, each file once."""
     watch = Watch(source, checkpoint, interval=interval)
-    await_all(*landing.land_exports(spark, watch, bronze, quarantine_of(bronze)))
+    await_all(landing.land_exports(spark, watch, bronze, quarantine_of(bronze)))
     return landing.export_receipts(spark, bronze, quarantine_of(bronze))
 
 
@@ -205,14 +227,14 @@ def monitor(
     )
 
 
-def query(spark: SparkSession, name: str, data: str, save_to: str | None) -> DataFrame:
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run one of the ready-made reports, audits or models on a folder of tables."""
-    result = named_queries()[name](spark, data)
-    return store(result, save_to) if save_to else result
+    return named_queries()[name](spark, data)
 
 
 COMMANDS = [
-    *(lake, rebuild, verify, repair, refresh),
+    *(lake, rebuild, repair, refresh),
+    *(verify, verify_star, verify_columns, verify_headers),
     *(nightly, load, check, extract),
     *(publish, export, inventory, describe, reset),
     *(explore, fill),
@@ -240,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = command.__doc__
         options = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
         options.set_defaults(command=command)
+        options.add_argument("--save-to", help="store the report as Parquet instead of printing it")
         for name in list(inspect.signature(command).parameters)[1:]:
             if name in _REQUIRED:
                 options.add_argument(f"--{name}", required=True, help=_REQUIRED[name])
@@ -259,16 +282,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         _require_separate_locations(spark, options)
+        save_to = options.pop("save_to")
         outcome = command(spark, **options)
+        ready, report = outcome if isinstance(outcome, Verdict) else (True, outcome)
+        if report is not None:
+            _deliver(report, save_to)
     except (JobError, *SPARK_ERRORS) as error:
         log.error("%s failed: %s", _dashed(command.__name__), cause_of(error))
         return 1
-    ready, report = outcome if isinstance(outcome, Verdict) else (True, outcome)
-    if report is not None:
-        report.show(REPORT_ROWS, truncate=False)
     return 0 if ready else 1
 
 
+def _deliver(report: DataFrame, save_to: str | None) -> None:
+    """Store a report, or print all its rows with tabs between the values, a partition at a time."""
+    if save_to:
+        store(report, save_to)
+        return
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(report.columns)
+    printer.writerows(report.toLocalIterator())
+
+
+def _all_ok(report: DataFrame) -> Verdict:
+    return Verdict(report.where(report["status"] != "ok").isEmpty(), report)
+
+
 def _add_query_choice(options: argparse.ArgumentParser, argument: str) -> None:
     queries = named_queries()
     options.add_argument(argument, choices=queries, metavar="NAME", help="one of the queries below")
@@ -289,9 +327,9 @@ def _warehouse(url: str | None, connections: int) -> Warehouse:
 
 
 def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    if source_format == "xlsx":
-        return read_workbooks(spark, source, SHEET)
-    return read_csv(spark, source) if source_format == "csv" else read_parquet(spark, source)
+    if source_format == "parquet":
+        return read_parquet(spark, source)
+    return read_csv(spark, source, multi_line=source_format == "multiline-csv")
 
 
 def _dashed(name: str) -> str:

@@ -1,6 +1,6 @@
 """Choosing a frame's columns by their types, for jobs that work on any table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,14 @@ def stack(values: Mapping[str, Column], label: str, value: str, value_type: str)
     """A generator of one (label, value) row per entry, so that one pass serves many columns."""
     entries = [F.struct(F.lit(name), entry.cast(value_type)) for name, entry in values.items()]
     return F.inline(F.array(*entries).cast(f"array<struct<{label}:string,{value}:{value_type}>>"))
+
+
+def count_up_to(value: Column, cuts: Sequence) -> Column:
+    """How many of one or more ascending cuts are at most the value, found by binary search."""
+    listed = F.lit(list(cuts))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

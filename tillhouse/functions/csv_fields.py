@@ -16,11 +16,12 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """The line's fields without their outer quotes; null unless it has exactly `count` of them."""
+def split_fields(line: Column, count: int | None = None) -> Column:
+    """The line's fields without their outer quotes; null if badly quoted or not `count` many."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z"), fields)
+    further = "*+" if count is None else f"{{{count - 1}}}"
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z"), fields)
 
 
 def parse_as(field: Column, kind: str) -> Column:

@@ -1,11 +1,14 @@
 """Keeping gold tables level with a silver table that the feed is merged into.
 
-Each table follows silver's change log, and recomputes the groups that new entries affect from
-silver itself. That takes back what a sum of changes could not, such as distinct counts and latest
-dates, and can be repeated without harm. Store gold anew whenever silver is rebuilt.
+Each table follows silver's change log, and recomputes the groups that new entries affect. That
+takes back what a sum of changes could not, such as distinct counts and latest dates, and can be
+repeated without harm. A table that cannot catch up from the log, as after a rebuild of silver, is
+built anew.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +17,23 @@ from tillhouse.incremental.dimensions import append_new_rows
 from tillhouse.incremental.silver import ChangeLog
 from tillhouse.lake import marts
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
-from tillhouse.lake.storage import PARTITIONED_MARTS, monthly_fact, monthly_sales_summary
+from tillhouse.lake.storage import (
+    CUSTOMER_ORDERS,
+    PARTITIONED_MARTS,
+    SUMMARIES,
+    monthly_fact,
+    monthly_sales_summary,
+    set_unfinished,
+    store_gold_table,
+)
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.schemas import FOREIGN_KEYS
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, materialize_if_any, scratch_scope
+from tillhouse.sources.tables import read_parquet, store
 
 _UNDATED = {0}
+_CUSTOMER_MARTS = {"customer_metrics", "customer_segments"}
 
 
 def refresh_gold(
@@ -29,57 +42,103 @@ def refresh_gold(
     """Bring the named gold tables up to date with everything that was merged into silver.
 
     The names are among sales_summary, customer_metrics, customer_segments and fact_sales, which
-    takes its four dimensions along.
+    takes its four dimensions along. The tables count as unfinished until all of them are done.
     """
-    log = ChangeLog(spark, silver_path)
-    length = log.settle()
+    log, at, named = ChangeLog(spark, silver_path), load_time(), set(names)
+    log.settle()
 
     def refresh(name: str) -> None:
         path = f"{gold_path}/{name}"
-        if unseen := log.unseen_by(path, length):
-            _UPDATES[name](log, unseen, gold_path)
-            log.note_seen(path, unseen)
-
-    run_together(spark, *[partial(refresh, name) for name in names])
-
-
-def _update_star(log: ChangeLog, entries: range, gold_path: str) -> None:
-    """Add the dimension rows first, so that no fact is ever without them."""
-    lines, at = log.added_lines(entries), load_time()
-    additions = [
-        partial(append_new_rows, STAR[name](lines), f"{gold_path}/{name}", at)
-        for name in FOREIGN_KEYS
-    ]
-    run_together(log.spark, *additions)
-    months = log.months(entries) - _UNDATED
-    facts = stamp(fact_sales(log.silver.read(months)), at)
-    monthly_fact(log.spark, f"{gold_path}/fact_sales").overwrite(facts, months)
-
-
-def _update_sales_summary(log: ChangeLog, entries: range, gold_path: str) -> None:
-    months = log.months(entries) - _UNDATED
-    fresh = marts.sales_summary(log.silver.read(months))
-    monthly_sales_summary(log.spark, f"{gold_path}/sales_summary").overwrite(fresh, months)
-
-
-def _update_customers(
-    name: str,
-    build: Callable[[DataFrame], DataFrame],
-    log: ChangeLog,
-    entries: range,
-    gold_path: str,
-) -> None:
-    """Insert, update or delete the rows of just the customers whose lines changed."""
-    mart = PARTITIONED_MARTS[name](log.spark, f"{gold_path}/{name}")
-    with scratch_scope(log.spark):
-        affected = Lookup.of(log.changes(entries).select("CustomerID").distinct())
-        fresh = build(lookup_join(log.silver.rows(), affected, ["CustomerID"], "left_semi"))
-        mart.replace_keys(affected.frame, fresh, mart.partitions_of(affected.frame))
+        unseen = log.unseen_by(path)
+        if unseen is None:
+            store_gold_table(log.silver.rows(), gold_path, name, at, partitioned=True)
+            set_unfinished(spark, path, name in named)
+        elif unseen:
+            _UPDATES[name](_Update(log, unseen, gold_path, name, at))
+        log.note_seen(path)
+
+    late = named & _CUSTOMER_MARTS
+    early = [*(named - late), *(FOREIGN_KEYS if "fact_sales" in named else ())]
+    mark_unfinished(spark, gold_path, named)
+    with scratch_scope(spark):
+        for wave in ([*early, CUSTOMER_ORDERS], late) if late else (early,):
+            run_together(spark, *[partial(refresh, name) for name in wave])
+    for name in named:
+        set_unfinished(spark, f"{gold_path}/{name}", False)
+
+
+def mark_unfinished(spark: SparkSession, gold_path: str, names: Iterable[str]) -> None:
+    """Keep gold tables from being verified or loaded until they are refreshed or rebuilt."""
+    for name in names:
+        set_unfinished(spark, f"{gold_path}/{name}", True)
+
+
+@dataclass(frozen=True)
+class _Update:
+    """One table's catching up with some entries of the log."""
+
+    log: ChangeLog
+    entries: range
+    gold_path: str
+    name: str
+    loaded_at: datetime
+
+    @property
+    def path(self) -> str:
+        return f"{self.gold_path}/{self.name}"
+
+    @property
+    def months(self) -> set[int]:
+        return self.log.months(self.entries) - _UNDATED
+
+    def dimension(self) -> None:
+        """Append the new rows. Only if some row has lost its last line is the table rewritten."""
+        log, build = self.log, STAR[self.name]
+        append_new_rows(build(log.added_lines(self.entries)), self.path, self.loaded_at)
+        suspects = Lookup.of(build(log.removed_lines(self.entries)))
+        if not suspects.row_count:
+            return
+        names = suspects.frame.columns
+        lines = log.silver.read(self.months if self.name == "dim_date" else None)
+        alive = lookup_join(build(lines), suspects.select(names[0]), names[:1], "left_semi")
+        if (gone := materialize_if_any(suspects.frame.subtract(alive))) is not None:
+            stored = read_parquet(log.spark, self.path)
+            same = [stored[name].eqNullSafe(gone[name]) for name in names]
+            store(materialize(stored.join(gone, same, "left_anti")), self.path)
+
+    def fact(self) -> None:
+        facts = stamp(fact_sales(self.log.silver.read(self.months)), self.loaded_at)
+        monthly_fact(self.log.spark, self.path).overwrite(facts, self.months)
+
+    def sales_summary(self) -> None:
+        fresh = marts.sales_summary(self.log.silver.read(self.months))
+        monthly_sales_summary(self.log.spark, self.path).overwrite(fresh, self.months)
+
+    def orders(self) -> None:
+        """Sum up the changed invoices anew, from just the blocks of silver that can hold them."""
+        invoices, index = self._changed("InvoiceNo"), self.log.silver.index()
+        blocks = index.candidates(invoices.frame.agg(index.stretches()).first()[0])
+        self._replace(invoices, self.log.silver.read_blocks(blocks))
+
+    def customers(self) -> None:
+        """Insert, update or delete the rows of just the customers whose lines changed."""
+        orders_path = f"{self.gold_path}/{CUSTOMER_ORDERS}"
+        orders = PARTITIONED_MARTS[CUSTOMER_ORDERS](self.log.spark, orders_path)
+        self._replace(self._changed("CustomerID"), orders.rows())
+
+    def _changed(self, key: str) -> Lookup:
+        added, removed = self.log.added_lines(self.entries), self.log.removed_lines(self.entries)
+        return Lookup.of(added.select(key).union(removed.select(key)).distinct())
+
+    def _replace(self, keys: Lookup, source: DataFrame) -> None:
+        fresh = SUMMARIES[self.name](lookup_join(source, keys, keys.frame.columns, "left_semi"))
+        PARTITIONED_MARTS[self.name](self.log.spark, self.path).replace(keys.frame, fresh)
 
 
 _UPDATES = {
-    "fact_sales": _update_star,
-    "sales_summary": _update_sales_summary,
-    "customer_metrics": partial(_update_customers, "customer_metrics", marts.customer_metrics),
-    "customer_segments": partial(_update_customers, "customer_segments", marts.customer_segments),
+    **dict.fromkeys(FOREIGN_KEYS, _Update.dimension),
+    **dict.fromkeys(_CUSTOMER_MARTS, _Update.customers),
+    "fact_sales": _Update.fact,
+    "sales_summary": _Update.sales_summary,
+    CUSTOMER_ORDERS: _Update.orders,
 }

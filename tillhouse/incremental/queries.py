@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.incremental import dimensions
 from tillhouse.incremental.fact import refresh_fact
 from tillhouse.incremental.gold import refresh_gold
-from tillhouse.incremental.silver import merge_feed
+from tillhouse.incremental.silver import ChangeLog, merge_feed
 from tillhouse.lake.inputs import silver_of
 from tillhouse.lake.star import fact_sales, stamp
 from tillhouse.lake.storage import (
-    by_customer,
+    CUSTOMER_ORDERS,
     monthly_fact,
     monthly_silver,
-    store_gold_table,
+    read_stored,
+    store_gold,
     store_silver,
 )
-from tillhouse.schemas import CUSTOMER_METRICS
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table, store
 
@@ -48,10 +48,11 @@ def customer_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path, gold = scratch_dir(spark, "silver"), scratch_dir(spark, "gold")
     bronze = read_table(spark, data_dir, "invoice_lines")
     silver = store_silver(bronze, silver_path, partitioned=True)
-    store_gold_table(silver, gold, "customer_metrics", partitioned=True)
+    built = store_gold(silver, gold, ["customer_metrics", CUSTOMER_ORDERS], partitioned=True)
+    ChangeLog(spark, silver_path).note_seen(*[f"{gold}/{name}" for name in built])
     merge_feed(read_table(spark, data_dir, "invoice_feed"), silver_path)
     refresh_gold(spark, silver_path, gold, ["customer_metrics"])
-    return by_customer(spark, f"{gold}/customer_metrics", CUSTOMER_METRICS).rows()
+    return read_stored(spark, f"{gold}/customer_metrics", "customer_metrics")
 
 
 def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import parse_as, split_fields
 from tillhouse.schemas import BRONZE
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import locate_lines, read_lines
+from tillhouse.sources.csv_files import locate_lines, read_lines, with_place
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import store_measured
 
 log = logging.getLogger(__name__)
@@ -52,33 +53,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.drop("fields")
 
 
-def accepted_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """The bronze rows among text lines, followed by any columns to `keep`."""
-    return parse_lines(lines).where(F.col("verdict") == ACCEPTED).select(*BRONZE, *keep)
+def accepted_lines(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The bronze rows among parsed lines, followed by any columns to `keep`."""
+    return parsed.where(F.col("verdict") == ACCEPTED).select(*BRONZE, *keep)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot enter bronze, as they came, with the first `reason` that applies."""
-    reason = F.col("verdict").alias("reason")
-    return parse_lines(lines).where(_is_refused()).select(*lines.columns, reason)
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that cannot enter bronze, as they came, with the first `reason` for it."""
+    return parsed.where(_is_refused()).drop(*BRONZE).withColumnRenamed("verdict", "reason")
+
+
+def parse_once(lines: DataFrame) -> DataFrame:
+    """`parse_lines` as a working table for several readers. Only refused lines keep their text."""
+    text = F.when(_is_refused(), F.col("raw_text"))
+    return materialize(parse_lines(lines).withColumn("raw_text", text))
 
 
 def ingest(spark: SparkSession, csv_path: str, bronze_path: str, quarantine_path: str) -> DataFrame:
     """Replace bronze with the exports under a path, and the quarantine with their malformed lines.
 
-    The row and null counts that are logged are taken during the write, at no extra pass.
+    The files are read once. The row and null counts that are logged are taken during the write.
     """
-    lines = read_lines(spark.read, csv_path)
     profile = {"rows": F.count("*"), **{name: F.count_if(F.isnull(name)) for name in BRONZE}}
 
     def quarantine() -> int:
-        located = locate_lines(parse_lines(lines), _is_refused(), ["raw_text", "verdict"])
+        located = locate_lines(parsed, _is_refused(), ["raw_text", "verdict"])
         rejects = located.withColumnRenamed("verdict", "reason")
         return store_measured(rejects, quarantine_path, {"rows": F.count("*")})[1]["rows"]
 
-    (bronze, figures), rejected = run_together(
-        spark, lambda: store_measured(accepted_lines(lines), bronze_path, profile), quarantine
-    )
+    with scratch_scope(spark):
+        parsed = parse_once(with_place(read_lines(spark.read, csv_path)))
+        (bronze, figures), rejected = run_together(
+            spark, lambda: store_measured(accepted_lines(parsed), bronze_path, profile), quarantine
+        )
     log.info("bronze: %d rows accepted, %d lines quarantined", figures.pop("rows"), rejected)
     log.info("bronze: nulls per column: %s", figures)
     return bronze

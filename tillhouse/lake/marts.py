@@ -42,6 +42,12 @@ def customer_segments(silver: DataFrame) -> DataFrame:
     )
 
 
+def customer_orders(silver: DataFrame) -> DataFrame:
+    """One line per invoice, customer and country, which gives the same customer marts as silver."""
+    sums = [F.sum("TotalAmount").alias("TotalAmount"), F.max("InvoiceDate").alias("InvoiceDate")]
+    return silver.groupBy("InvoiceNo", "CustomerID", "Country").agg(*sums)
+
+
 MARTS = {"sales_summary": sales_summary, "customer_metrics": customer_metrics}
 
 

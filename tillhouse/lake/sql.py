@@ -7,13 +7,13 @@ TIME = r"""CASE WHEN regexp_full_match(invoicedate, '\d\d/\d\d/\d{4} ([01]\d|2[0
 
 HAS_KEYS = "invoiceno IS NOT NULL AND stockcode IS NOT NULL AND customerid IS NOT NULL"
 
-_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
 # Export lines other than blanks and headers, with their unquoted fields `f` if there are eight.
 CSV_FIELDS = f"""
-SELECT *, CASE WHEN regexp_full_match(raw_text, '{_FIELD}(,{_FIELD}){{7}}') THEN
+SELECT *, CASE WHEN regexp_full_match(raw_text, '{FIELD}(,{FIELD}){{7}}') THEN
     [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
-     FOR x IN regexp_extract_all(raw_text || ',', '({_FIELD}),', 1)] END AS f
+     FOR x IN regexp_extract_all(raw_text || ',', '({FIELD}),', 1)] END AS f
 FROM invoice_csv
 WHERE raw_text NOT IN
     ('', 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country')

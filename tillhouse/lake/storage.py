@@ -1,8 +1,8 @@
 """Storing silver and gold.
 
 Gold is always built from silver as stored, so bronze is cleaned once and all tables agree. With
-`partitioned`, silver, the fact and the marts get one folder per month or bucket of customers, which
-incremental updates need.
+`partitioned`, tables are laid out to take incremental updates: silver by month and block of
+invoices, the fact and the sales mart by month, and the customer marts with deltas.
 """
 
 import logging
@@ -10,33 +10,45 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import LakeError
 from tillhouse.functions.times import month_id
-from tillhouse.lake.marts import MARTS
+from tillhouse.lake.marts import MARTS, customer_orders, customer_segments
 from tillhouse.lake.silver import clean
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
 from tillhouse.schemas import (
     CUSTOMER_METRICS,
     CUSTOMER_SEGMENTS,
+    LINE_KEY,
+    ORDER_TOTALS,
     SALES_SUMMARY,
     SILVER,
     STORED_TABLES,
+    ddl,
 )
-from tillhouse.session import run_together
-from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.session import run_together, small_frame
+from tillhouse.sources.blocks import BLOCK, BlockTable
+from tillhouse.sources.deltas import GENERATION, DeltaTable, current_rows
+from tillhouse.sources.files import exists, read_marker, write_marker
+from tillhouse.sources.partitioned import PENDING_LIST, PartitionedTable
 from tillhouse.sources.tables import read_parquet, store
 
 log = logging.getLogger(__name__)
 
 # The folders of a table stored by customer. Any number of tasks can read and write each.
 CUSTOMER_BUCKETS = 8
+# A working table beside the customer marts, from which they are updated without a scan of silver.
+CUSTOMER_ORDERS = "customer_orders"
 
+_UNFINISHED = "_unfinished"
 
-def monthly_silver(spark: SparkSession, path: str) -> PartitionedTable:
-    """Silver stored by month_id (yyyyMM); lines without a time are in month 0."""
-    return PartitionedTable(spark, path, SILVER, "month_id", month_id("InvoiceDate"))
+
+def monthly_silver(spark: SparkSession, path: str) -> BlockTable:
+    """Silver stored by month_id (yyyyMM) and block; lines without a time are in month 0."""
+    return BlockTable(spark, path, SILVER, LINE_KEY, "month_id", month_id("InvoiceDate"))
 
 
 def monthly_fact(spark: SparkSession, path: str) -> PartitionedTable:
@@ -56,19 +68,61 @@ def monthly_sales_summary(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SALES_SUMMARY, "month_id", month_id("Month"))
 
 
+SUMMARIES = {**MARTS, "customer_segments": customer_segments, CUSTOMER_ORDERS: customer_orders}
 PARTITIONED_MARTS = {
     "sales_summary": monthly_sales_summary,
-    "customer_metrics": partial(by_customer, columns=CUSTOMER_METRICS),
-    "customer_segments": partial(by_customer, columns=CUSTOMER_SEGMENTS),
+    "customer_metrics": partial(DeltaTable, columns=CUSTOMER_METRICS, key="CustomerID"),
+    "customer_segments": partial(DeltaTable, columns=CUSTOMER_SEGMENTS, key="CustomerID"),
+    CUSTOMER_ORDERS: partial(DeltaTable, columns=ORDER_TOTALS, key="InvoiceNo"),
 }
 
 
+def set_unfinished(spark: SparkSession, path: str, unfinished: bool) -> None:
+    """Mark a table as being in the midst of a change, or as whole. Overwriting it ends the mark."""
+    write_marker(spark, f"{path}/{_UNFINISHED}", "yes" if unfinished else "")
+
+
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether a write or a change of a table has begun and not ended."""
+    uncommitted = exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS")
+    marks = (read_marker(spark, f"{path}/{name}") for name in (_UNFINISHED, PENDING_LIST))
+    return uncommitted or any(marks)
+
+
+def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table's own columns and current rows, however it is laid out.
+
+    A partitioned table without rows has no files either, and so gets its declared columns.
+    """
+    try:
+        stored = read_parquet(spark, path)
+    except AnalysisException as error:
+        written = any(exists(spark, f"{path}/{marker}") for marker in ("_SUCCESS", _UNFINISHED))
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and written and name in STORED_TABLES:
+            return small_frame(spark, [], ddl(STORED_TABLES[name]))
+        raise
+    if GENERATION in stored.columns:
+        return current_rows(stored, stored.columns[0])
+    return stored.drop("month_id", BLOCK)
+
+
+def read_finished(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """`read_stored` for each named location. Raises `LakeError` if any table is unfinished."""
+    if unfinished := [path for path in paths.values() if is_unfinished(spark, path)]:
+        raise LakeError(f"A change of {', '.join(unfinished)} is unfinished; run its job again")
+    reads = [partial(read_stored, spark, path, name) for name, path in paths.items()]
+    return dict(zip(paths, run_together(spark, *reads)))
+
+
 def read_gold(spark: SparkSession, gold_path: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Stored gold tables with their own columns, whether or not they are partitioned."""
-    return {
-        name: read_parquet(spark, f"{gold_path}/{name}").drop("month_id", "customer_bucket")
-        for name in names
-    }
+    """Some finished gold tables."""
+    return read_finished(spark, {name: f"{gold_path}/{name}" for name in names})
+
+
+def read_layers(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, DataFrame]:
+    """A finished lake's silver, star and marts."""
+    gold = {name: f"{gold_path}/{name}" for name in (*STAR, *MARTS)}
+    return read_finished(spark, {"silver": silver_path, **gold})
 
 
 def store_silver(bronze: DataFrame, silver_path: str, partitioned: bool = False) -> DataFrame:
@@ -92,8 +146,8 @@ def store_gold_table(
     if name in STAR:
         return store(stamp(STAR[name](silver), loaded_at), path)
     if partitioned:
-        return PARTITIONED_MARTS[name](silver.sparkSession, path).create(MARTS[name](silver))
-    return store(MARTS[name](silver), path)
+        return PARTITIONED_MARTS[name](silver.sparkSession, path).create(SUMMARIES[name](silver))
+    return store(SUMMARIES[name](silver), path)
 
 
 def store_gold(

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.errors import JobError
 from tillhouse.functions.invoices import HIGH_VALUE_SPEND, MEDIUM_VALUE_SPEND, spend_segment_sql
 from tillhouse.functions.numbers import total
+from tillhouse.schemas import AMOUNT_COLUMNS
 from tillhouse.session import run_together, small_frame
-from tillhouse.sources.catalog import create_view, ensure_database, qualified, save_tables
+from tillhouse.sources.catalog import create_view, ensure_database, publish_tables, qualified
 from tillhouse.sources.csv_files import read_csv, write_csv
 
 SEGMENT_VIEW = "customer_segments"
 
-_AMOUNT_COLUMNS = {"sales_summary": "Revenue", "customer_metrics": "TotalSpend"}
-
 
 def publish_marts(
     spark: SparkSession,
@@ -28,7 +27,7 @@ def publish_marts(
 ) -> DataFrame:
     """Save the marts as catalog tables with a lasting view of spend segments; return the view."""
     ensure_database(spark, database, location)
-    save_tables(spark, database, marts)
+    publish_tables(spark, database, marts)
     segment = spend_segment_sql("TotalSpend", float(medium_spend), float(high_spend))
     customers = qualified(database, "customer_metrics")
     query = f"SELECT CustomerID, TotalSpend, {segment} AS CustomerSegment FROM {customers}"
@@ -58,7 +57,7 @@ def _export(name: str, mart: DataFrame, path: str) -> tuple:
         F.count("*"),
         F.count_distinct("Country"),
         F.count_if(F.isnull("Country")),
-        total(_AMOUNT_COLUMNS[name]),
+        total(AMOUNT_COLUMNS[name]),
     )
     checksum, *controls = figures.collect()[0]
     if checksum != written.get["checksum"]:

@@ -1,6 +1,6 @@
 """The multi-step jobs, run on the tables of a data folder with their outputs in scratch space."""
 
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +8,12 @@ from tillhouse.lake.inputs import past_star, silver_of
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.star import STAR
 from tillhouse.plans.explore import explore
-from tillhouse.plans.lake import Lake, build_star
+from tillhouse.plans.lake import Lake, build_layers, build_star
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.publish import export_marts, publish_marts
+from tillhouse.plans.refresh import audited_refresh
 from tillhouse.plans.warehouse import load_star
-from tillhouse.sources.catalog import ensure_database, inventory, register_tables
+from tillhouse.sources.catalog import inventory, register_tables, scratch_database
 from tillhouse.sources.jdbc import open_warehouse
 from tillhouse.sources.scratch import materialize, scratch_dir
 from tillhouse.sources.tables import read_table, table_path
@@ -23,10 +24,17 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star(spark, _scratch_lake(spark, data_dir))
 
 
+def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, merge the feed into all its tables, and report what changed in each."""
+    lake = replace(_scratch_lake(spark, data_dir), partitioned=True)
+    build_layers(spark, lake, with_marts=True)
+    return audited_refresh(read_table(spark, data_dir, "invoice_feed"), lake.silver, lake.gold)
+
+
 def publish_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both marts to the catalog and read the customers' spend segments from its view."""
-    database = _new_database_name("bi")
-    return publish_marts(spark, _marts(spark, data_dir), database, scratch_dir(spark, "catalog"))
+    with scratch_database(spark) as database:
+        return materialize(publish_marts(spark, _marts(spark, data_dir), database))
 
 
 def bi_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +44,10 @@ def bi_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the stored star in a new database, and list its tables, columns, types and sizes."""
-    database = _new_database_name("star")
-    ensure_database(spark, database, scratch_dir(spark, "catalog"))
-    register_tables(spark, database, {name: table_path(data_dir, f"past_{name}") for name in STAR})
-    return inventory(spark, database)
+    paths = {name: table_path(data_dir, f"past_{name}") for name in STAR}
+    with scratch_database(spark) as database:
+        register_tables(spark, database, paths)
+        return inventory(spark, database)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +75,3 @@ def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     needed = ["InvoiceNo", "InvoiceDate", "CustomerID", "Country", "TotalAmount"]
     silver = materialize(silver_of(spark, data_dir).select(*needed))
     return {name: build(silver) for name, build in MARTS.items()}
-
-
-def _new_database_name(label: str) -> str:
-    return f"tillhouse_{label}_{uuid.uuid4().hex[:12]}"

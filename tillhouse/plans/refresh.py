@@ -1,14 +1,25 @@
 """Bringing a whole lake up to date from the feed, between two full builds."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.incremental.gold import refresh_gold
+from tillhouse.errors import LakeError
+from tillhouse.functions.numbers import total
+from tillhouse.incremental.gold import mark_unfinished, refresh_gold
 from tillhouse.incremental.silver import merge_feed
 from tillhouse.lake.marts import MARTS
-from tillhouse.lake.storage import monthly_fact, monthly_sales_summary, monthly_silver
+from tillhouse.lake.storage import read_layers
+from tillhouse.quality.keys import referential_integrity
 from tillhouse.quality.layers import Verdict
-from tillhouse.quality.reconcile import reconcile_layers
-from tillhouse.sources.scratch import materialize
+from tillhouse.quality.reconcile import customers_add_up, reconcile_layers
+from tillhouse.schemas import AMOUNT_COLUMNS, ROW_KEYS
+from tillhouse.session import run_together, small_frame, union_all
+from tillhouse.sources.scratch import materialize, scratch_scope
+
+log = logging.getLogger(__name__)
 
 REFRESHED_TABLES = ["fact_sales", *MARTS]
 
@@ -17,15 +28,69 @@ def refresh_lake(feed: DataFrame, silver_path: str, gold_path: str) -> Verdict:
     """Merge feed records into a partitioned lake's silver, star and marts, and reconcile them.
 
     Records may come in any order and any number of times, so a stopped run is simply run again.
+    Until a run has ended with all tables agreeing, the lake can be neither verified nor loaded.
     """
     spark = feed.sparkSession
+    mark_unfinished(spark, gold_path, REFRESHED_TABLES)
     merge_feed(feed, silver_path)
     refresh_gold(spark, silver_path, gold_path, REFRESHED_TABLES)
-    months = materialize(
-        reconcile_layers(
-            monthly_silver(spark, silver_path).rows(),
-            monthly_fact(spark, f"{gold_path}/fact_sales").rows(),
-            monthly_sales_summary(spark, f"{gold_path}/sales_summary").rows(),
+
+    tables = read_layers(spark, silver_path, gold_path)
+    silver, fact, summary = (tables[name] for name in ("silver", "fact_sales", "sales_summary"))
+    months, keyed, adds_up = run_together(
+        spark,
+        lambda: materialize(reconcile_layers(silver, fact, summary)),
+        referential_integrity(tables).where(F.col("problem") == "orphan").isEmpty,
+        lambda: customers_add_up(silver, tables["customer_metrics"]),
+    )
+    log.info("All fact keys are in their dimensions: %s; customers add up: %s", keyed, adds_up)
+    ready = keyed and adds_up and months.where("NOT agrees").isEmpty()
+    if not ready:
+        mark_unfinished(spark, gold_path, REFRESHED_TABLES)
+    return Verdict(ready, months.orderBy("month_id"))
+
+
+def audited_refresh(feed: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
+    """`refresh_lake`, reporting each stored table's rows before and after, and its changed keys.
+
+    This compares all keys of all tables, so it costs far more than the refresh itself. Raises
+    `LakeError` unless the tables reconcile.
+    """
+    spark = feed.sparkSession
+    with scratch_scope(spark):
+        before = materialize(_keyed_rows(read_layers(spark, silver_path, gold_path), after=False))
+        if not refresh_lake(feed, silver_path, gold_path).ready:
+            raise LakeError(f"The tables of {gold_path} disagree with silver after the refresh")
+        after = _keyed_rows(read_layers(spark, silver_path, gold_path), after=True)
+        per_key = (before.union(after).groupBy("table_name", "key")).agg(
+            F.count_if(~F.col("after")).alias("old"),
+            F.count_if("after").alias("new"),
+            F.sum("amount").alias("amount"),
         )
+        added, removed = F.count_if(F.col("old") == 0), F.count_if(F.col("new") == 0)
+        figures = [F.sum("old"), F.sum("new"), added, removed, total("amount")]
+        found = {row[0]: row[1:] for row in per_key.groupBy("table_name").agg(*figures).collect()}
+
+    report = []
+    for name in ROW_KEYS:
+        *counts, amount = found.get(name, (0, 0, 0, 0, 0.0))
+        report.append((name, *counts, amount if name in AMOUNT_COLUMNS else None, True))
+    return small_frame(
+        spark,
+        report,
+        "table_name string, rows_before long, rows_after long, keys_added long, "
+        "keys_removed long, amount_after double, reconciled boolean",
     )
-    return Verdict(months.where("NOT agrees").isEmpty(), months.orderBy("month_id"))
+
+
+def _keyed_rows(tables: Mapping[str, DataFrame], after: bool) -> DataFrame:
+    def keyed(name: str) -> DataFrame:
+        amount = F.col(AMOUNT_COLUMNS[name]) if after and name in AMOUNT_COLUMNS else F.lit(0.0)
+        return tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*ROW_KEYS[name])).alias("key"),
+            F.lit(after).alias("after"),
+            amount.alias("amount"),
+        )
+
+    return union_all(map(keyed, tables))

@@ -1,7 +1,9 @@
 """The jobs' reports stated independently in DuckDB SQL. The tests hold the Spark jobs to these."""
 
+from tillhouse.incremental.sql import SILVER_UPSERT
 from tillhouse.lake import sql as lake
 from tillhouse.profiling import sql as profiling
+from tillhouse.schemas import AMOUNT_COLUMNS, ROW_KEYS
 
 STORED_TABLES = f"""
 SELECT 'silver' AS table_name, count(*) AS row_count,
@@ -91,3 +93,29 @@ LEFT JOIN numbers USING (column_name) LEFT JOIN texts USING (column_name)
 LEFT JOIN filled USING (column_name) LEFT JOIN boxes USING (column_name)
 LEFT JOIN related USING (column_name)
 """
+
+
+def _rebuilt(name: str, silver: str) -> str:
+    """A lake table's own SQL, over another silver."""
+    return getattr(lake, name.upper()).replace(lake.SILVER, f"FROM {silver}")
+
+
+def _table_changes(name: str) -> str:
+    key = ", ".join(ROW_KEYS[name])
+    amount = f"coalesce(sum({AMOUNT_COLUMNS[name]}), 0)" if name in AMOUNT_COLUMNS else "NULL"
+    return f"""(
+    WITH old AS ({_rebuilt(name, "built")}), new AS ({_rebuilt(name, "merged")})
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM old) AS rows_before,
+           count(*) AS rows_after,
+           (SELECT count(*) FROM (SELECT {key} FROM new EXCEPT SELECT {key} FROM old))
+               AS keys_added,
+           (SELECT count(*) FROM (SELECT {key} FROM old EXCEPT SELECT {key} FROM new))
+               AS keys_removed,
+           {amount}::DOUBLE AS amount_after, true AS reconciled
+    FROM new)"""
+
+
+LAKE_REFRESH = f"""
+WITH built AS MATERIALIZED ({lake.SILVER}), merged AS MATERIALIZED ({SILVER_UPSERT})
+{" UNION ALL ".join(map(_table_changes, ROW_KEYS))}
+"""

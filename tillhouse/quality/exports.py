@@ -1,16 +1,53 @@
-"""Where a schema inferred from the CSV exports would drift from file to file."""
+"""Where the CSV exports' headers and inferred types drift from file to file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import is_decimal, parse_as
+from tillhouse.functions.csv_fields import is_decimal, parse_as, split_fields
 from tillhouse.lake.bronze import named_fields, with_fields
+from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.schemas import BRONZE
 from tillhouse.sources.scratch import materialize_measured
 
 # Each type can hold every value of the types before it.
 _WIDENING = ["int", "bigint", "double", "string"]
 
 
+def audit_headers(lines: DataFrame) -> DataFrame:
+    """Per file: how its first non-empty line departs from the expected header, and what follows it.
+
+    Ingestion reads by position, so a file that is 'reordered' or 'different' would load values into
+    the wrong columns. `line_no` only has to order a file's lines.
+    """
+    text, header, names = F.col("raw_text"), F.col("header"), F.col("names")
+    first = F.min_by(text, F.when(text != "", F.col("line_no"))).alias("header")
+    headers = Lookup.of(lines.groupBy("file_name").agg(first).withColumn("names", _fields(header)))
+    is_data = (text != "") & (text != header)
+    counted = (lookup_join(lines, headers, ["file_name"]).groupBy("file_name", "names")).agg(
+        F.greatest(F.count_if(text == header) - 1, F.lit(0)).alias("repeated_headers"),
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & (F.size(_fields(text)) != F.size(names))).alias("ragged_lines"),
+    )
+
+    expected = F.lit(list(BRONZE))
+    found = F.array_intersect(expected, names)
+    misplaced = F.filter(expected, lambda name, place: ~name.eqNullSafe(F.get(names, place)))
+    status = (
+        F.when(F.size(found) == 0, "absent")
+        .when(names == expected, "ok")
+        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
+        .otherwise("different")
+    )
+    return counted.select(
+        "file_name",
+        status.alias("status"),
+        F.array_join(F.array_except(expected, names), ",").alias("missing_columns"),
+        F.array_join(F.array_intersect(found, misplaced), ",").alias("moved_columns"),
+        (F.size(names) - F.size(found)).alias("extra_fields"),
+        *counted.columns[2:],
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: its non-empty values, the narrowest type for them, and for all files."""
     widths = {name: _width(field) for name, field in named_fields().items()}
@@ -34,6 +71,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", F.inline(F.array(*findings)))
 
 
+def _fields(line: Column) -> Column:
+    return F.coalesce(split_fields(line), F.array())
+
+
 def _width(field: Column) -> Column:
     """The place in `_WIDENING` of the narrowest type that holds a field; null if it is empty."""
     number = parse_as(field, "bigint")

@@ -1,16 +1,19 @@
 """Quality checks over the tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.lake.bronze import rejected_lines
+from tillhouse.lake.bronze import parse_lines, rejected_lines
 from tillhouse.lake.inputs import past_star
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.star import STAR
-from tillhouse.lake.storage import read_gold, store_gold, store_silver
-from tillhouse.quality import audits, columns, exports, keys, layers, reconcile, repair
+from tillhouse.lake.storage import read_layers, store_gold, store_silver
+from tillhouse.quality import audits, columns, exports, keys, layers, reconcile, repair, star
 from tillhouse.schemas import BRONZE
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_dir
-from tillhouse.sources.tables import read_parquet, read_table, store
+from tillhouse.sources.tables import read_table, store
 
 
 def lake_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +28,15 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and all of gold, then compare every column with its declared type."""
     lake = scratch_dir(spark, "lake")
     silver = store_silver(read_table(spark, data_dir, "invoice_lines"), f"{lake}/silver")
-    gold = read_gold(spark, f"{lake}/gold", store_gold(silver, f"{lake}/gold", [*STAR, *MARTS]))
-    return columns.check_columns(spark, {"silver": read_parquet(spark, f"{lake}/silver"), **gold})
+    store_gold(silver, f"{lake}/gold", [*STAR, *MARTS])
+    return columns.check_columns(spark, read_layers(spark, f"{lake}/silver", f"{lake}/gold"))
+
+
+def star_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the closed years as a gold layer, then check its columns, types and keys."""
+    gold, tables = scratch_dir(spark, "gold"), past_star(spark, data_dir)
+    run_together(spark, *[partial(store, tables[name], f"{gold}/{name}") for name in tables])
+    return star.verify_star(spark, gold).report
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +46,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every malformed export line with its place and reason, for its sender to mend."""
-    rejects = rejected_lines(read_table(spark, data_dir, "invoice_csv"))
+    rejects = rejected_lines(parse_lines(read_table(spark, data_dir, "invoice_csv")))
     return store(rejects, f"{scratch_dir(spark, 'lake')}/quarantine")
 
 
@@ -45,6 +55,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_column_types(read_table(spark, data_dir, "invoice_csv"))
 
 
+def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files whose header is absent, reordered or different from the expected one."""
+    return exports.audit_headers(read_table(spark, data_dir, "invoice_csv"))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze lines each cleaning rule removes on the way to the sales fact."""
     bronze = read_table(spark, data_dir, "invoice_lines")

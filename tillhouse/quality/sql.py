@@ -1,6 +1,7 @@
 """The quality checks stated independently in DuckDB SQL. The tests hold the Spark jobs to these."""
 
 from tillhouse.lake import sql as lake
+from tillhouse.schemas import BRONZE, FOREIGN_KEYS, ROW_KEYS, STAR_KEYS, STORED_TABLES
 
 LAKE_VERIFY = f"""
 WITH checked AS (
@@ -172,3 +173,66 @@ SELECT date_id // 100 AS month_id, count(*) AS silver_lines, count(*) AS fact_li
        sum(total_amount) AS mart_revenue, true AS agrees
 FROM ({lake.FACT_SALES}) GROUP BY 1
 """
+
+CSV_HEADER_AUDIT = f"""
+WITH split AS (
+    SELECT *, CASE WHEN regexp_full_match(raw_text, '{lake.FIELD}(,{lake.FIELD})*') THEN
+        [CASE WHEN x LIKE '"%' THEN x[2:-2] ELSE x END
+         FOR x IN regexp_extract_all(raw_text || ',', '({lake.FIELD}),', 1)] ELSE [] END AS f
+    FROM invoice_csv WHERE raw_text <> ''),
+headers AS (
+    SELECT file_name, min(line_no) AS at_line, arg_min(raw_text, line_no) AS header,
+           coalesce(arg_min(f, line_no), []) AS names, {list(BRONZE)} AS wanted
+    FROM (SELECT DISTINCT file_name FROM invoice_csv) LEFT JOIN split USING (file_name) GROUP BY 1),
+counted AS (
+    SELECT h.file_name, names, wanted, [w FOR w IN wanted IF w IN names] AS found,
+           count(*) FILTER (raw_text = header) AS repeated_headers,
+           count(*) FILTER (raw_text <> header) AS data_lines,
+           count(*) FILTER (len(f) <> len(names)) AS ragged_lines
+    FROM headers h LEFT JOIN split s ON s.file_name = h.file_name AND line_no > at_line
+    GROUP BY 1, 2, 3)
+SELECT file_name,
+       CASE WHEN found = [] THEN 'absent' WHEN names = wanted THEN 'ok'
+            WHEN len(found) = 8 AND len(names) = 8 THEN 'reordered' ELSE 'different' END AS status,
+       array_to_string([w FOR w IN wanted IF w NOT IN names], ',') AS missing_columns,
+       array_to_string(
+           [w FOR w IN found IF names[list_position(wanted, w)] IS DISTINCT FROM w], ',')
+           AS moved_columns,
+       (len(names) - len(found))::INT AS extra_fields, repeated_headers, data_lines, ragged_lines
+FROM counted
+"""
+
+
+def _star_findings(name: str) -> str:
+    declared, table = STORED_TABLES[name], f"past_{name}"
+    stored = f"FROM (DESCRIBE {table}) WHERE"
+    missing = [
+        f"CASE WHEN NOT EXISTS ({stored} column_name = '{column}') THEN '{column}' END"
+        for column in declared
+    ]
+    mistyped = [
+        f"""(SELECT '{column}' {stored} lower(column_name) = lower('{column}')
+             AND replace(column_type, ' WITH TIME ZONE', '') <> typeof(NULL::{kind}))"""
+        for column, kind in declared.items()
+    ]
+    orphan = " OR ".join(
+        f"{key} NOT IN (SELECT {STAR_KEYS[dimension][0]} FROM past_{dimension})"
+        for dimension, key in FOREIGN_KEYS.items()
+    )
+    return f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count,
+           {" + ".join(f"count(*) - count({column})" for column in declared)} AS null_cells,
+           concat_ws(',', {", ".join(missing)}) AS missing_columns,
+           concat_ws(',', {", ".join(mistyped)}) AS mistyped_columns,
+           count(*) - count(DISTINCT row({", ".join(ROW_KEYS[name])})) AS surplus_rows,
+           count(*) FILTER ({orphan if name == "fact_sales" else "false"}) AS orphan_rows
+    FROM {table}"""
+
+
+STAR_VERIFY = f"""
+SELECT *, bool_and(status = 'Valid') OVER () AS ready FROM (
+    SELECT *, CASE WHEN row_count = 0 THEN 'Invalid (Empty)'
+                   WHEN missing_columns || mistyped_columns <> '' OR surplus_rows + orphan_rows > 0
+                   THEN 'Invalid' ELSE 'Valid' END AS status
+    FROM ({" UNION ALL ".join(map(_star_findings, STAR_KEYS))}))
+"""

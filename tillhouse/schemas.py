@@ -20,9 +20,6 @@ FEED = {
     **{name.lower(): kind for name, kind in BRONZE.items()},
 }
 
-# The analysts' spreadsheet: the export's columns, with real times and ids as plain numbers.
-SHEET = {**BRONZE, "Quantity": "bigint", "InvoiceDate": "timestamp", "CustomerID": "double"}
-
 SILVER = {**BRONZE, "InvoiceDate": "timestamp", "TotalAmount": "double"}
 
 DIM_CUSTOMER = {"CustomerID": "bigint", "Country": "string"}
@@ -79,6 +76,13 @@ CUSTOMER_SEGMENTS = {
     "CustomerSegment": "string",
 }
 
+ORDER_TOTALS = {
+    "InvoiceNo": "string",
+    **DIM_CUSTOMER,
+    "TotalAmount": "double",
+    "InvoiceDate": "timestamp",
+}
+
 _LOAD_TIME = {"created_date": "timestamp"}
 
 STORED_TABLES = {
@@ -105,6 +109,24 @@ STAR_KEYS = {
     "fact_sales": FACT_KEY,
 }
 
+# The columns that tell a table's rows apart.
+ROW_KEYS = {
+    "silver": LINE_KEY,
+    **STAR_KEYS,
+    "dim_customer": list(DIM_CUSTOMER),
+    "dim_product": list(DIM_PRODUCT),
+    "sales_summary": ["Country", "Month"],
+    "customer_metrics": ["CustomerID", "Country"],
+}
+
+# The column that adds up to a table's revenue.
+AMOUNT_COLUMNS = {
+    "silver": "TotalAmount",
+    "fact_sales": "total_amount",
+    "sales_summary": "Revenue",
+    "customer_metrics": "TotalSpend",
+}
+
 # The fact's column that points at each dimension.
 FOREIGN_KEYS = {
     "dim_customer": "customer_id",

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+BLOCK_ROWS = "spark.tillhouse.blockRows"
 ROWS_PER_TASK = "spark.tillhouse.rowsPerTask"
 
 _SIZE_PREFIXES = ["", "k", "m", "g", "t", "p"]
@@ -22,6 +23,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The most rows in one block of a table, all of which a change to one of them rewrites."""
+    return int(spark.conf.get(BLOCK_ROWS, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The most tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

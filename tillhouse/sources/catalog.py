@@ -1,9 +1,11 @@
 """Databases, tables and views of the Spark catalog. Names are always qualified by database."""
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from tillhouse.errors import SPARK_ERRORS, JobError, cause_of
 from tillhouse.functions.columns import quoted, type_name
 from tillhouse.session import run_together, small_frame
 from tillhouse.sources.files import absolute
+from tillhouse.sources.scratch import scratch_dir
+from tillhouse.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +34,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", args={"location": location})
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database over scratch space, which is dropped at the end of the block."""
+    database = f"tillhouse_{uuid.uuid4().hex}"
+    ensure_database(spark, database, scratch_dir(spark, "catalog"))
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def list_databases(spark: SparkSession) -> DataFrame:
     """All databases: database_name and is_current."""
     name = F.col("namespace")
@@ -69,6 +84,19 @@ def save_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFra
     run_together(spark, *saves)
 
 
+def publish_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame]) -> None:
+    """Overwrite each table's folder within the database's, and then register it.
+
+    Unlike `save_tables` this succeeds over what a stopped run left there, or a run whose catalog
+    is gone. Dropping such a table leaves its files, for the next publication to overwrite.
+    """
+    folder = unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
+    paths = {name: f"{folder}/{name.lower()}" for name in tables}
+    _drop(spark, database, _among(list_objects(spark, database), *tables))
+    run_together(spark, *[partial(store, tables[name], path) for name, path in paths.items()])
+    register_tables(spark, database, paths)
+
+
 def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]) -> None:
     """Name existing Parquet data in the catalog without copying it. Dropping leaves the files."""
     _drop(spark, database, _among(list_objects(spark, database), *paths))
@@ -88,7 +116,10 @@ def describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def inventory(spark: SparkSession, database: str) -> DataFrame:
-    """One row per column of every table and view in a database, with its type and row count."""
+    """One row per column of every table and view in a database, with its type and row count.
+
+    An object that cannot be read has one row, with nothing but its name.
+    """
     for row in list_databases(spark).collect():
         log.info("Database %s%s", row.database_name, " (current)" if row.is_current else "")
     with using_database(spark, database):
@@ -99,6 +130,7 @@ def inventory(spark: SparkSession, database: str) -> DataFrame:
             if rows is not None
             for ordinal, field in enumerate(spark.table(qualified(database, name)).schema, 1)
         ]
+    columns += [(name, *[None] * 4) for name, rows in row_counts.items() if rows is None]
     schema = "table_name string, column_name string, ordinal int, data_type string, row_count long"
     return small_frame(spark, columns, schema)
 

@@ -29,11 +29,17 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header, as `write_csv` makes them. Inferring a schema costs a pass."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with a header, as `write_csv` makes them. Inferring a schema costs a pass.
+
+    Files whose fields may hold line breaks cannot be split. Turn `multi_line` off for others, so
+    that many tasks can read one large file.
+    """
     # Spark reads an unquoted empty field as `nullValue`, so a token that no text equals keeps
     # null apart from quoted empty text.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
     return reader.csv(path, schema=schema, inferSchema=schema is None, mode="FAILFAST")
 
 
@@ -47,6 +53,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def with_place(lines: DataFrame) -> DataFrame:
+    """Add `place`, which counts up within each split, to lines as they come from their files."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name and raw_text of all lines under a path, and a line_no that only orders them."""
+    order = F.struct("file_path", "block_start", "place").alias("line_no")
+    name = export_name(F.col("file_path")).alias("file_name")
+    return with_place(read_lines(spark.read, path)).select(name, order, "raw_text")
+
+
 def export_name(file_path: Column) -> Column:
     """The name of the export that a file holds, or holds a part of."""
     folder_name = _unescape(_unescape(F.regexp_extract(file_path, _PARTS_FOLDER, 1)))
@@ -55,16 +73,16 @@ def export_name(file_path: Column) -> Column:
 
 
 def locate_lines(lines: DataFrame, wanted: Column, keep: list[str]) -> DataFrame:
-    """file_name, line_no and the `keep` columns of the wanted lines, given all lines of the files.
+    """file_name, line_no and the `keep` columns of the wanted lines, given all lines `with_place`.
 
     Other lines shrink to one count per split before the shuffle. A line's number is its place in
     its split plus the counts of the splits before it, so no task needs a whole file.
     """
     split = ["file_path", "block_start"]
     counted = materialize(
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .groupBy(*split, F.when(wanted, F.struct("place", *keep)).alias("line"))
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        lines.groupBy(*split, F.when(wanted, F.struct("place", *keep)).alias("line")).agg(
+            F.min("place").alias("first_place"), F.count("*").alias("lines")
+        )
     )
     export = F.regexp_replace("file_path", _PARTS_FOLDER, "/$1")
     lines_before = F.sum("lines").over(Window.partitionBy(export).orderBy(*split)) - F.col("lines")

@@ -1,5 +1,6 @@
 """Folders and small marker files on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,20 @@ def read_marker(spark: SparkSession, location: str) -> str:
     return text[:-1] if text.endswith("\n") else ""
 
 
+def read_state(spark: SparkSession, location: str) -> dict:
+    """The values of the last `update_state` that was completed; none if there was none."""
+    texts = filter(None, (read_marker(spark, f"{location}.{slot}") for slot in range(2)))
+    return max(map(json.loads, texts), key=lambda state: state["serial"], default={})
+
+
+def update_state(spark: SparkSession, location: str, **changes) -> dict:
+    """Change some values and return all. Two files take turns, so a stop never loses both."""
+    state = read_state(spark, location) | changes
+    state["serial"] = state.get("serial", 0) + 1
+    write_marker(spark, f"{location}.{state['serial'] % 2}", json.dumps(state))
+    return state
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

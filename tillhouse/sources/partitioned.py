@@ -10,7 +10,10 @@ from tillhouse.errors import LakeError
 from tillhouse.schemas import ddl
 from tillhouse.session import small_frame
 from tillhouse.sources.files import count_matches, exists, read_marker, write_marker
-from tillhouse.sources.tables import append, store
+from tillhouse.sources.tables import append, clear_partition, overwrite_partitions, store
+
+# The marker within a table's folder that lists the partitions being replaced.
+PENDING_LIST = "_pending/partitions"
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ class PartitionedTable:
 
     @property
     def _pending_list(self) -> str:
-        return f"{self.path}/_pending/partitions"
+        return f"{self.path}/{PENDING_LIST}"
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, self.partition_of.cast("int")).select(*self._layout)
@@ -115,18 +118,7 @@ class PartitionedTable:
     def _publish(self, contents: DataFrame, partitions: Collection[int]) -> None:
         written = Observation()
         observed = contents.observe(written, F.collect_set(self.partition).alias("partitions"))
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=self.partition)
-        # A dynamic overwrite skips a partition without new rows, which would keep its old ones.
+        overwrite_partitions(observed, self.path, self.partition)
         for emptied in set(partitions) - set(written.get["partitions"]):
-            self._clear(emptied)
-
-    def _clear(self, value: int) -> None:
-        """Overwrite one partition with no rows, which leaves no folder for it."""
-        if exists(self.spark, f"{self.path}/{self.partition}={value}"):
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = {value:d}) "
-                "SELECT * FROM {nothing}",
-                table=self.read(),
-                nothing=small_frame(self.spark, [], ddl(self.columns)),
-            )
+            if exists(self.spark, f"{self.path}/{self.partition}={emptied}"):
+                clear_partition(self.read(), {self.partition: emptied})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from tillhouse.session import union_all
+from tillhouse.session import small_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return frame if schema == frame.schema else spark.read.schema(schema).parquet(path)
 
 
-def store(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def store(frame: DataFrame, path: str, partition: str | list[str] | None = None) -> DataFrame:
     """Overwrite a table and return it as stored, so that later steps don't compute it again."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition)
@@ -61,6 +61,22 @@ def append(frame: DataFrame, path: str, partition: str | None = None) -> None:
     frame.write.options(**attempt).parquet(path, "append", partition)
 
 
+def overwrite_partitions(frame: DataFrame, path: str, partition: str | list[str]) -> None:
+    """Replace the contents of those partitions of a table for which the frame has rows."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=partition)
+
+
+def clear_partition(table: DataFrame, values: Mapping[str, int]) -> None:
+    """Overwrite one partition of a table, as read from its folder, with no rows."""
+    spark, named = table.sparkSession, ", ".join(f"{n} = {v:d}" for n, v in values.items())
+    spark.sql(
+        f"INSERT OVERWRITE {{table}} PARTITION ({named}) SELECT * FROM {{nothing}}",
+        table=table,
+        nothing=small_frame(spark, [], table.drop(*values).schema.toDDL()),
+    )
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The rows of several tables, counted in one job. Parquet files answer from their footers."""
     names = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())

@@ -1,37 +1,60 @@
 """Landing CSV exports and feed records in bronze, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.errors import LakeError
 from tillhouse.functions.numbers import total
-from tillhouse.lake.bronze import accepted_lines, rejected_lines
+from tillhouse.lake.bronze import accepted_lines, parse_once, rejected_lines
 from tillhouse.schemas import FEED
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.csv_files import export_name, read_lines
+from tillhouse.sources.files import exists
 from tillhouse.sources.partitioned import PartitionedTable
+from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.tables import store
 from tillhouse.streaming.watch import Watch
 
 
 def land_exports(
     spark: SparkSession, watch: Watch, bronze_path: str, quarantine_path: str
-) -> list[StreamingQuery]:
-    """Append arriving CSV lines to bronze or to the quarantine, with the name of their file.
+) -> StreamingQuery:
+    """Add arriving CSV lines to bronze or to the quarantine, with the name of their file.
 
-    Spark's file sink keeps a log of the files it has committed, which readers follow, so a batch
-    that is repeated after a stop is seen once.
+    Files are read once. Each micro-batch overwrites a folder of its own in both tables, so one that
+    is repeated after a stop is seen once.
     """
+
+    def land(delivery: DataFrame, batch_id: int) -> None:
+        session, folder = delivery.sparkSession, f"delivery={batch_id}"
+        with scratch_scope(session):
+            parsed = parse_once(delivery)
+            run_together(
+                session,
+                partial(store, accepted_lines(parsed, "file_name"), f"{bronze_path}/{folder}"),
+                partial(store, rejected_lines(parsed), f"{quarantine_path}/{folder}"),
+            )
+
+    if exists(spark, f"{bronze_path}/delivery=0") and not exists(spark, watch.checkpoint):
+        raise LakeError(f"A new checkpoint would overwrite what has landed in {bronze_path}")
     lines = read_lines(watch.reader(spark), watch.folder)
-    lines = lines.select(export_name(F.col("file_path")).alias("file_name"), "raw_text")
-    return [
-        watch.writer(accepted_lines(lines, "file_name"), "bronze").start(bronze_path, "parquet"),
-        watch.writer(rejected_lines(lines), "quarantine").start(quarantine_path, "parquet"),
-    ]
+    named = lines.select(export_name(F.col("file_path")).alias("file_name"), "raw_text")
+    return watch.for_each_delivery(named, land)
 
 
 def export_receipts(spark: SparkSession, bronze_path: str, quarantine_path: str) -> DataFrame:
     """Per landed file, its accepted and rejected lines and accepted units, counted as stored."""
-    accepted = spark.read.schema("file_name string, Quantity int").parquet(bronze_path)
-    rejected = spark.read.schema("file_name string, reason string").parquet(quarantine_path)
+
+    def landed(path: str, schema: str) -> DataFrame:
+        if not exists(spark, path):
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(path)
+
+    accepted = landed(bronze_path, "file_name string, Quantity int")
+    rejected = landed(quarantine_path, "file_name string, reason string")
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_name")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.schemas import FEED, ddl
 
@@ -35,17 +35,13 @@ class Watch:
         reader = self.reader(spark).schema(ddl(FEED)).option("recursiveFileLookup", True)
         return reader.parquet(self.folder)
 
-    def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """A stream writer with this trigger, and its own named part of the checkpoint."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}")
-        return writer.trigger(**trigger)
-
     def for_each_delivery(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start a stream, passing each micro-batch and its id to `apply`."""
-        return self.writer(stream, "feed").foreachBatch(apply).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/feed")
+        return writer.trigger(**trigger).foreachBatch(apply).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
