@@ -46,6 +46,8 @@ from tillhouse.streaming.watch import Watch, await_all
 
 log = logging.getLogger(__name__)
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 QUERY_PACKAGES = ["lake", "plans", "quality", "profiling", "reports", "incremental", "models"]
 
 _REQUIRED = {
@@ -74,6 +76,7 @@ _OPTIONAL = {
     "partitioned": {"action": "store_true", "help": "lay tables out to take incremental updates"},
     "allow_default": {"action": "store_true", "help": "permit resetting the default database"},
 }
+_SAVE_TO = "store the report as Parquet here instead of printing it; it is overwritten"
 _TABLE_LOCATIONS = ["bronze", "silver", "output", "save_to"]
 _LOCATIONS = [*_TABLE_LOCATIONS, "source", "gold", "checkpoint", "data"]
 
@@ -243,7 +246,7 @@ COMMANDS = [
 ]
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """The functions of (spark, data_dir) in the packages' `queries` modules."""
     modules = [import_module(f"tillhouse.{package}.queries") for package in QUERY_PACKAGES]
     return {
@@ -262,21 +265,36 @@ def build_parser() -> argparse.ArgumentParser:
         summary = command.__doc__
         options = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
         options.set_defaults(command=command)
-        options.add_argument("--save-to", help="store the report as Parquet instead of printing it")
+        options.add_argument("--save-to", help=_SAVE_TO)
         for name in list(inspect.signature(command).parameters)[1:]:
             if name in _REQUIRED:
                 options.add_argument(f"--{name}", required=True, help=_REQUIRED[name])
             elif name in _OPTIONAL:
                 options.add_argument(f"--{_dashed(name)}", **_OPTIONAL[name])
             else:
-                _add_query_choice(options, name)
+                _add_query_choice(options, name, named_queries())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in the current Spark session, or a new one; return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    return _execute(**vars(build_parser().parse_args(arguments)))
+
+
+def run_query(queries: Mapping[str, Query], arguments: Sequence[str] | None = None) -> int:
+    """Like `main`, for a program that offers some queries of its own."""
+
+    def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+        return queries[name](spark, data)
+
+    parser = argparse.ArgumentParser()
+    _add_query_choice(parser, "name", queries)
+    parser.add_argument("--data", required=True, help=_REQUIRED["data"])
+    parser.add_argument("--save-to", help=_SAVE_TO)
+    return _execute(query, **vars(parser.parse_args(arguments)))
+
+
+def _execute(command: Callable, **options: Any) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
@@ -307,8 +325,9 @@ def _all_ok(report: DataFrame) -> Verdict:
     return Verdict(report.where(report["status"] != "ok").isEmpty(), report)
 
 
-def _add_query_choice(options: argparse.ArgumentParser, argument: str) -> None:
-    queries = named_queries()
+def _add_query_choice(
+    options: argparse.ArgumentParser, argument: str, queries: Mapping[str, Query]
+) -> None:
     options.add_argument(argument, choices=queries, metavar="NAME", help="one of the queries below")
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in queries.items())
