@@ -64,7 +64,8 @@ def test_odd_sketches_estimate_high_similarities_closely():
 def test_links_are_confirmed_exactly_at_the_threshold(spark):
     rows = [(1, 20), (2, 17), (3, 14)]
     docs = docs_frame(spark, [(i, " ".join(map(str, range(size + 2)))) for i, size in rows])
-    assert_rows(near_duplicates(docs, STRICT), [(1, 20, 1, True), (2, 17, 1, False), (3, 14, 3, True)])
+    expected = [(1, 20, 1, True), (2, 17, 1, False), (3, 14, 3, True)]
+    assert_rows(near_duplicates(docs, STRICT), expected)
 
 
 @pytest.mark.parametrize("similarity, block_docs", [(STRICT, 1000), (STRICT, 4), (Similarity(), 9)])

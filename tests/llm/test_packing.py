@@ -77,7 +77,8 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     for piece in packed.collect():
         ids = ids_of(sequences[piece.sequence_id].tokens)[piece.offset :][: piece.length]
         assert ids == ids_of(piece.tokens)
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *each) for each in placed)
         offsets[piece.sequence_id] += range(piece.offset, piece.offset + piece.length)
     expected, library = Counter(), Tokenizer.from_file(path)
     for doc_id, text in rows:

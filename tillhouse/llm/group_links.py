@@ -2,9 +2,9 @@
 
 A task judges the pairs of one tile, skips those it has already connected, and reports only each
 member's root. A small group is one tile. A large one is cut into blocks, which all get the same
-randomly drawn anchor, so a group of close copies is settled in time linear in its size. Members that
-their block does not connect to the anchor are strays, and each block of strays then meets every
-other block. So every pair is judged or already connected, and nothing is capped.
+randomly drawn anchor, so a group of close copies is settled in time linear in its size. Members
+that their block does not connect to the anchor are strays, and each block of strays then meets
+every other block. So every pair is judged or already connected, and nothing is capped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -34,7 +34,8 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, judge: Judge) ->
     placed = lookup_join(members, _distinct_groups(members), ["group"], "inner")
     is_anchor = F.col("doc_id") == F.col("anchor")
     blocks = F.when(is_anchor, _below(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))
-    rooted = materialize(_judged(placed.withColumn("root", F.col("doc_id")), blocks, payloads, judge))
+    apart = placed.withColumn("root", F.col("doc_id"))
+    rooted = materialize(_judged(apart, blocks, payloads, judge))
 
     split = rooted.where(F.col("blocks") > 1)
     is_stray = F.col("root") != F.col("anchor")
@@ -66,7 +67,7 @@ def _stray_tiles(is_stray: Column) -> Column:
     blocks = F.col("blocks") + 1
     own = F.when(is_stray, _block(strays)).otherwise(strays + _block(blocks - strays))
     partners = _below(F.when(is_stray, blocks).otherwise(strays))
-    return F.transform(partners, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+    return F.transform(partners, lambda met: F.least(own, met) * blocks + F.greatest(own, met))
 
 
 def _block(blocks: Column) -> Column:

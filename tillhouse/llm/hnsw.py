@@ -30,7 +30,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
-        """Link each node to `links` of the `beam` nearest found, and let it collect as many more."""
+        """Link each node to `links` of the `beam` nearest found; it may collect as many more."""
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * links:
             sizes.append(sizes[-1] // links)
@@ -53,7 +53,7 @@ class Graph:
         return cls(_scaled(vectors), layers)
 
     def to_flat(self) -> tuple[np.ndarray, np.ndarray]:
-        """All neighbour slots, node by node from the bottom up, and each node's number of layers."""
+        """All neighbour slots, node by node from the bottom up, and each node's layer count."""
         nodes = np.concatenate([np.arange(len(layer)) for layer in self.layers])
         return np.vstack(self.layers)[nodes.argsort(kind="stable")].ravel(), np.bincount(nodes)
 

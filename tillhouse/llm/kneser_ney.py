@@ -86,7 +86,7 @@ class ClassModels:
     shared: _Table
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """P(w | h, class). Where the model holds nothing on w, the shared factor P(w) is left out."""
+        """P(w | h, class). If the model holds nothing on w, the shared factor P(w) is left out."""
         histories, words = pairs >> 32 & _WORD, pairs & _WORD
         lower = self.words[words] + self.word_rest * self.shared[words]
         return self.pairs[pairs] + self.pair_rest[histories] * lower

@@ -59,7 +59,7 @@ def _word_features(words: Words) -> dict[str, np.ndarray]:
     in_line = lines << 32 | indices
     pairs = lines << 32 | (in_line + np.roll(in_line, 1) * 0x9E3779B1) & 0xFFFFFFFF
     return {
-        "words": np.log(counts) / 5,
+        "brevity": 1 / np.sqrt(counts),
         "word_length": np.log(mean(sizes)) / 3,
         "short_words": mean((sizes <= _SHORT_WORD) & (letters > 0)),
         "upper_case_words": mean(pc.utf8_is_upper(distinct.cast(pa.string()))),

@@ -24,8 +24,7 @@ from tillhouse.llm.labels import join_to_texts
 from tillhouse.llm.odd_sketches import Similarity, estimated_similarity
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import Lookup, lookup_join
-from tillhouse.sources.scratch import materialize, scratch_dir, scratch_scope
-from tillhouse.sources.tables import store
+from tillhouse.sources.scratch import materialize, only_result
 
 BLOCK_DOCS = 1024
 
@@ -43,20 +42,8 @@ def near_duplicates(
     share an id are one document, linked through any of its texts. Other columns are ignored.
     A task holds about two blocks of `block_docs` at a time, which does not affect the result.
     """
-    result = scratch_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with scratch_scope(docs.sparkSession):
-        sketching = with_computed(texts, whole_text(), Similarity.sketch, similarity, _SKETCHED)
-        sketched = materialize(sketching.drop("text"))
-        sets, copies = _distinct_sets(sketched)
-        nearby = Lookup.of(connected_components(_plausible_links(sets, similarity, block_docs)))
-        links = _confirmed_links(texts, nearby, similarity, block_docs)
-        components = Lookup.of(connected_components(links.union(copies)).drop("component_size"))
-
-        sizes = sketched.select("doc_id", "n_shingles")
-        joined = lookup_join(sizes, components.named("doc_id", "component_id"), ["doc_id"])
-        named = joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        return store(named.withColumn("kept", F.equal_null("doc_id", "component_id")), result)
+    return only_result(docs.sparkSession, lambda: _components(texts, similarity, block_docs))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,6 +65,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return alone.union(survivors.select(f"{row}.*"))
 
 
+def _components(texts: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    sketching = with_computed(texts, whole_text(), Similarity.sketch, similarity, _SKETCHED)
+    sketched = materialize(sketching.drop("text"))
+    sets, copies = _distinct_sets(sketched)
+    nearby = Lookup.of(connected_components(_plausible_links(sets, similarity, block_docs)))
+    links = _confirmed_links(texts, nearby, similarity, block_docs)
+    components = Lookup.of(connected_components(links.union(copies)).drop("component_size"))
+
+    sizes = sketched.select("doc_id", "n_shingles")
+    joined = lookup_join(sizes, components.named("doc_id", "component_id"), ["doc_id"])
+    named = joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return named.withColumn("kept", F.equal_null("doc_id", "component_id"))
+
+
 def _distinct_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct set under its least doc_id, and the links from its other ids to that one."""
     worded = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))

@@ -21,7 +21,7 @@ from tillhouse.sources.scratch import materialize_measured
 # Given a shard's rows and vectors: a function from queries to the nodes worth scoring for each.
 Finder = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
-# Smaller collections still get up to this many shards, of at least that many rows, to build at once.
+# A small collection still gets up to this many shards of at least that many rows, to build at once.
 _PARALLEL_SHARDS, _SMALLEST_SHARD = 8, 1000
 _QUERIES_AT_ONCE = 256
 _SHARD = ["dimension", "shard"]
@@ -55,7 +55,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int, beam: int = 160, block_rows: int = 50_000
+    index: DataFrame, queries: DataFrame, count: int, beam: int = 192, block_rows: int = 50_000
 ) -> DataFrame:
     """The `count` nearest found for each query: query_id, rank from 1, vec_id and score.
 

@@ -20,6 +20,9 @@ from tillhouse.llm.line_features import describe_lines
 
 FEATURES = describe_lines(pa.array(["A line."])).features.shape[1]
 
+# Neighbours' weights are held back this much more, so that a line without any is still judged well.
+_NEIGHBOUR_PENALTY = 10
+
 
 @dataclass(frozen=True)
 class LineCrf:
@@ -53,7 +56,7 @@ def fit_quality(
     labels: DataFrame,
     max_docs: int = 8000,
     max_lines: int = 400,
-    penalty: float = 0.1,
+    penalty: float = 0.01,
 ) -> LineCrf:
     """Fit the CRF to `labels` of doc_id and label, where 1 marks a good document.
 
@@ -76,9 +79,12 @@ def fit_quality(
     offsets = ragged.offsets_of(lists.value_lengths().to_numpy() // FEATURES)
     good = np.repeat(rows["label"].to_numpy(), np.diff(offsets))
 
+    by_role = np.tile([_NEIGHBOUR_PENALTY, 1, _NEIGHBOUR_PENALTY], FEATURES)
+    penalties = penalty * np.append(by_role, [1, 1])
+
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = negative_log_likelihood(parameters, features, offsets, good)
-        return value + penalty * parameters @ parameters / 2, gradient + penalty * parameters
+        return value + penalties @ parameters**2 / 2, gradient + penalties * parameters
 
     return LineCrf.of(minimise(loss, 3 * FEATURES + 2))
 

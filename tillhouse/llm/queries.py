@@ -41,7 +41,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of those found by pattern, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the pattern matches, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -73,8 +73,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
-    checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

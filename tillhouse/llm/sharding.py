@@ -35,7 +35,7 @@ class Level(NamedTuple):
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Store the rows of `assign_shards` as one Parquet file per shard, and return them as stored."""
+    """Store the rows of `assign_shards` as one Parquet file per shard; return them as stored."""
     return store(assign_shards(docs, max_bytes).repartition("shard_id"), path, "shard_id")
 
 
@@ -123,10 +123,10 @@ def _paged(rows: DataFrame, max_bytes: int) -> DataFrame:
     source, half = unused_name(rows, "_source"), max_bytes // 2
     so_far = Window.partitionBy("shard_id", source).orderBy("n_bytes")
     before = F.sum("n_bytes").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    # Rows that start within one half of the limit share a page, and longer ones than that get theirs.
+    # Rows that start within one half of the limit share a page; longer rows get their own.
     page = F.floor(F.zeroifnull(before) / half) + (F.col("n_bytes") > half).cast("int")
-    paged = F.concat_ws("-", "shard_id", source, page)
-    return rows.withColumn(source, F.spark_partition_id()).withColumn("shard_id", paged).drop(source)
+    sourced = rows.withColumn(source, F.spark_partition_id())
+    return sourced.withColumn("shard_id", F.concat_ws("-", "shard_id", source, page)).drop(source)
 
 
 def _prefix(hashed: Column, depth: Column | int) -> Column:
