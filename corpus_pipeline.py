@@ -1,13 +1,18 @@
 """From raw documents to packed training sequences.
 
+    python corpus_pipeline.py run --data FOLDER --save-to TABLE
+
 Each stage takes what the one before it kept. All but the last return the columns they were given,
 whatever other names those have, and an empty table passes through empty. The two classifiers learn
 from the labelled documents of the data folder, so what earlier stages drop does not change them.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cli import run_query
 from tillhouse.llm import queries
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import pack_documents
@@ -78,3 +83,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 def _unboxed(scored: DataFrame, stays: Column) -> DataFrame:
     return scored.where(stays).select("row.*")
+
+
+if __name__ == "__main__":
+    sys.exit(run_query({"run": run}))
