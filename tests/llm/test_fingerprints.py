@@ -24,8 +24,8 @@ def test_the_recovered_digests_are_those_of_the_changed_lines(spark):
     for seed, sizes in enumerate(cases):
         shared, gone, new = (prose(n, 3 * seed + part).splitlines() for part, n in enumerate(sizes))
         rows.append(("\n".join(shared + gone + gone), "\n\n".join(new + shared), gone, new))
-    texts = small_frame(spark, rows, "old string, new string, gone array<string>, come array<string>")
-    compared = texts.select(
+    schema = "old string, new string, gone array<string>, come array<string>"
+    compared = small_frame(spark, rows, schema).select(
         compare(fingerprint(F.col("old")), fingerprint(F.col("new"))),
         *[F.sort_array(F.transform(lines, digest)) for lines in ("gone", "come")],
     )
