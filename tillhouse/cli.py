@@ -11,6 +11,7 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from importlib import import_module
 from itertools import permutations
 from typing import Any
@@ -18,11 +19,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import SPARK_ERRORS, JobError, cause_of
+from tillhouse.incremental.surrogates import load_keyed_star
+from tillhouse.lake.compaction import TARGET_BYTES, compact_table
 from tillhouse.lake.marts import MARTS
+from tillhouse.lake.sheets import ingest_workbooks
 from tillhouse.lake.star import STAR
-from tillhouse.lake.storage import read_gold, read_layers
+from tillhouse.lake.storage import read_finished, read_gold, read_layers
 from tillhouse.plans import explore as exploration
-from tillhouse.plans.lake import Lake, build_star, quarantine_of, run_lake
+from tillhouse.plans.erasure import erase_inactive_customers
+from tillhouse.plans.lake import Lake, build_star, quarantine_of, run_lake, table_sizes
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.publish import export_marts, publish_marts
 from tillhouse.plans.refresh import REFRESHED_TABLES, refresh_lake
@@ -40,6 +45,7 @@ from tillhouse.sources.files import absolute
 from tillhouse.sources.jdbc import URL_VARIABLE, Warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_parquet, store
+from tillhouse.sources.workbooks import workbook_files
 from tillhouse.streaming import landing, monitors
 from tillhouse.streaming.layers import follow_feed
 from tillhouse.streaming.watch import Watch, await_all
@@ -73,6 +79,8 @@ _OPTIONAL = {
     "target": {"default": "quantity", "help": "the column to correlate the others with"},
     "columns": {"nargs": "+", "help": "the columns to fill; by default all"},
     "interval": {"help": "such as '5 minutes'; without it the job ends when no file is left"},
+    "file_bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of file to aim at"},
+    "cutoff": {"type": datetime.fromisoformat, "required": True, "help": "a date or time in UTC"},
     "partitioned": {"action": "store_true", "help": "lay tables out to take incremental updates"},
     "allow_default": {"action": "store_true", "help": "permit resetting the default database"},
 }
@@ -125,6 +133,29 @@ def refresh(spark: SparkSession, source: str, silver: str, gold: str) -> Verdict
     return refresh_lake(read_parquet(spark, source), silver, gold)
 
 
+def compact(spark: SparkSession, source: str, file_bytes: int) -> DataFrame:
+    """Merge a Parquet table's small files in place, folder by folder."""
+    return compact_table(spark, source, file_bytes)
+
+
+def erase(
+    spark: SparkSession, bronze: str, silver: str, gold: str, partitioned: bool, cutoff: datetime
+) -> DataFrame:
+    """Remove from every layer the ids of the customers last seen before a cutoff."""
+    return erase_inactive_customers(spark, Lake(bronze, silver, gold, partitioned), cutoff)
+
+
+def key_star(spark: SparkSession, silver: str, gold: str) -> DataFrame:
+    """Load a separate star whose customer and product versions have lasting surrogate keys."""
+    fact = load_keyed_star(read_finished(spark, {"silver": silver})["silver"], gold)
+    return table_sizes({"fact_sales": fact})
+
+
+def workbooks(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Read a folder of .xlsx workbooks into one table, and list the files and sheets set aside."""
+    return ingest_workbooks(workbook_files(spark, source), output).skipped
+
+
 def nightly(
     spark: SparkSession,
     bronze: str,
@@ -236,11 +267,11 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 
 COMMANDS = [
-    *(lake, rebuild, repair, refresh),
+    *(lake, rebuild, repair, refresh, compact, erase, key_star),
     *(verify, verify_star, verify_columns, verify_headers),
     *(nightly, load, check, extract),
     *(publish, export, inventory, describe, reset),
-    *(explore, fill),
+    *(workbooks, explore, fill),
     *(land_exports, land_feed, follow, monitor),
     query,
 ]

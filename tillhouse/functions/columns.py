@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from tillhouse.functions.numbers import nan_to_null
+from tillhouse.functions.numbers import nan_to_null, total
 
 _FLOATS = (FloatType, DoubleType)
 
@@ -60,6 +60,11 @@ def stack(values: Mapping[str, Column], label: str, value: str, value_type: str)
     return F.inline(F.array(*entries).cast(f"array<struct<{label}:string,{value}:{value_type}>>"))
 
 
+def checksum(frame: DataFrame) -> Column:
+    """A sum of row hashes, which row order does not affect."""
+    return total(F.xxhash64(*map(column, frame.columns)).cast("decimal(28,0)")).cast("string")
+
+
 def count_up_to(value: Column, cuts: Sequence) -> Column:
     """How many of one or more ascending cuts are at most the value, found by binary search."""
     listed = F.lit(list(cuts))

@@ -1,11 +1,12 @@
 """Incremental jobs on a data folder: a table is stored in scratch space and then updated."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental import dimensions
+from tillhouse.incremental import dimensions, surrogates
 from tillhouse.incremental.fact import refresh_fact
 from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import ChangeLog, merge_feed
@@ -19,7 +20,8 @@ from tillhouse.lake.storage import (
     store_gold,
     store_silver,
 )
-from tillhouse.sources.scratch import scratch_dir
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize, scratch_dir
 from tillhouse.sources.tables import read_table, store
 
 # The nightly load that follows the export of the folder's invoice lines.
@@ -67,3 +69,15 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'gold')}/current_customers"
     dimensions.store_current_customers(read_table(spark, data_dir, "past_dim_customer"), path)
     return dimensions.upsert_customers(silver_of(spark, data_dir), path)
+
+
+def star_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current sale with its own customer and product version, keyed after the past ones."""
+    gold = scratch_dir(spark, "gold")
+    seeds = [
+        partial(dimension.add, read_table(spark, data_dir, f"past_{dimension.name}"))
+        for dimension in surrogates.keyed_dimensions(spark, gold)
+    ]
+    silver, *_ = run_together(spark, partial(materialize, silver_of(spark, data_dir)), *seeds)
+    surrogates.load_keyed_star(silver, gold)
+    return surrogates.described_sales(spark, gold)

@@ -57,3 +57,11 @@ SELECT id AS CustomerID, coalesce(latest, previous_country) AS Country, previous
             ELSE 'unchanged' END AS merge_status
 FROM earlier FULL JOIN later USING (id)
 """
+
+# The order of surrogate keys is open, so this states the keyed star's sales without them.
+DESCRIBED_SALES = f"""
+SELECT invoice_id, stock_code, date_id, quantity, total_amount, customer_id, Country AS country,
+       Description AS description, unit_price
+FROM (SELECT {lake.FACT_COLUMNS}, Country, Description FROM ({lake.SILVER}))
+WHERE date_id IS NOT NULL
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake.inputs import silver_of
+from tillhouse.lake.sheets import ingest_workbooks
 from tillhouse.lake.storage import store_gold_table, store_silver
 from tillhouse.sources.scratch import scratch_dir
 from tillhouse.sources.tables import read_table
@@ -52,3 +53,9 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = store_gold_table(silver_of(spark, data_dir), scratch_dir(spark, "gold"), name)
     return stored.drop("created_date")
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of every sheet of invoice lines in the analysts' workbooks."""
+    files = read_table(spark, data_dir, "sheet_workbooks")
+    return ingest_workbooks(files, scratch_dir(spark, "sheets")).rows

@@ -48,8 +48,8 @@ def dim_invoice(silver: DataFrame) -> DataFrame:
     return invoices.withColumn("invoice_type", invoice_type(F.col("invoice_id")))
 
 
-def fact_sales(silver: DataFrame) -> DataFrame:
-    """The silver lines that have a time, keyed to the four dimensions.
+def fact_sales(silver: DataFrame, *keep: str) -> DataFrame:
+    """The silver lines that have a time, keyed to the four dimensions, and any columns to `keep`.
 
     The date key is computed from the time by the rule that made the dimension, so the fact needs
     no join and no shuffle, and a dimension with repeated keys can never multiply it.
@@ -62,6 +62,7 @@ def fact_sales(silver: DataFrame) -> DataFrame:
         F.col("Quantity").alias("quantity"),
         F.col("UnitPrice").alias("unit_price"),
         F.col("TotalAmount").alias("total_amount"),
+        *keep,
     )
 
 

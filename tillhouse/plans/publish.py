@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import JobError
+from tillhouse.functions.columns import checksum
 from tillhouse.functions.invoices import HIGH_VALUE_SPEND, MEDIUM_VALUE_SPEND, spend_segment_sql
 from tillhouse.functions.numbers import total
 from tillhouse.schemas import AMOUNT_COLUMNS
@@ -51,20 +52,15 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: st
 
 def _export(name: str, mart: DataFrame, path: str) -> tuple:
     written = Observation()
-    write_csv(mart.observe(written, _checksum(mart).alias("checksum")), path)
+    write_csv(mart.observe(written, checksum(mart).alias("checksum")), path)
     figures = read_csv(mart.sparkSession, path, mart.schema).agg(
-        _checksum(mart),
+        checksum(mart),
         F.count("*"),
         F.count_distinct("Country"),
         F.count_if(F.isnull("Country")),
         total(AMOUNT_COLUMNS[name]),
     )
-    checksum, *controls = figures.collect()[0]
-    if checksum != written.get["checksum"]:
+    read_back, *controls = figures.collect()[0]
+    if read_back != written.get["checksum"]:
         raise JobError(f"The files in {path} do not read back as {name}")
     return (name, *controls)
-
-
-def _checksum(frame: DataFrame) -> Column:
-    """A sum of row hashes, which row order does not affect."""
-    return total(F.xxhash64(*frame.columns).cast("decimal(28,0)")).cast("string")

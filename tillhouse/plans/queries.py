@@ -1,12 +1,14 @@
 """The multi-step jobs, run on the tables of a data folder with their outputs in scratch space."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake.inputs import past_star, silver_of
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.star import STAR
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.explore import explore
 from tillhouse.plans.lake import Lake, build_layers, build_star
 from tillhouse.plans.nightly import run_nightly
@@ -16,7 +18,9 @@ from tillhouse.plans.warehouse import load_star
 from tillhouse.sources.catalog import inventory, register_tables, scratch_database
 from tillhouse.sources.jdbc import open_warehouse
 from tillhouse.sources.scratch import materialize, scratch_dir
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import read_table, store, table_path
+
+RETENTION_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,14 @@ def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited_refresh(read_table(spark, data_dir, "invoice_feed"), lake.silver, lake.gold)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, then erase from all its tables the customers last seen before 2024."""
+    lake = Lake.under(scratch_dir(spark, "lake"))
+    store(read_table(spark, data_dir, "invoice_lines"), lake.bronze)
+    build_layers(spark, lake, with_marts=True)
+    return erase_inactive_customers(spark, lake, RETENTION_CUTOFF)
+
+
 def publish_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both marts to the catalog and read the customers' spend segments from its view."""
     with scratch_database(spark) as database:

@@ -3,7 +3,7 @@
 from tillhouse.incremental.sql import SILVER_UPSERT
 from tillhouse.lake import sql as lake
 from tillhouse.profiling import sql as profiling
-from tillhouse.schemas import AMOUNT_COLUMNS, ROW_KEYS
+from tillhouse.schemas import AMOUNT_COLUMNS, BRONZE, ROW_KEYS, STORED_TABLES
 
 STORED_TABLES = f"""
 SELECT 'silver' AS table_name, count(*) AS row_count,
@@ -119,3 +119,28 @@ LAKE_REFRESH = f"""
 WITH built AS MATERIALIZED ({lake.SILVER}), merged AS MATERIALIZED ({SILVER_UPSERT})
 {" UNION ALL ".join(map(_table_changes, ROW_KEYS))}
 """
+
+
+def _erasure_sizes(name: str) -> str:
+    ids = [each for each in STORED_TABLES.get(name, BRONZE) if each.lower().startswith("customer")]
+    sizes = f"count(*) AS n, {f'count(DISTINCT {ids[0]})' if ids else 'NULL::BIGINT'} AS customers"
+    old, new = (
+        f"FROM {bronze}" if name == "bronze" else _rebuilt(name, silver)
+        for bronze, silver in (("invoice_lines", "built"), ("erased", "rebuilt"))
+    )
+    return f"""
+    SELECT '{name}' AS table_name, a.n AS rows_before, b.n AS rows_after,
+           a.customers AS customers_before, b.customers AS customers_after
+    FROM (SELECT {sizes} FROM ({old})) a, (SELECT {sizes} FROM ({new})) b"""
+
+
+CUSTOMER_ERASURE = f"""
+WITH erased AS MATERIALIZED (
+    SELECT * REPLACE (
+        CASE WHEN max({lake.TIME}) OVER (PARTITION BY customerid) < TIMESTAMP '2024-01-01'
+             THEN NULL ELSE customerid END AS customerid)
+    FROM invoice_lines),
+built AS MATERIALIZED ({lake.SILVER}),
+rebuilt AS MATERIALIZED ({lake.SILVER.replace("invoice_lines", "erased")})
+{" UNION ALL ".join(map(_erasure_sizes, ["bronze", *STORED_TABLES]))}
+"""

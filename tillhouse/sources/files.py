@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,21 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(path) or [])
 
 
+class Listing(NamedTuple):
+    """The names of a folder's own folders, and of its files with their sizes."""
+
+    folders: list[str]
+    files: dict[str, int]
+
+
+def list_folder(spark: SparkSession, location: str) -> Listing:
+    """What lies directly in a folder."""
+    system, path = _resolve(spark, location)
+    entries = {entry.getPath().getName(): entry for entry in system.listStatus(path)}
+    files = {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
+    return Listing([name for name in entries if name not in files], files)
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Create or replace a short text file."""
     system, path = _resolve(spark, location)
