@@ -3,7 +3,7 @@
 from tillhouse.incremental.sql import SILVER_UPSERT
 from tillhouse.lake import sql as lake
 from tillhouse.profiling import sql as profiling
-from tillhouse.schemas import AMOUNT_COLUMNS, BRONZE, ROW_KEYS, STORED_TABLES
+from tillhouse.schemas import AMOUNT_COLUMNS, ROW_KEYS
 
 STORED_TABLES = f"""
 SELECT 'silver' AS table_name, count(*) AS row_count,
@@ -122,8 +122,10 @@ WITH built AS MATERIALIZED ({lake.SILVER}), merged AS MATERIALIZED ({SILVER_UPSE
 
 
 def _erasure_sizes(name: str) -> str:
-    ids = [each for each in STORED_TABLES.get(name, BRONZE) if each.lower().startswith("customer")]
-    sizes = f"count(*) AS n, {f'count(DISTINCT {ids[0]})' if ids else 'NULL::BIGINT'} AS customers"
+    key = "customer_id" if name == "fact_sales" else "CustomerID"
+    anonymous = name in ("dim_product", "dim_date", "dim_invoice", "sales_summary")
+    customers = "NULL::BIGINT" if anonymous else f"count(DISTINCT {key})"
+    sizes = f"count(*) AS n, {customers} AS customers"
     old, new = (
         f"FROM {bronze}" if name == "bronze" else _rebuilt(name, silver)
         for bronze, silver in (("invoice_lines", "built"), ("erased", "rebuilt"))
@@ -142,5 +144,5 @@ WITH erased AS MATERIALIZED (
     FROM invoice_lines),
 built AS MATERIALIZED ({lake.SILVER}),
 rebuilt AS MATERIALIZED ({lake.SILVER.replace("invoice_lines", "erased")})
-{" UNION ALL ".join(map(_erasure_sizes, ["bronze", *STORED_TABLES]))}
+{" UNION ALL ".join(map(_erasure_sizes, ["bronze", *ROW_KEYS]))}
 """
