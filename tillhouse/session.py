@@ -1,9 +1,11 @@
 """Starting a session, and small conveniences around a running one."""
 
+import os
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,6 +32,16 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     )
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the application found it.
+
+    That suffices for a local session or a shared file system; other clusters need `--py-files`.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 
