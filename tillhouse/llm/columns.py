@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import expose_library
+
 Model = TypeVar("Model")
 
 # Bytes of text, or list elements, that a worker turns into working arrays at a time.
@@ -49,6 +51,7 @@ def with_computed(
     The model is broadcast, so its size must not depend on the data. Only `source` goes to Python,
     and nothing is shuffled. The new columns replace any of the same names.
     """
+    expose_library(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

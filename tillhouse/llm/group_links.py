@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.session import expose_library
 from tillhouse.sources.scratch import materialize
 
 # Given a tile's payload columns: a function from one member and some others to those it links to.
@@ -31,6 +32,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, judge: Judge) ->
     `members` has group, doc_id, and as `weight` the share of a block that the member takes up.
     `payloads` has doc_id, and then the columns that `judge` takes.
     """
+    expose_library(members.sparkSession)
     placed = lookup_join(members, _distinct_groups(members), ["group"], "inner")
     is_anchor = F.col("doc_id") == F.col("anchor")
     blocks = F.when(is_anchor, _below(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import ragged
 from tillhouse.llm.hnsw import Graph
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import expose_library
 from tillhouse.sources.scratch import materialize_measured
 
 # Given a shard's rows and vectors: a function from queries to the nodes worth scoring for each.
@@ -44,6 +45,7 @@ def build_index(
     """
     if links < 2:
         raise ValueError("links must be at least 2")
+    expose_library(embeddings.sparkSession)
     vectors, count = _usable(embeddings)
     shards = max(math.ceil(count / shard_rows), min(count // _SMALLEST_SHARD, _PARALLEL_SHARDS), 1)
 
@@ -131,6 +133,7 @@ def _shard_nodes(rows: pa.Table, links: int, beam: int) -> pa.Table:
 def _search(
     index: DataFrame, queries: DataFrame, count: int, block_rows: int, finder: Finder
 ) -> DataFrame:
+    expose_library(index.sparkSession)
     asked, query_count = _usable(queries)
     blocks = max(math.ceil(query_count / block_rows), 1)
     shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
