@@ -61,3 +61,10 @@ def test_versions_are_compared_by_id(spark):
     compared = compare_versions(old, new).select("doc_id", "likeness")
     assert_rows(compared, [(1, 1.0), (2, 0.0), (4, 0.5), (5, 1.0)])
     assert compare_versions(old, fingerprint_documents(docs_frame(spark, []))).isEmpty()
+
+
+def test_versions_in_one_row_are_compared(spark):
+    docs = with_clashes(docs_frame(spark, ODD_DOCS[:4]), "_own", "near_draft")
+    compared = compare_texts(docs.withColumn("draft", F.lit("One\nTwo")), {"draft": "draft"})
+    assert in_order(compared, "near_draft") == [0, 0, 0, 0.5]
+    assert set(in_order(compared, "_own")) == {"clash"}

@@ -55,7 +55,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     pieces = pack(spark, docs, folder).where("doc_id = 14").orderBy("start").collect()
     *ids, end = np.frombuffer(b"".join(piece.tokens for piece in pieces), "<u4").tolist()
     packed = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).decode(ids)
-    assert (packed, end) == (leak.replace("password=hunter2hunter2", "[REDACTED]"), 1)
+    assert (packed, end) == (leak.replace("hunter2hunter2", "[REDACTED]"), 1)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -8,12 +8,12 @@ the difference?", 2011). If peeling gets stuck, it is tried again with larger sk
 A sketch lists only its non-empty cells, so work follows the paragraphs and not the table's size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import whole_text, with_fields
+from tillhouse.llm.columns import unused_name, whole_text, with_fields
 
 # The cells per hash function of a stored sketch, which resolves about 20 differing paragraphs.
 WIDTH = 12
@@ -43,6 +43,23 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     return with_fields(before.join(after, "doc_id"), changes).drop("old", "new")
 
 
+def compare_texts(docs: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    """Compare each `text` with other versions in its own row, given as names and their columns.
+
+    Adds the text's `fingerprint` as a string, and per version `<name>_fingerprint` and the likeness
+    `near_<name>`. Null texts are empty. All rows stay, and columns of other names.
+    """
+    own = unused_name(docs, "_own")
+    other = {name: unused_name(docs, f"_of_{name}") for name in versions}
+    texts = {own: whole_text()} | {other[name]: F.col(text) for name, text in versions.items()}
+    results = {"fingerprint": sketch_text(F.col(own))}
+    for name, held in other.items():
+        results[f"{name}_fingerprint"] = sketch_text(F.col(held))
+        results[f"near_{name}"] = compare(F.col(own), F.col(held))["likeness"]
+    printed = docs.withColumns({held: fingerprint(text) for held, text in texts.items()})
+    return printed.withColumns(results).drop(*texts)
+
+
 def paragraphs(text: Column) -> Column:
     """A text's paragraphs, in order. A null or empty text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
