@@ -195,6 +195,16 @@ def test_marts_older_than_a_rebuilt_silver_fail_verification_and_are_rebuilt(spa
     assert_like_a_rebuild(spark, lake.silver, lake.gold, names)
 
 
+@pytest.mark.parametrize("silver, reason", [("silver", "not stored in"), ("silvre", "no silver")])
+def test_a_refresh_of_the_wrong_silver_leaves_the_lake_valid(spark, tmp_path, silver, reason):
+    lake = Lake.under(str(tmp_path))
+    store(lines_frame(spark, LINES), lake.bronze)
+    build_layers(spark, lake, with_marts=True)
+    with pytest.raises(LakeError, match=reason):
+        refresh_lake(feed_frame(spark, RECORDS), str(tmp_path / silver), lake.gold)
+    assert verify_lake(spark, lake.silver, lake.gold).ready
+
+
 def test_a_refresh_fails_if_a_table_has_lost_rows(spark, tmp_path):
     lake = Lake.under(str(tmp_path), partitioned=True)
     store(lines_frame(spark, LINES), lake.bronze)

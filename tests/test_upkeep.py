@@ -65,7 +65,7 @@ def test_erasure_leaves_no_file_with_an_expired_id_even_after_a_stop(spark, tmp_
         line(invoicedate="01/01/2024 00:00"),
         line(stockcode="B", customerid=8, invoicedate=None),
     ]
-    store(lines_frame(spark, lines), lake.bronze)
+    store(lines_frame(spark, lines), f"{lake.bronze}/delivery=0")
     build_layers(spark, lake, with_marts=True)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Rewrite, "_publish", lose_folder_and_stop)
@@ -73,7 +73,8 @@ def test_erasure_leaves_no_file_with_an_expired_id_even_after_a_stop(spark, tmp_
     report = erase_inactive_customers(spark, lake, utc(2024, 1, 1))
 
     assert_rows(report.where("table_name = 'silver'"), [("silver", 2, 2, 2, 2)])
-    assert_rows(spark.read.parquet(lake.bronze).select("customerid"), [(None,), (7,), (8,)])
+    bronze = spark.read.parquet(f"{lake.bronze}/delivery=0")
+    assert_rows(bronze.select("customerid"), [(None,), (7,), (8,)])
     assert_rows(spark.read.parquet(lake.silver).select("CustomerID", "Quantity"), [(7, 2), (8, 2)])
     files = [file for file in tmp_path.rglob("*.parquet") if file.is_file()]
     assert files and not any(expired.to_bytes(8, "little") in file.read_bytes() for file in files)

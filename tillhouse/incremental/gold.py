@@ -6,15 +6,16 @@ repeated without harm. A table that cannot catch up from the log, as after a reb
 built anew.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import LakeError
 from tillhouse.incremental.dimensions import append_new_rows
-from tillhouse.incremental.silver import ChangeLog
+from tillhouse.incremental.silver import ChangeLog, merge_feed
 from tillhouse.lake import marts
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
 from tillhouse.lake.storage import (
@@ -23,12 +24,14 @@ from tillhouse.lake.storage import (
     SUMMARIES,
     monthly_fact,
     monthly_sales_summary,
+    monthly_silver,
     set_unfinished,
     store_gold_table,
 )
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.schemas import FOREIGN_KEYS
 from tillhouse.session import run_together
+from tillhouse.sources.files import exists
 from tillhouse.sources.scratch import materialize, materialize_if_any, scratch_scope
 from tillhouse.sources.tables import read_parquet, store
 
@@ -36,6 +39,20 @@ _UNDATED = {0}
 _CUSTOMER_MARTS = {"customer_metrics", "customer_segments"}
 
 
+def merge_into_lake(
+    feed: DataFrame, silver_path: str, gold_path: str, names: Collection[str]
+) -> None:
+    """Merge a delivery into silver and refresh the named gold tables, unfinished until then."""
+    spark, silver = feed.sparkSession, monthly_silver(feed.sparkSession, silver_path)
+    if not silver.is_present() and any(exists(spark, f"{gold_path}/{name}") for name in names):
+        raise LakeError(f"There is no silver at {silver_path}, and {gold_path} would be emptied")
+    # A silver that cannot take merges is refused here, before anything is marked.
+    silver.index()
+    mark_unfinished(spark, gold_path, names)
+    merge_feed(feed, silver_path)
+    refresh_gold(spark, silver_path, gold_path, names)
+
+
 def refresh_gold(
     spark: SparkSession, silver_path: str, gold_path: str, names: Iterable[str]
 ) -> None:

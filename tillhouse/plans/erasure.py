@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SPARK_ERRORS, LakeError
 from tillhouse.functions.times import invoice_time
-from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.silver import ChangeLog
 from tillhouse.lake.star import load_time
-from tillhouse.lake.storage import read_stored
+from tillhouse.lake.storage import SUMMARIES, read_stored, store_gold
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.plans.lake import Lake, build_layers
 from tillhouse.schemas import STORED_TABLES
 from tillhouse.session import run_together, small_frame, union_all
 from tillhouse.sources.files import exists
-from tillhouse.sources.rewrites import Rewrite
+from tillhouse.sources.rewrites import Rewrite, partition_columns
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import store
 
@@ -42,12 +41,13 @@ def erase_inactive_customers(spark: SparkSession, lake: Lake, cutoff: datetime)
 
     bronze = spark.read.parquet(lake.bronze)
     if not _customers(bronze, cutoff).where("expired").isEmpty():
+        folders = partition_columns(spark, lake.bronze)
         with scratch_scope(spark):
-            store(_without_expired(bronze, cutoff), rewrite.aside)
+            store(_without_expired(bronze, cutoff), rewrite.aside, folders)
         rewrite.commit()
     tables = build_layers(spark, lake, with_marts=True)
-    if exists(spark, f"{lake.gold}/customer_segments"):
-        refresh_gold(spark, lake.silver, lake.gold, ["customer_segments"])
+    extras = [name for name in SUMMARIES.keys() - tables if exists(spark, f"{lake.gold}/{name}")]
+    tables |= store_gold(tables["silver"], lake.gold, extras, partitioned=True)
 
     _prove_erased({"bronze": spark.read.parquet(lake.bronze), **tables}, cutoff)
     report = [

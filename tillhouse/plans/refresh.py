@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LakeError
 from tillhouse.functions.numbers import total
-from tillhouse.incremental.gold import mark_unfinished, refresh_gold
-from tillhouse.incremental.silver import merge_feed
+from tillhouse.incremental.gold import mark_unfinished, merge_into_lake
 from tillhouse.lake.marts import MARTS
 from tillhouse.lake.storage import read_layers
 from tillhouse.quality.keys import referential_integrity
@@ -31,10 +30,7 @@ def refresh_lake(feed: DataFrame, silver_path: str, gold_path: str) -> Verdict:
     Until a run has ended with all tables agreeing, the lake can be neither verified nor loaded.
     """
     spark = feed.sparkSession
-    mark_unfinished(spark, gold_path, REFRESHED_TABLES)
-    merge_feed(feed, silver_path)
-    refresh_gold(spark, silver_path, gold_path, REFRESHED_TABLES)
-
+    merge_into_lake(feed, silver_path, gold_path, REFRESHED_TABLES)
     tables = read_layers(spark, silver_path, gold_path)
     silver, fact, summary = (tables[name] for name in ("silver", "fact_sales", "sales_summary"))
     months, keyed, adds_up = run_together(
@@ -62,7 +58,7 @@ def audited_refresh(feed: DataFrame, silver_path: str, gold_path: str) -> DataFr
         if not refresh_lake(feed, silver_path, gold_path).ready:
             raise LakeError(f"The tables of {gold_path} disagree with silver after the refresh")
         after = _keyed_rows(read_layers(spark, silver_path, gold_path), after=True)
-        per_key = (before.union(after).groupBy("table_name", "key")).agg(
+        per_key = before.union(after).groupBy("table_name", "key").agg(
             F.count_if(~F.col("after")).alias("old"),
             F.count_if("after").alias("new"),
             F.sum("amount").alias("amount"),

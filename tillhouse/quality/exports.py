@@ -23,7 +23,8 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     first = F.min_by(text, F.when(text != "", F.col("line_no"))).alias("header")
     headers = Lookup.of(lines.groupBy("file_name").agg(first).withColumn("names", _fields(header)))
     is_data = (text != "") & (text != header)
-    counted = (lookup_join(lines, headers, ["file_name"]).groupBy("file_name", "names")).agg(
+    headed = lookup_join(lines, headers, ["file_name"])
+    counted = headed.groupBy("file_name", "names").agg(
         F.greatest(F.count_if(text == header) - 1, F.lit(0)).alias("repeated_headers"),
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & (F.size(_fields(text)) != F.size(names))).alias("ragged_lines"),

@@ -94,14 +94,17 @@ class BlockTable:
 
     def read_blocks(self, blocks: Collection[Sequence]) -> DataFrame:
         """The rows of some blocks, each given by its partition and number. No other is listed."""
-        return self._read([f"{self.path}/{self.partition}={b[0]}/{BLOCK}={b[1]}" for b in blocks])
+        return self._read(list(map(self._folder_of, blocks)))
+
+    def is_present(self) -> bool:
+        """Whether the table was built in full, or begun by changes."""
+        return any(exists(self.spark, f"{self.path}/{name}") for name in ("_SUCCESS", "_blocks"))
 
     def index(self) -> BlockIndex:
         """The blocks' key ranges. They are surveyed on first use, and kept up by every change."""
         state = read_state(self.spark, self._state)
         if not state:
-            if count_matches(self.spark, f"{self.path}/{{*.parquet,{self.partition}=*/*.parquet}}"):
-                raise LakeError(f"{self.path} is not stored in blocks; rebuild it as partitioned")
+            self._check_layout()
             state = update_state(self.spark, self._state, blocks=self._survey(self.read()))
         return BlockIndex(self.key[0], [Block(*block) for block in state["blocks"]])
 
@@ -150,6 +153,15 @@ class BlockTable:
     def _pending(self) -> str:
         return f"{self.path}/_blocks/pending"
 
+    def _folder_of(self, block: Sequence) -> str:
+        return f"{self.path}/{self.partition}={block[0]}/{BLOCK}={block[1]}"
+
+    def _check_layout(self) -> None:
+        if exists(self.spark, f"{self.path}/_temporary"):
+            raise LakeError(f"The build of {self.path} is unfinished; run it again")
+        if count_matches(self.spark, f"{self.path}/{{*.parquet,{self.partition}=*/*.parquet}}"):
+            raise LakeError(f"{self.path} is not stored in blocks; rebuild it as partitioned")
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], ddl(self._layout))
@@ -179,4 +191,5 @@ class BlockTable:
         contents = self.spark.read.schema(ddl(self._layout)).parquet(self._pending)
         overwrite_partitions(contents, self.path, self._folders)
         for block in emptied:
-            clear_partition(self.read(), dict(zip(self._folders, block)))
+            if exists(self.spark, self._folder_of(block)):
+                clear_partition(self.read(), dict(zip(self._folders, block)))

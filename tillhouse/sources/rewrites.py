@@ -4,13 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import absolute, read_marker, write_marker
+from tillhouse.sources.files import absolute, list_folder, read_marker, write_marker
 from tillhouse.sources.tables import store
 
 # Readers of a table skip the folders whose names start with a dot.
 ASIDE_PREFIX = ".rewrite-"
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which a table's folders are named, outermost first."""
+    named = [name for name in list_folder(spark, path).folders if "=" in name and name[0] != "."]
+    if not named:
+        return []
+    return [named[0].partition("=")[0], *partition_columns(spark, f"{path}/{named[0]}")]
+
+
 @dataclass(frozen=True)
 class Rewrite:
     """The new rows go to a hidden folder beside the old, and only when complete over the old."""
@@ -40,6 +48,7 @@ class Rewrite:
 
     def _publish(self, files: int) -> DataFrame:
         rows = self.spark.read.parquet(self.aside)
-        stored = store(rows.repartition(files) if files else rows, self.path)
+        spread = rows.repartition(files) if files else rows
+        stored = store(spread, self.path, partition_columns(self.spark, self.aside))
         write_marker(self.spark, f"{self._home}/due")
         return stored

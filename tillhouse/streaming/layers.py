@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.incremental.gold import refresh_gold
+from tillhouse.incremental.gold import merge_into_lake
 from tillhouse.incremental.silver import merge_feed
 from tillhouse.streaming.watch import Watch
 
@@ -20,8 +20,9 @@ def follow_feed(
     """Merge each delivery into silver and then, given a `gold_path`, update the named tables."""
 
     def apply(delivery: DataFrame, _batch_id: int) -> None:
-        merge_feed(delivery, silver_path)
         if gold_path:
-            refresh_gold(delivery.sparkSession, silver_path, gold_path, gold_tables)
+            merge_into_lake(delivery, silver_path, gold_path, gold_tables)
+        else:
+            merge_feed(delivery, silver_path)
 
     return watch.for_each_delivery(watch.feed(spark), apply)
