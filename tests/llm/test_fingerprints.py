@@ -7,6 +7,7 @@ from tests.support import assert_rows
 from tillhouse.llm.fingerprints import (
     WIDTH,
     compare,
+    compare_texts,
     compare_versions,
     digest,
     fingerprint,
