@@ -16,23 +16,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.llm import ragged
 from tillhouse.llm.columns import with_computed
+from tillhouse.llm.labels import join_to_texts
 from tillhouse.llm.words import alphanumeric_words
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.operators.joins import Lookup
+from tillhouse.sources.scratch import materialize, materialize_measured
 
 DISCOUNT = 0.75
 
 # A word is a 32-bit hash, with 0 for the boundary of a text. A pair is two of them in one long.
 _WORD = 2**32 - 1
 _CLASSES = (0, 1)
-_CONTEXT_BITS = 64
-# A pair seen in fewer contexts than this can never be told from chance.
-_FEWEST_CONTEXTS = 3
+# A pair seen less often than this can never be told from chance.
+_FEWEST_SIGHTINGS = 3
 
 
 @dataclass(frozen=True)
@@ -48,16 +49,19 @@ class Pruning:
     min_ratio: float = 10.0
     max_expressions: int = 500_000
 
-    def apply(self, rows: DataFrame, key: str, count: str, totals: list[int]) -> DataFrame:
-        """The rows that stay, judged by their `count` in each class against the classes' totals."""
+    def attested(self, rows: DataFrame, key: str, count: str, totals: list[int]) -> DataFrame:
+        """The rows whose `count` in each class departs from the totals, with their `evidence`."""
         counts = [F.col(f"{count}_{label}") for label in _CLASSES]
         shares = [(part + 1) / (sum(totals) + 2) for part in totals]
         rates = [F.try_divide(seen, sum(counts) * share) for seen, share in zip(counts, shares)]
         evidence = 2 * sum(F.zeroifnull(seen * F.ln(rate)) for seen, rate in zip(counts, rates))
         needed = self.min_evidence * (2 if key == "pair" else 1)
         differs = F.greatest(*rates) >= self.min_ratio * F.least(*rates)
-        attested = rows.where(differs & (evidence >= needed))
-        return attested.orderBy(evidence.desc(), key).limit(self.max_expressions)
+        return rows.where(differs & (evidence >= needed)).withColumn("evidence", evidence)
+
+    def best(self, attested: DataFrame, key: str) -> DataFrame:
+        """As many of the attested rows as a model may hold."""
+        return attested.orderBy(F.desc("evidence"), key).limit(self.max_expressions)
 
 
 @dataclass(frozen=True)
@@ -120,14 +124,17 @@ def fit_class_models(labelled: DataFrame, pruning: Pruning = Pruning()) -> Class
     def by_class(name: str) -> list[int]:
         return [totals[f"{name}_{label}"] for label in _CLASSES]
 
-    candidates = counts.where(F.col("pair").isNotNull())
-    kept_pairs = pruning.apply(candidates, "pair", "contexts", by_class("count"))
-    kept_words = pruning.apply(words, "word", "continuations", by_class("continuations"))
+    repeated = counts.where(F.col("pair").isNotNull())
+    suspects = pruning.attested(repeated, "pair", "count", by_class("count"))
+    in_context = _with_contexts(suspects, labelled)
+    pairs = pruning.attested(in_context, "pair", "contexts", by_class("count"))
+    telling_words = pruning.attested(words, "word", "continuations", by_class("continuations"))
+    kept_pairs = materialize(pruning.best(pairs, "pair"))
     parts = F.explode(F.array(F.shiftrightunsigned("pair", 32), "word")).alias("word")
     paired_words = words.join(F.broadcast(kept_pairs.select(parts)), "word", "left_semi")
     return _class_models(
         kept_pairs.toArrow().to_pandas().set_index("pair"),
-        kept_words.toArrow().to_pandas().set_index("word"),
+        pruning.best(telling_words, "word").toArrow().to_pandas().set_index("word"),
         paired_words.toArrow().to_pandas().set_index("word"),
         by_class("continuations"),
         totals["continuations"] + measured["vocabulary"] + 1,
@@ -136,35 +143,37 @@ def fit_class_models(labelled: DataFrame, pruning: Pruning = Pruning()) -> Class
 
 def _counts(labelled: DataFrame, tallies: list[str]) -> DataFrame:
     """One row per pair that may be kept, and per word one row that sums up its other pairs."""
-    schema = "pair array<long>, context array<byte>"
-    listed = with_computed(labelled, F.col("text"), _pairs_in_context, None, schema)
-    occurrences = listed.select("label", F.inline(F.arrays_zip("pair", "context")))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("context").cast("int"))
     sums, derived = [], {"continuations": F.lit(1), "word": F.col("pair").bitwiseAND(_WORD)}
-    for label in _CLASSES:
-        own, count, bits = F.col("label") == label, f"count_{label}", f"bits_{label}"
-        sums += [F.count_if(own).alias(count), F.bit_or(F.when(own, bit).otherwise(0)).alias(bits)]
+    counts = [f"count_{label}" for label in _CLASSES]
+    for label, count in zip(_CLASSES, counts):
+        sums.append(F.count_if(F.col("label") == label).alias(count))
         derived[f"continuations_{label}"] = (F.col(count) > 0).cast("int")
-        derived[f"contexts_{label}"] = F.least(count, _distinct_contexts(bits))
 
-    pairs = occurrences.groupBy("pair").agg(*sums).withColumns(derived)
-    contexts = [f"contexts_{label}" for label in _CLASSES]
-    candidate = F.when(F.greatest(*contexts) >= _FEWEST_CONTEXTS, F.col("pair")).alias("pair")
-    summed = [F.sum(name).alias(name) for name in tallies + contexts]
-    return pairs.groupBy("word", candidate).agg(*summed)
+    pairs = _occurrences(labelled).groupBy("pair").agg(*sums).withColumns(derived)
+    repeated = F.when(F.greatest(*counts) >= _FEWEST_SIGHTINGS, F.col("pair")).alias("pair")
+    return pairs.groupBy("word", repeated).agg(*[F.sum(name).alias(name) for name in tallies])
 
 
-def _distinct_contexts(bits: str) -> Column:
-    """Linear counting of the words seen before a pair; null once there are too many to tell.
+def _with_contexts(pairs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add per class the number of distinct words seen before each pair.
 
     Copies of one text raise a pair's count but not this, so they are no evidence for keeping it.
     """
-    return F.round(-_CONTEXT_BITS * F.ln(1 - F.bit_count(bits) / _CONTEXT_BITS)).cast("long")
+    wanted = Lookup.of(pairs.select("pair"))
+    seen = join_to_texts(_occurrences(labelled), wanted, "left_semi", "pair")
+    contexts = [F.count_if(F.col("label") == c).alias(f"contexts_{c}") for c in _CLASSES]
+    return pairs.join(seen.distinct().groupBy("pair").agg(*contexts), "pair")
+
+
+def _occurrences(labelled: DataFrame) -> DataFrame:
+    schema = "pair array<long>, context array<int>"
+    listed = with_computed(labelled, F.col("text"), _pairs_in_context, None, schema)
+    return listed.select("label", F.inline(F.arrays_zip("pair", "context")))
 
 
 def _pairs_in_context(_: None, texts: pa.Array) -> dict:
     pairs, offsets = word_pairs(texts)
-    contexts = ((np.roll(pairs, 1) >> 32) % _CONTEXT_BITS).astype(np.int8)
+    contexts = (np.roll(pairs, 1) >> 32).astype(np.int32)
     contexts[offsets[:-1]] = 0
     return {"pair": ragged.to_lists(pairs, offsets), "context": ragged.to_lists(contexts, offsets)}
 
