@@ -55,7 +55,8 @@ def test_a_lake_is_built_refreshed_verified_published_and_loaded(
         assert run(f"extract --output ~/extract {connection}") == 0
     extracted = spark.read.parquet(str(tmp_path / "extract"))
     assert_rows(extracted.select("stock_code"), [("A",), ("B",), ("C",)])
-    assert spark.read.parquet(str(tmp_path / "extract" / CONTROL_TOTALS)).first().row_count == 3
+    totals = spark.read.parquet(str(tmp_path / "extract" / CONTROL_TOTALS))
+    assert_rows(totals.select("date_id", "row_count"), [(20240315, 2), (20240416, 1)])
     spark.range(1).write.mode("overwrite").parquet(str(tmp_path / "gold" / "dim_date"))
     assert run(f"verify-columns {layers}") == 1
 
