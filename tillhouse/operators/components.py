@@ -13,10 +13,12 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, lookup_join
+from tillhouse.settings import rows_per_task
+from tillhouse.sources.scratch import only_result
 
 _ENDS = ["source", "target"]
 # A task holds this many Arrow batches of edges at a time: 200,000 edges by default.
@@ -28,20 +30,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least vertex. A vertex linked only to itself is left out.
     """
+    return only_result(edges.sparkSession, lambda: _components(_simple_graph(edges)))
+
+
+def _components(graph: Lookup) -> DataFrame:
+    """Contract until no more edges are left than one task may take, and let that task finish."""
     merges = []
-    graph = _simple_graph(edges)
-    while graph.row_count or not merges:
+    while graph.row_count > rows_per_task(graph.frame.sparkSession):
         merges.append(_choose_merges(graph.frame, seed=len(merges)))
         graph = _contract(graph.frame, merges[-1])
+    last = _offers(graph.frame.coalesce(1), len(merges), None).toDF("vertex", "root")
+    summary = {"component": F.min("vertex"), "component_size": F.count("*")}
+    if not merges:
+        whole = Window.partitionBy("root")
+        return last.withColumns({n: each.over(whole) for n, each in summary.items()}).drop("root")
 
-    roots = merges.pop().named("vertex", "root")
+    roots = Lookup.of(last)
     for earlier in reversed(merges):
         followed = lookup_join(earlier.frame, roots.named("into", "root"), ["into"])
         roots = Lookup.of(followed.select("vertex", F.coalesce("root", "into").alias("root")))
-
-    summary = [F.min("vertex").alias("component"), F.count("*").alias("component_size")]
-    components = Lookup.of(roots.frame.groupBy("root").agg(*summary))
-    return lookup_join(roots.frame, components, ["root"]).drop("root")
+    components = roots.frame.groupBy("root").agg(*[each.alias(n) for n, each in summary.items()])
+    return lookup_join(roots.frame, Lookup.of(components), ["root"]).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> Lookup:
@@ -51,9 +60,16 @@ def _simple_graph(edges: DataFrame) -> Lookup:
 
 def _choose_merges(graph: DataFrame, seed: int) -> Lookup:
     """Each vertex, and the vertex that it merges `into`."""
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "into"), "into"))["into"]
+    offered = _offers(graph, seed, _BATCHES_AT_ONCE)
+    return Lookup.of(offered.groupBy("vertex").agg(lowest.alias("into")))
+
+
+def _offers(graph: DataFrame, seed: int, batches_at_once: int | None) -> DataFrame:
+    """Each vertex with the lowest draw that the edges held at one time connect it to."""
 
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        while held := list(islice(batches, batches_at_once)):
             edges = pa.Table.from_batches(held)
             ends = [pa.table({"vertex": edges[end], "draw": edges[f"{end}_draw"]}) for end in _ENDS]
             by_draw = pc.unique(pa.concat_tables(ends).sort_by("draw")["vertex"])
@@ -66,12 +82,10 @@ def _choose_merges(graph: DataFrame, seed: int) -> Lookup:
             yield pa.record_batch({"vertex": by_draw, "into": by_draw.take(leader)})
 
     drawn = graph.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in _ENDS})
-    offered = drawn.mapInArrow(offers, graph.toDF("vertex", "into").schema)
-    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "into"), "into"))["into"]
-    return Lookup.of(offered.groupBy("vertex").agg(lowest.alias("into")))
+    return drawn.mapInArrow(offers, graph.toDF("vertex", "into").schema)
 
 
 def _contract(graph: DataFrame, merges: Lookup) -> Lookup:
     moved = lookup_join(graph, merges.named("source", "new_source"), ["source"])
-    moved = lookup_join(moved, merges.named("target", "new_target"), ["target"])
+    moved = lookup_join(moved, merges.named("target", "new_target"), ["target"], keys_from=graph)
     return _simple_graph(moved.select("new_source", "new_target"))
