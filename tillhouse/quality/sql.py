@@ -221,7 +221,8 @@ def _star_findings(name: str) -> str:
     )
     return f"""
     SELECT '{name}' AS table_name, count(*) AS row_count,
-           {" + ".join(f"count(*) - count({column})" for column in declared)} AS null_cells,
+           (SELECT coalesce(sum(list_sum([*COLUMNS(*)])), 0)::BIGINT
+            FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM {table})) AS null_cells,
            concat_ws(',', {", ".join(missing)}) AS missing_columns,
            concat_ws(',', {", ".join(mistyped)}) AS mistyped_columns,
            count(*) - count(DISTINCT row({", ".join(ROW_KEYS[name])})) AS surplus_rows,

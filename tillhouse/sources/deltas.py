@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LakeError
 from tillhouse.schemas import ddl
-from tillhouse.sources.files import count_matches
+from tillhouse.session import small_frame
+from tillhouse.sources.files import count_matches, exists
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import store
 
@@ -42,7 +43,9 @@ class DeltaTable:
         return store(base, self.path, GENERATION).select(*self.columns)
 
     def rows(self) -> DataFrame:
-        """The table's rows with all deltas applied."""
+        """The table's rows with all deltas applied. No table, no rows."""
+        if not exists(self.spark, self.path):
+            return small_frame(self.spark, [], ddl(self.columns))
         layout = ddl({**self.columns, _REMOVED: "boolean", GENERATION: "int"})
         return current_rows(self.spark.read.schema(layout).parquet(self.path), self.key)
 
