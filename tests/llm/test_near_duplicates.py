@@ -77,6 +77,16 @@ def test_groups_are_those_of_all_pairs_whatever_the_block_size(spark, similarity
     assert_rows(found, brute_force(rows, similarity))
 
 
+def test_close_copies_and_a_shared_passage_need_no_pairing_of_blocks(spark, monkeypatch):
+    base, passage = words(600, 6), words(100, 7)
+    texts = [edited(base, 1, seed) for seed in range(80)]
+    texts += [passage + words(25, seed) for seed in range(300, 420)]
+    rows = list(enumerate(map(" ".join, texts)))
+    monkeypatch.setattr("tillhouse.llm.group_links._stray_tiles", pytest.fail)
+    found = near_duplicates(docs_frame(spark, rows), STRICT, block_docs=16)
+    assert_rows(found, brute_force(rows, STRICT))
+
+
 def test_odd_rows(spark):
     cased = [(20, "ONE"), (21, "É b"), (22, "é\x0bB "), (23, "é b"), (24, "é\xa0b"), (None, "One")]
     rows = [*ODD_DOCS, *cased, (25, f"{LONG_TEXT} and more"), (24, "Ünïcödé"), (26, "Ünïcödé")]

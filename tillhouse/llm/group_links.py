@@ -1,10 +1,14 @@
 """Finding which members of a group are connected, without one task or one output holding all pairs.
 
 A task judges the pairs of one tile, skips those it has already connected, and reports only each
-member's root. A small group is one tile. A large one is cut into blocks, which all get the same
-randomly drawn anchor, so a group of close copies is settled in time linear in its size. Members
-that their block does not connect to the anchor are strays, and each block of strays then meets
-every other block. So every pair is judged or already connected, and nothing is capped.
+member's root. A group that fits a block is one tile. A larger one takes up to three steps:
+
+1. It is cut into thin slices, which all get the same randomly drawn anchor. That settles a group of
+   close copies in linear time. Members that their slice leaves apart from the anchor are strays.
+2. If there are strays, the members that are proven to have no partner leave, also in linear time.
+3. Each block of the remaining strays meets every other block.
+
+So every pair is judged, ruled out or already connected, and nothing is capped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,56 +26,77 @@ from tillhouse.sources.scratch import materialize
 # Given a tile's payload columns: a function from one member and some others to those it links to.
 Judge = Callable[..., Callable[[int, np.ndarray], np.ndarray]]
 
-_MEMBER = ["group", "anchor", "blocks", "doc_id", "root"]
+_MEMBER = ["group", "anchor", "slices", "doc_id", "weight", "root"]
+_SLICES_PER_BLOCK = 16
 _ROWS_PER_BATCH = 10_000
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, judge: Judge) -> DataFrame:
-    """Links of doc_id and root that connect exactly what the judged pairs of each group connect.
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    judge: Judge,
+    loners: Callable[[DataFrame], DataFrame],
+    block_weight: int,
+) -> DataFrame:
+    """Links of doc_id and root that connect what the judged pairs of each group connect.
 
-    `members` has group, doc_id, and as `weight` the share of a block that the member takes up.
-    `payloads` has doc_id, and then the columns that `judge` takes.
+    `members` has group, doc_id and the whole-number `weight` that a member takes up in a block.
+    `payloads` has doc_id, and then the columns that `judge` takes. `loners` tells which of some
+    doc_ids cannot be linked with any other of them.
     """
     expose_library(members.sparkSession)
-    placed = lookup_join(members, _distinct_groups(members), ["group"], "inner")
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    blocks = F.when(is_anchor, _below(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))
+    placed = lookup_join(members, _distinct_groups(members, block_weight), ["group"], "inner")
+    is_anchor, slices = F.col("doc_id") == F.col("anchor"), F.col("slices")
+    own_slices = F.when(is_anchor, _below(slices)).otherwise(F.array(_block(slices)))
     apart = placed.withColumn("root", F.col("doc_id"))
-    rooted = materialize(_judged(apart, blocks, payloads, judge))
-
-    split = rooted.where(F.col("blocks") > 1)
-    is_stray = F.col("root") != F.col("anchor")
-    needed = F.ceil(F.avg(F.col("blocks") * is_stray.cast("int"))).alias("stray_blocks")
-    unsettled = Lookup.of(split.groupBy("group").agg(needed).where(F.col("stray_blocks") > 0))
-    if unsettled.row_count:
-        again = lookup_join(split.distinct(), unsettled, ["group"], "inner")
-        rooted = rooted.union(_judged(again, _stray_tiles(is_stray), payloads, judge))
+    rooted = materialize(_judged(apart, own_slices, payloads, judge))
+
+    unsettled = _unsettled(rooted.where(slices > 1), block_weight)
+    if unsettled is not None:
+        hopeful = unsettled.join(loners(unsettled.select("doc_id")), "doc_id", "left_anti")
+        unsettled = _unsettled(materialize(hopeful.select(*_MEMBER).distinct()), block_weight)
+    if unsettled is not None:
+        rooted = rooted.union(_judged(unsettled, _stray_tiles(), payloads, judge))
     return rooted.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
 
 
-def _distinct_groups(members: DataFrame) -> Lookup:
+def _distinct_groups(members: DataFrame, block_weight: int) -> Lookup:
     """The groups of several members, and only one of those that have the same members."""
-    draw = F.xxhash64("doc_id")
+    draw, blocks = F.xxhash64("doc_id"), F.ceil(F.sum("weight") / block_weight)
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.bit_xor(draw).alias("roster"),
         F.min_by("doc_id", draw).alias("anchor"),
-        F.ceil(F.sum("weight")).alias("blocks"),
+        F.when(blocks > 1, blocks * _SLICES_PER_BLOCK).otherwise(1).alias("slices"),
     )
-    shared = groups.where(F.col("size") > 1).groupBy("size", "roster", "anchor")
-    chosen = shared.agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
-    return Lookup.of(chosen.select("group", "anchor", "blocks"))
+    shared = groups.where(F.col("size") > 1).groupBy("size", "roster", "anchor", "slices")
+    return Lookup.of(shared.agg(F.min("group").alias("group")).select("group", "anchor", "slices"))
+
+
+def _unsettled(members: DataFrame, block_weight: int) -> DataFrame | None:
+    """The members of groups with strays, and the blocks that those and the others fill; or None."""
 
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.col("weight") * chosen.cast("int")) / block_weight)
 
-def _stray_tiles(is_stray: Column) -> Column:
+    needed = [blocks(_is_stray()).alias("stray_blocks"), blocks(~_is_stray()).alias("other_blocks")]
+    groups = Lookup.of(members.groupBy("group").agg(*needed).where(F.col("stray_blocks") > 0))
+    return lookup_join(members, groups, ["group"], "inner") if groups.row_count else None
+
+
+def _stray_tiles() -> Column:
     """A member's tiles, when each block of strays is paired with itself and every other block."""
-    strays = F.col("stray_blocks")
-    blocks = F.col("blocks") + 1
-    own = F.when(is_stray, _block(strays)).otherwise(strays + _block(blocks - strays))
-    partners = _below(F.when(is_stray, blocks).otherwise(strays))
+    strays, others = F.col("stray_blocks"), F.col("other_blocks")
+    blocks = strays + others
+    own = F.when(_is_stray(), _block(strays)).otherwise(strays + _block(others))
+    partners = _below(F.when(_is_stray(), blocks).otherwise(strays))
     return F.transform(partners, lambda met: F.least(own, met) * blocks + F.greatest(own, met))
 
 
+def _is_stray() -> Column:
+    return F.col("root") != F.col("anchor")
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "group"), blocks)
 
@@ -88,8 +113,8 @@ def _judged(members: DataFrame, tiles: Column, payloads: DataFrame, judge: Judge
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         by_tile = (list(zip(*tile))[1:] for _, tile in groupby(rows, key=lambda row: row[:2]))
         judged = chain.from_iterable(
-            zip(groups, anchors, blocks, ids, _roots(roots, judge(*payload)))
-            for groups, anchors, blocks, ids, roots, *payload in by_tile
+            zip(groups, anchors, slices, ids, weights, _roots(roots, judge(*payload)))
+            for groups, anchors, slices, ids, weights, roots, *payload in by_tile
         )
         while held := list(islice(judged, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(np.array(held, np.int64).T), names=_MEMBER)
@@ -98,7 +123,7 @@ def _judged(members: DataFrame, tiles: Column, payloads: DataFrame, judge: Judge
         members.join(payloads, "doc_id")
         .select(F.explode(tiles).alias("tile"), *_MEMBER, *carried)
         .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", F.col("root") != F.col("anchor"), "doc_id")
+        .sortWithinPartitions("group", "tile", _is_stray(), "doc_id")
         .mapInArrow(judge_tiles, ", ".join(f"`{name}` long" for name in _MEMBER))
     )
 

@@ -69,8 +69,17 @@ def _components(texts: DataFrame, similarity: Similarity, block_docs: int) -> Da
     sketching = with_computed(texts, whole_text(), Similarity.sketch, similarity, _SKETCHED)
     sketched = materialize(sketching.drop("text"))
     sets, copies = _distinct_sets(sketched)
-    nearby = Lookup.of(connected_components(_plausible_links(sets, similarity, block_docs)))
-    links = _confirmed_links(texts, nearby, similarity, block_docs)
+    link = partial(
+        link_within_groups,
+        judge=partial(_judge, similarity),
+        loners=partial(_loners, texts, sketched, similarity),
+        block_weight=block_docs,
+    )
+
+    banded = sets.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).alias("weight"))
+    nearby = connected_components(link(banded, sets.select("doc_id", "sketch")))
+    full = _full_sets(texts, nearby, similarity, block_docs)
+    links = link(full.drop("sketch", "shingles"), full.select("doc_id", "sketch", "shingles"))
     components = Lookup.of(connected_components(links.union(copies)).drop("component_size"))
 
     sizes = sketched.select("doc_id", "n_shingles")
@@ -91,25 +100,38 @@ def _distinct_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets, copies.select("doc_id", "root")
 
 
-def _plausible_links(sets: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    weight = F.lit(1 / block_docs).alias("weight")
-    members = sets.select(F.explode("bands").alias("group"), "doc_id", weight)
-    return link_within_groups(members, sets.select("doc_id", "sketch"), partial(_judge, similarity))
-
-
-def _confirmed_links(
-    texts: DataFrame, nearby: Lookup, similarity: Similarity, block_docs: int
+def _full_sets(
+    texts: DataFrame, nearby: DataFrame, similarity: Similarity, block_docs: int
 ) -> DataFrame:
-    groups = nearby.select("vertex", "component").named("doc_id", "group")
+    """The group, weight, sketch and shingles of each document that lies in a neighbourhood."""
+    groups = Lookup.of(nearby.select("vertex", "component")).named("doc_id", "group")
     chosen = join_to_texts(texts, groups, "inner")
     schema = "sketch binary, shingles binary"
     full = with_computed(chosen, whole_text(), Similarity.full_sets, similarity, schema)
     size = F.octet_length("shingles") / 8
-    weight = F.least(F.ceil(size / _SHINGLES_PER_DOC) / block_docs, F.lit(1.0))
-    sets = materialize(full.drop("text").where(size > 0).distinct().withColumn("weight", weight))
-    payloads = sets.select("doc_id", "sketch", "shingles")
-    members = sets.select("group", "doc_id", "weight")
-    return link_within_groups(members, payloads, partial(_judge, similarity))
+    weight = F.least(F.ceil(size / _SHINGLES_PER_DOC), F.lit(block_docs))
+    return materialize(full.drop("text").where(size > 0).distinct().withColumn("weight", weight))
+
+
+def _loners(
+    texts: DataFrame, sketched: DataFrame, similarity: Similarity, ids: DataFrame
+) -> DataFrame:
+    """Those of some documents that have too many shingles of their own to be alike to any other.
+
+    This is what empties a bucket of texts that merely share a passage.
+    """
+    chosen = join_to_texts(texts, Lookup.of(ids.distinct()), "left_semi")
+    schema = "shingles array<long>"
+    listed = with_computed(chosen, whole_text(), Similarity.shingle_lists, similarity, schema)
+    holders = listed.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    ends = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+    own = ends.where(F.col("doc_id") == F.col("last_id")).groupBy("doc_id").count()
+
+    size = F.max("n_shingles")
+    too_few_shared = 100 * (size - F.max("count")) < similarity.percent * size
+    is_loner = (too_few_shared & (F.min("digest") == F.max("digest"))).alias("is_loner")
+    judged = lookup_join(sketched, Lookup.of(own), ["doc_id"], "inner").groupBy("doc_id")
+    return judged.agg(is_loner).where("is_loner").select("doc_id")
 
 
 def _judge(

@@ -101,6 +101,12 @@ class Similarity:
         shingles = pa.array([each.tobytes() for each in sets], pa.binary())
         return {"sketch": _odd_sketches(_samples(sets)), "shingles": shingles}
 
+    def shingle_lists(self, texts: pa.Array) -> dict:
+        """Each text's `shingles` as a list."""
+        sets = self.shingle_sets(texts)
+        offsets = ragged.offsets_of([len(shingles) for shingles in sets])
+        return {"shingles": ragged.to_lists(np.concatenate(sets).view(np.int64), offsets)}
+
     def holds(self, one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """Exactly whether a non-empty set is alike to each of some others."""
         sizes, pooled = np.array([len(other) for other in others]), np.concatenate(others)
