@@ -312,8 +312,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _execute(**vars(build_parser().parse_args(arguments)))
 
 
-def run_query(queries: Mapping[str, Query], arguments: Sequence[str] | None = None) -> int:
+def run_query(offered: Sequence[Query], arguments: Sequence[str] | None = None) -> int:
     """Like `main`, for a program that offers some queries of its own."""
+    queries = {each.__name__: each for each in offered}
 
     def query(spark: SparkSession, name: str, data: str) -> DataFrame:
         return queries[name](spark, data)

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import LakeError
 from tillhouse.incremental.dimensions import append_new_rows
 from tillhouse.incremental.silver import ChangeLog, merge_feed
-from tillhouse.lake import marts
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
 from tillhouse.lake.storage import (
     CUSTOMER_ORDERS,
+    MONTHLY_PRODUCTS,
     PARTITIONED_MARTS,
     SUMMARIES,
     monthly_fact,
-    monthly_sales_summary,
     monthly_silver,
     set_unfinished,
     store_gold_table,
@@ -31,12 +30,19 @@ from tillhouse.lake.storage import (
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.schemas import FOREIGN_KEYS
 from tillhouse.session import run_together
+from tillhouse.sources.deltas import DeltaTable
 from tillhouse.sources.files import exists
+from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.scratch import materialize, materialize_if_any, scratch_scope
 from tillhouse.sources.tables import read_parquet, store
 
 _UNDATED = {0}
-_CUSTOMER_MARTS = {"customer_metrics", "customer_segments"}
+_CUSTOMER_MARTS = ["customer_metrics", "customer_segments"]
+# The digest that a table consults in place of all of silver.
+_DIGEST_OF = {
+    **dict.fromkeys([*_CUSTOMER_MARTS, "dim_customer", "dim_invoice"], CUSTOMER_ORDERS),
+    "dim_product": MONTHLY_PRODUCTS,
+}
 
 
 def merge_into_lake(
@@ -74,11 +80,12 @@ def refresh_gold(
             _UPDATES[name](_Update(log, unseen, gold_path, name, at))
         log.note_seen(path)
 
-    late = named & _CUSTOMER_MARTS
-    early = [*(named - late), *(FOREIGN_KEYS if "fact_sales" in named else ())]
+    tables = named | set(FOREIGN_KEYS if "fact_sales" in named else ())
+    followers = tables & _DIGEST_OF.keys()
+    leaders = tables - followers | {_DIGEST_OF[name] for name in followers}
     mark_unfinished(spark, gold_path, named)
     with scratch_scope(spark):
-        for wave in ([*early, CUSTOMER_ORDERS], late) if late else (early,):
+        for wave in (leaders, followers):
             run_together(spark, *[partial(refresh, name) for name in wave])
     for name in named:
         set_unfinished(spark, f"{gold_path}/{name}", False)
@@ -116,7 +123,7 @@ class _Update:
         if not suspects.row_count:
             return
         names = suspects.frame.columns
-        lines = log.silver.read(self.months if self.name == "dim_date" else None)
+        lines = log.silver.read(self.months) if self.name == "dim_date" else self._digest()
         alive = lookup_join(build(lines), suspects.select(names[0]), names[:1], "left_semi")
         if (gone := materialize_if_any(suspects.frame.subtract(alive))) is not None:
             stored = read_parquet(log.spark, self.path)
@@ -127,9 +134,9 @@ class _Update:
         facts = stamp(fact_sales(self.log.silver.read(self.months)), self.loaded_at)
         monthly_fact(self.log.spark, self.path).overwrite(facts, self.months)
 
-    def sales_summary(self) -> None:
-        fresh = marts.sales_summary(self.log.silver.read(self.months))
-        monthly_sales_summary(self.log.spark, self.path).overwrite(fresh, self.months)
+    def monthly(self) -> None:
+        months = self.log.months(self.entries)
+        self._table(self.name).overwrite(SUMMARIES[self.name](self.log.silver.read(months)), months)
 
     def orders(self) -> None:
         """Sum up the changed invoices anew, from just the blocks of silver that can hold them."""
@@ -139,9 +146,13 @@ class _Update:
 
     def customers(self) -> None:
         """Insert, update or delete the rows of just the customers whose lines changed."""
-        orders_path = f"{self.gold_path}/{CUSTOMER_ORDERS}"
-        orders = PARTITIONED_MARTS[CUSTOMER_ORDERS](self.log.spark, orders_path)
-        self._replace(self._changed("CustomerID"), orders.rows())
+        self._replace(self._changed("CustomerID"), self._digest())
+
+    def _table(self, name: str) -> DeltaTable | PartitionedTable:
+        return PARTITIONED_MARTS[name](self.log.spark, f"{self.gold_path}/{name}")
+
+    def _digest(self) -> DataFrame:
+        return self._table(_DIGEST_OF[self.name]).rows()
 
     def _changed(self, key: str) -> Lookup:
         added, removed = self.log.added_lines(self.entries), self.log.removed_lines(self.entries)
@@ -149,13 +160,14 @@ class _Update:
 
     def _replace(self, keys: Lookup, source: DataFrame) -> None:
         fresh = SUMMARIES[self.name](lookup_join(source, keys, keys.frame.columns, "left_semi"))
-        PARTITIONED_MARTS[self.name](self.log.spark, self.path).replace(keys.frame, fresh)
+        self._table(self.name).replace(keys.frame, fresh)
 
 
 _UPDATES = {
     **dict.fromkeys(FOREIGN_KEYS, _Update.dimension),
     **dict.fromkeys(_CUSTOMER_MARTS, _Update.customers),
     "fact_sales": _Update.fact,
-    "sales_summary": _Update.sales_summary,
+    "sales_summary": _Update.monthly,
+    MONTHLY_PRODUCTS: _Update.monthly,
     CUSTOMER_ORDERS: _Update.orders,
 }

@@ -48,6 +48,12 @@ def customer_orders(silver: DataFrame) -> DataFrame:
     return silver.groupBy("InvoiceNo", "CustomerID", "Country").agg(*sums)
 
 
+def monthly_products(silver: DataFrame) -> DataFrame:
+    """The product versions of each month, which give the same product dimension as silver."""
+    month = month_start("InvoiceDate").alias("Month")
+    return silver.select("StockCode", "Description", "UnitPrice", month).distinct()
+
+
 MARTS = {"sales_summary": sales_summary, "customer_metrics": customer_metrics}
 
 

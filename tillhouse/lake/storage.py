@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import LakeError
 from tillhouse.functions.times import month_id
-from tillhouse.lake.marts import MARTS, customer_orders, customer_segments
+from tillhouse.lake.marts import MARTS, customer_orders, customer_segments, monthly_products
 from tillhouse.lake.silver import clean
 from tillhouse.lake.star import STAR, fact_sales, load_time, stamp
 from tillhouse.schemas import (
@@ -24,6 +24,7 @@ from tillhouse.schemas import (
     CUSTOMER_SEGMENTS,
     LINE_KEY,
     ORDER_TOTALS,
+    PRODUCT_MONTHS,
     SALES_SUMMARY,
     SILVER,
     STORED_TABLES,
@@ -40,8 +41,10 @@ log = logging.getLogger(__name__)
 
 # The folders of a table stored by customer. Any number of tasks can read and write each.
 CUSTOMER_BUCKETS = 8
-# A working table beside the customer marts, from which they are updated without a scan of silver.
+# Digests of silver beside the gold tables, from which those are updated without a scan of silver.
 CUSTOMER_ORDERS = "customer_orders"
+MONTHLY_PRODUCTS = "monthly_products"
+DIGESTS = {CUSTOMER_ORDERS: customer_orders, MONTHLY_PRODUCTS: monthly_products}
 
 _UNFINISHED = "_unfinished"
 
@@ -63,14 +66,15 @@ def by_customer(spark: SparkSession, path: str, columns: Mapping[str, str]) -> P
     return PartitionedTable(spark, path, columns, "customer_bucket", bucket)
 
 
-def monthly_sales_summary(spark: SparkSession, path: str) -> PartitionedTable:
-    """The sales mart stored by month_id (yyyyMM)."""
-    return PartitionedTable(spark, path, SALES_SUMMARY, "month_id", month_id("Month"))
+def by_month(spark: SparkSession, path: str, columns: Mapping[str, str]) -> PartitionedTable:
+    """A table stored by the month_id (yyyyMM) of its Month."""
+    return PartitionedTable(spark, path, columns, "month_id", month_id("Month"))
 
 
-SUMMARIES = {**MARTS, "customer_segments": customer_segments, CUSTOMER_ORDERS: customer_orders}
+SUMMARIES = {**MARTS, "customer_segments": customer_segments, **DIGESTS}
 PARTITIONED_MARTS = {
-    "sales_summary": monthly_sales_summary,
+    "sales_summary": partial(by_month, columns=SALES_SUMMARY),
+    MONTHLY_PRODUCTS: partial(by_month, columns=PRODUCT_MONTHS),
     "customer_metrics": partial(DeltaTable, columns=CUSTOMER_METRICS, key="CustomerID"),
     "customer_segments": partial(DeltaTable, columns=CUSTOMER_SEGMENTS, key="CustomerID"),
     CUSTOMER_ORDERS: partial(DeltaTable, columns=ORDER_TOTALS, key="InvoiceNo"),

@@ -86,6 +86,11 @@ ORDER_TOTALS = {
     "InvoiceDate": "timestamp",
 }
 
+PRODUCT_MONTHS = {
+    **{name: SILVER[name] for name in ("StockCode", "Description", "UnitPrice")},
+    "Month": "timestamp",
+}
+
 _LOAD_TIME = {"created_date": "timestamp"}
 
 STORED_TABLES = {
