@@ -9,7 +9,9 @@ import pytest
 from tests.llm import test_near_duplicates, test_neighbours
 from tests.llm.test_tokenizing import library_ids, tools
 from tests.support import assert_rows, data_dir
+from tillhouse.cli import run_query
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import QUERIES
 
 
 def table(name: str, scale: str = "sf0.001") -> pd.DataFrame:
@@ -46,6 +48,12 @@ def test_token_counts(spark, texts):
     assert_rows(queries.token_counts(spark, data_dir("sf0.001")), expected)
 
 
+def test_the_command_line_stores_a_whole_result(spark, texts, tmp_path):
+    arguments = ["token_counts", "--data", data_dir("sf0.001"), "--save-to", str(tmp_path / "out")]
+    assert run_query(QUERIES, arguments) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(texts)
+
+
 def test_packed_pieces(spark, texts):
     ids = {doc_id: [*each, 1] for doc_id, each in encoded(queries.BYTE_TOKENIZER, texts).items()}
     pieces = queries.packed_pieces(spark, data_dir("sf0.001")).collect()

@@ -18,4 +18,4 @@ QUERIES = [
 ]
 
 if __name__ == "__main__":
-    sys.exit(run_query({query.__name__: query for query in QUERIES}))
+    sys.exit(run_query(QUERIES))
