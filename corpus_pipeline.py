@@ -86,4 +86,4 @@ def _unboxed(scored: DataFrame, stays: Column) -> DataFrame:
 
 
 if __name__ == "__main__":
-    sys.exit(run_query({"run": run}))
+    sys.exit(run_query([run]))
