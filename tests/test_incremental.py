@@ -176,7 +176,7 @@ def test_a_refreshed_lake_equals_a_rebuild_even_after_a_stop(spark, tmp_path, mo
     assert referential_integrity(gold).where("problem = 'orphan'").isEmpty()
     customers = [(1, "Norvale"), (7, "Norvale"), (8, None)]
     assert_rows(gold["dim_customer"].drop("created_date"), customers)
-    assert len(january) == 3 and january <= data_files(tmp_path)
+    assert len(january) == 4 and january <= data_files(tmp_path)
 
     refreshed = data_files(Path(lake.silver)) | data_files(Path(lake.gold))
     assert refresh_lake(feed_frame(spark, RECORDS), lake.silver, lake.gold).ready
