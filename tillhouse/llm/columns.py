@@ -7,7 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import expose_library
@@ -17,6 +17,18 @@ Model = TypeVar("Model")
 # Bytes of text, or list elements, that a worker turns into working arrays at a time.
 SLICE_SIZE = 4_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable, and unless the session has a limit, send batches of one slice.
+
+    Spark's own batches of text are held several times over outside the executor's heap.
+    """
+    expose_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE * 3 // 4)
+
 
 def whole_text() -> Column:
     """The column `text`, with null read as empty and invalid UTF-8 as replacement characters."""
@@ -51,7 +63,7 @@ def with_computed(
     The model is broadcast, so its size must not depend on the data. Only `source` goes to Python,
     and nothing is shuffled. The new columns replace any of the same names.
     """
-    expose_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

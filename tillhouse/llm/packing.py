@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.bpe import Codec
-from tillhouse.llm.columns import slices, whole_text
-from tillhouse.session import expose_library
+from tillhouse.llm.columns import prepare_workers, slices, whole_text
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -48,7 +47,7 @@ def pack_documents(
     """
     if capacity < 1 or slack < 0:
         raise ValueError("capacity must be positive, and slack must not be negative")
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     codec = docs.sparkSession.sparkContext.broadcast(Codec.load(tokenizer))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
