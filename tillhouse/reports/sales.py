@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import stack
 from tillhouse.functions.invoices import invoice_type
 from tillhouse.functions.numbers import finite, to_cents, total
 from tillhouse.functions.times import first_day_of_month, invoice_time
@@ -17,6 +18,8 @@ from tillhouse.sources.scratch import materialize
 ROLLUP_LEVELS = ["invoice_type", "country", "year", "quarter"]
 ORDER_VALUE_QUANTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75, "p99": 0.99}
 
+_ROLLUP_COUNTS = {"order_count": "invoice_id", "customer_count": "customer_id"}
+
 
 def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, customers and revenue by invoice type, country, year and quarter, with subtotals.
@@ -41,19 +44,42 @@ def revenue_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     orders = stored
     for key, lookup in zip(attributes, lookups):
         orders = lookup_join(orders, lookup, [key], keys_from=stored)
-    figures = {
-        "order_count": F.count_distinct("invoice_id"),
-        "customer_count": F.count_distinct("customer_id"),
-        "revenue": F.sum("amount"),
-    }
-    depth = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
+    return _with_subtotals(_finest_groups(orders))
+
+
+def _finest_groups(orders: DataFrame) -> DataFrame:
+    """The members and amounts of each finest group, by the depth from which they are new to it.
+
+    With an invoice's or a customer's groups in order, it counts again only from the first level
+    at which a group differs from the one before. So distinct counts add up, and no order has to be
+    copied for each depth. A window holds one row per group, however many orders a customer has.
+    """
+    ids = {figure: F.col(name) for figure, name in _ROLLUP_COUNTS.items()}
+    memberships = (
+        orders.select(*ROLLUP_LEVELS, "amount", stack(ids, "figure", "member", "string"))
+        .groupBy("figure", "member", *ROLLUP_LEVELS)
+        .agg(F.sum("amount").alias("amount"))
+    )
+    in_order = Window.partitionBy("figure", "member").orderBy(*ROLLUP_LEVELS)
+    differs = [~F.lag(level).over(in_order).eqNullSafe(F.col(level)) for level in ROLLUP_LEVELS]
+    is_new = F.array(F.row_number().over(in_order) == 1, *differs)
     return (
-        orders.rollup(*ROLLUP_LEVELS)
-        .agg(depth, *[figure.alias(name) for name, figure in figures.items()])
-        .select("depth", *ROLLUP_LEVELS, *figures)
+        memberships.withColumn("new_from", F.array_position(is_new, True) - 1)
+        .groupBy("figure", "new_from", *ROLLUP_LEVELS)
+        .agg(F.count("member").alias("members"), F.sum("amount").alias("amount"))
     )
 
 
+def _with_subtotals(finest: DataFrame) -> DataFrame:
+    depth, figure = F.col("depth"), F.col("figure")
+    levels = [F.when(depth > at, F.col(name)).alias(name) for at, name in enumerate(ROLLUP_LEVELS)]
+    counted = F.when(F.col("new_from") <= depth, F.col("members"))
+    counts = [total(F.when(figure == name, counted)).alias(name) for name in _ROLLUP_COUNTS]
+    revenue = F.sum(F.when(figure == "order_count", F.col("amount"))).alias("revenue")
+    depths = F.explode(F.sequence(F.lit(0), F.lit(len(ROLLUP_LEVELS))))
+    return finest.withColumn("depth", depths).groupBy(depth, *levels).agg(*counts, revenue)
+
+
 def monthly_growth(silver: DataFrame) -> DataFrame:
     """Each country's monthly revenue against a month and a year earlier, and its year to date.
 
