@@ -31,6 +31,7 @@ from tillhouse.plans.lake import Lake, build_star, quarantine_of, run_lake, tabl
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.publish import export_marts, publish_marts
 from tillhouse.plans.refresh import REFRESHED_TABLES, refresh_lake
+from tillhouse.plans.sync import sync_warehouse
 from tillhouse.plans.warehouse import check_warehouse_table, extract_fact, load_warehouse
 from tillhouse.profiling.impute import impute
 from tillhouse.quality import star
@@ -175,6 +176,11 @@ def load(spark: SparkSession, gold: str, jdbc_url: str | None, connections: int)
     return load_warehouse(spark, gold, _warehouse(jdbc_url, connections))
 
 
+def sync(spark: SparkSession, gold: str, jdbc_url: str | None, connections: int) -> DataFrame:
+    """Bring a loaded warehouse up to date, sending only the rows that differ from the gold star."""
+    return sync_warehouse(spark, gold, _warehouse(jdbc_url, connections))
+
+
 def check(spark: SparkSession, table: str, jdbc_url: str | None, connections: int) -> DataFrame:
     """Prove the warehouse connection by reading and profiling one table."""
     return check_warehouse_table(spark, _warehouse(jdbc_url, connections), table)
@@ -269,7 +275,7 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 COMMANDS = [
     *(lake, rebuild, repair, refresh, compact, erase, key_star),
     *(verify, verify_star, verify_columns, verify_headers),
-    *(nightly, load, check, extract),
+    *(nightly, load, sync, check, extract),
     *(publish, export, inventory, describe, reset),
     *(workbooks, explore, fill),
     *(land_exports, land_feed, follow, monitor),

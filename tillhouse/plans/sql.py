@@ -95,7 +95,7 @@ LEFT JOIN related USING (column_name)
 """
 
 
-def _rebuilt(name: str, silver: str) -> str:
+def over_silver(name: str, silver: str) -> str:
     """A lake table's own SQL, over another silver."""
     return getattr(lake, name.upper()).replace(lake.SILVER, f"FROM {silver}")
 
@@ -104,7 +104,7 @@ def _table_changes(name: str) -> str:
     key = ", ".join(ROW_KEYS[name])
     amount = f"coalesce(sum({AMOUNT_COLUMNS[name]}), 0)" if name in AMOUNT_COLUMNS else "NULL"
     return f"""(
-    WITH old AS ({_rebuilt(name, "built")}), new AS ({_rebuilt(name, "merged")})
+    WITH old AS ({over_silver(name, "built")}), new AS ({over_silver(name, "merged")})
     SELECT '{name}' AS table_name, (SELECT count(*) FROM old) AS rows_before,
            count(*) AS rows_after,
            (SELECT count(*) FROM (SELECT {key} FROM new EXCEPT SELECT {key} FROM old))
@@ -127,7 +127,7 @@ def _erasure_sizes(name: str) -> str:
     customers = "NULL::BIGINT" if anonymous else f"count(DISTINCT {key})"
     sizes = f"count(*) AS n, {customers} AS customers"
     old, new = (
-        f"FROM {bronze}" if name == "bronze" else _rebuilt(name, silver)
+        f"FROM {bronze}" if name == "bronze" else over_silver(name, silver)
         for bronze, silver in (("invoice_lines", "built"), ("erased", "rebuilt"))
     )
     return f"""
