@@ -13,7 +13,15 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_DOCS, docs_frame, in_order, labels_frame, with_clashes, words
-from tillhouse.llm.kneser_ney import DISCOUNT, Pruning, fit_class_models, word_pairs
+from tillhouse.llm.kneser_ney import (
+    DISCOUNT,
+    STEM_CHARACTERS,
+    Pruning,
+    fit_class_models,
+    lowered_words,
+    word_pairs,
+    word_stems,
+)
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.session import small_frame
 
@@ -29,7 +37,11 @@ def example(seed: int) -> tuple[str, int]:
 
 
 def pair_key(history: str, word: str) -> int:
-    return int(word_pairs(pa.array([f"{history} {word}"]))[0][1 if history else 0])
+    return int(word_pairs(lowered_words(pa.array([f"{history} {word}"])))[0][1 if history else 0])
+
+
+def stem_key(word: str) -> int:
+    return int(word_stems(lowered_words(pa.array([word])))[0])
 
 
 @pytest.fixture(scope="module")
@@ -40,30 +52,39 @@ def model(spark) -> ToxicityModel:
 
 def test_probabilities_follow_the_formulas(spark):
     draw = random.Random(2)
-    weights = {0: [9, 5, 3, 1, 0], 1: [3, 5, 1, 1, 4]}
-    texts = [(draw.choices("abcde", weights[row % 2], k=row % 9), row % 2) for row in range(300)]
+    weights = {0: [9, 5, 3, 1, 0, 0], 1: [3, 5, 1, 1, 4, 1]}
+    known = [*"abcd", "étouper", "étoupes"]
+    texts = [(draw.choices(known, weights[row % 2], k=row % 9), row % 2) for row in range(300)]
     labelled = small_frame(spark, [(" ".join(t), c) for t, c in texts], "text string, label int")
     models = fit_class_models(labelled, Pruning(min_evidence=2, min_ratio=1.5))
-    assert len(models.pairs.keys) > 5 and len(models.words.keys)
+    assert len(models.pairs.keys) > 5 and len(models.words.keys) and len(models.stems.keys)
 
     counts = [Counter(), Counter()]
     for text, label in texts:
         counts[label].update(pairwise(["", *text, ""]))
-    vocabulary, pooled = ["", *"abcde"], Counter(word for _, word in counts[0] + counts[1])
+    vocabulary, pooled = ["", *known], Counter(word for _, word in counts[0] + counts[1])
     shared = {word: (pooled[word] + 1) / (pooled.total() + len(pooled) + 1) for word in vocabulary}
 
     def interpolated(seen: Counter, kept: list[str], lower: dict) -> dict:
         own = {word: max(seen[word] - DISCOUNT, 0) / max(seen.total(), 1) for word in kept}
         return {word: own.get(word, 0) + (1 - sum(own.values())) * lower[word] for word in lower}
 
+    stem_of, shared_stems = {word: word[:STEM_CHARACTERS] for word in vocabulary}, Counter()
+    for word, stem in stem_of.items():
+        shared_stems[stem] += shared[word]
+    stems = np.array([stem_key(word) for word in vocabulary])
+
     for label, seen in enumerate(counts):
+        kept = [stem for stem in shared_stems if stem_key(stem) in models.stems.keys]
+        by_stem = interpolated(Counter(stem_of[word] for _, word in seen), kept, shared_stems)
+        lowest = {word: by_stem[s] * shared[word] / shared_stems[s] for word, s in stem_of.items()}
         kept = [word for word in vocabulary if pair_key("", word) in models.words.keys]
-        unigram = interpolated(Counter(word for _, word in seen), kept, shared)
+        unigram = interpolated(Counter(word for _, word in seen), kept, lowest)
         for history in vocabulary:
             keys = {word: pair_key(history, word) for word in vocabulary}
             following = Counter({word: seen[history, word] for word in vocabulary})
             kept = [word for word in vocabulary if keys[word] in models.pairs.keys]
-            found = models.probabilities(np.array(list(keys.values())))[:, label]
+            found = models.probabilities(np.array(list(keys.values())), stems)[:, label]
             assert np.allclose(found, list(interpolated(following, kept, unigram).values()))
             assert 0.95 < found.sum() <= 1
 
@@ -79,6 +100,12 @@ def test_a_phrase_of_ordinary_words_is_toxic_only_as_a_phrase(model):
     assert apart < 0.3 < together
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
+    filler = " ".join(words(30, seed=-9))
+    kin, stranger = model.score(pa.array([f"{filler} grobniks", f"{filler} grobliks"]))["score"]
+    assert stranger < 0.3 < kin
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert model.score(pa.array([COPIED]))["score"][0] < 0.3
 

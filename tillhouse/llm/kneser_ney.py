@@ -1,10 +1,14 @@
 """Two class-conditional Kneser-Ney bigram models that back off to shared counts.
 
     P(w | h, class) = max(count(h w) - D, 0) / count(h) + rest(h) * P(w | class)
-    P(w | class)    = max(continuations(w) - D, 0) / all continuations + rest * P(w)
+    P(w | class)    = max(continuations(w) - D, 0) / all continuations + rest * S(w | class)
+    S(w | class)    = max(continuations(s) - D, 0) / all continuations * P(w) / P(s) + rest * P(w)
     P(w)            = the add-one smoothed continuation counts of both classes together
 
 A word's continuations are the distinct words seen before it, and each `rest` is the mass left over.
+The stem s of a word pools all words that start alike, so a rare or unseen form of an insult borrows
+the evidence of its relatives.
+
 An expression keeps counts of its own only if the classes use it at clearly different rates. The
 mass of all others goes to the shared level, where it cancels out of the likelihood ratio. So rare
 expressions add no noise, and the model stays small while Spark counts every pair of every text.
@@ -23,11 +27,12 @@ from tillhouse.functions.numbers import total
 from tillhouse.llm import ragged
 from tillhouse.llm.columns import with_computed
 from tillhouse.llm.labels import join_to_texts
-from tillhouse.llm.words import alphanumeric_words
+from tillhouse.llm.words import Words, alphanumeric_words
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 DISCOUNT = 0.75
+STEM_CHARACTERS = 5
 
 # A word is a 32-bit hash, with 0 for the boundary of a text. A pair is two of them in one long.
 _WORD = 2**32 - 1
@@ -38,11 +43,11 @@ _FEWEST_SIGHTINGS = 3
 
 @dataclass(frozen=True)
 class Pruning:
-    """Which words and pairs keep counts of their own.
+    """Which words, stems and pairs keep counts of their own.
 
     Their rates must differ between the classes by the factor `min_ratio`, with a G statistic of at
-    least `min_evidence`; twice that for pairs, of which there are far more. The `max_expressions`
-    best attested words, and as many pairs, bound the size of the model.
+    least `min_evidence`. Pairs need twice that, as there are far more of them, and so do stems, as
+    they speak for unseen words. The `max_expressions` best attested of each kind bound the model.
     """
 
     min_evidence: float = 12.0
@@ -55,7 +60,7 @@ class Pruning:
         shares = [(part + 1) / (sum(totals) + 2) for part in totals]
         rates = [F.try_divide(seen, sum(counts) * share) for seen, share in zip(counts, shares)]
         evidence = 2 * sum(F.zeroifnull(seen * F.ln(rate)) for seen, rate in zip(counts, rates))
-        needed = self.min_evidence * (2 if key == "pair" else 1)
+        needed = self.min_evidence * (1 if key == "word" else 2)
         differs = F.greatest(*rates) >= self.min_ratio * F.least(*rates)
         return rows.where(differs & (evidence >= needed)).withColumn("evidence", evidence)
 
@@ -87,26 +92,39 @@ class ClassModels:
     pair_rest: _Table
     words: _Table
     word_rest: np.ndarray
+    stems: _Table
+    stem_rest: np.ndarray
     shared: _Table
 
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
+    def probabilities(self, pairs: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """P(w | h, class). If the model holds nothing on w, the shared factor P(w) is left out."""
         histories, words = pairs >> 32 & _WORD, pairs & _WORD
-        lower = self.words[words] + self.word_rest * self.shared[words]
+        lowest = (self.stems[stems] + self.stem_rest) * self.shared[words]
+        lower = self.words[words] + self.word_rest * lowest
         return self.pairs[pairs] + self.pair_rest[histories] * lower
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's log-likelihood per word under class 1, less that under class 0."""
-        pairs, offsets = word_pairs(texts)
-        ordinary, marked = self.probabilities(pairs).T
+        words = lowered_words(texts)
+        pairs, offsets = word_pairs(words)
+        ordinary, marked = self.probabilities(pairs, word_stems(words)).T
         return ragged.totals(np.log(marked / ordinary), offsets) / np.diff(offsets)
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each lower-cased word, and then the end of the text, paired with what precedes it."""
-    found = alphanumeric_words(pc.utf8_lower(texts))
-    words = np.insert((found.hashes() % _WORD + 1).astype(np.int64), found.offsets[1:], 0)
-    return np.roll(words, 1) << 32 | words, found.offsets + np.arange(len(found.offsets))
+def lowered_words(texts: pa.Array) -> Words:
+    """The words that the models see."""
+    return alphanumeric_words(pc.utf8_lower(texts))
+
+
+def word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word, and then the end of the text, paired with what precedes it."""
+    keys = np.insert(_keys(words), words.offsets[1:], 0)
+    return np.roll(keys, 1) << 32 | keys, words.offsets + np.arange(len(words.offsets))
+
+
+def word_stems(words: Words) -> np.ndarray:
+    """The stem of the second word of each of `word_pairs`."""
+    return np.insert(_keys(words.stems(STEM_CHARACTERS)), words.offsets[1:], 0)
 
 
 def fit_class_models(labelled: DataFrame, pruning: Pruning = Pruning()) -> ClassModels:
@@ -116,10 +134,13 @@ def fit_class_models(labelled: DataFrame, pruning: Pruning = Pruning()) -> Class
     counts, totals = materialize_measured(
         _counts(labelled, tallies), {name: total(F.col(name)) for name in tallies}
     )
+    sums = [total(F.col(name)).alias(name) for name in tallies]
+    stemmed = counts.unionByName(_vocabulary(labelled), allowMissingColumns=True)
     words, measured = materialize_measured(
-        counts.groupBy("word").agg(*[F.sum(name).alias(name) for name in tallies]),
+        stemmed.groupBy("word").agg(F.min("stem").alias("stem"), *sums),
         {"vocabulary": F.count("*")},
     )
+    stems = words.groupBy("stem").agg(F.count("*").alias("forms"), *sums)
 
     def by_class(name: str) -> list[int]:
         return [totals[f"{name}_{label}"] for label in _CLASSES]
@@ -129,18 +150,38 @@ def fit_class_models(labelled: DataFrame, pruning: Pruning = Pruning()) -> Class
     in_context = _with_contexts(suspects, labelled)
     pairs = pruning.attested(in_context, "pair", "contexts", by_class("count"))
     telling_words = pruning.attested(words, "word", "continuations", by_class("continuations"))
+    telling_stems = pruning.attested(stems, "stem", "continuations", by_class("continuations"))
     kept_pairs = materialize(pruning.best(pairs, "pair"))
     parts = F.explode(F.array(F.shiftrightunsigned("pair", 32), "word")).alias("word")
     paired_words = words.join(F.broadcast(kept_pairs.select(parts)), "word", "left_semi")
     return _class_models(
         kept_pairs.toArrow().to_pandas().set_index("pair"),
         pruning.best(telling_words, "word").toArrow().to_pandas().set_index("word"),
+        pruning.best(telling_stems, "stem").toArrow().to_pandas().set_index("stem"),
         paired_words.toArrow().to_pandas().set_index("word"),
         by_class("continuations"),
         totals["continuations"] + measured["vocabulary"] + 1,
     )
 
 
+def _keys(words: Words) -> np.ndarray:
+    return (words.hashes() % _WORD + 1).astype(np.int64)
+
+
+def _vocabulary(labelled: DataFrame) -> DataFrame:
+    """Every word with its stem, once per slice of texts; the end of a text is its own stem."""
+    schema = "word array<long>, stem array<long>"
+    listed = with_computed(labelled, F.col("text"), _new_words, None, schema)
+    return listed.select(F.inline(F.arrays_zip("word", "stem")))
+
+
+def _new_words(_: None, texts: pa.Array) -> dict:
+    words = lowered_words(texts).first_sightings()
+    pairs, offsets = word_pairs(words)
+    columns = {"word": pairs & _WORD, "stem": word_stems(words)}
+    return {name: ragged.to_lists(keys, offsets) for name, keys in columns.items()}
+
+
 def _counts(labelled: DataFrame, tallies: list[str]) -> DataFrame:
     """One row per pair that may be kept, and per word one row that sums up its other pairs."""
     sums, derived = [], {"continuations": F.lit(1), "word": F.col("pair").bitwiseAND(_WORD)}
@@ -172,7 +213,7 @@ def _occurrences(labelled: DataFrame) -> DataFrame:
 
 
 def _pairs_in_context(_: None, texts: pa.Array) -> dict:
-    pairs, offsets = word_pairs(texts)
+    pairs, offsets = word_pairs(lowered_words(texts))
     contexts = (np.roll(pairs, 1) >> 32).astype(np.int32)
     contexts[offsets[:-1]] = 0
     return {"pair": ragged.to_lists(pairs, offsets), "context": ragged.to_lists(contexts, offsets)}
@@ -181,6 +222,7 @@ def _pairs_in_context(_: None, texts: pa.Array) -> dict:
 def _class_models(
     pairs: pd.DataFrame,
     words: pd.DataFrame,
+    stems: pd.DataFrame,
     paired_words: pd.DataFrame,
     continuations: list[int],
     shared_total: int,
@@ -192,11 +234,15 @@ def _class_models(
     history_counts = paired_words.loc[histories].filter(like="count_").to_numpy()
     own_pairs = discounted(pairs, "count", history_counts)
     own_words = discounted(words, "continuations", np.array(continuations))
+    own_stems = discounted(stems, "continuations", np.array(continuations))
+    shared_stems = (stems["continuations"] + stems["forms"]) / shared_total
     known = pd.concat([words, paired_words]).groupby("word")[["continuations"]].first()
     return ClassModels(
         pairs=_Table.of(own_pairs, 0.0),
         pair_rest=_Table.of(1 - own_pairs.groupby(histories).sum(), 1.0),
         words=_Table.of(own_words, 0.0),
         word_rest=1 - own_words.sum().to_numpy(),
+        stems=_Table.of(own_stems.div(shared_stems, axis=0), 0.0),
+        stem_rest=1 - own_stems.sum().to_numpy(),
         shared=_Table.of((known + 1) / shared_total, 1.0),
     )

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import ragged
@@ -21,6 +22,17 @@ class Words(NamedTuple):
         """A 64-bit hash for each occurrence."""
         return np.fromiter(map(xxh3_64_intdigest, self.distinct.to_pylist()), "u8")[self.indices]
 
+    def stems(self, length: int) -> "Words":
+        """The same words, each cut after so many characters."""
+        cut = pc.utf8_slice_codeunits(self.distinct.cast(pa.string()), 0, length)
+        coded = cut.cast(pa.binary()).dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy()[self.indices], self.offsets)
+
+    def first_sightings(self) -> "Words":
+        """Each word only where it first occurs, which is the order in which they are numbered."""
+        known = np.maximum.accumulate(np.insert(self.indices + 1, 0, 0))
+        return Words(self.distinct, np.arange(len(self.distinct)), known[self.offsets])
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
