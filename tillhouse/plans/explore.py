@@ -17,6 +17,8 @@ _SUMMARY = (
     "fill_text string, mean_value double, std_value double, outlier_count long, "
     "quantity_correlation double"
 )
+# Text, and the numbers that stay apart when the numeric profile counts them as doubles.
+_COUNTED_TYPES = {"string", "tinyint", "smallint", "int", "float", "double"}
 
 
 def explore(frame: DataFrame, report_path: str, target: str = "quantity") -> DataFrame:
@@ -32,19 +34,19 @@ def explore(frame: DataFrame, report_path: str, target: str = "quantity") -> Dat
     def save(name: str, analysis, *arguments) -> DataFrame:
         return store(analysis(*arguments), f"{report_path}/{name}")
 
-    profile, shape, distinct, counts, _ = run_together(
+    profile, shape, counts, _ = run_together(
         spark,
         partial(NumericProfile.of, frame),
         partial(save, "overview", overview.dataset_overview, frame),
-        partial(save, "duplicates_by_column", overview.duplicates_by_column, frame),
         partial(save, "value_counts", categories.value_counts, frame),
         partial(save, "duplicate_rows", overview.duplicate_rows, frame),
     )
     modes = categories.modes(counts)
     filled = fill_gaps(frame, profile.medians(), modes)
-    moments, boxes, correlations, *_ = run_together(
+    moments, distinct, boxes, correlations, *_ = run_together(
         spark,
         lambda: profile.moments(filled=True).collect(),
+        partial(save, "duplicates_by_column", _duplicates, frame, shape, counts, profile),
         partial(save, "boxplots", distributions.boxplot_stats, profile),
         partial(save, "correlations", statistics.correlation_matrix, filled, profile),
         partial(save, "numeric_summary", distributions.describe, profile),
@@ -65,6 +67,17 @@ def explore(frame: DataFrame, report_path: str, target: str = "quantity") -> Dat
     return summary.withColumnRenamed("quantity_correlation", f"{target.lower()}_correlation")
 
 
+def _duplicates(
+    frame: DataFrame, shape: DataFrame, counts: DataFrame, profile: NumericProfile
+) -> DataFrame:
+    """Duplicates per column, reading again only the columns whose values are not counted yet."""
+    counted = [name for name, kind in frame.dtypes if kind in _COUNTED_TYPES]
+    others = frame.select([column(name) for name in frame.columns if name not in counted])
+    values = counts.select("column_name").union(profile.frequencies.select("column_name"))
+    known = overview.duplicates_from_counts(shape.where(shape.column_name.isin(counted)), values)
+    return known.union(overview.duplicates_by_column(others))
+
+
 def _by_column(figures: DataFrame) -> dict:
     """A (column name, figure) frame, which has at most one row per column, as a dictionary."""
     return dict(map(tuple, figures.collect()))

@@ -80,6 +80,15 @@ def duplicates_by_column(frame: DataFrame) -> DataFrame:
     )
 
 
+def duplicates_from_counts(shape: DataFrame, values: DataFrame) -> DataFrame:
+    """`duplicates_by_column` from an overview and one row for each column's different values."""
+    distinct = F.zeroifnull("count")
+    repeats = F.col("row_count") - distinct - F.least("missing_count", F.lit(1))
+    return shape.join(values.groupBy("column_name").count(), "column_name", "left").select(
+        "column_name", distinct.alias("distinct_count"), repeats.alias("duplicate_count")
+    )
+
+
 def row_per_column(frame: DataFrame, findings: list[Column]) -> DataFrame:
     """Compute one struct of aggregates per column in a single pass, and make each struct a row."""
     return frame.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
