@@ -49,6 +49,8 @@ def test_a_lake_is_built_refreshed_verified_published_and_loaded(
     with embedded_warehouse(spark) as warehouse:
         connection = f"--jdbc-url {warehouse.url} --connections 2"
         assert run(f"load --gold ~/keyed {connection}") == 0
+        assert run(f"sync --gold ~/keyed {connection}") == 0
+        assert "fact_sales\t0\t0\t0\t3\t3" in capsys.readouterr().out
         caplog.clear()
         assert run(f"check --table dim_customer {connection}") == 0
         assert "\n    7 | Norvale | " in caplog.text
