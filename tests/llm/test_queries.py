@@ -73,6 +73,24 @@ def test_secret_spans(spark):
     assert found.base_sha256.tolist() == found.spans.map(digest).tolist()
 
 
+def test_secret_spans_cover_whole_matches_in_code_points(spark, tmp_path):
+    # All credentials are made up for the test.
+    cases = [
+        (None, 0, 0, 0, ""),
+        ("token=1234567 ſecret=aaaaaaaa", 0, 0, 0, ""),
+        ("😀 PassWord' : 'aaaaaaaa'", 1, 0, 0, "assign:2:23"),
+        ("secret=" + "a" * 32, 1, 0, 1, "assign:0:39,hex:7:39"),
+        ("\0\r\napikey:AKIA" + "A" * 12, 1, 1, 0, "assign:3:26,access:10:26"),
+        ("é " * 1_500_000 + "token=aaaaaaaa", 1, 0, 0, "assign:3000000:3000014"),
+    ]
+    docs = pd.DataFrame({"doc_id": range(len(cases)), "text": [case[0] for case in cases]})
+    docs.to_parquet(tmp_path / "documents.parquet")
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)).drop("n_random"),
+        [(n, *counts, digest(spans), spans) for n, (_, *counts, spans) in enumerate(cases)],
+    )
+
+
 def test_document_shards(spark, texts):
     expected = [(doc_id, "s", 0, len(text.encode())) for doc_id, text in texts.items()]
     assert_rows(queries.document_shards(spark, data_dir("sf0.001")), expected)
