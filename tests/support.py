@@ -8,10 +8,12 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tillhouse.schemas import BRONZE, FEED, ddl
 from tillhouse.session import session_builder, small_frame
@@ -134,6 +136,37 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """Collects the rows of each shuffle behind what the block collects or writes as Parquet."""
+    counts, parquet, collect = [], DataFrameWriter.parquet, ClassicFrame.collect
+
+    def visit(step) -> None:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            visit(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            visit(step.plan())
+        elif step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        for index in range(step.children().size()):
+            visit(step.children().apply(index))
+
+    def collected(frame: DataFrame) -> list:
+        rows = collect(frame)
+        visit(frame._jdf.queryExecution().executedPlan())
+        return rows
+
+    def written(writer: DataFrameWriter, *arguments, **options) -> None:
+        collected(writer._df.select("*"))
+        parquet(writer, *arguments, **options)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", written),
+        patch.object(ClassicFrame, "collect", collected),
+    ):
+        yield counts
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files of a table, without those in its bookkeeping folders."""
     files = (file.relative_to(folder) for file in folder.rglob("*.parquet"))

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, session_settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_rows,
+    data_dir,
+    rows_of,
+    session_settings,
+    shuffled_rows,
+)
 from tillhouse.lake.inputs import past_sales
 from tillhouse.models import queries
 from tillhouse.models.clusters import MEASURES, cluster_customers
@@ -139,6 +146,18 @@ def few_sales(spark, *rows: tuple[int, str, date]) -> DataFrame:
     )
 
 
+def test_affinities_are_not_shuffled_once_per_buyer(spark):
+    day, bundle = date(2022, 1, 1), [f"B{number:02}" for number in range(20)]
+    regulars = [(customer, code, day) for customer in range(5) for code in bundle]
+    casual = [(customer, bundle[customer % 20], day) for customer in range(100, 1100)]
+    strangers = [(customer, f"S{customer}", day) for customer in range(2000, 4000)]
+    with shuffled_rows() as shuffles:
+        offers = recommend_products(few_sales(spark, *regulars, *casual, *strangers))
+    assert max(shuffles) <= 3100
+    offered = offers.where("customer_id = 100").select("rank_no", "stock_code")
+    assert_rows(offered, list(enumerate(bundle[1:11], 1)))
+
+
 def test_models_learn_from_their_earliest_periods_too(spark):
     """Only what happened years before the cutoff can teach the models anything here."""
     early = [(1, "A", date(2015, 1, 1) + timedelta(days)) for days in (0, 30, 100)]
