@@ -13,6 +13,7 @@ from tests.support import (
     record,
     rows_of,
     session_settings,
+    shuffled_rows,
     utc,
 )
 from tillhouse.errors import LakeError
@@ -37,7 +38,7 @@ from tillhouse.plans.refresh import audited_refresh, refresh_lake
 from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.quality.keys import referential_integrity
 from tillhouse.quality.layers import verify_lake
-from tillhouse.settings import BLOCK_ROWS
+from tillhouse.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tillhouse.sources.blocks import BlockTable
 from tillhouse.sources.tables import store
 
@@ -114,6 +115,21 @@ def test_a_merge_reads_candidate_blocks_and_rewrites_only_holders(spark, small_b
     assert spark.read.parquet(path).selectExpr("count(*)", "sum(Quantity)").first() == (1003, 2013)
 
 
+def test_a_merge_shuffles_only_lines_that_may_be_delivered(spark, small_blocks):
+    changes = [record(n, invoiceno=str(n), quantity=n % 4) for n in range(1000, 2000, 50)]
+    with session_settings(spark, {BROADCAST_BYTES: -1}), shuffled_rows() as shuffles:
+        merge_feed(feed_frame(spark, changes), small_blocks)
+    assert len(changes) <= max(shuffles) < 50
+    assert monthly_silver(spark, small_blocks).rows().count() == 990
+
+
+def test_a_merge_is_exact_with_an_overfull_key_filter(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.filters.MOST_WORDS", 1)
+    voided = [record(n, invoiceno=str(n), quantity=0) for n in range(1000, 2000, 20)]
+    merge_feed(feed_frame(spark, voided), small_blocks)
+    assert_silver(spark, small_blocks, [("A", 2, n) for n in range(1000, 2000) if n % 20])
+
+
 def test_a_refresh_writes_only_the_affected_customers(spark, small_blocks, tmp_path):
     gold, mart = str(tmp_path / "gold"), tmp_path / "gold" / "customer_metrics"
     refresh_gold(spark, small_blocks, gold, ["customer_metrics"])
