@@ -15,6 +15,7 @@ from tests.support import (
     lines_frame,
     record,
     rows_of,
+    session_settings,
     utc,
 )
 from tillhouse.errors import LakeError
@@ -25,6 +26,7 @@ from tillhouse.lake.compaction import compact_table
 from tillhouse.lake.silver import clean
 from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.lake import Lake, build_layers
+from tillhouse.settings import BROADCAST_BYTES
 from tillhouse.sources.rewrites import Rewrite
 from tillhouse.sources.tables import store
 
@@ -103,6 +105,26 @@ def test_surrogate_keys_last_and_have_no_gaps(spark, tmp_path, monkeypatch, eith
     assert_rows(stored, [(1, 7, None), (2, 7, "Norvale"), (3, 1, "Norvale")])
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_lines_seek_their_keys_without_texts_unless_fingerprints_collide(
+    spark, tmp_path, monkeypatch, colliding
+):
+    shuffled, join = [], surrogates.lookup_join
+
+    def spy(rows, *arguments, **options):
+        shuffled.append(rows.schema.simpleString())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(surrogates, "lookup_join", spy)
+    if colliding:
+        monkeypatch.setattr(surrogates, "_fingerprint", lambda version: F.xxhash64(version) * 0)
+    silver = clean(lines_frame(spark, [line(), line(stockcode="B", country=None)]))
+    with session_settings(spark, {BROADCAST_BYTES: -1}):
+        fact = surrogates.load_keyed_star(silver, str(tmp_path))
+    assert_rows(fact.select(fact.columns[:4]), [("100", "A", 2, 1), ("100", "B", 1, 2)])
+    assert ["description" in columns.lower() for columns in shuffled] == [colliding] * 2
+
+
 def test_joining_on_surrogate_keys_gives_every_sale_its_own_versions(spark):
     folder = data_dir("sf0.001")
     sales = queries.star_surrogate_keys(spark, folder).dropna(subset=surrogates.KEYED_FACT)

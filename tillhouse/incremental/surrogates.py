@@ -4,10 +4,11 @@ The plain dimensions have several rows per business key, so a join on that key m
 Here each fact points at exactly the country, description and price of its own line.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import LakeError
@@ -16,6 +17,7 @@ from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, ddl
 from tillhouse.session import run_together, small_frame
+from tillhouse.settings import broadcast_bytes
 from tillhouse.sources.files import count_matches, read_state, update_state
 from tillhouse.sources.tables import store, store_measured
 
@@ -28,6 +30,8 @@ _DIMENSIONS = {
     "dim_customer": ("customer_key", DIM_CUSTOMER, ["customer_id", "Country"]),
     "dim_product": ("product_key", DIM_PRODUCT, ["stock_code", "Description", "unit_price"]),
 }
+# Unless broadcasts are off, a dimension up to this measured size is sent to the far larger fact.
+_DIMENSION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -74,24 +78,29 @@ def keyed_dimensions(spark: SparkSession, gold_path: str) -> list[KeyedDimension
 
 
 def load_keyed_star(silver: DataFrame, gold_path: str) -> DataFrame:
-    """Add a stored silver's new versions to the dimensions; overwrite the fact and return it."""
-
-    def versions(dimension: KeyedDimension) -> Lookup:
-        key, columns, _ = _DIMENSIONS[dimension.name]
-        dimension.add(STAR[dimension.name](silver))
-        return Lookup.of(dimension.rows().select(key, F.struct(*columns).alias(dimension.name)))
+    """Add a stored silver's new versions to the dimensions; overwrite the fact and return it.
+
+    A line travels to its keys with a fingerprint in place of each version's texts. That is exact:
+    its version is in the dimension, and if two there share a fingerprint, whole versions are used.
+    """
+
+    def versions(dimension: KeyedDimension) -> tuple[Column, Lookup]:
+        name, (key, columns, own) = dimension.name, _DIMENSIONS[dimension.name]
+        dimension.add(STAR[name](silver))
+        rows = dimension.rows()
+        # Structs compare null fields as equal, so a missing country joins like any other.
+        stored, sought = F.struct(*columns), F.struct(*own).cast(f"struct<{ddl(columns)}>")
+        if rows.groupBy(_fingerprint(stored)).count().where(F.col("count") > 1).isEmpty():
+            stored, sought = _fingerprint(stored), _fingerprint(sought)
+        given = [column for column in (key, *columns) if column in KEYED_FACT]
+        return sought.alias(name), Lookup.of(rows.select(stored.alias(name), *given))
 
     dimensions = keyed_dimensions(silver.sparkSession, gold_path)
-    lookups = run_together(silver.sparkSession, *[partial(versions, each) for each in dimensions])
-    # Structs compare null fields as equal, so a missing country joins like any other.
-    lines = keyed = fact_sales(silver, "Country", "Description").withColumns(
-        {
-            name: F.struct(*own).cast(f"struct<{ddl(columns)}>")
-            for name, (_, columns, own) in _DIMENSIONS.items()
-        }
-    )
-    for name, lookup in zip(_DIMENSIONS, lookups):
-        keyed = lookup_join(keyed, lookup, [name], keys_from=lines)
+    found = run_together(silver.sparkSession, *[partial(versions, each) for each in dimensions])
+    pointers, lookups = zip(*found)
+    own = ["invoice_id", "date_id", "quantity", "total_amount"]
+    lines = fact_sales(silver, "Country", "Description").select(*own, *pointers)
+    keyed = _star_join(lines, dict(zip(_DIMENSIONS, lookups)))
     return store(keyed.select(*KEYED_FACT), f"{gold_path}/fact_sales")
 
 
@@ -101,6 +110,23 @@ def described_sales(spark: SparkSession, gold_path: str) -> DataFrame:
     customers, products = (each.rows() for each in keyed_dimensions(spark, gold_path))
     buyers = Lookup.of(customers).named("customer_key", "customer_id", "country")
     goods = Lookup.of(products.drop("stock_code"))
-    sales = lookup_join(fact, buyers, ["customer_key"])
-    sales = lookup_join(sales, goods, ["product_key"], keys_from=fact)
+    sales = _star_join(fact, {"customer_key": buyers, "product_key": goods})
     return sales.select(*KEYED_FACT, "customer_id", "country", "description", "unit_price")
+
+
+def _fingerprint(version: Column) -> Column:
+    return F.xxhash64(version)
+
+
+def _star_join(fact: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Join each lookup on its column. Those that need a shuffle go first, while rows are narrow."""
+    limit = broadcast_bytes(fact.sparkSession)
+    limit = max(limit, _DIMENSION_BYTES) if limit > 0 else limit
+    small = [on for on, lookup in lookups.items() if lookup.size_in_bytes <= limit]
+    joined = fact
+    for on, lookup in lookups.items():
+        if on not in small:
+            joined = lookup_join(joined, lookup, [on], keys_from=fact)
+    for on in small:
+        joined = joined.join(F.broadcast(lookups[on].frame), on, "left")
+    return joined
