@@ -27,6 +27,7 @@ from tillhouse.lake.storage import (
     set_unfinished,
     store_gold_table,
 )
+from tillhouse.operators.filters import KeyFilter
 from tillhouse.operators.joins import Lookup, lookup_join
 from tillhouse.schemas import FOREIGN_KEYS
 from tillhouse.session import run_together
@@ -124,7 +125,7 @@ class _Update:
             return
         names = suspects.frame.columns
         lines = log.silver.read(self.months) if self.name == "dim_date" else self._digest()
-        alive = lookup_join(build(lines), suspects.select(names[0]), names[:1], "left_semi")
+        alive = KeyFilter.of(suspects.frame, names, suspects.row_count).passed(build(lines))
         if (gone := materialize_if_any(suspects.frame.subtract(alive))) is not None:
             stored = read_parquet(log.spark, self.path)
             same = [stored[name].eqNullSafe(gone[name]) for name in names]

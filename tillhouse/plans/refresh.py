@@ -1,7 +1,7 @@
 """Bringing a whole lake up to date from the feed, between two full builds."""
 
 import logging
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,18 @@ from tillhouse.quality.keys import referential_integrity
 from tillhouse.quality.layers import Verdict
 from tillhouse.quality.reconcile import customers_add_up, reconcile_layers
 from tillhouse.schemas import AMOUNT_COLUMNS, ROW_KEYS
-from tillhouse.session import run_together, small_frame, union_all
+from tillhouse.session import run_together, small_frame
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 REFRESHED_TABLES = ["fact_sales", *MARTS]
 
+# These tables hold each key once, and Spark gives every file that it writes a new name. So a file
+# that outlasts a refresh holds no key that was added or removed.
+_LINE_TABLES = ("silver", "fact_sales")
+_FILE = "_file"
+
 
 def refresh_lake(feed: DataFrame, silver_path: str, gold_path: str) -> Verdict:
     """Merge feed records into a partitioned lake's silver, star and marts, and reconcile them.
@@ -49,28 +54,19 @@ def refresh_lake(feed: DataFrame, silver_path: str, gold_path: str) -> Verdict:
 def audited_refresh(feed: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
     """`refresh_lake`, reporting each stored table's rows before and after, and its changed keys.
 
-    This compares all keys of all tables, so it costs far more than the refresh itself. Raises
-    `LakeError` unless the tables reconcile.
+    This scans all keys of all tables twice, but shuffles those of silver and the fact only where
+    their files were replaced. Raises `LakeError` unless the tables reconcile.
     """
     spark = feed.sparkSession
     with scratch_scope(spark):
-        before = materialize(_keyed_rows(read_layers(spark, silver_path, gold_path), after=False))
+        tables = read_layers(spark, silver_path, gold_path)
+        copies = [partial(materialize, _keys(name, tables[name])) for name in ROW_KEYS]
+        before = dict(zip(ROW_KEYS, run_together(spark, *copies)))
         if not refresh_lake(feed, silver_path, gold_path).ready:
             raise LakeError(f"The tables of {gold_path} disagree with silver after the refresh")
-        after = _keyed_rows(read_layers(spark, silver_path, gold_path), after=True)
-        per_key = before.union(after).groupBy("table_name", "key").agg(
-            F.count_if(~F.col("after")).alias("old"),
-            F.count_if("after").alias("new"),
-            F.sum("amount").alias("amount"),
-        )
-        added, removed = F.count_if(F.col("old") == 0), F.count_if(F.col("new") == 0)
-        figures = [F.sum("old"), F.sum("new"), added, removed, total("amount")]
-        found = {row[0]: row[1:] for row in per_key.groupBy("table_name").agg(*figures).collect()}
-
-    report = []
-    for name in ROW_KEYS:
-        *counts, amount = found.get(name, (0, 0, 0, 0, 0.0))
-        report.append((name, *counts, amount if name in AMOUNT_COLUMNS else None, True))
+        after = read_layers(spark, silver_path, gold_path)
+        audits = [partial(_audit, name, before[name], after[name]) for name in ROW_KEYS]
+        report = run_together(spark, *audits)
     return small_frame(
         spark,
         report,
@@ -79,14 +75,21 @@ def audited_refresh(feed: DataFrame, silver_path: str, gold_path: str) -> DataFr
     )
 
 
-def _keyed_rows(tables: Mapping[str, DataFrame], after: bool) -> DataFrame:
-    def keyed(name: str) -> DataFrame:
-        amount = F.col(AMOUNT_COLUMNS[name]) if after and name in AMOUNT_COLUMNS else F.lit(0.0)
-        return tables[name].select(
-            F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*ROW_KEYS[name])).alias("key"),
-            F.lit(after).alias("after"),
-            amount.alias("amount"),
-        )
+def _keys(name: str, table: DataFrame) -> DataFrame:
+    keys = table.select(*ROW_KEYS[name])
+    return keys.withColumn(_FILE, F.input_file_name()) if name in _LINE_TABLES else keys
+
 
-    return union_all(map(keyed, tables))
+def _audit(name: str, before: DataFrame, table: DataFrame) -> tuple:
+    """One row of the report, from a table's keys before the refresh and its rows after."""
+    amount = total(AMOUNT_COLUMNS[name]) if name in AMOUNT_COLUMNS else F.lit(None)
+    rows_after, amount_after = table.agg(F.count("*"), amount.cast("double")).first()
+    after = _keys(name, table).withColumn("after", F.lit(True))
+    keys = before.withColumn("after", F.lit(False)).union(after)
+    sides = [F.bool_and("after").alias("added"), (~F.bool_or("after")).alias("removed")]
+    if name in _LINE_TABLES:
+        changed = keys.groupBy(_FILE).agg(*sides).where("added OR removed")
+        keys = keys.join(F.broadcast(changed), _FILE, "left_semi")
+    per_key = keys.groupBy(*ROW_KEYS[name]).agg(*sides)
+    added, removed = per_key.agg(F.count_if("added"), F.count_if("removed")).first()
+    return name, before.count(), rows_after, added, removed, amount_after, True
