@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, session_settings
+from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, session_settings, shuffled_rows
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
@@ -171,6 +171,19 @@ def test_frequent_pairs_equal_brute_force(spark, draw, monkeypatch, min_baskets)
     )
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_candidate_pairs_are_not_shuffled_and_stay_exact(spark, draw, monkeypatch, words):
+    monkeypatch.setattr(cooccurrence, "MOST_WORDS", words, raising=False)
+    contents = [sorted(draw.sample(range(600), size)) for size in [200, 150] + [20, 40] * 40]
+    singles = Counter(item for items in contents for item in items)
+    pairs = Counter(pair for items in contents for pair in combinations(items, 2))
+    baskets = make_baskets(spark, contents)
+    with shuffled_rows() as shuffles:
+        found = frequent_pairs(baskets, 3)
+    assert max(shuffles) <= 2 * singles.total() < len(pairs) / 5
+    assert_rows(found, [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 3])
+
+
 def test_frequent_itemsets_equal_brute_force(spark, draw):
     contents = [sorted(draw.sample(range(12), draw.randint(1, 6))) for _ in range(40)]
     contents += [list(range(12))] + [[2, 3, 5, 7, 11]] * 3
