@@ -21,9 +21,9 @@ from tillhouse.sources.tables import store
 def test_partitioned_silver_shuffles_its_lines_once_and_thins_hot_keys_first(spark, tmp_path):
     lines = [line(invoiceno=str(number)) for number in range(1000, 1500)]
     bronze = lines_frame(spark, lines + [line(quantity=1 + copy % 9) for copy in range(2000)])
-    with session_settings(spark, {ROWS_PER_TASK: 100}), shuffled_rows() as shuffles:
+    with session_settings(spark, {ROWS_PER_TASK: 1000}), shuffled_rows() as shuffles:
         silver = store_silver(bronze, str(tmp_path / "silver"), partitioned=True)
-    assert [rows for rows in shuffles if rows > 10].count(501) == 1 and max(shuffles) < 510
+    assert [rows for rows in shuffles if rows > 200] == [501]
     assert_rows(silver, rows_of(clean(bronze)))
 
 
